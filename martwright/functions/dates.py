@@ -23,8 +23,9 @@ def hour_start(moment: Column | str) -> Column:
 
 
 def epoch_micros(moment: Column | str) -> Column:
-    """Microseconds from the start of 1970 to a timestamp_ntz."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    """Microseconds from the start of 1970 to a timestamp_ntz. `timestamp_diff`, too, would use the session's zone."""
+    elapsed = (F.col(moment) if isinstance(moment, str) else moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
 def hours(count: int) -> Column:

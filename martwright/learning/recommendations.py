@@ -1,51 +1,87 @@
-"""Products a customer has not bought yet, scored by their popularity and the customer's taste in categories."""
+"""Products a customer has not bought yet, learned from what people with the same favourites buy.
+
+Matrix factorisation would have to score every customer against every product. Here each step is a join whose
+size is a fixed multiple of the purchases, also for an account that has bought the whole catalogue.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.operators.ordered import running_totals
+from martwright.operators.ordered import with_position
 from martwright.session import task_count
 from martwright.sources.scratch import materialize
 
-# How many purchases of their own a customer needs before these weigh as much as everyone's taste.
-PRIOR_PURCHASES = 8
+# A customer's taste is described by this many products.
+FAVOURITES = 5
+# A favourite leads to a product that makes up at least this share of what its fans buy.
+MIN_SHARE = 0.01
+# Added to every favourite's fans, so that the habits of one or two people carry little weight.
+PRIOR_FANS = 5
 
-_RANKS_PER_ROW = 1024
+_POSITIONS_PER_ROW = 1024
 
 
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
-    """Each buyer's `count` best products by P(category | customer) * P(product | category), with their position.
+    """Each buyer's `count` best products among all that somebody else has bought, with position and score.
 
-    Scores within a category follow its popularity ranking, and those of all categories the customer never bought
-    from follow the overall ranking. So the exact best are among the first `count` of each of these rankings, plus
-    as many as the customer already owns there. The candidates grow with the purchases, not with the catalogue.
+    A product scores its share of all purchases, plus its share among the fans of each of the customer's favourites.
     """
-    owned = materialize(sales.select("customer_id", "product_id", "category").distinct())
-    all_purchases = max(owned.count(), 1)
-    own_shelf = "named_struct('overall', false, 'category', category)"
-    shelves = F.explode(F.expr(f"array({own_shelf}, named_struct('overall', true, 'category', string(NULL)))"))
-
-    popularity = owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")).withColumn("shelf", shelves)
-    amounts = {"rank": F.lit(1), "sold": F.col("buyers")}
-    rankings = running_totals(popularity, [F.desc("buyers"), "product_id"], amounts, by=["shelf"])
+    owned = materialize(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
+    customer_count, purchases = customers.agg(F.count("*"), F.sum("owns")).first()
+    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
-    tastes = owned.withColumn("shelf", shelves).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    wanted = (
-        tastes.selectExpr("*", f"explode(sequence(1, bought + {count}, {_RANKS_PER_ROW})) AS first_rank")
-        .repartition(task_count(sales.sparkSession))
-        .selectExpr("*", f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW - 1}, bought + {count}))) rank")
+    # A favourite is bought often by this customer and seldom by others.
+    typical = F.col("times") * F.log1p(customer_count / F.col("buyers"))
+    favourites = materialize(
+        _best(skew_join(owned, products, "product_id").withColumn("score", typical), FAVOURITES)
+        .join(customers, "customer_id")
+        .selectExpr("customer_id", "owns", "product_id AS favourite", "times AS loyalty")
     )
-    affinity = F.expr("IF(shelf.overall, 0, bought / sold_total)") + PRIOR_PURCHASES / all_purchases
-    offers = skew_join(wanted, rankings, ["shelf", "rank"]).select(
-        "customer_id", "product_id", (F.col("buyers") * affinity).alias("score")
+    leads = skew_join(_leads(favourites, owned), products, "product_id")
+    by_taste = skew_join(favourites, leads, "favourite").selectExpr(
+        "customer_id", "product_id", "buyers", "loyalty * share AS affinity", "false AS is_owned"
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        offers.unionByName(owned.drop("category"), allowMissingColumns=True)
+    offers = (
+        by_taste.union(_most_popular(customers, products, count).selectExpr("customer_id", "product_id", "buyers", "0", "false"))
+        .union(owned.selectExpr("customer_id", "product_id", "0", "0", "true"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where("NOT is_owned")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
-        .where(F.col("position") <= count)
+        .agg((F.sum("affinity") + F.max("buyers") / purchases).alias("score"), F.bool_or("is_owned").alias("is_owned"))
+    )
+    return _best(offers.where("NOT is_owned"), count).select("customer_id", "position", "product_id", "score")
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
+
+
+def _leads(favourites: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each product's `share` in the purchases of a favourite's fans. Every fan weighs the same, whatever they own.
+
+    Shares are decimals, so that sums of them, and with them ties, do not depend on the order of rows.
+    """
+    fans = favourites.groupBy("favourite").agg((F.count("*") + PRIOR_FANS).alias("fans"))
+    together = (
+        skew_join(owned, favourites.withColumn("vote", F.expr("1000000000 div owns")), "customer_id")
+        .where("product_id != favourite")
+        .groupBy("favourite", "product_id")
+        .agg(F.sum("vote").alias("votes"))
+    )
+    shares = skew_join(together, fans, "favourite").withColumn("share", F.expr("votes / 1e9 / fans"))
+    return shares.where(F.col("share") >= MIN_SHARE).select("favourite", "product_id", F.col("share").cast("decimal(7,6)"))
+
+
+def _most_popular(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """For each customer, so many of the most bought products that `count` remain once their own are taken out.
+
+    Any other product that no favourite leads to scores less than these, so none that could win is missed.
+    """
+    last = f"owns + {count}"
+    wanted = (
+        customers.selectExpr("*", f"explode(sequence(1, {last}, {_POSITIONS_PER_ROW})) AS start")
+        .repartition(task_count(customers.sparkSession))
+        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_POSITIONS_PER_ROW - 1}, {last}))) position")
     )
+    return skew_join(wanted, with_position(products, [F.desc("buyers"), "product_id"]), "position")

@@ -28,7 +28,7 @@ class SourceLocations:
     def read(self, spark: SparkSession, entity: str) -> DataFrame:
         """All of a source's columns, under normalised names."""
         if self.database and entity in DATABASE_ENTITIES:
-            return normalize_headers(self.database.read(entity, OWN_ID[entity]))
+            return normalize_headers(self.database.read(entity, OWN_ID[entity], ENTITY_SCHEMAS[entity]))
         if self.csv_paths.get(entity):
             return read_csv(spark, self.csv_paths[entity], ENTITY_SCHEMAS[entity], self.missing_marks)
         if self.data_dir:
