@@ -18,7 +18,8 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 def abc_classes(sales: DataFrame) -> DataFrame:
     """All products with positive revenue, ranked, with their cumulative share and class A, B or C."""
     revenue = sales.groupBy("product_id").agg(total_or_zero("line_total").alias("revenue")).where("revenue > 0")
-    ranked = running_totals(revenue, [F.desc("revenue"), "product_id"], {"position": F.lit(1), "so_far": F.col("revenue")})
+    amounts = {"position": F.lit(1), "so_far": F.col("revenue")}
+    ranked = running_totals(revenue, [F.desc("revenue"), "product_id"], amounts)
     so_far, everything = F.col("so_far"), F.col("so_far_total")
     classes = {name: (so_far - F.col("revenue")) * 100 < everything * limit for name, limit in CLASS_LIMITS.items()}
     return ranked.select(

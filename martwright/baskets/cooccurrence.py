@@ -23,7 +23,9 @@ class Baskets:
         self.blocks = materialize(self._as_blocks(items.select("order_id", "product_id").dropna().distinct()))
         self.ordinary = self.blocks.where("blocks = 1").select("order_id", "members")
         self.large_contents = self.blocks.where("blocks > 1").selectExpr("order_id", "explode(members) AS product_id")
-        ordinary, large = self.blocks.selectExpr("count_if(blocks = 1)", "count(DISTINCT IF(blocks > 1, order_id, NULL))").first()
+        ordinary, large = self.blocks.selectExpr(
+            "count_if(blocks = 1)", "count(DISTINCT IF(blocks > 1, order_id, NULL))"
+        ).first()
         self.count, self.has_large = ordinary + large, large > 0
 
     def contents(self) -> DataFrame:
@@ -42,7 +44,8 @@ class Baskets:
         aside, paired = self._set_aside(min_baskets - 1)
         found = found.union(self._tiled_pairs(paired, paired).where("product_a < product_b"))
         counts = materialize(found.groupBy(*PAIR).agg(F.count("*").alias("baskets")))
-        probed = _shared(counts, aside, "product_a", self.large_contents).union(_shared(counts, aside, "product_b", paired))
+        probed = _shared(counts, aside, "product_a", self.large_contents)
+        probed = probed.union(_shared(counts, aside, "product_b", paired))
         return (
             counts.union(probed.withColumn("baskets", F.lit(1)))
             .groupBy(*PAIR)
@@ -56,7 +59,8 @@ class Baskets:
         All others in a product's largest large basket are neighbours without being listed. To their number are
         added those that it meets elsewhere and that are not in that basket.
         """
-        met = self._ordinary_pairs().distinct().selectExpr("stack(2, product_a, product_b, product_b, product_a)").toDF(*PAIR)
+        both_ways = "stack(2, product_a, product_b, product_b, product_a)"
+        met = self._ordinary_pairs().distinct().selectExpr(both_ways).toDF(*PAIR)
         if not self.has_large:
             return met.groupBy(F.col("product_a").alias("product_id")).agg(F.count("*").alias("neighbours"))
         aside, paired = self._set_aside(1)
@@ -86,8 +90,12 @@ class Baskets:
         return aside, self.large_contents.join(aside, ["order_id", "product_id"], "left_anti")
 
     def _tiled_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        sides = [self._as_blocks(side).select("order_id", F.col("members").alias(name)) for side, name in zip((left, right), PAIR, strict=True)]
-        return pairs_of_tiles(skew_join(*sides, "order_id"), *PAIR).where("product_a != product_b").select(*PAIR)
+        tiles = skew_join(
+            self._as_blocks(left).selectExpr("order_id", "members AS product_a"),
+            self._as_blocks(right).selectExpr("order_id", "members AS product_b"),
+            "order_id",
+        )
+        return pairs_of_tiles(tiles, *PAIR).where("product_a != product_b").select(*PAIR)
 
 
 def _shared(pairs: DataFrame, aside: DataFrame, side: str, contents: DataFrame) -> DataFrame:

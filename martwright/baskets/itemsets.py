@@ -21,7 +21,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 20) -> DataFrame:
     occurrences = _occurrences(baskets, singles, level)
     while not (candidates := materialize(_candidates(level, pairs))).isEmpty():
         occurrences = materialize(_occurrences(baskets, occurrences, candidates))
-        level = occurrences.groupBy("products").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+        counts = occurrences.groupBy("products").agg(F.count("*").alias("baskets"))
+        level = counts.where(F.col("baskets") >= min_baskets)
         result = result.union(level)
     return result.selectExpr("array_join(products, ',') AS product_ids", "size(products) AS set_size", "baskets")
 
@@ -29,10 +30,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 20) -> DataFrame:
 def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets one product larger than those of `level`, all of whose subsets of that size are in `level`."""
     grown = skew_join(level.withColumn("product_a", F.element_at("products", -1)), pairs.select(*PAIR), "product_a")
-    subsets = (
-        grown.selectExpr("array_append(products, product_b) AS grown", "explode(products) AS left_out")
-        .selectExpr("grown", "array_remove(grown, left_out) AS products")
-    )
+    grown = grown.selectExpr("array_append(products, product_b) AS grown", "explode(products) AS left_out")
+    subsets = grown.selectExpr("grown", "array_remove(grown, left_out) AS products")
     return (
         skew_join(subsets, level, "products", "left_semi")
         .groupBy("grown")
@@ -47,7 +46,9 @@ def _occurrences(baskets: Baskets, shorter: DataFrame, candidates: DataFrame) ->
 
     An ordinary basket offers its own few products; a large one is asked only for those the candidates need.
     """
-    steps = candidates.selectExpr("slice(products, 1, size(products) - 1) products", "element_at(products, -1) product_id")
+    steps = candidates.selectExpr(
+        "slice(products, 1, size(products) - 1) AS products", "element_at(products, -1) AS product_id"
+    )
     shorter = skew_join(shorter, steps.select("products").distinct(), "products", "left_semi")
     offered = (
         skew_join(shorter, baskets.ordinary, "order_id")

@@ -1,31 +1,31 @@
-"""The command line. The exit status is 0 on success, 1 if a quality gate failed and 2 if a job could not run."""
+"""What each command does. A function's docstring is its command's help text."""
 
-import argparse
 import inspect
 import logging
 import os
-import sys
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.catalog import AREAS, all_jobs, jobs_of
 from martwright.dashboard.panels import Dashboard
 from martwright.functions.csv_cells import MISSING_MARKS
-from martwright.operators.cleaning import HeaderError
+from martwright.incremental.feeds import MergedTable
+from martwright.incremental.history import CustomerHistory
+from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines
 from martwright.plans.build import build, build_report, read_marts, stored_datasets
-from martwright.plans.ingest import LoadError, ingest, read_landing
+from martwright.plans.ingest import ingest, read_landing
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import refresh
 from martwright.plans.resume import resume
 from martwright.quality import suites
-from martwright.quality.checks import QualityGateError, judge, run_checks
+from martwright.quality.checks import QualityGateError, assess, run_checks
 from martwright.quality.quarantine import set_aside
-from martwright.quality.reconcile import judge_counts
+from martwright.quality.reconcile import assess_counts
 from martwright.quality.rules import run_rules
 from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, OWN_ID, TABLE_SCHEMAS, Tables
-from martwright.session import build_session
+from martwright.sources import csv_lines
 from martwright.sources.database import Database
 from martwright.sources.export import export_tables
 from martwright.sources.locations import SourceLocations, UnknownSourceError
@@ -35,7 +35,7 @@ from martwright.sources.warehouse import MissingTableError, Warehouse
 from martwright.streaming import loads, matching, monitors
 from martwright.streaming.runner import Inbox
 
-log = logging.getLogger("martwright")
+log = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "MARTWRIGHT_JDBC_PASSWORD"
 
@@ -63,18 +63,18 @@ def run_build(spark: SparkSession, args: Namespace) -> None:
 
 def run_tests(spark: SparkSession, args: Namespace) -> None:
     """Run the 36 column tests on a built warehouse."""
-    judge(run_checks(stored_datasets(Warehouse(spark, args.warehouse)), suites.MODEL_TESTS)).enforce("Model tests")
+    assess(run_checks(stored_datasets(Warehouse(spark, args.warehouse)), suites.MODEL_TESTS)).enforce("Model tests")
 
 
 def run_check(spark: SparkSession, args: Namespace) -> None:
     """Run one suite of quality checks."""
-    judge(_suite_results(spark, args)).enforce(f"Checks of suite '{args.suite}'")
+    assess(_suite_results(spark, args)).enforce(f"Checks of suite '{args.suite}'")
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare the row counts of the customer and product sources with their landing tables."""
     landed = read_landing(Warehouse(spark, args.warehouse))
-    judge_counts(_sources(spark, args, DATABASE_ENTITIES), landed).enforce("Reconciliation")
+    assess_counts(_sources(spark, args, DATABASE_ENTITIES), landed).enforce("Reconciliation")
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -109,18 +109,67 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> None:
         panel.table().show(args.rows, truncate=60)
 
 
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query on a built warehouse's landing tables, views and marts."""
+    for name, rows in stored_datasets(Warehouse(spark, args.warehouse)).items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(args.query), args)
+
+
+def run_load_files(spark: SparkSession, args: Namespace) -> None:
+    """Land CSV files whose headers vary, and quarantine their unreadable lines."""
+    lines = csv_lines.read_lines(spark, args.path, args.table)
+    csv_lines.land_lines(lines, args.table, Warehouse(spark, args.warehouse)).groupBy("problem").count().show()
+
+
+def run_merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of a change feed into the current orders or items, which start from their landing table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = MergedTable(warehouse, args.table)
+    if args.reload or not table.exists():
+        table.load(warehouse.landing.read(args.table).select(*ENTITY_SCHEMAS[args.table].names))
+    table.merge(spark.read.parquet(args.updates))
+
+
+def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Bring the customer mart and the monthly order lines up to date from all updates since the last ingestion."""
+    warehouse = Warehouse(spark, args.warehouse)
+    updates = [spark.read.parquet(path) for path in (args.order_updates, args.item_updates)]
+    changes = Changes(read_landing(warehouse), *updates)
+    for table in (CurrentCustomerMart(warehouse), MonthlyLines(warehouse)):
+        if args.reload or not table.exists():
+            table.load(changes.landed)
+        table.update(changes)
+
+
+def run_history(spark: SparkSession, args: Namespace) -> None:
+    """Add customer extracts to the stored history of validity periods."""
+    history, extracts = CustomerHistory(Warehouse(spark, args.warehouse)), spark.read.parquet(args.extracts)
+    if history.exists():
+        history.merge(extracts)
+    else:
+        history.load(extracts)
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Let one stream work off what has arrived in its inbox since it last ran."""
     consume, tables = STREAMS[args.stream]
     warehouse = Warehouse(spark, args.warehouse)
     streams = [Inbox(spark, f"{args.inbox}/{name}", TABLE_SCHEMAS[name], args.format).stream() for name in tables]
-    accepted = inspect.signature(consume).parameters
-    options = {"landed": read_landing(warehouse)} if "landed" in accepted else {}
-    if "forget_after" in accepted:
-        options["forget_after"] = args.forget_after
+    options = _accepted_by(consume, forget_after=args.forget_after)
+    if consume is loads.update_category_mart:
+        options["landed"] = read_landing(warehouse)
     consume(*streams, layer=warehouse.layer(f"stream_{args.stream}"), **options)
 
 
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a layer's tables into few large files, and print the folders that are then no longer used."""
+    layer = Warehouse(spark, args.warehouse).layer(args.layer)
+    for name in layer.snapshot().tables:
+        layer.compact(name)
+        print(*layer.unused_folders(name), sep="\n")
+
+
 def run_seed(spark: SparkSession, args: Namespace) -> None:
     """Generate a shop as CSV folders, and put its customers and products into the database if one is given."""
     shop = SyntheticShop(args.customers, args.products, args.orders, args.order_items, args.seed, not args.no_anomaly)
@@ -136,12 +185,8 @@ def run_seed(spark: SparkSession, args: Namespace) -> None:
 def run_job(spark: SparkSession, args: Namespace) -> None:
     """Run any job that `jobs` lists on a folder of delivered tables, and print or store its result."""
     job = all_jobs()[args.job]
-    options = {"warehouse": args.warehouse} if "warehouse" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+    options = _accepted_by(job, warehouse=args.warehouse, target=args.target, database=_database(spark, args))
+    _deliver(job(spark, args.data, **options), args)
 
 
 def list_jobs() -> None:
@@ -152,28 +197,42 @@ def list_jobs() -> None:
             print(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _accepted_by(function: Callable, **options) -> dict:
+    return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=60)
+
+
 def _suite_results(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.suite == "sources":
-        return run_checks(_sources(spark, args, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
-    if args.suite == "raw":
-        items = _sources(spark, args, ["order_items"])["order_items"]
-        return run_checks({"raw_order_items": items}, suites.RAW_CHECKS)
-    if args.suite == "rules":
-        if not args.data:
-            raise UnknownSourceError("The suite 'rules' needs --data, the folder that holds quality_rules.")
-        datasets = {f"raw_{name}": rows for name, rows in _sources(spark, args).items()}
-        return run_rules(read_table(spark, args.data, "quality_rules"), datasets)
-    if not args.warehouse:
+    if args.suite in ("landing", "arrival", "marts") and not args.warehouse:
         raise MissingTableError(f"The suite '{args.suite}' needs --warehouse.")
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.suite == "marts":
-        return run_checks(read_marts(warehouse), suites.MART_CHECKS)
-    return run_checks(read_landing(warehouse), suites.LANDING_CHECKS if args.suite == "landing" else suites.ARRIVAL_CHECKS)
+    match args.suite:
+        case "sources":
+            return run_checks(_sources(spark, args, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
+        case "raw":
+            items = _sources(spark, args, ["order_items"])["order_items"]
+            return run_checks({"raw_order_items": items}, suites.RAW_CHECKS)
+        case "landing":
+            return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.LANDING_CHECKS)
+        case "arrival":
+            return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.ARRIVAL_CHECKS)
+        case "marts":
+            return run_checks(read_marts(Warehouse(spark, args.warehouse)), suites.MART_CHECKS)
+    if not args.data:
+        raise UnknownSourceError("The suite 'rules' needs --data, the folder that holds quality_rules.")
+    datasets = {f"raw_{name}": rows for name, rows in _sources(spark, args).items()}
+    return run_rules(read_table(spark, args.data, "quality_rules"), datasets)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database | None:
     credentials = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {name: value for name, value in credentials.items() if value}
+    properties.update(setting.split("=", 1) for setting in args.jdbc_property)
     return Database(spark, args.jdbc_url, properties, args.jdbc_connections) if args.jdbc_url else None
 
 
@@ -184,90 +243,3 @@ def _sources(spark: SparkSession, args: Namespace, entities: Sequence[str] = tup
     marks = MISSING_MARKS if args.missing_marks else ()
     locations = SourceLocations(args.data, csv_paths, _database(spark, args), marks)
     return {entity: locations.read(spark, entity) for entity in entities}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    database = argparse.ArgumentParser(add_help=False)
-    database.add_argument("--jdbc-url", help="database that holds the tables customers and products")
-    database.add_argument("--jdbc-user", help=f"its user; the password is read from ${PASSWORD_VARIABLE}")
-    database.add_argument("--jdbc-connections", type=int, default=8, help="most connections to open at once")
-
-    sources = argparse.ArgumentParser(add_help=False, parents=[database])
-    sources.add_argument("--data", help="folder of raw_<name>.parquet, for sources that are not given otherwise")
-    sources.add_argument("--csv", help="folder with one CSV subfolder per source, as `seed` writes it")
-    sources.add_argument("--orders-csv", help="CSV file or folder of orders")
-    sources.add_argument("--order-items-csv", help="CSV file or folder of order items")
-    sources.add_argument("--missing-marks", action="store_true", help="read CSV cells such as NA or NULL as null")
-
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-
-    parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
-        return added
-
-    options = command("refresh", run_refresh, sources, warehouse)
-    options.add_argument("--quarantine", action="store_true", help="set bad source rows aside first")
-
-    options = command("ingest", run_ingest, sources, warehouse)
-    options.add_argument("--null-text", help="store this word, such as nan, in place of missing text")
-
-    command("build", run_build, warehouse)
-    command("test", run_tests, warehouse)
-    command("reconcile", run_reconcile, sources, warehouse)
-    command("publish", run_publish, warehouse)
-
-    options = command("check", run_check, sources)
-    options.add_argument("suite", choices=["sources", "raw", "rules", "landing", "arrival", "marts"])
-    options.add_argument("--warehouse", help="root folder of the warehouse, for the last three suites")
-
-    options = command("resume", run_resume, sources, warehouse)
-    options.add_argument("--run-id", required=True, help="name of this delivery, such as its date")
-
-    options = command("dashboard", run_dashboard, warehouse)
-    options.add_argument("--rows", type=int, default=20, help="rows to print of each table")
-
-    options = command("stream", run_stream, warehouse)
-    options.add_argument("stream", choices=STREAMS)
-    options.add_argument("--inbox", required=True, help="folder with one subfolder of arriving files per table")
-    options.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    options.add_argument("--forget-after", help="most that an export can trail a newer one, such as '14 days'")
-
-    options = command("seed", run_seed, database)
-    options.add_argument("target", help="folder for the four CSV subfolders")
-    for name in ("customers", "products", "orders", "order_items", "seed"):
-        options.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(SyntheticShop, name))
-    options.add_argument("--no-anomaly", action="store_true", help="leave out the one negative price")
-    options.add_argument("--compact", action="store_true", help="leave out names, emails, stock and order totals")
-
-    options = command("run", run_job)
-    options.add_argument("job", choices=all_jobs(), metavar="JOB")
-    options.add_argument("--data", required=True, help="folder of delivered tables")
-    options.add_argument("--warehouse", help="where a job that stores tables keeps them; temporary by default")
-    options.add_argument("--output", help="new Parquet folder for the result")
-    options.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-
-    command("jobs", list_jobs)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    if args.action is list_jobs:
-        list_jobs()
-        return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
-    except QualityGateError as failure:
-        print(failure, file=sys.stderr)
-        return 1
-    except (HeaderError, LoadError, MissingTableError, UnknownSourceError) as problem:
-        print(problem, file=sys.stderr)
-        return 2
-    return 0

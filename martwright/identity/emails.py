@@ -22,8 +22,11 @@ def near_duplicates(customers: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     tiles. An email that very many accounts share is inherently very many pairs; `email_clusters` reports that
     case with one row per account.
     """
-    blocks = materialize(member_blocks(_held_emails(customers), "email", "customer_id", block_size).select("email", "members"))
-    across = within_one_edit(blocks, "email").selectExpr("a.members one", "b.members other", "distance", "true AS apart")
+    holders = member_blocks(_held_emails(customers), "email", "customer_id", block_size)
+    blocks = materialize(holders.select("email", "members"))
+    across = within_one_edit(blocks, "email").selectExpr(
+        "a.members AS one", "b.members AS other", "distance", "true AS apart"
+    )
     inside = blocks.where("size(members) > 1").selectExpr("members", "members", "0", "false")
     return (
         pairs_of_tiles(across.union(inside), "one", "other")

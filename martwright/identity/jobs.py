@@ -26,7 +26,8 @@ def customer_golden_records(spark: SparkSession, data_dir: str, warehouse: str |
 
 def mart_revenue_by_person(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders and revenue per person, so that someone with several accounts ranks by all that they spend."""
-    return persons.mart_by_person(revenue_by_customer(read_sales(spark, data_dir)), *_store_persons(spark, data_dir, warehouse))
+    assignment, records = _store_persons(spark, data_dir, warehouse)
+    return persons.mart_by_person(revenue_by_customer(read_sales(spark, data_dir)), assignment, records)
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

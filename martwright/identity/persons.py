@@ -95,4 +95,5 @@ def mart_by_person(customer_mart: DataFrame, persons: DataFrame, records: DataFr
             total("total_revenue").alias("total_revenue"),
         )
     )
-    return records.selectExpr("person_id", "first_name || ' ' || last_name AS name", "country").join(totals, "person_id")
+    named = records.selectExpr("person_id", "first_name || ' ' || last_name AS name", "country")
+    return named.join(totals, "person_id")

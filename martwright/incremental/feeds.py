@@ -5,30 +5,76 @@ merged table remembers which update made each row, and keeps deleted ids as tomb
 may come late, twice or in any order, and the table still ends up the same.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.schemas import MOMENT
+from martwright.schemas import MOMENT, OWN_ID
 from martwright.sources.bucketed import BucketedTable
-from martwright.sources.warehouse import TableFiles
+from martwright.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class ExportSpans:
+    """Consecutive spans of `exported_at` of one `length`, given by the borders between them."""
+
+    borders: tuple[datetime, ...] = ()
+    length: timedelta = timedelta(0)
+
+    @classmethod
+    def covering(cls, feeds: Iterable[DataFrame], count: int = 3) -> "ExportSpans":
+        exports = reduce(DataFrame.union, [feed.select("exported_at") for feed in feeds])
+        first, last = exports.agg(F.min("exported_at"), F.max("exported_at")).first()
+        if first == last:
+            return cls()
+        length = (last - first) / count
+        return cls(tuple(first + length * step for step in range(1, count)), length)
+
+    def split(self, feed: DataFrame) -> list[DataFrame]:
+        """One batch per span. Together they hold each of the feed's rows exactly once."""
+        exported = F.col("exported_at")
+        borders = [F.lit(str(border)).cast(MOMENT) for border in self.borders]
+        starts = [F.lit(True), *[exported >= border for border in borders]]
+        ends = [*[exported < border for border in borders], F.lit(True)]
+        return [feed.where(start & end) for start, end in zip(starts, ends, strict=True)]
+
 
+class MergedTable:
+    """The stored orders or order items as of the latest updates merged into them."""
 
-def export_batches(feed: DataFrame, count: int = 3) -> list[DataFrame]:
-    """Cut a feed into consecutive, equally long spans of `exported_at`, which together hold all of its rows."""
-    first, last = feed.agg(F.min("exported_at"), F.max("exported_at")).first()
-    if first == last:
-        return [feed]
-    exported = F.col("exported_at")
-    borders = [F.lit(str(first + (last - first) * step / count)).cast(MOMENT) for step in range(1, count)]
-    starts = [F.lit(True), *[exported >= border for border in borders]]
-    ends = [*[exported < border for border in borders], F.lit(True)]
-    return [feed.where(start & end) for start, end in zip(starts, ends, strict=True)]
+    def __init__(self, warehouse: Warehouse, entity: str):
+        self._table = BucketedTable(warehouse.layer(f"current_{entity}"), entity, OWN_ID[entity])
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def load(self, exported: DataFrame) -> None:
+        """Start over from a full export."""
+        rows = as_merge_target(exported.distinct(), self._table.key)
+        self._table.commit(self._table.created(rows, expected_rows=exported.count()))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply one batch, reading and rewriting only the buckets that it touches."""
+        table = self._table
+        touched = table.buckets_of(updates.where(F.isnotnull(table.key)))
+        table.commit(table.rewritten(touched, lambda stored: merge_updates(stored, updates, table.key)))
+
+    def read(self) -> DataFrame:
+        return live_rows(self._table.read())
 
 
 def as_merge_target(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have a key, marked as not yet touched by any update."""
-    untouched = {"changed_at": F.lit(None).cast(MOMENT), "update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
+    untouched = {
+        "changed_at": F.lit(None).cast(MOMENT),
+        "update_id": F.lit(None).cast("bigint"),
+        "is_deleted": F.lit(False),
+    }
     return rows.where(F.isnotnull(key)).withColumns(untouched)
 
 
@@ -59,9 +105,3 @@ def live_rows(target: DataFrame) -> DataFrame:
 def after_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """A view of a table with a whole feed applied."""
     return live_rows(merge_updates(as_merge_target(rows, key), updates, key))
-
-
-def merged_batch(table: BucketedTable, updates: DataFrame) -> TableFiles:
-    """The next version of a stored merge target, with only the buckets that the batch touches rewritten."""
-    touched = table.buckets_of(updates.where(F.isnotnull(table.key)))
-    return table.rewritten(touched, lambda stored: merge_updates(stored, updates, table.key))

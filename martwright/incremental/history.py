@@ -1,65 +1,91 @@
-"""The customers' history with validity periods, kept from successive full extracts."""
+"""The customers' history with validity periods, kept from successive full extracts.
+
+A period is a longest run of consecutive extracts in which a customer is present and unchanged. It ends, with
+`valid_to` excluded, on the date of the next extract. A customer has at most one row per extract, which bounds
+every window here.
+"""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.models.staging import stage_customers
 from martwright.sources.tables import literal_table
-from martwright.sources.warehouse import Layer
+from martwright.sources.warehouse import Warehouse
 
-HISTORY_TABLE = "customer_history"
+TABLE = "customer_history"
 TRACKED = ("first_name", "last_name", "email", "country")
-COLUMNS = ("customer_id", "version", *TRACKED, "valid_from", "valid_to")
+
+
+class CustomerHistory:
+    """The stored history. It notes the date of the latest extract that it covers."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._layer = warehouse.layer("history")
+
+    def exists(self) -> bool:
+        return self._layer.exists(TABLE)
+
+    def load(self, extracts: DataFrame) -> None:
+        """Start over from any number of extracts, in one pass."""
+        dates = extract_dates(extracts)
+        self._layer.replace(TABLE, _periods(extracts, dates), through=str(max(dates, default=date.min)))
+
+    def merge(self, extracts: DataFrame) -> None:
+        """Add extracts in the order of their dates. Those that are already covered are skipped."""
+        through = date.fromisoformat(self._layer.snapshot().files(TABLE).notes["through"])
+        for day in extract_dates(extracts):
+            if day > through:
+                extract = extracts.where(F.col("extracted_on") == day)
+                self._layer.replace(TABLE, _extended(self.read(), extract, day), through=str(day))
+
+    def read(self) -> DataFrame:
+        return self._layer.read(TABLE)
 
 
 def extract_dates(extracts: DataFrame) -> list[date]:
     return sorted(row.extracted_on for row in extracts.select("extracted_on").distinct().collect())
 
 
-def build_history(extracts: DataFrame, layer: Layer) -> None:
-    """Store the history of any number of extracts in one pass.
-
-    A period is a longest run of consecutive extracts in which a customer is present and unchanged. It ends, with
-    `valid_to` excluded, on the date of the next extract. A customer has at most one row per extract, which
-    bounds the window.
-    """
-    dates = extract_dates(extracts)
-    following = literal_table(layer.spark, zip(dates, dates[1:], strict=False), "extracted_on date, next_extract date")
+def _periods(extracts: DataFrame, dates: list[date]) -> DataFrame:
+    following = literal_table(extracts.sparkSession, pairwise(dates), "extracted_on date, next_extract date")
     timeline = Window.partitionBy("customer_id").orderBy("extracted_on")
     state = F.struct(*TRACKED)
-    continues = (F.lag("next_extract").over(timeline) == F.col("extracted_on")) & (F.lag(state).over(timeline) == state)
-    periods = (
+    without_gap = F.lag("next_extract").over(timeline) == F.col("extracted_on")
+    unchanged = F.lag(state).over(timeline) == state
+    return (
         stage_customers(extracts, keep=["extracted_on"])
         .join(following, "extracted_on", "left")
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("starts", F.when(without_gap & unchanged, 0).otherwise(1))
         .withColumn("version", F.sum("starts").over(timeline).cast("int"))
         .groupBy("customer_id", "version", *TRACKED)
         .agg(F.min("extracted_on").alias("valid_from"), F.max_by("next_extract", "extracted_on").alias("valid_to"))
     )
-    layer.replace(HISTORY_TABLE, periods, through=str(max(dates, default=date.min)))
 
 
-def merge_extract(extract: DataFrame, extracted_on: date, layer: Layer) -> None:
-    """Close the periods that a new extract ends and open those it starts. An extract already covered is skipped."""
-    snapshot = layer.snapshot()
-    if extracted_on <= date.fromisoformat(snapshot.files(HISTORY_TABLE).notes["through"]):
-        return
-    history = snapshot.read(HISTORY_TABLE).withColumn("state", F.struct(*TRACKED))
+def _extended(history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
+    """The history with the periods closed that an extract of `day` ends, and those opened that it starts."""
     arrived = stage_customers(extract).select("customer_id", F.struct(*TRACKED).alias("arrived"))
-    customer = Window.partitionBy("customer_id")
-    both = history.join(arrived, "customer_id", "full").withColumn("last_version", F.max("version").over(customer))
-
+    both = (
+        history.withColumn("state", F.struct(*TRACKED))
+        .join(arrived, "customer_id", "full")
+        .withColumn("last_version", F.max("version").over(Window.partitionBy("customer_id")))
+    )
     goes_on = F.expr("valid_to IS NULL AND state <=> arrived")
-    today = F.lit(extracted_on)
-    known = F.struct("version", "state", "valid_from", F.when(~goes_on, F.coalesce("valid_to", today)).alias("valid_to"))
+    starts = F.expr("version <=> last_version AND arrived IS NOT NULL") & ~goes_on
+    known = F.struct(
+        "version", "state", "valid_from", F.when(~goes_on, F.coalesce("valid_to", F.lit(day))).alias("valid_to")
+    )
     started = F.struct(
         F.expr("coalesce(version, 0) + 1 AS version"),
         F.col("arrived").alias("state"),
-        today.alias("valid_from"),
+        F.lit(day).alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
     )
-    starts = F.expr("version <=> last_version AND arrived IS NOT NULL") & ~goes_on
-    periods = both.select("customer_id", F.inline(F.array(known, F.when(starts, started)))).where("version IS NOT NULL")
-    layer.replace(HISTORY_TABLE, periods.select("*", "state.*").select(*COLUMNS), through=str(extracted_on))
+    return (
+        both.select("customer_id", F.inline(F.array(known, F.when(starts, started))))
+        .where("version IS NOT NULL")
+        .select("customer_id", "version", "state.*", "valid_from", "valid_to")
+    )

@@ -3,66 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.incremental import feeds, history, maintenance
-from martwright.models.lines import order_lines
-from martwright.models.marts import CUSTOMER_MART, revenue_by_customer, stamped
-from martwright.models.staging import stage
+from martwright.incremental.feeds import ExportSpans, MergedTable
+from martwright.incremental.history import CustomerHistory, extract_dates
+from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines, monthly_comparison
 from martwright.plans.ingest import ingest, read_landing
-from martwright.schemas import OWN_ID
-from martwright.sources.bucketed import BucketedTable
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Warehouse
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the orders and merge the order feed into them, batch by batch."""
-    return _load_and_merge(spark, data_dir, warehouse, "orders", "order_updates")
+    return _load_and_merge(Warehouse(spark, warehouse), data_dir, "orders", "order_updates")
 
 
 def order_items_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the order items and merge the feed's inserts, corrections and deletions into them, batch by batch."""
-    return _load_and_merge(spark, data_dir, warehouse, "order_items", "order_item_updates")
+    return _load_and_merge(Warehouse(spark, warehouse), data_dir, "order_items", "order_item_updates")
 
 
 def customer_mart_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the customer mart, then recompute only the customers whom the change feeds touch."""
     store = Warehouse(spark, warehouse)
-    changes = _land(spark, data_dir, store)
-    mart = BucketedTable(store.layer("current_marts"), CUSTOMER_MART, "customer_id", changes.landed["customers"].count())
-    mart.commit(mart.created(stamped(revenue_by_customer(order_lines(stage(changes.landed))))))
-    maintenance.update_customer_mart(mart, changes)
+    changes, mart = _land(store, data_dir), CurrentCustomerMart(store)
+    mart.load(changes.landed)
+    mart.update(changes)
     return mart.read().drop("refreshed_at")
 
 
 def order_lines_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the order lines by month, rewrite only the months that late changes affect, and compare the two."""
     store = Warehouse(spark, warehouse)
-    changes, layer = _land(spark, data_dir, store), store.layer("current_lines")
-    before = maintenance.store_lines_by_month(changes.landed, layer)
-    maintenance.backfill_lines(layer, changes)
-    return maintenance.monthly_comparison(before, layer.read(maintenance.LINES_TABLE))
+    changes, lines = _land(store, data_dir), MonthlyLines(store)
+    lines.load(changes.landed)
+    before = lines.read()
+    lines.update(changes)
+    return monthly_comparison(before, lines.read())
 
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the history of the earlier customer extracts, and merge the latest extract into it."""
-    extracts, layer = read_table(spark, data_dir, "customer_extracts"), Warehouse(spark, warehouse).layer("history")
-    latest = extracts.agg(F.max("extracted_on")).first()[0]
-    history.build_history(extracts.where(F.col("extracted_on") < latest), layer)
-    if latest is not None:
-        history.merge_extract(extracts.where(F.col("extracted_on") == latest), latest, layer)
-    return layer.read(history.HISTORY_TABLE)
-
-
-def _load_and_merge(spark: SparkSession, data_dir: str, warehouse: str | None, entity: str, feed: str) -> DataFrame:
-    raw, key = read_raw(spark, data_dir)[entity], OWN_ID[entity]
-    table = BucketedTable(Warehouse(spark, warehouse).layer(f"current_{entity}"), entity, key, raw.count())
-    table.commit(table.created(feeds.as_merge_target(raw.distinct(), key)))
-    for batch in feeds.export_batches(read_table(spark, data_dir, feed)):
-        table.commit(feeds.merged_batch(table, batch))
-    return feeds.live_rows(table.read())
-
-
-def _land(spark: SparkSession, data_dir: str, store: Warehouse) -> maintenance.Changes:
-    ingest(read_raw(spark, data_dir), store)
-    updates = [read_table(spark, data_dir, feed) for feed in ("order_updates", "order_item_updates")]
-    return maintenance.Changes(read_landing(store), *updates)
+    extracts, history = read_table(spark, data_dir, "customer_extracts"), CustomerHistory(Warehouse(spark, warehouse))
+    latest = max(extract_dates(extracts), default=None)
+    history.load(extracts.where(F.col("extracted_on") < latest))
+    history.merge(extracts.where(F.col("extracted_on") == latest))
+    return history.read()
+
+
+def _load_and_merge(store: Warehouse, data_dir: str, entity: str, feed_name: str) -> DataFrame:
+    table, feed = MergedTable(store, entity), read_table(store.spark, data_dir, feed_name)
+    table.load(read_table(store.spark, data_dir, f"raw_{entity}"))
+    for batch in ExportSpans.covering([feed]).split(feed):
+        table.merge(batch)
+    return table.read()
+
+
+def _land(store: Warehouse, data_dir: str) -> Changes:
+    ingest(read_raw(store.spark, data_dir), store)
+    updates = [read_table(store.spark, data_dir, feed) for feed in ("order_updates", "order_item_updates")]
+    return Changes(read_landing(store), *updates)

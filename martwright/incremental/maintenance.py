@@ -18,13 +18,15 @@ from martwright.operators.joins import skew_join
 from martwright.schemas import Tables
 from martwright.sources.bucketed import BucketedTable
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Layer
+from martwright.sources.warehouse import Warehouse
 
 LINES_TABLE = "order_lines"
 
 
 @dataclass(frozen=True)
 class Changes:
+    """The four landing tables, and every update of orders and items since they were loaded."""
+
     landed: Tables
     order_updates: DataFrame
     item_updates: DataFrame
@@ -45,6 +47,12 @@ class Changes:
         items = after_updates(_among(self.landed["order_items"], orders, "order_id"), self.item_updates, "item_id")
         return order_lines(stage({**self.landed, "orders": orders, "order_items": items}))
 
+    def mark_updated(self, lines: DataFrame) -> DataFrame:
+        """Add `updated`: whether a feed mentions the line's order or its item."""
+        for key, updates in (("order_id", self.order_updates), ("item_id", self.item_updates)):
+            lines = skew_join(lines, _ids(key, updates).withColumn(f"updated_{key}", F.lit(True)), key, "left")
+        return lines.withColumn("updated", F.coalesce("updated_order_id", "updated_item_id", F.lit(False)))
+
 
 def _ids(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
     ids = first.select(key)
@@ -57,51 +65,74 @@ def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, _ids(key, wanted), key, "left_semi")
 
 
-def update_customer_mart(mart: BucketedTable, changes: Changes) -> None:
-    """Recompute the touched customers, and insert, replace or delete their rows in the stored mart."""
-    customers = materialize(changes.touched_customers())
-    recomputed = stamped(revenue_by_customer(changes.current_lines(customers, "customer_id")))
-    mart.commit(mart.with_keys_replaced(customers, recomputed))
+class CurrentCustomerMart:
+    """The customer mart, stored in buckets of customers so that an update rewrites only those it touches."""
 
+    def __init__(self, warehouse: Warehouse):
+        self._table = BucketedTable(warehouse.layer("current_marts"), CUSTOMER_MART, "customer_id")
 
-def with_month(lines: DataFrame) -> DataFrame:
-    month = F.substring(F.col("order_date").cast("string"), 1, 7)
-    return lines.withColumn("order_month", F.coalesce(month, F.lit("unknown")))
+    def exists(self) -> bool:
+        return self._table.exists()
 
+    def load(self, landed: Tables) -> None:
+        rows = stamped(revenue_by_customer(order_lines(stage(landed))))
+        self._table.commit(self._table.created(rows, expected_rows=landed["customers"].count()))
 
-def store_lines_by_month(landed: Tables, layer: Layer) -> DataFrame:
-    return layer.replace(LINES_TABLE, with_month(order_lines(stage(landed))), partition_by="order_month")
+    def update(self, changes: Changes) -> None:
+        """Recompute the touched customers, and insert, replace or delete their rows."""
+        customers = materialize(changes.touched_customers())
+        recomputed = stamped(revenue_by_customer(changes.current_lines(customers, "customer_id")))
+        self._table.commit(self._table.with_keys_replaced(customers, recomputed))
 
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-def backfill_lines(layer: Layer, changes: Changes) -> list[str]:
-    """Rewrite the months that hold or held a line of an updated order or item, and return their names.
 
-    A month that is left without lines is no longer part of the table.
-    """
+class MonthlyLines:
+    """The order lines, stored by `order_month`: 'YYYY-MM', or 'unknown' for lines without a date."""
 
-    def marked(lines: DataFrame) -> DataFrame:
-        for key, updates in (("order_id", changes.order_updates), ("item_id", changes.item_updates)):
-            lines = skew_join(lines, _ids(key, updates).withColumn(f"updated_{key}", F.lit(True)), key, "left")
-        return lines.withColumn("updated", F.coalesce("updated_order_id", "updated_item_id", F.lit(False)))
+    def __init__(self, warehouse: Warehouse):
+        self._layer = warehouse.layer("current_lines")
 
-    before = layer.snapshot()
-    columns = before.read(LINES_TABLE).columns
-    fresh = marked(with_month(changes.current_lines(changes.touched_orders(), "order_id")))
-    fresh = materialize(fresh.where("updated").select(*columns))
-    stale = marked(before.read(LINES_TABLE)).where("updated")
-    months = sorted(row.order_month for row in _ids("order_month", stale, fresh).collect())
+    def exists(self) -> bool:
+        return self._layer.exists(LINES_TABLE)
 
-    kept = marked(before.read(LINES_TABLE, months)).where("NOT updated").select(*columns)
-    rewritten = layer.write(LINES_TABLE, kept.union(fresh), partition_by="order_month")
-    layer.commit({LINES_TABLE: before.files(LINES_TABLE).without(months).plus(rewritten)})
-    return months
+    def load(self, landed: Tables) -> None:
+        self._layer.replace(LINES_TABLE, _with_month(order_lines(stage(landed))), partition_by="order_month")
+
+    def update(self, changes: Changes) -> list[str]:
+        """Rewrite the months that hold or held a line of an updated order or item, and return their names.
+
+        A month that is left without lines is no longer part of the table.
+        """
+        before = self._layer.snapshot()
+        stored = before.read(LINES_TABLE)
+        touched = _with_month(changes.current_lines(changes.touched_orders(), "order_id"))
+        fresh = materialize(changes.mark_updated(touched).where("updated").select(*stored.columns))
+        stale = changes.mark_updated(stored).where("updated")
+        months = sorted(row.order_month for row in _ids("order_month", stale, fresh).collect())
+
+        kept = changes.mark_updated(before.read(LINES_TABLE, months)).where("NOT updated").select(*stored.columns)
+        rewritten = self._layer.write(LINES_TABLE, kept.union(fresh), partition_by="order_month")
+        self._layer.commit({LINES_TABLE: before.files(LINES_TABLE).without(months).plus(rewritten)})
+        return months
+
+    def read(self) -> DataFrame:
+        return self._layer.read(LINES_TABLE)
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    month = F.substring(F.col("order_date").cast("string"), 1, 7)
+    return lines.withColumn("order_month", F.coalesce(month, F.lit("unknown")))
 
 
 def monthly_comparison(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and revenue per month in two versions of the stored lines."""
-    both = before.withColumn("side", F.lit("before")).union(after.withColumn("side", F.lit("after")))
-    sides = {side: F.col("side") == side for side in ("before", "after")}
+    both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
+    is_after, amount = F.col("is_after"), F.col("line_total")
     return both.groupBy("order_month").agg(
-        *[F.count_if(on_side).alias(f"lines_{side}") for side, on_side in sides.items()],
-        *[total_or_zero(F.when(on_side, F.col("line_total"))).alias(f"revenue_{side}") for side, on_side in sides.items()],
+        F.count_if(~is_after).alias("lines_before"),
+        F.count_if(is_after).alias("lines_after"),
+        total_or_zero(F.when(~is_after, amount)).alias("revenue_before"),
+        total_or_zero(F.when(is_after, amount)).alias("revenue_after"),
     )

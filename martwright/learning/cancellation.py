@@ -32,7 +32,9 @@ def train(orders: DataFrame, layer: Layer) -> None:
     files, records = {}, {}
     base_rate = orders.selectExpr("(count_if(cancelled) + 1) / (count(*) + 2)").first()[0]
     for key in ("country", "customer_id"):
-        counts = orders.groupBy(key).agg(F.count("*").alias(f"{key}_orders"), F.count_if("cancelled").alias(f"{key}_cancelled"))
+        counts = orders.groupBy(key).agg(
+            F.count("*").alias(f"{key}_orders"), F.count_if("cancelled").alias(f"{key}_cancelled")
+        )
         files[key] = layer.write(key, counts, base_rate=base_rate)
         records[key] = layer.open(key, files[key])
     # An order must not find its own outcome in its buyer's record, or the record would seem a perfect predictor.

@@ -49,4 +49,5 @@ def suggest(products: DataFrame, layer: Layer) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(lower_case("name"), F.lit(r"[\p{L}\p{N}]+"), 0))).alias("word")
+    words = F.regexp_extract_all(lower_case("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")

@@ -26,12 +26,15 @@ def customer_segments(spark: SparkSession, data_dir: str, warehouse: str | None
     return segments.assign(profiles, layer)
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Learn and store a model of cancellations, and give each later order its risk."""
     orders = materialize(cancellation.labelled_orders(read_staged(spark, data_dir)))
     layer = Warehouse(spark, warehouse).layer("cancellation_model")
     cancellation.train(orders.where(F.col("order_date") < cutoff), layer)
-    return cancellation.score(orders.where(F.col("order_date") >= cutoff), layer).select("order_id", "cancelled", "risk")
+    scored = cancellation.score(orders.where(F.col("order_date") >= cutoff), layer)
+    return scored.select("order_id", "cancelled", "risk")
 
 
 def repurchase_likelihood(
@@ -59,7 +62,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date =
 
 def product_category_suggestions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Learn and store categories from product names, to fill the missing ones that fail the mart checks."""
-    named = categories.named_products(*[read_table(spark, data_dir, name) for name in ("raw_products", "product_extracts")])
+    products, extracts = read_table(spark, data_dir, "raw_products"), read_table(spark, data_dir, "product_extracts")
+    named = categories.named_products(products, extracts)
     layer = Warehouse(spark, warehouse).layer("category_model")
     categories.train(named.where("category IS NOT NULL AND NOT held_out"), layer)
     return categories.suggest(named, layer).select("product_id", "category", "held_out", "suggested_category")

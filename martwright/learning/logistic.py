@@ -18,7 +18,8 @@ def fit_weights(examples: DataFrame, features: Mapping[str, Column], label: str)
     training = materialize(examples.select(inputs.alias("features"), F.col(label).cast("double").alias("label")))
     positives, negatives = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if positives and negatives:
-        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training.withColumn("features", array_to_vector("features")))
+        vectors = training.withColumn("features", array_to_vector("features"))
+        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)
         weights = {"intercept": model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     else:
         weights = {"intercept": log((positives + 1) / (negatives + 1))}

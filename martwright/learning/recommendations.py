@@ -1,87 +1,102 @@
-"""Products a customer has not bought yet, learned from what people with the same favourites buy.
+"""Products a customer has not bought yet, learned from what people of the same taste buy.
 
-Matrix factorisation would have to score every customer against every product. Here each step is a join whose
-size is a fixed multiple of the purchases, also for an account that has bought the whole catalogue.
+Matrix factorisation would score every customer against every product, and item-to-item similarity would pair
+all products of a customer. Here customers fall into taste groups by label propagation (Raghavan, Albert and
+Kumara, 2007). Every step is linear in the purchases, also for an account that has bought the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.operators.ordered import with_position
+from martwright.operators.ordered import running_totals
 from martwright.session import task_count
 from martwright.sources.scratch import materialize
 
-# A customer's taste is described by this many products.
-FAVOURITES = 5
-# A favourite leads to a product that makes up at least this share of what its fans buy.
-MIN_SHARE = 0.01
-# Added to every favourite's fans, so that the habits of one or two people carry little weight.
-PRIOR_FANS = 5
+# Added to every customer's lines, so that someone who has bought once or twice says little about their group.
+PRIOR_LINES = 10
 
+# Weights are whole millionths, so that their sums, and with them ties, do not depend on the order of rows.
+_UNIT = 1_000_000
 _POSITIONS_PER_ROW = 1024
 
 
-def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
+def recommend(sales: DataFrame, count: int = 10, iterations: int = 2) -> DataFrame:
     """Each buyer's `count` best products among all that somebody else has bought, with position and score.
 
-    A product scores its share of all purchases, plus its share among the fans of each of the customer's favourites.
+    A product scores its share of the whole shop's purchases, plus its share of each group member's purchases.
     """
-    owned = materialize(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
-    customer_count, purchases = customers.agg(F.count("*"), F.sum("owns")).first()
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-
-    # A favourite is bought often by this customer and seldom by others.
-    typical = F.col("times") * F.log1p(customer_count / F.col("buyers"))
-    favourites = materialize(
-        _best(skew_join(owned, products, "product_id").withColumn("score", typical), FAVOURITES)
-        .join(customers, "customer_id")
-        .selectExpr("customer_id", "owns", "product_id AS favourite", "times AS loyalty")
+    bought = materialize(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
+    customers = bought.groupBy("customer_id").agg(F.count("*").alias("owns"), F.sum("times").alias("lines"))
+    products = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    customer_count, purchase_count = customers.agg(F.count("*"), F.sum("owns")).first()
+
+    # A product is typical of a customer who buys it often while few others do.
+    purchases = materialize(
+        skew_join(skew_join(bought, customers, "customer_id"), products, "product_id").select(
+            *bought.columns,
+            _weight(F.col("times") * F.log1p(customer_count / F.col("buyers"))).alias("typical"),
+            _weight(F.col("times") / (F.col("lines") + PRIOR_LINES)).alias("share"),
+        )
     )
-    leads = skew_join(_leads(favourites, owned), products, "product_id")
-    by_taste = skew_join(favourites, leads, "favourite").selectExpr(
-        "customer_id", "product_id", "buyers", "loyalty * share AS affinity", "false AS is_owned"
+    members = materialize(taste_groups(purchases, iterations).join(customers, "customer_id"))
+
+    shop_list = products.select("product_id", (F.col("buyers") / purchase_count).alias("score"))
+    shares = skew_join(purchases, members, "customer_id").groupBy("group", "product_id").agg(F.sum("share"))
+    group_lists = skew_join(shares.toDF("group", "product_id", "share"), shop_list, "product_id").select(
+        "group", "product_id", (F.col("score") + F.col("share") / _UNIT).alias("score")
     )
-    offers = (
-        by_taste.union(_most_popular(customers, products, count).selectExpr("customer_id", "product_id", "buyers", "0", "false"))
-        .union(owned.selectExpr("customer_id", "product_id", "0", "0", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg((F.sum("affinity") + F.max("buyers") / purchases).alias("score"), F.bool_or("is_owned").alias("is_owned"))
+    offers = _list_heads(members, group_lists.unionByName(shop_list, allowMissingColumns=True), count)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        offers.groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .where(F.col("position") <= count)
     )
-    return _best(offers.where("NOT is_owned"), count).select("customer_id", "position", "product_id", "score")
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
+def taste_groups(purchases: DataFrame, iterations: int) -> DataFrame:
+    """Each customer's `group`, which at first is named after their most typical product.
 
+    In an iteration every product joins the group that favours it most, and every customer then joins the group
+    whose products are most typical of them.
+    """
+    members = _strongest(purchases.withColumnRenamed("product_id", "group"), "customer_id", "typical")
+    for _ in range(iterations):
+        homes = _vote(skew_join(purchases, members, "customer_id"), "product_id", F.col("times") * F.col("share"))
+        members = _vote(skew_join(purchases, homes, "product_id"), "customer_id", F.col("typical"))
+    return members
 
-def _leads(favourites: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's `share` in the purchases of a favourite's fans. Every fan weighs the same, whatever they own.
 
-    Shares are decimals, so that sums of them, and with them ties, do not depend on the order of rows.
-    """
-    fans = favourites.groupBy("favourite").agg((F.count("*") + PRIOR_FANS).alias("fans"))
-    together = (
-        skew_join(owned, favourites.withColumn("vote", F.expr("1000000000 div owns")), "customer_id")
-        .where("product_id != favourite")
-        .groupBy("favourite", "product_id")
-        .agg(F.sum("vote").alias("votes"))
-    )
-    shares = skew_join(together, fans, "favourite").withColumn("share", F.expr("votes / 1e9 / fans"))
-    return shares.where(F.col("share") >= MIN_SHARE).select("favourite", "product_id", F.col("share").cast("decimal(7,6)"))
+def _vote(ballots: DataFrame, voter: str, weight: Column) -> DataFrame:
+    return _strongest(ballots.groupBy(voter, "group").agg(F.sum(weight).alias("votes")), voter, "votes")
+
+
+def _strongest(options: DataFrame, chooser: str, strength: str) -> DataFrame:
+    return options.groupBy(chooser).agg(F.max_by("group", F.struct(strength, "group")).alias("group"))
+
+
+def _weight(value: Column) -> Column:
+    return (value * _UNIT).cast("bigint")
 
 
-def _most_popular(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each customer, so many of the most bought products that `count` remain once their own are taken out.
+def _list_heads(members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """For each customer, the top of their group's list and of the shop's, whose `group` is null.
 
-    Any other product that no favourite leads to scores less than these, so none that could win is missed.
+    A list is read so far that `count` products remain even if the customer owns all the others. Every product
+    further down scores less than those, so none that could be recommended is missed.
     """
-    last = f"owns + {count}"
+    ranked = running_totals(lists, [F.desc("score"), "product_id"], {"rank": F.lit(1)}, by=["group"])
+    start, last = F.col("start"), F.col("owns") + count
     wanted = (
-        customers.selectExpr("*", f"explode(sequence(1, {last}, {_POSITIONS_PER_ROW})) AS start")
-        .repartition(task_count(customers.sparkSession))
-        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_POSITIONS_PER_ROW - 1}, {last}))) position")
+        members.withColumn("group", F.explode(F.array("group", F.lit(None))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW))))
+        .repartition(task_count(members.sparkSession))
+        .withColumn("rank", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))))
     )
-    return skew_join(wanted, with_position(products, [F.desc("buyers"), "product_id"]), "position")
+    place = F.struct("group", "rank").alias("place")
+    # Spark does not know that exploding multiplies the rows, and might otherwise broadcast them.
+    wanted = wanted.select("customer_id", place).hint("merge")
+    return skew_join(wanted, ranked.select(place, "product_id", "score"), "place")

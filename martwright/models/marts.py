@@ -65,7 +65,11 @@ def write_marts(
     refreshed_at = refreshed_at or datetime.now(UTC)
     if len(names) > 1:
         lines = materialize(lines.drop("order_date", "item_id", "product_id", "product_name", "unit_price"))
-    return for_each(layer.spark, names, lambda name: layer.write(name, stamped(MARTS[name](lines), refreshed_at), **notes))
+
+    def write(name: str) -> TableFiles:
+        return layer.write(name, stamped(MARTS[name](lines), refreshed_at), **notes)
+
+    return for_each(layer.spark, names, write)
 
 
 def replace_marts(lines: DataFrame, layer: Layer, names: Sequence[str] = tuple(MARTS)) -> dict[str, DataFrame]:

@@ -41,12 +41,12 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def fill_null_text(rows: DataFrame, token: str) -> DataFrame:
-    """Write `token` in place of missing text, and count each row's `cells_replaced`.
+def fill_null_text(rows: DataFrame, token: str, count_as: str | None = None) -> DataFrame:
+    """Write `token` in place of missing text. `count_as` names a further column for each row's replaced cells.
 
     This hides missing text from the quality checks, so it is only for consumers that cannot read nulls.
     """
     texts = {name: F.col(f"`{name}`") for name in text_columns(rows)}
-    replaced = sum((text.isNull().cast("int") for text in texts.values()), F.lit(0))
-    filled = {name: F.coalesce(text, F.lit(token)) for name, text in texts.items()}
-    return rows.withColumns({**filled, "cells_replaced": replaced})
+    if count_as:
+        rows = rows.withColumn(count_as, sum((text.isNull().cast("int") for text in texts.values()), F.lit(0)))
+    return rows.withColumns({name: F.coalesce(text, F.lit(token)) for name, text in texts.items()})

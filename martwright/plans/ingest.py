@@ -21,19 +21,29 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
+    """How many rows a source delivered, how many of them landed, and the landing table."""
+
     rows_read: int
     rows_loaded: int
     stored: DataFrame
 
 
-def load_table(name: str, source: DataFrame, warehouse: Warehouse, null_text: str | None = None, **notes) -> Load:
+def load_table(
+    name: str,
+    source: DataFrame,
+    warehouse: Warehouse,
+    null_text: str | None = None,
+    count_replaced_as: str | None = None,
+    **notes,
+) -> Load:
     """Replace one landing table with the source's distinct rows under normalised column names.
 
-    Missing text stays null unless `null_text` gives a word to store instead.
+    Missing text stays null unless `null_text` gives a word to store instead. `count_replaced_as` then adds a
+    column that tells how many of a row's cells got that word.
     """
     counted = count_copies(normalize_headers(source), "_copies")
     if null_text is not None:
-        counted = fill_null_text(counted, null_text)
+        counted = fill_null_text(counted, null_text, count_replaced_as)
     return load_counted(name, counted, "_copies", warehouse, **notes)
 
 
@@ -61,7 +71,9 @@ def validate_load(name: str, stored: DataFrame, rows_written: int) -> int:
     return rows_stored
 
 
-def ingest(sources: Tables, warehouse: Warehouse, null_text: str | None = None, sample_rows: int = 0) -> dict[str, Load]:
+def ingest(
+    sources: Tables, warehouse: Warehouse, null_text: str | None = None, sample_rows: int = 0
+) -> dict[str, Load]:
     """Reload all landing tables side by side, and log up to `sample_rows` of the landed orders."""
     loads = for_each(warehouse.spark, sources, lambda name: load_table(name, sources[name], warehouse, null_text))
     if sample_rows:

@@ -52,8 +52,8 @@ def landing_dedupe_items(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def landing_null_text(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land the orders for consumers that expect the word 'nan' in place of missing text."""
-    orders = read_table(spark, data_dir, "raw_orders")
-    return load_table("orders", orders, Warehouse(spark, warehouse), null_text="nan").stored
+    orders, store = read_table(spark, data_dir, "raw_orders"), Warehouse(spark, warehouse)
+    return load_table("orders", orders, store, null_text="nan", count_replaced_as="cells_replaced").stored
 
 
 def build_models(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from martwright.models.lines import order_lines
 from martwright.models.marts import write_marts
 from martwright.models.staging import stage
-from martwright.quality.checks import Verdict, judge_rows, run_checks
+from martwright.quality.checks import Verdict, assess_rows, run_checks
 from martwright.quality.suites import MART_CHECKS
 from martwright.schemas import Tables
 from martwright.sources.warehouse import TableFiles, Warehouse
@@ -35,7 +35,7 @@ def publish_if_sound(landed: Tables, warehouse: Warehouse) -> Candidate:
     candidate = Candidate(
         files,
         {row.dataset: int(row.value) for row in results if row.metric == "row_count"},
-        {name: judge_rows([row for row in results if row.dataset == name]) for name in files},
+        {name: assess_rows([row for row in results if row.dataset == name]) for name in files},
     )
     if candidate.failures:
         log.warning("The new marts failed %d checks and are not published", len(candidate.failures))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models.marts import CUSTOMER_MART, MARTS
 from martwright.plans.build import build, control_totals
 from martwright.plans.ingest import ingest
-from martwright.quality.checks import QualityGateError, Verdict, judge, run_checks
-from martwright.quality.reconcile import judge_counts
+from martwright.quality.checks import QualityGateError, Verdict, assess, run_checks
+from martwright.quality.reconcile import assess_counts
 from martwright.quality.suites import LANDING_CHECKS, MART_CHECKS, MODEL_TESTS, SOURCE_CHECKS
 from martwright.schemas import Tables
 from martwright.sources.tables import literal_table
@@ -82,18 +82,18 @@ def refresh(sources: Tables, warehouse: Warehouse) -> RefreshReport:
 
 def _run_stages(sources: Tables, warehouse: Warehouse) -> Iterator[StageResult]:
     """Yield the result of each of `STAGES`. A stage starts only when its result is asked for."""
-    yield StageResult(judge(run_checks(sources, SOURCE_CHECKS)))
+    yield StageResult(assess(run_checks(sources, SOURCE_CHECKS)))
 
     loads = ingest(sources, warehouse, sample_rows=5)
     yield StageResult(rows_written=sum(load.rows_loaded for load in loads.values()))
 
     landed = {name: load.stored for name, load in loads.items()}
-    yield StageResult(judge(run_checks(landed, LANDING_CHECKS)))
-    yield StageResult(judge_counts(sources, landed))
+    yield StageResult(assess(run_checks(landed, LANDING_CHECKS)))
+    yield StageResult(assess_counts(sources, landed))
 
     models = build(warehouse)
     marts = {row.table_name: row for row in control_totals({name: models[name] for name in MARTS}).collect()}
     yield StageResult(rows_written=sum(row.row_count for row in marts.values()), revenue=marts[CUSTOMER_MART].amount)
 
-    yield StageResult(judge(run_checks({**landed, **models}, MODEL_TESTS)))
-    yield StageResult(judge(run_checks(models, MART_CHECKS)))
+    yield StageResult(assess(run_checks({**landed, **models}, MODEL_TESTS)))
+    yield StageResult(assess(run_checks(models, MART_CHECKS)))

@@ -41,11 +41,11 @@ def unusual_volumes(orders: DataFrame, weeks: int = 4) -> DataFrame:
     calendar = counts.agg(F.sequence(F.min("order_date"), F.max("order_date")).alias("days"))
     earlier = Window.partitionBy(F.dayofweek("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
     count, baseline = F.col("order_count"), F.col("baseline")
-    verdict = first_label({"unknown": baseline.isNull(), "low": count < baseline / 2, "high": count > baseline * 2}, "normal")
+    verdicts = {"unknown": baseline.isNull(), "low": count < baseline / 2, "high": count > baseline * 2}
     return (
         calendar.select(F.explode("days").alias("order_date"))
         .join(counts, "order_date", "left")
         .fillna(0, ["order_count"])
         .withColumn("baseline", F.when(F.count("*").over(earlier) == weeks, F.avg(count).over(earlier)))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", first_label(verdicts, "normal"))
     )

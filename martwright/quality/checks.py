@@ -128,12 +128,12 @@ class Verdict:
             raise QualityGateError(gate, self.failures)
 
 
-def judge(results: DataFrame) -> Verdict:
+def assess(results: DataFrame) -> Verdict:
     """Log every result (one row per check, with `check_name`, `value` and `outcome`) and sum them up."""
-    return judge_rows(results.collect())
+    return assess_rows(results.collect())
 
 
-def judge_rows(results: Sequence[Row]) -> Verdict:
+def assess_rows(results: Sequence[Row]) -> Verdict:
     rows = sorted(results, key=_describe)
     for row in rows:
         log.log(logging.INFO if row.outcome == "pass" else logging.WARNING, "%-5s %s", row.outcome, _describe(row))

@@ -39,13 +39,13 @@ def with_reason(entity: str, source: DataFrame) -> DataFrame:
 def set_aside(sources: Tables, warehouse: Warehouse) -> tuple[Tables, Tables]:
     """Store each source's kept and rejected rows in the quarantine layer, and return (kept, rejected).
 
-    They are the two partitions of one table, so a source is judged and written once.
+    They are the two partitions of one table, so a source is screened and written once.
     """
 
     def store(entity: str) -> DataFrame:
         verdict = F.when(F.isnull("reason"), "kept").otherwise("rejected")
-        judged = with_reason(entity, sources[entity]).withColumn("verdict", verdict)
-        return warehouse.quarantine.replace(entity, judged, partition_by="verdict")
+        screened = with_reason(entity, sources[entity]).withColumn("verdict", verdict)
+        return warehouse.quarantine.replace(entity, screened, partition_by="verdict", rebalance=False)
 
     stored = for_each(warehouse.spark, sources, store)
     kept = {entity: rows.where("verdict = 'kept'").drop("verdict", "reason") for entity, rows in stored.items()}

@@ -1,5 +1,7 @@
 """Comparing a source with what was loaded from it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from martwright.functions.money import sum_or_zero
 from martwright.functions.text import names_where
 from martwright.operators.cleaning import count_copies
 from martwright.operators.unions import labelled_union
-from martwright.quality.checks import Verdict, judge
+from martwright.quality.checks import Verdict, assess
 from martwright.schemas import DATABASE_ENTITIES, Tables
 
 
@@ -18,10 +20,9 @@ def compare_counts(sources: Tables, landed: Tables) -> DataFrame:
     Dropped copies show as a mismatch, and `rows_deduplicated` says how much of it they explain. Only the
     database tables are `gating`: they hold no copies, so a mismatch there means lost rows.
     """
-    source_totals = [sum_or_zero("copies").alias("source_rows"), F.count("*").alias("distinct_rows")]
-    delivered = labelled_union("table_name", {name: count_copies(rows).agg(*source_totals) for name, rows in sources.items()})
-    stored = labelled_union("table_name", {name: landed[name].selectExpr("count(*) AS landing_rows") for name in sources})
-    return delivered.join(stored, "table_name").select(
+    totals = [sum_or_zero("copies").alias("source_rows"), F.count("*").alias("distinct_rows")]
+    delivered = labelled_union("table_name", {name: count_copies(rows).agg(*totals) for name, rows in sources.items()})
+    return delivered.join(_row_counts(landed, sources, "landing_rows"), "table_name").select(
         "table_name",
         "source_rows",
         "landing_rows",
@@ -31,19 +32,22 @@ def compare_counts(sources: Tables, landed: Tables) -> DataFrame:
     )
 
 
-def judge_counts(sources: Tables, landed: Tables) -> Verdict:
+def assess_counts(sources: Tables, landed: Tables) -> Verdict:
     """The reconciliation gate: one check for each gating table, naming both counts."""
-    counts = compare_counts({name: sources[name] for name in DATABASE_ENTITIES}, landed)
-    return judge(
-        counts.selectExpr(
-            "format_string('%s lost no rows: source=%d, landing=%d', table_name, source_rows, landing_rows) check_name",
-            "source_rows - landing_rows AS value",
-            "IF(status = 'OK', 'pass', 'fail') AS outcome",
-        )
-    )
+    delivered = _row_counts(sources, DATABASE_ENTITIES, "source_rows")
+    counts = delivered.join(_row_counts(landed, DATABASE_ENTITIES, "landing_rows"), "table_name")
+    label = F.format_string("%s lost no rows: source=%d, landing=%d", "table_name", "source_rows", "landing_rows")
+    lost = F.col("source_rows") - F.col("landing_rows")
+    outcome = F.when(lost == 0, "pass").otherwise("fail")
+    return assess(counts.select(label.alias("check_name"), lost.alias("value"), outcome.alias("outcome")))
+
+
+def _row_counts(tables: Tables, names: Iterable[str], column: str) -> DataFrame:
+    return labelled_union("table_name", {name: tables[name].agg(F.count("*").alias(column)) for name in names})
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:
+    """The rows of the newest extract. Its date is looked up first, so that the scan can skip the others."""
     latest = extracts.agg(F.max("extracted_on")).first()[0]
     return extracts.where(F.col("extracted_on") == F.lit(latest)).drop("extracted_on")
 

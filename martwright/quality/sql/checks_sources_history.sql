@@ -26,7 +26,7 @@ WITH customers AS (
 ), listed AS (
     SELECT dataset, extracted_on, unnest(map_keys(measures)) AS label, unnest(map_values(measures)) AS value
     FROM measured
-), judged AS (
+), screened AS (
     SELECT dataset, extracted_on, split_part(label, ' ', 1) AS metric, split_part(label, ' ', 2) AS column_name, value,
            CASE WHEN value IS NULL THEN 'error'
                 WHEN column_name = 'stock' THEN if(value >= 0, 'pass', 'fail')
@@ -35,4 +35,4 @@ WITH customers AS (
     FROM listed
 )
 SELECT *, lag(outcome) OVER (PARTITION BY dataset, metric, column_name ORDER BY extracted_on) AS previous_outcome
-FROM judged
+FROM screened

@@ -15,6 +15,12 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes; with Spark's default of 100 they would be compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from the splitting.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # A join skips sorting its large side once every partition of the other is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Adaptive execution splits a join's hot partition even if a later step then needs one more shuffle.

@@ -12,6 +12,14 @@ from martwright.sources.warehouse import Layer, TableFiles
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 10_000_000
 MIN_BUCKETS, MAX_BUCKETS = 4, 4096
+# The number of rows planned for when a table starts empty, as a stream's does.
+UNKNOWN_SIZE = 1_000_000_000
+
+
+def _layout_for(expected_rows: int) -> dict[str, int]:
+    """The number of `buckets`, and how many consecutive ids make a `block`."""
+    buckets = min(max(ceil(expected_rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+    return {"buckets": buckets, "block": max(ceil(expected_rows / buckets), 1)}
 
 
 class BucketedTable:
@@ -19,15 +27,16 @@ class BucketedTable:
 
     Ids rise with time and most changes concern recent rows, so a batch touches few buckets, where a hash of the
     id would touch them all. The blocks wrap around a fixed number of buckets, which keeps sparse ids from making
-    countless folders. `expected_rows` sizes a new table; a stored one keeps its layout.
+    countless folders.
 
     Writing methods return the table's next version, for the caller to commit along with other tables.
     """
 
-    def __init__(self, layer: Layer, name: str, key: str, expected_rows: int = 1_000_000_000):
+    def __init__(self, layer: Layer, name: str, key: str):
         self.layer, self.name, self.key = layer, name, key
-        buckets = min(max(ceil(expected_rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-        self._new_layout = {"buckets": buckets, "block": max(ceil(expected_rows / buckets), 1)}
+
+    def exists(self) -> bool:
+        return self.layer.exists(self.name)
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         return self.layer.read(self.name, buckets).drop(BUCKET)
@@ -36,9 +45,9 @@ class BucketedTable:
         """The buckets that the rows' keys fall in: at most `MAX_BUCKETS` numbers."""
         return [row[0] for row in rows.select(self._bucket(self._layout())).distinct().collect()]
 
-    def created(self, rows: DataFrame) -> TableFiles:
-        """A version that holds only `rows`."""
-        return self._write(rows, self._new_layout)
+    def created(self, rows: DataFrame, expected_rows: int = UNKNOWN_SIZE) -> TableFiles:
+        """A version that holds only `rows`. `expected_rows` sets the layout, which later versions keep."""
+        return self._write(rows, _layout_for(expected_rows))
 
     def appended(self, rows: DataFrame) -> TableFiles:
         stored = self._stored()
@@ -51,7 +60,7 @@ class BucketedTable:
 
     def with_keys_replaced(self, keys: DataFrame, rows: DataFrame) -> TableFiles:
         """A version in which `rows` take the place of all stored rows of `keys`; a key without any is deleted."""
-        if self._stored() is None:
+        if not self.exists():
             return self.created(rows)
         keys = keys.select(self.key).distinct()
         return self.rewritten(
@@ -66,7 +75,7 @@ class BucketedTable:
 
     def _layout(self) -> dict[str, int]:
         stored = self._stored()
-        return self._new_layout if stored is None else stored.notes["layout"]
+        return _layout_for(UNKNOWN_SIZE) if stored is None else stored.notes["layout"]
 
     def _bucket(self, layout: dict[str, int]) -> Column:
         return F.expr(f"int(pmod(coalesce(`{self.key}`, 0) div {layout['block']}, {layout['buckets']}))")

@@ -10,9 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from martwright.operators.cleaning import HeaderError, normal_names
 from martwright.schemas import TEXT
+from martwright.sources.files import Folder
 
-# A cell may hold a line break, so a file can only be read whole. This bound keeps reading parallel.
-ROWS_PER_FILE = 2_000_000
+# A file in which a cell holds a line break can only be read whole. These bounds keep reading parallel: written
+# files are cut at this many rows, and delivered files above this size are searched for such cells first.
+ROWS_PER_FILE = 500_000
+WHOLE_FILE_BYTES = 64 * 2**20
 
 # RFC 4180 quoting, with padding and microseconds kept.
 _DIALECT = {
@@ -34,34 +37,65 @@ def read_options() -> dict[str, str]:
     return {**_DIALECT, "nullValue": uuid4().hex, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(path)
+def append_csv(rows: DataFrame, path: str) -> None:
+    """Add the rows to a folder as new files, creating the folder if it is absent."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("append").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, missing_marks: Sequence[str] = ()) -> DataFrame:
+def replace_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Make `<folder>/<name>` hold just these rows, and return that path.
+
+    The files are written beside it and take its place once they are complete, so a failed export leaves the
+    earlier one as it was. What is replaced is kept under `<folder>/_replaced`.
+    """
+    draft = f"_draft-{name}-{uuid4().hex}"
+    append_csv(rows, f"{folder}/{draft}")
+    Folder(rows.sparkSession, folder).swap_in(draft, name)
+    return f"{folder}/{name}"
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    missing_marks: Sequence[str] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """Read files that share one header, matching their columns to `schema` by stripped, lower-cased name.
 
     Further columns are kept as text, and cells equal to one of `missing_marks` become null. An unreadable cell
     or a file with another header fails the read; `csv_lines` is for deliveries where that is to be expected.
     """
-    header, line_end = _first_header(spark, path)
-    written_names = header or schema.names
+    header = _lines(spark, path).where("_metadata.file_block_start = 0").first()
+    written_names = next(csv.reader([header.value])) if header else schema.names
     names = normal_names(written_names)
     absent = [name for name in schema.names if name not in names]
     if absent:
         raise HeaderError(f"{path} lacks the columns {', '.join(absent)}")
+
+    has_text = any(name not in schema.names or schema[name].dataType == TEXT for name in names)
+    options = {
+        **read_options(),
+        "multiLine": has_text and _must_read_whole(spark, path, whole_file_bytes),
+        "lineSep": "\r\n" if header and header.value.endswith("\r") else "\n",
+    }
     as_text = StructType([StructField(name, TEXT) for name in written_names])
-    cells = spark.read.options(**{**read_options(), "lineSep": line_end}).schema(as_text).csv(path).toDF(*names)
+    cells = spark.read.options(**options).schema(as_text).csv(path).toDF(*names)
     if missing_marks:
         cells = cells.replace(list(missing_marks), None)
     declared = [F.col(field.name).cast(field.dataType) for field in schema]
     return cells.select(*declared, *[f"`{name}`" for name in names if name not in schema.names])
 
 
-def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The names and the line ending of the first file's first line."""
-    files = sorted(spark.read.text(path).inputFiles())
-    first = spark.read.text(files[0], lineSep="\n").first() if files else None
-    if first is None:
-        return [], "\n"
-    return next(csv.reader([first.value])), "\r\n" if first.value.endswith("\r") else "\n"
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
+
+
+def _must_read_whole(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
+    """Small files are simply read whole. Large ones are split, unless a line leaves a quote open.
+
+    Unlike parsing, the search for such a line can start anywhere in a file.
+    """
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes).isEmpty():
+        return True
+    return not _lines(spark, path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

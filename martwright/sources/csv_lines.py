@@ -4,18 +4,31 @@ The input is one row per line: `file_name`, `line_no` (1 is the header) and `lin
 is joined to its lines, so one huge file is parsed by as many tasks as many small ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_cells import cell_value, header_names, is_missing, is_number, split_cells
 from martwright.functions.logic import any_of, first_label
 from martwright.operators.joins import skew_join
+from martwright.operators.ordered import running_totals
 from martwright.schemas import ENTITY_SCHEMAS, FILE_ENTITIES
 from martwright.session import for_each
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
 
 
+def read_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """The numbered lines of a file, or a folder of files, of one kind. A large file is read in many blocks."""
+    lines = spark.read.text(path).select(
+        F.concat(F.lit(f"{entity}/"), "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = running_totals(lines, ["block", "place"], {"line_no": F.lit(1)}, by=["file_name"])
+    return numbered.select("file_name", "line_no", "line_text")
+
+
 def _entity() -> Column:
     """The kind of a file, told by its first folder; null for files of no known kind."""
     return first_label({entity: F.col("file_name").startswith(f"{entity}/") for entity in FILE_ENTITIES})
@@ -25,7 +38,7 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _judge_headers(files: DataFrame) -> DataFrame:
+def _inspect_headers(files: DataFrame) -> DataFrame:
     """Add the header's `names`, the `missing`, `unexpected` and `repeated` ones, and whether it is `usable`."""
     expected = F.coalesce(
         *[F.when(F.col("entity") == entity, F.lit(ENTITY_SCHEMAS[entity].names)) for entity in FILE_ENTITIES]
@@ -47,21 +60,23 @@ def _judge_headers(files: DataFrame) -> DataFrame:
 
 def _usable_headers(lines: DataFrame) -> DataFrame:
     headers = lines.where((F.col("line_no") == 1) & _entity().isNotNull()).withColumnRenamed("line_text", "header")
-    return _judge_headers(headers).where("usable").select("file_name", "entity", "names")
+    usable = _inspect_headers(headers).where("usable")
+    return usable.select("file_name", "entity", "names", F.size("names").alias("width"))
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:
     """Per file: its missing, unexpected and colliding column names, whether it can be loaded, and its size."""
+    headers = lines.where("line_no = 1").select("file_name", F.col("line_text").alias("header"))
     files = (
         lines.where(_entity().isNotNull())
         .groupBy("file_name")
         .agg(F.count_if(_is_data_line()).alias("data_lines"))
-        .join(lines.where("line_no = 1").select("file_name", F.col("line_text").alias("header")), "file_name", "left")
+        .join(headers, "file_name", "left")
     )
     listed = [
         F.array_join(F.sort_array(kind), ",").alias(f"{kind}_names") for kind in ("missing", "unexpected", "repeated")
     ]
-    return _judge_headers(files).select("file_name", *listed, "usable", "data_lines")
+    return _inspect_headers(files).select("file_name", *listed, "usable", "data_lines")
 
 
 def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
@@ -72,8 +87,8 @@ def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
     """
     schema = ENTITY_SCHEMAS[entity]
     lines = lines.where(F.col("file_name").startswith(f"{entity}/"))
-    places = [F.array_position("names", name).cast("int") - 1 for name in schema.names]
-    layouts = _usable_headers(lines).select("file_name", F.size("names").alias("width"), F.array(places).alias("places"))
+    places = F.array([F.array_position("names", name).cast("int") - 1 for name in schema.names])
+    layouts = _usable_headers(lines).select("file_name", "width", places.alias("places"))
     cell = {name: F.col(f"{name}_cell") for name in schema.names}
     unreadable = any_of(F.isnull(name) & ~is_missing(cell[name]) for name in schema.names)
     problem = first_label(
@@ -112,10 +127,11 @@ def type_drift(lines: DataFrame) -> DataFrame:
     """The type a schema-less load would infer for each column of each usable file, beside the usual type."""
     headers = _usable_headers(lines)
     cell = F.col("cell")
+    well_shaped = F.when(F.size("cells") == F.col("width"), F.col("cells"))
     findings = (
-        skew_join(lines.where(_is_data_line()), headers.select("file_name", F.size("names").alias("width")), "file_name")
+        skew_join(lines.where(_is_data_line()), headers.select("file_name", "width"), "file_name")
         .withColumn("cells", split_cells(F.col("line_text")))
-        .select("file_name", F.posexplode(F.when(F.size("cells") == F.col("width"), F.col("cells"))).alias("place", "cell"))
+        .select("file_name", F.posexplode(well_shaped).alias("place", "cell"))
         .groupBy("file_name", "place")
         .agg(
             F.count_if(is_missing(cell)).alias("missing_cells"),

@@ -8,7 +8,7 @@ from martwright.operators.cleaning import text_columns
 from martwright.operators.joins import skew_join
 from martwright.schemas import Tables
 from martwright.session import for_each
-from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.csv_files import read_csv, replace_csv
 from martwright.sources.warehouse import Layer
 
 
@@ -16,8 +16,7 @@ def export_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Write each table to the CSV folder `<folder>/<name>`, replacing an earlier export, and read it back."""
 
     def export(name: str) -> DataFrame:
-        write_csv(tables[name], f"{folder}/{name}")
-        return read_csv(spark, f"{folder}/{name}", tables[name].schema)
+        return read_csv(spark, replace_csv(tables[name], folder, name), tables[name].schema)
 
     return for_each(spark, tables, export)
 

@@ -1,5 +1,6 @@
 """Small files on whatever storage Spark reads from: HDFS, an object store or a local disk."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,16 @@ class Folder:
         if self._storage.exists(target) or not self._storage.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def swap_in(self, draft: str, name: str) -> None:
+        """Give a finished subfolder its final name. One that had the name is kept under `_replaced`."""
+        moves = [(draft, name)]
+        if self._storage.exists(self._child(name)):
+            self._storage.mkdirs(self._child("_replaced"))
+            moves.insert(0, (name, f"_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+        for source, target in moves:
+            if not self._storage.rename(self._child(source), self._child(target)):
+                raise OSError(f"Could not rename {source} to {target} in {self.path}")
+
     def new_temporary_child(self, prefix: str) -> str:
         """Create a subfolder with a fresh name. That subfolder alone is removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

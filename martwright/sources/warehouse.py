@@ -32,6 +32,7 @@ class TableFiles:
     schema: dict
     folders: list[str]
     notes: dict = field(default_factory=dict)
+    partition_by: str | None = None
 
     def only(self, partitions: Collection) -> "TableFiles":
         wanted = {str(value) for value in partitions}
@@ -41,8 +42,11 @@ class TableFiles:
         dropped = set(self.only(partitions).folders)
         return replace(self, folders=[name for name in self.folders if name not in dropped])
 
+    def noting(self, **notes) -> "TableFiles":
+        return replace(self, notes={**self.notes, **notes})
+
     def plus(self, more: "TableFiles") -> "TableFiles":
-        return TableFiles(more.schema, self.folders + more.folders, {**self.notes, **more.notes})
+        return replace(more, folders=self.folders + more.folders, notes={**self.notes, **more.notes})
 
 
 @dataclass(frozen=True)
@@ -85,20 +89,25 @@ class Layer:
         """The table as last committed, or only some of its partitions."""
         return self.snapshot().read(name, partitions)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, **notes) -> TableFiles:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True, **notes
+    ) -> TableFiles:
         """Write rows where no reader looks until they are committed.
 
         Values of `partition_by` become folder names, so they must be plain: numbers, dates or simple words.
+        `rebalance` gives a small partition one file and spreads a large one over many tasks. It costs a shuffle,
+        which a table of very few partitions can do without.
         """
         folder = f"write=w{uuid4().hex}"
         target = f"{self.path}/{name}/{folder}"
         if partition_by is None:
             rows.write.parquet(target)
             return TableFiles(rows.schema.jsonValue(), [folder], notes)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
-        partitions = Folder(self.spark, target).names(f"{partition_by}=*")
-        return TableFiles(rows.schema.jsonValue(), [f"{folder}/{partition}" for partition in partitions], notes)
+        if rebalance:
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.partitionBy(partition_by).parquet(target)
+        partitions = [f"{folder}/{found}" for found in Folder(self.spark, target).names(f"{partition_by}=*")]
+        return TableFiles(rows.schema.jsonValue(), partitions, notes, partition_by)
 
     def open(self, name: str, files: TableFiles) -> DataFrame:
         """Read one version of a table, committed or not."""
@@ -117,12 +126,19 @@ class Layer:
             content = {name: asdict(files) for name, files in {**current.tables, **tables}.items()}
             self._commits.create_text(f"{current.version + 1:012d}.json", json.dumps(content))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, **notes) -> DataFrame:
-        """Replace a table, or create it, and return it as stored."""
-        files = self.write(name, rows, partition_by, **notes)
+    def replace(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Replace a table, or create it, and return it as stored. The options are those of `write`."""
+        files = self.write(name, rows, **options)
         self.commit({name: files})
         return self.open(name, files)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small appends into few large files, leaving its rows as they are."""
+        stored = self.snapshot().files(name)
+        rows = self.open(name, stored)
+        rows = rows if stored.partition_by else rows.hint("rebalance")
+        self.commit({name: self.write(name, rows, stored.partition_by, **stored.notes)})
+
     def unused_folders(self, name: str) -> list[str]:
         """Writes that the current table no longer uses. Expiring them is left to the storage's owner."""
         used = {folder.partition("/")[0] for folder in self.snapshot().files(name).folders}

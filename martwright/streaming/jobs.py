@@ -1,16 +1,16 @@
 """The streams as jobs that replay delivered tables.
 
-Each job hands its table to an inbox in several deliveries. After each one the stream starts from its saved
-progress, catches up and stops, as it does when a scheduler runs `martwright stream` on a live inbox.
+Each job hands its table, unchanged, to an inbox in several deliveries. After each one the stream starts from its
+saved progress, catches up and stops, as it does when a scheduler runs `martwright stream` on a live inbox.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import zip_longest
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.incremental.feeds import export_batches
+from martwright.incremental.feeds import ExportSpans
 from martwright.models.marts import CATEGORY_MART
 from martwright.plans.ingest import load_table
 from martwright.schemas import TABLE_SCHEMAS
@@ -22,13 +22,10 @@ from martwright.streaming.runner import Inbox
 
 DELIVERIES = 3
 
-# A replayed feed arrives in the order of its exports, so no export comes this far behind a newer one.
-FORGET_AFTER = "14 days"
-
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land order files as they arrive, each row once, and quarantine the rows that fail the row-level checks."""
-    layer = _replay(spark, data_dir, ["raw_orders"], loads.land_orders, "csv")
+    layer = _replay_export(spark, data_dir, "raw_orders", loads.land_orders, "csv")
     accepted = layer.read(loads.ACCEPTED_ORDERS).withColumn("accepted", F.lit(True))
     return accepted.union(layer.read(loads.REJECTED_ORDERS).withColumn("accepted", F.lit(False)))
 
@@ -37,54 +34,67 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category mart current while order items stream in against stored orders, customers and products."""
     raw = read_raw(spark, data_dir)
     landed = {**raw, "orders": load_table("orders", raw["orders"], Warehouse(spark)).stored}
-    return _replay(spark, data_dir, ["raw_order_items"], loads.update_category_mart, landed=landed).read(CATEGORY_MART)
+    consume = partial(loads.update_category_mart, landed=landed)
+    return _replay_export(spark, data_dir, "raw_order_items", consume).read(CATEGORY_MART)
 
 
 def stream_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live count and value of orders per current status."""
-    return _replay(spark, data_dir, ["order_updates"], monitors.summarize_statuses).read(monitors.SUMMARY)
+    return _replay_feeds(spark, data_dir, ["order_updates"], monitors.summarize_statuses).read(monitors.SUMMARY)
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per status in sliding six-hour windows, with very late updates set aside."""
-    layer = _replay(spark, data_dir, ["order_updates"], monitors.count_status_windows, forget_after=FORGET_AFTER)
+    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.count_status_windows, bounded_state=True)
     return layer.read(monitors.WINDOWS).drop("month")
 
 
 def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed's copies, missing values, invalid statuses and late rows for each hour of delivery."""
-    layer = _replay(spark, data_dir, ["order_updates"], monitors.monitor_quality, forget_after=FORGET_AFTER)
+    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.monitor_quality, bounded_state=True)
     return monitors.hourly_quality(layer)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were still pending 72 hours after they first were."""
-    return _replay(spark, data_dir, ["order_updates"], monitors.flag_stalled_orders).read(monitors.STALLED)
+    return _replay_feeds(spark, data_dir, ["order_updates"], monitors.flag_stalled_orders).read(monitors.STALLED)
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending orders beside their items from the other feed, to show whose items are missing or do not add up."""
     feeds = ["order_updates", "order_item_updates"]
-    layer = _replay(spark, data_dir, feeds, matching.match_orders_and_items, forget_after=FORGET_AFTER)
+    layer = _replay_feeds(spark, data_dir, feeds, matching.match_orders_and_items, bounded_state=True)
     return layer.read(matching.MATCHES).drop(BUCKET)
 
 
+def _replay_export(
+    spark: SparkSession, data_dir: str, name: str, consume: Callable, file_format: str = "parquet"
+) -> Layer:
+    """Replay a table that has no time of delivery. Its rows are dealt at random, so copies arrive far apart."""
+    parts = read_table(spark, data_dir, name).randomSplit([1.0] * DELIVERIES, seed=0)
+    return _replay(spark, {name: parts}, consume, file_format)
+
+
+def _replay_feeds(
+    spark: SparkSession, data_dir: str, names: Sequence[str], consume: Callable, bounded_state: bool = False
+) -> Layer:
+    """Replay change feeds in the order of their exports."""
+    feeds = {name: read_table(spark, data_dir, name) for name in names}
+    spans = ExportSpans.covering(feeds.values(), DELIVERIES)
+    if bounded_state:
+        # The files of one delivery are read in any order, so an export can trail a newer one by a whole span.
+        consume = partial(consume, forget_after=f"{spans.length.days + 2} days")
+    return _replay(spark, {name: spans.split(feed) for name, feed in feeds.items()}, consume)
+
+
 def _replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], consume: Callable, file_format: str = "parquet", **options
+    spark: SparkSession, deliveries: Mapping[str, list[DataFrame]], consume: Callable, file_format: str = "parquet"
 ) -> Layer:
     warehouse = Warehouse(spark)
     layer = warehouse.layer("stream")
-    inboxes = [Inbox(spark, f"{warehouse.root}/inbox/{name}", TABLE_SCHEMAS[name], file_format) for name in tables]
-    for delivery in zip_longest(*[_deliveries(read_table(spark, data_dir, name)) for name in tables]):
-        for inbox, rows in zip(inboxes, delivery, strict=True):
-            if rows is not None:
-                inbox.deliver(rows)
-        consume(*[inbox.stream() for inbox in inboxes], layer=layer, **options)
+    inboxes = [Inbox(spark, f"{warehouse.root}/inbox/{name}", TABLE_SCHEMAS[name], file_format) for name in deliveries]
+    for parts in zip(*deliveries.values(), strict=True):
+        for inbox, rows in zip(inboxes, parts, strict=True):
+            inbox.deliver(rows)
+        consume(*[inbox.stream() for inbox in inboxes], layer=layer)
     return layer
-
-
-def _deliveries(rows: DataFrame) -> list[DataFrame]:
-    """All of a table's rows in several parts: by time of export if it has one, else at random."""
-    if "exported_at" in rows.columns:
-        return export_batches(rows, DELIVERIES)
-    return rows.randomSplit([1.0] * DELIVERIES, seed=0)

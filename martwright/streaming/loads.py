@@ -46,7 +46,7 @@ def update_category_mart(items: DataFrame, landed: Tables, layer: Layer) -> None
             .where(earns_revenue())
             .select("order_id", "category", "quantity", "line_total", F.lit(True).alias("is_new"))
         )
-        if layer.exists(counted.name):
+        if counted.exists():
             earlier = counted.read(counted.buckets_of(batch)).withColumn("is_new", F.lit(False))
             sold = sold.unionByName(earlier, allowMissingColumns=True)
         per_order = materialize(

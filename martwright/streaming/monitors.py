@@ -34,7 +34,7 @@ def summarize_statuses(updates: DataFrame, layer: Layer) -> None:
     current = BucketedTable(layer, "current_orders", "order_id")
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
-        if not layer.exists(current.name):
+        if not current.exists():
             current.commit(current.created(as_merge_target(batch.limit(0), "order_id")))
         touched = current.buckets_of(batch)
         merged = current.rewritten(touched, lambda stored: merge_updates(stored, batch, "order_id"))
@@ -43,10 +43,13 @@ def summarize_statuses(updates: DataFrame, layer: Layer) -> None:
         moves = joining.union(leaving)
         if layer.exists(SUMMARY):
             moves = moves.union(layer.read(SUMMARY))
-        summary = moves.groupBy("status").agg(F.sum("orders").alias("nb_orders"), total_or_zero("total_amount").alias("amount"))
+        summary = moves.groupBy("status").agg(
+            F.sum("orders").alias("nb_orders"), total_or_zero("total_amount").alias("amount")
+        )
         return {current.name: merged, SUMMARY: layer.write(SUMMARY, summary.where("nb_orders > 0"))}
 
-    states = updates.select("order_id", trim_spaces("status").alias("status"), "total_amount", "changed_at", "update_id")
+    status = trim_spaces("status").alias("status")
+    states = updates.select("order_id", status, "total_amount", "changed_at", "update_id")
     catch_up(states.where("order_id IS NOT NULL"), layer, update)
 
 

@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.dates import epoch_micros
+from martwright.functions.dates import MICROS_PER_HOUR, epoch_micros
 from martwright.session import set_if_unset, task_count
-from martwright.sources.csv_files import read_options, write_csv
+from martwright.sources.csv_files import append_csv, read_options
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
 
@@ -29,6 +29,10 @@ STATE_SETTINGS = {
 BATCH_BYTES_PER_TASK = 64 * 2**20
 
 
+class LateDeliveryError(RuntimeError):
+    """Rows arrived after the stream had forgotten their period, so they could not be told from copies."""
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which Parquet or CSV files of one schema keep arriving."""
@@ -40,14 +44,15 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         if self.file_format == "csv":
-            write_csv(rows, self.path, "append")
+            append_csv(rows, self.path)
         else:
             rows.write.parquet(self.path, "append")
 
     def stream(self) -> DataFrame:
         """The files as a stream. A backlog is worked off in batches that are sized to the cluster."""
         options = read_options() if self.file_format == "csv" else {}
-        reader = self.spark.readStream.options(**options, maxBytesPerTrigger=BATCH_BYTES_PER_TASK * task_count(self.spark))
+        batch_bytes = BATCH_BYTES_PER_TASK * task_count(self.spark)
+        reader = self.spark.readStream.options(**options, maxBytesPerTrigger=batch_bytes)
         return reader.schema(self.schema).load(self.path, self.file_format)
 
 
@@ -60,18 +65,18 @@ def first_arrivals(stream: DataFrame, forget_after: str | None = None) -> DataFr
     By default rows are remembered for good, so a copy is caught however late it comes. For a feed whose exports
     never arrive more than `forget_after` (such as '30 days') behind a newer one, that bounds the state instead.
     """
-    keys = stream.columns
     if forget_after:
-        exported = F.timestamp_micros(epoch_micros("exported_at"))
-        stream, keys = stream.withColumn("_exported", exported).withWatermark("_exported", forget_after), [*keys, "_exported"]
-    # In a stream this is the batch's own time, which is saved with its offsets and so survives a restart.
-    batch_time = F.current_timestamp()
+        # A watermark starts at 1970, so earlier exports are taken to lie just after that.
+        exported = F.timestamp_micros(F.greatest(epoch_micros("exported_at"), F.lit(MICROS_PER_HOUR)))
+        stream = stream.withColumn("_exported", exported).withWatermark("_exported", forget_after)
+    # In a stream the current time is the batch's own, which is saved with its offsets and so survives a restart.
+    # A batch emits the rows that it saw; those that no other batch has seen are the new ones.
     return (
-        stream.withColumn("_arrived", batch_time)
-        .groupBy(*keys)
-        .agg(F.min("_arrived").alias("_arrived"), F.count("*").alias("deliveries"))
-        .where(F.col("_arrived") == batch_time)
-        .drop("_arrived", "_exported")
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), F.count("*").alias("deliveries"))
+        .where("_is_new")
+        .drop("_is_new", "_exported")
     )
 
 
@@ -89,8 +94,7 @@ def catch_up(stream: DataFrame, layer: Layer, apply_batch: Callable[[DataFrame],
         if any(files.notes.get("batch_id", -1) >= batch_id for files in layer.snapshot().tables.values()):
             log.info("Batch %d of %s is already applied", batch_id, layer.path)
             return
-        changed = apply_batch(rows)
-        layer.commit({name: replace(files, notes={**files.notes, "batch_id": batch_id}) for name, files in changed.items()})
+        layer.commit({name: files.noting(batch_id=batch_id) for name, files in apply_batch(rows).items()})
 
     writer = stream.writeStream.foreachBatch(commit_once).outputMode("update").trigger(availableNow=True)
     borrowed = set_if_unset(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
@@ -102,7 +106,7 @@ def catch_up(stream: DataFrame, layer: Layer, apply_batch: Callable[[DataFrame],
     query.awaitTermination()
     dropped = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)
     if dropped:
-        raise RuntimeError(f"{dropped} rows reached {layer.path} later than `forget_after` allows and were not counted")
+        raise LateDeliveryError(f"{dropped} rows came later than `forget_after` allows and are not in {layer.path}")
 
 
 def added_totals(
@@ -112,7 +116,7 @@ def added_totals(
     stored = layer.snapshot().tables.get(name)
     if stored is None:
         return layer.write(name, totals, partition_by)
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.schema if field.name not in keys]
+    sums = [F.sum(column).cast(kind).alias(column) for column, kind in totals.dtypes if column not in keys]
     if partition_by is None:
         return layer.write(name, layer.open(name, stored).unionByName(totals).groupBy(*keys).agg(*sums))
     touched = [row[0] for row in totals.select(partition_by).distinct().collect()]
