@@ -1,7 +1,3 @@
 """Ingestion, quality gates, revenue marts and analytics for an online shop, on Apache Spark."""
 
-import logging
-
 __version__ = "0.1.0"
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -5,6 +5,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,16 @@ from martwright.functions.csv_cells import MISSING_MARKS
 from martwright.incremental.feeds import MergedTable
 from martwright.incremental.history import CustomerHistory
 from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines
-from martwright.plans.build import build, build_report, read_marts, stored_datasets
+from martwright.plans.build import build, read_marts, stored_datasets
 from martwright.plans.ingest import ingest, read_landing
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import refresh
 from martwright.plans.resume import resume
 from martwright.quality import suites
-from martwright.quality.checks import QualityGateError, assess, run_checks
+from martwright.quality.checks import QualityGateError, assess, assess_rows, run_checks
+from martwright.quality.failures import FAILURES_TABLE, failing_records
 from martwright.quality.quarantine import set_aside
-from martwright.quality.reconcile import assess_counts
+from martwright.quality.reconcile import assess_counts, compare_marts
 from martwright.quality.rules import run_rules
 from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, OWN_ID, TABLE_SCHEMAS, Tables
 from martwright.sources import csv_lines
@@ -31,7 +33,7 @@ from martwright.sources.export import export_tables
 from martwright.sources.locations import SourceLocations, UnknownSourceError
 from martwright.sources.synthetic import SyntheticShop
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import MissingTableError, Warehouse
+from martwright.sources.warehouse import MissingTableError, Snapshot, Warehouse
 from martwright.streaming import loads, matching, monitors
 from martwright.streaming.runner import Inbox
 
@@ -58,17 +60,22 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def run_build(spark: SparkSession, args: Namespace) -> None:
     """Build the eight models from the landing layer, without ingesting again."""
-    build_report(build(Warehouse(spark, args.warehouse))).show(truncate=False)
+    build(Warehouse(spark, args.warehouse)).report().show(truncate=False)
 
 
 def run_tests(spark: SparkSession, args: Namespace) -> None:
     """Run the 36 column tests on a built warehouse."""
-    assess(run_checks(stored_datasets(Warehouse(spark, args.warehouse)), suites.MODEL_TESTS)).enforce("Model tests")
+    warehouse = Warehouse(spark, args.warehouse)
+    datasets = stored_datasets(warehouse)
+    if args.store_failures:
+        warehouse.audit.replace(FAILURES_TABLE, failing_records(datasets, suites.MODEL_TESTS))
+    assess(run_checks(datasets, suites.MODEL_TESTS)).enforce("Model tests")
 
 
 def run_check(spark: SparkSession, args: Namespace) -> None:
-    """Run one suite of quality checks."""
-    assess(_suite_results(spark, args)).enforce(f"Checks of suite '{args.suite}'")
+    """Run one or more suites of quality checks."""
+    results = [row for suite in args.suites for row in _suite_results(spark, args, suite).collect()]
+    assess_rows(results).enforce(f"Checks of {', '.join(args.suites)}")
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +90,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
     if args.quarantine:
         sources, _ = set_aside(sources, warehouse)
     report = refresh(sources, warehouse)
+    report.record(warehouse)
     report.to_frame(spark).show(truncate=False)
     report.enforce()
 
@@ -110,12 +118,34 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query on a built warehouse's landing tables, views and marts."""
-    for name, rows in stored_datasets(Warehouse(spark, args.warehouse)).items():
+    """Run a Spark SQL query on the models, under their names, and on any stored table, as <layer>_<table>."""
+    warehouse = Warehouse(spark, args.warehouse)
+    views = {f"{snapshot.layer.name}_{name}": snapshot.read(name) for snapshot, name in _stored_tables(warehouse)}
+    with suppress(MissingTableError):
+        views.update(stored_datasets(warehouse))
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     _deliver(spark.sql(args.query), args)
 
 
+def run_diff(spark: SparkSession, args: Namespace) -> None:
+    """Show the mart rows that differ between an earlier version and the one now served."""
+    marts = Warehouse(spark, args.warehouse).analytics
+    served = marts.snapshot()
+    _deliver(compare_marts(marts.snapshot(args.since or served.version - 1), served), args)
+
+
+def run_tables(spark: SparkSession, args: Namespace) -> None:
+    """Print each stored table's layer, version, name and Parquet folders, or just the folders no longer in use."""
+    for snapshot, name in _stored_tables(Warehouse(spark, args.warehouse)):
+        layer = snapshot.layer
+        if args.unused:
+            for folder in layer.unused_folders(name):
+                print(folder)
+        else:
+            print(layer.name, snapshot.version, name, *layer.paths(name, snapshot.files(name)), sep="\t")
+
+
 def run_load_files(spark: SparkSession, args: Namespace) -> None:
     """Land CSV files whose headers vary, and quarantine their unreadable lines."""
     lines = csv_lines.read_lines(spark, args.path, args.table)
@@ -152,22 +182,21 @@ def run_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Let one stream work off what has arrived in its inbox since it last ran."""
+    """Let one stream work off what has arrived in its inbox since it last ran, or keep following the inbox."""
     consume, tables = STREAMS[args.stream]
     warehouse = Warehouse(spark, args.warehouse)
     streams = [Inbox(spark, f"{args.inbox}/{name}", TABLE_SCHEMAS[name], args.format).stream() for name in tables]
-    options = _accepted_by(consume, forget_after=args.forget_after)
+    options = _accepted_by(consume, forget_after=args.forget_after, expected_orders=args.expected_orders)
     if consume is loads.update_category_mart:
         options["landed"] = read_landing(warehouse)
-    consume(*streams, layer=warehouse.layer(f"stream_{args.stream}"), **options)
+    consume(*streams, layer=warehouse.layer(f"stream_{args.stream}"), **options).run(args.every)
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a layer's tables into few large files, and print the folders that are then no longer used."""
+    """Rewrite a layer's tables into few large files, after many small batches were appended to them."""
     layer = Warehouse(spark, args.warehouse).layer(args.layer)
     for name in layer.snapshot().tables:
         layer.compact(name)
-        print(*layer.unused_folders(name), sep="\n")
 
 
 def run_seed(spark: SparkSession, args: Namespace) -> None:
@@ -201,6 +230,11 @@ def _accepted_by(function: Callable, **options) -> dict:
     return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
 
 
+def _stored_tables(warehouse: Warehouse) -> list[tuple[Snapshot, str]]:
+    snapshots = [layer.snapshot() for layer in warehouse.layers()]
+    return [(snapshot, name) for snapshot in snapshots for name in sorted(snapshot.tables)]
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -208,10 +242,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _suite_results(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.suite in ("landing", "arrival", "marts") and not args.warehouse:
-        raise MissingTableError(f"The suite '{args.suite}' needs --warehouse.")
-    match args.suite:
+def _suite_results(spark: SparkSession, args: Namespace, suite: str) -> DataFrame:
+    if suite in ("landing", "reconciliation", "marts") and not args.warehouse:
+        raise MissingTableError(f"The suite '{suite}' needs --warehouse.")
+    match suite:
         case "sources":
             return run_checks(_sources(spark, args, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
         case "raw":
@@ -219,8 +253,8 @@ def _suite_results(spark: SparkSession, args: Namespace) -> DataFrame:
             return run_checks({"raw_order_items": items}, suites.RAW_CHECKS)
         case "landing":
             return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.LANDING_CHECKS)
-        case "arrival":
-            return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.ARRIVAL_CHECKS)
+        case "reconciliation":
+            return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.RECONCILIATION_CHECKS)
         case "marts":
             return run_checks(read_marts(Warehouse(spark, args.warehouse)), suites.MART_CHECKS)
     if not args.data:

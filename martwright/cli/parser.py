@@ -6,6 +6,7 @@ from collections.abc import Callable
 from martwright.catalog import all_jobs
 from martwright.cli import commands
 from martwright.schemas import FILE_ENTITIES
+from martwright.sources.bucketed import UNKNOWN_SIZE
 from martwright.sources.synthetic import SyntheticShop
 
 # Adds a command from its name, its function and the groups of options that it shares with others.
@@ -69,12 +70,14 @@ def _add_batch_commands(command: AddCommand) -> None:
     options.add_argument("--null-text", help="store this word, such as nan, in place of missing text")
 
     command("build", commands.run_build, _warehouse)
-    command("test", commands.run_tests, _warehouse)
     command("reconcile", commands.run_reconcile, _sources, _warehouse)
     command("publish", commands.run_publish, _warehouse)
 
+    options = command("test", commands.run_tests, _warehouse)
+    options.add_argument("--store-failures", action="store_true", help="keep the failing records in the audit layer")
+
     options = command("check", commands.run_check, _sources)
-    options.add_argument("suite", choices=["sources", "raw", "rules", "landing", "arrival", "marts"])
+    options.add_argument("suites", nargs="+", choices=["sources", "raw", "rules", "landing", "reconciliation", "marts"])
     options.add_argument("--warehouse", help="root folder of the warehouse, for the last three suites")
 
     options = command("resume", commands.run_resume, _sources, _warehouse)
@@ -109,6 +112,8 @@ def _add_incremental_commands(command: AddCommand) -> None:
     options.add_argument("--inbox", required=True, help="folder with one subfolder of arriving files per table")
     options.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     options.add_argument("--forget-after", help="most that an export can trail a newer one, such as '14 days'")
+    options.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
+    options.add_argument("--expected-orders", type=int, default=UNKNOWN_SIZE, help="orders to lay new tables out for")
 
     options = command("compact", commands.run_compact, _warehouse)
     options.add_argument("layer", help="such as stream_ingest_orders; its stream must not be running")
@@ -121,6 +126,12 @@ def _add_reading_commands(command: AddCommand) -> None:
     options = command("sql", commands.run_sql, _warehouse, _result)
     options.add_argument("query")
 
+    options = command("diff", commands.run_diff, _warehouse, _result)
+    options.add_argument("--since", type=int, metavar="VERSION", help="as `tables` shows it; by default the one before")
+
+    options = command("tables", commands.run_tables, _warehouse)
+    options.add_argument("--unused", action="store_true", help="list what may be expired once no job is running")
+
     options = command("run", commands.run_job, _result, _database)
     options.add_argument("job", choices=all_jobs(), metavar="JOB")
     options.add_argument("--data", required=True, help="folder of delivered tables")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.dashboard.availability import read_during
 from martwright.dashboard.panels import Dashboard
-from martwright.models.lines import order_lines, read_staged
-from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, STATUS_MART, replace_marts
+from martwright.models.lines import read_staged
+from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, MartBuild
 from martwright.models.staging import stage
 from martwright.quality.quarantine import set_aside
 from martwright.sources.tables import read_raw
@@ -14,7 +14,7 @@ from martwright.sources.warehouse import Warehouse
 
 def _built(spark: SparkSession, data_dir: str, warehouse: str | None, *marts: str) -> Dashboard:
     store = Warehouse(spark, warehouse)
-    replace_marts(order_lines(read_staged(spark, data_dir)), store.analytics, marts)
+    MartBuild(read_staged(spark, data_dir), store.analytics, marts).publish()
     return Dashboard(store, marts)
 
 
@@ -38,13 +38,18 @@ def dashboard_top_customers(spark: SparkSession, data_dir: str, warehouse: str |
     return _built(spark, data_dir, warehouse, CUSTOMER_MART).customers().rows
 
 
+def dashboard_chart_series(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The bars of the dashboard's three charts in one long table, which any charting tool can draw."""
+    return _built(spark, data_dir, warehouse, *MARTS).charts()
+
+
 def dashboard_during_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Serve marts of all rows while marts of the clean rows replace them; list the versions that readers saw."""
     store = Warehouse(spark, warehouse)
-    replace_marts(order_lines(read_staged(spark, data_dir)), store.analytics)
+    MartBuild(read_staged(spark, data_dir), store.analytics).publish()
 
     def rebuild_from_clean_rows() -> None:
         kept, _ = set_aside(read_raw(spark, data_dir), store)
-        replace_marts(order_lines(stage(kept)), store.analytics)
+        MartBuild(stage(kept), store.analytics).publish()
 
     return read_during(store, rebuild_from_clean_rows)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from martwright.functions.money import euro_label, sum_or_zero, total_or_zero
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART
 from martwright.operators.ordered import with_position
+from martwright.operators.unions import labelled_union
+from martwright.session import for_each
 from martwright.sources.warehouse import MissingTableError, Warehouse
 
 # The headings under which the dashboard shows each table's columns.
@@ -28,14 +30,16 @@ class Panel:
 
     rows: DataFrame
     headings: Mapping[str, str]
-    charted: Sequence[str]
+    bar_label: str
+    bar_value: str
 
     def table(self) -> DataFrame:
+        """The rows in order, under their display headings."""
         return self.rows.orderBy("position").select(*self.headings).toDF(*self.headings.values())
 
     def series(self) -> DataFrame:
-        """The bars of the chart: position, label and value."""
-        return self.rows.select("position", *self.charted)
+        """The bars of the chart. Labels can repeat; `position` tells the bars apart."""
+        return self.rows.select("position", self.bar_label, self.bar_value).toDF("position", "label", "value")
 
 
 class Dashboard:
@@ -68,13 +72,15 @@ class Dashboard:
         )
 
     def statuses(self) -> Panel:
+        """Orders and revenue by status, most orders first."""
         rows = self.mart(STATUS_MART).select(*STATUS_HEADINGS)
-        return Panel(with_position(rows, _most_first("nb_orders", "status")), STATUS_HEADINGS, ("status", "nb_orders"))
+        return Panel(with_position(rows, _most_first("nb_orders", "status")), STATUS_HEADINGS, "status", "nb_orders")
 
     def categories(self) -> Panel:
+        """Units and revenue by category, highest revenue first."""
         rows = self.mart(CATEGORY_MART).select(*CATEGORY_HEADINGS)
         ranked = with_position(rows, _most_first("total_revenue", "category"))
-        return Panel(ranked, CATEGORY_HEADINGS, ("category", "total_revenue"))
+        return Panel(ranked, CATEGORY_HEADINGS, "category", "total_revenue")
 
     def customers(self, top: int | None = None) -> Panel:
         """All customers by revenue, or only the `top` ones, which needs no full sort. Namesakes stay apart."""
@@ -82,7 +88,17 @@ class Dashboard:
         rows = self.mart(CUSTOMER_MART).select("customer_id", *CUSTOMER_HEADINGS)
         if top is not None:
             rows = rows.orderBy(*order).limit(top)
-        return Panel(with_position(rows, order), CUSTOMER_HEADINGS, ("customer_id", "customer_name", "total_revenue"))
+        return Panel(with_position(rows, order), CUSTOMER_HEADINGS, "customer_name", "total_revenue")
+
+    def charts(self) -> DataFrame:
+        """The series of all three panels, told apart by `chart`."""
+        panels = {
+            "orders_by_status": self.statuses,
+            "revenue_by_category": self.categories,
+            "revenue_by_customer": self.customers,
+        }
+        series = for_each(self._snapshot.layer.spark, panels, lambda chart: panels[chart]().series())
+        return labelled_union("chart", series)
 
 
 def _most_first(value: str, tie_break: str) -> list[Column]:

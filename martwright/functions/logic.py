@@ -20,6 +20,10 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.isnull(f"`{name}`") for name in columns)
 
 
+def all_filled(columns: Iterable[str]) -> Column:
+    return all_of(F.isnotnull(f"`{name}`") for name in columns)
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     return F.coalesce(*[F.when(holds, label) for label, holds in conditions.items()], F.lit(otherwise))

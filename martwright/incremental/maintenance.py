@@ -13,8 +13,9 @@ from martwright.functions.money import total_or_zero
 from martwright.incremental.feeds import after_updates
 from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, revenue_by_customer, stamped
-from martwright.models.staging import stage
+from martwright.models.staging import stage, stage_orders
 from martwright.operators.joins import skew_join
+from martwright.operators.unions import count_on_both_sides
 from martwright.schemas import Tables
 from martwright.sources.bucketed import BucketedTable
 from martwright.sources.scratch import materialize
@@ -47,11 +48,12 @@ class Changes:
         items = after_updates(_among(self.landed["order_items"], orders, "order_id"), self.item_updates, "item_id")
         return order_lines(stage({**self.landed, "orders": orders, "order_items": items}))
 
-    def mark_updated(self, lines: DataFrame) -> DataFrame:
-        """Add `updated`: whether a feed mentions the line's order or its item."""
-        for key, updates in (("order_id", self.order_updates), ("item_id", self.item_updates)):
-            lines = skew_join(lines, _ids(key, updates).withColumn(f"updated_{key}", F.lit(True)), key, "left")
-        return lines.withColumn("updated", F.coalesce("updated_order_id", "updated_item_id", F.lit(False)))
+    def months_of(self, orders: DataFrame) -> list[str]:
+        """The months in which the given orders are or ever were dated."""
+        versions = _among(self.landed["orders"], orders, "order_id").unionByName(
+            self.order_updates, allowMissingColumns=True
+        )
+        return _months(_with_month(stage_orders(versions)))
 
 
 def _ids(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -101,19 +103,19 @@ class MonthlyLines:
         self._layer.replace(LINES_TABLE, _with_month(order_lines(stage(landed))), partition_by="order_month")
 
     def update(self, changes: Changes) -> list[str]:
-        """Rewrite the months that hold or held a line of an updated order or item, and return their names.
+        """Rewrite the months in which the updates change a line, and return their names.
 
-        A month that is left without lines is no longer part of the table.
+        Only the months of the touched orders are read. One that is left without lines leaves the table.
         """
         before = self._layer.snapshot()
-        stored = before.read(LINES_TABLE)
-        touched = _with_month(changes.current_lines(changes.touched_orders(), "order_id"))
-        fresh = materialize(changes.mark_updated(touched).where("updated").select(*stored.columns))
-        stale = changes.mark_updated(stored).where("updated")
-        months = sorted(row.order_month for row in _ids("order_month", stale, fresh).collect())
-
-        kept = changes.mark_updated(before.read(LINES_TABLE, months)).where("NOT updated").select(*stored.columns)
-        rewritten = self._layer.write(LINES_TABLE, kept.union(fresh), partition_by="order_month")
+        touched = materialize(changes.touched_orders())
+        fresh = materialize(_with_month(changes.current_lines(touched, "order_id")))
+        stale = skew_join(before.read(LINES_TABLE, changes.months_of(touched)), touched, "order_id", "left_semi")
+        months = _months(count_on_both_sides(stale, fresh).where("left_copies != right_copies"))
+
+        kept = skew_join(before.read(LINES_TABLE, months), touched, "order_id", "left_anti")
+        lines = kept.unionByName(fresh.where(F.col("order_month").isin(months)))
+        rewritten = self._layer.write(LINES_TABLE, lines, partition_by="order_month")
         self._layer.commit({LINES_TABLE: before.files(LINES_TABLE).without(months).plus(rewritten)})
         return months
 
@@ -126,6 +128,10 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_month", F.coalesce(month, F.lit("unknown")))
 
 
+def _months(rows: DataFrame) -> list[str]:
+    return sorted(row.order_month for row in rows.select("order_month").distinct().collect())
+
+
 def monthly_comparison(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and revenue per month in two versions of the stored lines."""
     both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))

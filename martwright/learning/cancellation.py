@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import lower_case
 from martwright.learning.logistic import fit_weights, probability
+from martwright.operators.cleaning import repeated_values
 from martwright.operators.joins import skew_join
-from martwright.schemas import Tables
 from martwright.sources.warehouse import Layer
 
 # How many orders of their own a country and a customer need before these weigh as much as the wider average.
 COUNTRY_PRIOR_ORDERS, CUSTOMER_PRIOR_ORDERS = 200, 10
 
 
-def labelled_orders(staged: Tables) -> DataFrame:
-    """Orders with one unambiguous row, a date and a status, with their buyer's country and `cancelled`."""
-    orders = staged["orders"]
-    conflicting = orders.groupBy("order_id").count().where("count > 1")
-    countries = staged["customers"].select("customer_id", lower_case("country").alias("country"))
+def labelled_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Staged orders with one unambiguous row, a date and a status, with their buyer's country and `cancelled`."""
+    conflicting = repeated_values(orders, "order_id")
+    countries = customers.select("customer_id", lower_case("country").alias("country"))
     usable = skew_join(orders, conflicting, "order_id", "left_anti").dropna(subset=["status", "order_date"])
     return (
         skew_join(usable, countries, "customer_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.customers import buying_profiles, purchases
 from martwright.learning import cancellation, categories, demand, recommendations, repurchase, segments
-from martwright.models.lines import read_sales, read_staged
+from martwright.models.lines import read_sales, read_staged_table
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -30,7 +30,8 @@ def cancellation_risk(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn and store a model of cancellations, and give each later order its risk."""
-    orders = materialize(cancellation.labelled_orders(read_staged(spark, data_dir)))
+    staged = [read_staged_table(spark, data_dir, entity) for entity in ("orders", "customers")]
+    orders = materialize(cancellation.labelled_orders(*staged))
     layer = Warehouse(spark, warehouse).layer("cancellation_model")
     cancellation.train(orders.where(F.col("order_date") < cutoff), layer)
     scored = cancellation.score(orders.where(F.col("order_date") >= cutoff), layer)

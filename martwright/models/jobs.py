@@ -2,29 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.lines import order_lines, read_staged
-from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, STATUS_MART, replace_marts
+from martwright.models.lines import order_lines, read_staged, read_staged_table
+from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, STATUS_MART, MartBuild
 from martwright.sources.warehouse import Warehouse
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders that have an id, with a real date and a trimmed status."""
-    return read_staged(spark, data_dir)["orders"]
+    return read_staged_table(spark, data_dir, "orders")
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct order items that have an id, with their line total."""
-    return read_staged(spark, data_dir)["order_items"]
+    return read_staged_table(spark, data_dir, "order_items")
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with trimmed text and a lower-cased email."""
-    return read_staged(spark, data_dir)["customers"]
+    return read_staged_table(spark, data_dir, "customers")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a trimmed name and category."""
-    return read_staged(spark, data_dir)["products"]
+    return read_staged_table(spark, data_dir, "products")
 
 
 def int_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,5 @@ def mart_orders_summary(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def _replace_mart(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> DataFrame:
-    stored = replace_marts(int_orders_enriched(spark, data_dir), Warehouse(spark, warehouse).analytics, [name])
+    stored = MartBuild(read_staged(spark, data_dir), Warehouse(spark, warehouse).analytics, [name]).publish()
     return stored[name].drop("refreshed_at")

@@ -7,7 +7,7 @@ from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
 from martwright.operators.joins import enable_skew_splitting
 from martwright.schemas import Tables
-from martwright.sources.tables import read_raw
+from martwright.sources.tables import read_raw, read_table
 
 LINE_COLUMNS = (
     "order_id",
@@ -53,6 +53,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> Tables:
     return stage(without_copies(read_raw(spark, data_dir)))
 
 
+def read_staged_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """One staging view, for a job that must not depend on the delivery's other tables."""
+    return stage(without_copies({entity: read_table(spark, data_dir, f"raw_{entity}")}))[entity]
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delivery's order lines that earn revenue."""
     return order_lines(read_staged(spark, data_dir)).where(earns_revenue())

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import mean_amount, total
-from martwright.models.lines import earns_revenue
+from martwright.models.lines import earns_revenue, order_lines
+from martwright.schemas import Tables
 from martwright.session import for_each
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
@@ -16,6 +17,10 @@ CUSTOMER_MART = "mart_revenue_by_customer"
 CATEGORY_MART = "mart_revenue_by_category"
 STATUS_MART = "mart_orders_summary"
 
+# The column that identifies a mart's row, and the one that holds its revenue.
+MART_KEYS = {CUSTOMER_MART: "customer_id", CATEGORY_MART: "category", STATUS_MART: "status"}
+MART_REVENUE = {CUSTOMER_MART: "total_revenue", CATEGORY_MART: "total_revenue", STATUS_MART: "revenue"}
+
 
 def revenue_by_customer(lines: DataFrame) -> DataFrame:
     """Sales per customer. Despite its established name, `avg_order_value` is the mean amount of a line."""
@@ -58,22 +63,24 @@ def stamped(mart: DataFrame, refreshed_at: datetime | None = None) -> DataFrame:
     return mart.withColumn("refreshed_at", F.lit(refreshed_at or datetime.now(UTC)))
 
 
-def write_marts(
-    lines: DataFrame, layer: Layer, names: Sequence[str] = tuple(MARTS), refreshed_at: datetime | None = None, **notes
-) -> dict[str, TableFiles]:
-    """Write marts without committing them. Several marts share one run of the four-way join."""
-    refreshed_at = refreshed_at or datetime.now(UTC)
-    if len(names) > 1:
-        lines = materialize(lines.drop("order_date", "item_id", "product_id", "product_name", "unit_price"))
+class MartBuild:
+    """One build of some or all marts from the staging views. They share a build time and one run of the join."""
 
-    def write(name: str) -> TableFiles:
-        return layer.write(name, stamped(MARTS[name](lines), refreshed_at), **notes)
+    def __init__(self, staged: Tables, layer: Layer, names: Sequence[str] = tuple(MARTS)):
+        self._layer, self._names = layer, names
+        self.refreshed_at = datetime.now(UTC)
+        lines = order_lines(staged).drop("order_date", "item_id", "product_id", "product_name", "unit_price")
+        self.lines = materialize(lines) if len(names) > 1 else lines
 
-    return for_each(layer.spark, names, write)
+    def write(self, name: str, **notes) -> TableFiles:
+        """Write one mart where readers do not see it yet."""
+        return self._layer.write(name, stamped(MARTS[name](self.lines), self.refreshed_at), **notes)
 
+    def write_all(self) -> dict[str, TableFiles]:
+        return for_each(self._layer.spark, self._names, self.write)
 
-def replace_marts(lines: DataFrame, layer: Layer, names: Sequence[str] = tuple(MARTS)) -> dict[str, DataFrame]:
-    """Build marts, make them visible together and return them as stored."""
-    written = write_marts(lines, layer, names)
-    layer.commit(written)
-    return {name: layer.open(name, files) for name, files in written.items()}
+    def publish(self) -> dict[str, DataFrame]:
+        """Write the marts, let them replace the stored ones together, and return them as stored."""
+        written = self.write_all()
+        self._layer.commit(written)
+        return {name: self._layer.open(name, files) for name, files in written.items()}

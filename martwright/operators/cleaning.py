@@ -32,6 +32,16 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*[f"`{column}`" for column in rows.columns]).agg(F.count("*").alias(name))
 
 
+def repeated_values(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null values of `key` that several rows hold.
+
+    They come out as a result of the aggregation, so a join back to `rows` pushes no filter below it. Both sides
+    of that join then share one computation of `rows`.
+    """
+    repeated = F.when(F.count("*") > 1, F.col(key)).alias("_repeated")
+    return rows.groupBy(key).agg(repeated).select("_repeated").dropna().toDF(key)
+
+
 def without_copies(tables: Tables) -> Tables:
     """Views of the four tables as they land. Those with a primary key hold no copies and need no shuffle."""
     return {name: rows if name in DATABASE_ENTITIES else rows.distinct() for name, rows in tables.items()}

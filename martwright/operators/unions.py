@@ -1,4 +1,4 @@
-"""Stacking the results of several tables into one report."""
+"""Stacking tables: to report on several at once, or to compare two without a join."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -10,3 +10,12 @@ from pyspark.sql import functions as F
 def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of `parts`, with each part's name in a leading column `label`."""
     return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()])
+
+
+def count_on_both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct row of two tables with the same columns, with its `left_copies` and `right_copies`."""
+    is_left = F.col("_is_left")
+    both = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
+    return both.groupBy(*left.columns).agg(
+        F.count_if(is_left).alias("left_copies"), F.count_if(~is_left).alias("right_copies")
+    )

@@ -1,11 +1,13 @@
 """Building the eight models from the stored landing layer."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total
 from martwright.models.lines import order_lines
-from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, replace_marts
+from martwright.models.marts import MART_REVENUE, MARTS, MartBuild
 from martwright.models.staging import stage
 from martwright.operators.unions import labelled_union
 from martwright.plans.ingest import read_landing
@@ -21,25 +23,42 @@ CONTROL_COLUMNS = {
     "products": "unit_price",
     "stg_order_items": "line_total",
     LINES_VIEW: "line_total",
-    CUSTOMER_MART: "total_revenue",
-    CATEGORY_MART: "total_revenue",
-    STATUS_MART: "revenue",
+    **MART_REVENUE,
 }
 
 
-def model_views(landed: Tables) -> dict[str, DataFrame]:
+def model_views(staged: Tables) -> dict[str, DataFrame]:
     """The five models that are views, by name."""
-    staged = stage(landed)
     return {**{f"stg_{entity}": rows for entity, rows in staged.items()}, LINES_VIEW: order_lines(staged)}
 
 
-def build(warehouse: Warehouse) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Build:
+    """The eight models by name, and the order lines as they were joined for the marts."""
+
+    models: dict[str, DataFrame]
+    joined_lines: DataFrame
+
+    def report(self) -> DataFrame:
+        """Each model's layer, whether it is a view or a table, and its control totals. The join is not run again."""
+        is_mart = F.col("table_name").isin(*MARTS)
+        return control_totals({**self.models, LINES_VIEW: self.joined_lines}).select(
+            F.col("table_name").alias("model"),
+            F.when(is_mart, "analytics").otherwise(F.substring_index("table_name", "_", 1)).alias("layer"),
+            F.when(is_mart, "table").otherwise("view").alias("materialized"),
+            "row_count",
+            F.col("amount").alias("revenue"),
+        )
+
+
+def build(warehouse: Warehouse) -> Build:
     """Replace the three marts, and make all eight models available to `spark.sql` under their names."""
-    views = model_views(read_landing(warehouse))
-    models = {**views, **replace_marts(views[LINES_VIEW], warehouse.analytics)}
+    staged = stage(read_landing(warehouse))
+    marts = MartBuild(staged, warehouse.analytics)
+    models = {**model_views(staged), **marts.publish()}
     for name, model in models.items():
         model.createOrReplaceTempView(name)
-    return models
+    return Build(models, marts.lines)
 
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -50,7 +69,7 @@ def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 def stored_datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The landing tables, views and marts of a built warehouse, by name."""
     landed = read_landing(warehouse)
-    return {**landed, **model_views(landed), **read_marts(warehouse)}
+    return {**landed, **model_views(stage(landed)), **read_marts(warehouse)}
 
 
 def control_totals(datasets: Tables) -> DataFrame:
@@ -61,15 +80,3 @@ def control_totals(datasets: Tables) -> DataFrame:
         return datasets[name].agg(F.count("*").alias("row_count"), amount.alias("amount"))
 
     return labelled_union("table_name", {name: totals(name) for name in datasets})
-
-
-def build_report(models: Tables) -> DataFrame:
-    """Each model's layer, whether it is a view or a table, and its control totals."""
-    is_mart = F.col("table_name").isin(*MARTS)
-    return control_totals(models).select(
-        F.col("table_name").alias("model"),
-        F.when(is_mart, "analytics").otherwise(F.substring_index("table_name", "_", 1)).alias("layer"),
-        F.when(is_mart, "table").otherwise("view").alias("materialized"),
-        "row_count",
-        F.col("amount").alias("revenue"),
-    )

@@ -10,7 +10,7 @@ from martwright.dashboard.panels import Dashboard
 from martwright.functions.logic import any_null
 from martwright.operators.cleaning import count_copies, without_copies
 from martwright.operators.unions import labelled_union
-from martwright.plans.build import build, build_report, control_totals, read_marts
+from martwright.plans.build import build, control_totals, read_marts
 from martwright.plans.ingest import ingest, load_counted, load_table, read_landing
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import refresh
@@ -60,14 +60,16 @@ def build_models(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     """Load the landing layer and build all eight models from it, with a control total for each."""
     store = Warehouse(spark, warehouse)
     ingest(read_raw(spark, data_dir), store)
-    return build_report(build(store))
+    return build(store).report()
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Quarantine the bad source rows, then take the rest through the seven gated stages."""
+    """Quarantine the bad source rows, take the rest through the seven gated stages, and record every check."""
     store = Warehouse(spark, warehouse)
     kept, _ = set_aside(read_raw(spark, data_dir), store)
-    return refresh(_with_order_files(spark, kept), store).to_frame(spark)
+    report = refresh(_with_order_files(spark, kept), store)
+    report.record(store)
+    return report.to_frame(spark)
 
 
 def full_refresh_gate_stop(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

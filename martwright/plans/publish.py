@@ -3,8 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from martwright.models.lines import order_lines
-from martwright.models.marts import write_marts
+from martwright.models.marts import MartBuild
 from martwright.models.staging import stage
 from martwright.quality.checks import Verdict, assess_rows, run_checks
 from martwright.quality.suites import MART_CHECKS
@@ -30,7 +29,7 @@ class Candidate:
 def publish_if_sound(landed: Tables, warehouse: Warehouse) -> Candidate:
     """Build the marts out of readers' sight, and publish all three in one commit if every check passes."""
     layer = warehouse.analytics
-    files = write_marts(order_lines(stage(landed)), layer)
+    files = MartBuild(stage(landed), layer).write_all()
     results = run_checks({name: layer.open(name, files[name]) for name in files}, MART_CHECKS).collect()
     candidate = Candidate(
         files,

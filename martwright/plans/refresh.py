@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CHECK_RESULTS = "check_results"
+
 STAGES = (
     "checks_sources",
     "ingest_sources",
@@ -32,6 +35,8 @@ STAGES = (
 
 @dataclass(frozen=True)
 class StageResult:
+    """The checks of a stage that checks, or the control totals of one that writes."""
+
     verdict: Verdict = Verdict()
     rows_written: int | None = None
     revenue: Decimal | None = None
@@ -41,6 +46,7 @@ class StageResult:
 class RefreshReport:
     """The results of the stages that ran, by name."""
 
+    started_at: datetime
     stages: dict[str, StageResult]
 
     def enforce(self) -> None:
@@ -48,6 +54,15 @@ class RefreshReport:
         for stage, result in self.stages.items():
             result.verdict.enforce(stage)
 
+    def record(self, warehouse: Warehouse) -> None:
+        """Add each check's result to the audit layer, where it can be followed from one refresh to the next."""
+        results = literal_table(
+            warehouse.spark,
+            [(self.started_at, name, *check) for name, stage in self.stages.items() for check in stage.verdict.results],
+            "started_at timestamp, stage string, check_name string, value double, outcome string",
+        )
+        warehouse.audit.commit({CHECK_RESULTS: warehouse.audit.appended(CHECK_RESULTS, results.coalesce(1))})
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row for each of the seven stages, the skipped ones too."""
         return literal_table(
@@ -61,8 +76,8 @@ class RefreshReport:
         if stage not in self.stages:
             return "skipped", None, None, None, None
         result = self.stages[stage]
-        failed = len(result.verdict.failures)
-        return "fail" if failed else "pass", result.verdict.checks_run, failed, result.rows_written, result.revenue
+        checked, failed = len(result.verdict.results), len(result.verdict.failures)
+        return "fail" if failed else "pass", checked, failed, result.rows_written, result.revenue
 
 
 def refresh(sources: Tables, warehouse: Warehouse) -> RefreshReport:
@@ -71,13 +86,13 @@ def refresh(sources: Tables, warehouse: Warehouse) -> RefreshReport:
     A layer is replaced before it is checked, and stays replaced if its checks fail, so that the bad rows can be
     looked at. To keep unchecked marts from readers, use `publish.publish_if_sound`.
     """
-    results = {}
+    started_at, results = datetime.now(UTC), {}
     for stage, result in zip(STAGES, _run_stages(sources, warehouse), strict=True):
         results[stage] = result
         if result.verdict.failures:
             log.error("Refresh stopped at %s", QualityGateError(stage, result.verdict.failures))
             break
-    return RefreshReport(results)
+    return RefreshReport(started_at, results)
 
 
 def _run_stages(sources: Tables, warehouse: Warehouse) -> Iterator[StageResult]:
@@ -91,7 +106,7 @@ def _run_stages(sources: Tables, warehouse: Warehouse) -> Iterator[StageResult]:
     yield StageResult(assess(run_checks(landed, LANDING_CHECKS)))
     yield StageResult(assess_counts(sources, landed))
 
-    models = build(warehouse)
+    models = build(warehouse).models
     marts = {row.table_name: row for row in control_totals({name: models[name] for name in MARTS}).collect()}
     yield StageResult(rows_written=sum(row.row_count for row in marts.values()), revenue=marts[CUSTOMER_MART].amount)
 

@@ -1,9 +1,8 @@
 """Loading and building in a way that can be stopped at any point and picked up again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from martwright.models.lines import order_lines
-from martwright.models.marts import MARTS, write_marts
+from martwright.models.marts import MARTS, MartBuild
 from martwright.models.staging import stage
 from martwright.plans.ingest import load_table, read_landing
 from martwright.schemas import Tables
@@ -15,9 +14,11 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
 
     A table's commit records the run that wrote it. Files of an interrupted write were never committed, so that
     table is simply written again. Use a new `run_id` for each new delivery of the sources.
+
+    Each mart becomes visible as soon as it is stored, so until the run ends readers may see marts of two builds.
     """
 
-    def outstanding(layer: Layer, names) -> list[str]:
+    def outstanding(layer: Layer, names: Iterable[str]) -> list[str]:
         stored = layer.snapshot().tables
         return [name for name in names if name not in stored or stored[name].notes.get("run_id") != run_id]
 
@@ -25,7 +26,8 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
         load_table(name, sources[name], warehouse, run_id=run_id)
         yield name
 
-    lines = order_lines(stage(read_landing(warehouse)))
-    for name in outstanding(warehouse.analytics, MARTS):
-        warehouse.analytics.commit(write_marts(lines, warehouse.analytics, [name], run_id=run_id))
-        yield name
+    if names := outstanding(warehouse.analytics, MARTS):
+        marts = MartBuild(stage(read_landing(warehouse)), warehouse.analytics, names)
+        for name in names:
+            warehouse.analytics.commit({name: marts.write(name, run_id=run_id)})
+            yield name

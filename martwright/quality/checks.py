@@ -5,11 +5,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import any_null, first_label
+from martwright.functions.logic import all_filled, any_null, first_label
 from martwright.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,11 @@ class Measure:
     columns: tuple[str, ...] = ()
     valid_values: tuple[str, ...] = ()
 
+    def is_invalid(self) -> Column:
+        """Whether a row holds a value outside `valid_values`. Null is missing, not invalid."""
+        value = F.col(self.columns[0])
+        return value.isNotNull() & ~value.isin(list(self.valid_values))
+
 
 @dataclass(frozen=True)
 class Check:
@@ -56,7 +62,7 @@ def take_measures(datasets: Mapping[str, DataFrame], measures: Sequence[Measure]
     """One row per measure and `by` group: `measure_no`, its place in `measures`, and its `value`.
 
     All row-level measures of a dataset share one scan that shuffles nothing but totals. Each distinct key adds
-    one aggregation over the key's columns alone.
+    one aggregation over the key's columns alone, which Spark shares between a table and a view of it.
     """
     passes: dict[tuple, dict[int, Measure]] = defaultdict(dict)
     for number, measure in enumerate(measures):
@@ -65,7 +71,9 @@ def take_measures(datasets: Mapping[str, DataFrame], measures: Sequence[Measure]
     for (dataset, key), numbered in passes.items():
         rows = datasets[dataset]
         if key:
-            rows = rows.groupBy(*by, *key).agg(F.count("*").alias("_occurrences"))
+            # A `by` group must stay even if all its keys are null; otherwise such rows are dropped at the scan.
+            keyed = rows if by else rows.where(all_filled(key))
+            rows = keyed.groupBy(*by, *key).agg(F.count("*").alias("_occurrences"))
         values = F.array([_aggregate(measure).cast("double") for measure in numbered.values()])
         by_number = F.map_from_arrays(F.lit(list(numbered)), values)
         measured = rows.groupBy(*by).agg(by_number.alias("values"))
@@ -82,8 +90,7 @@ def _aggregate(measure: Measure) -> Column:
         case "min":
             return F.min(measure.columns[0])
         case "invalid_count" | "invalid_value_count":
-            value = F.col(measure.columns[0])
-            return F.count_if(value.isNotNull() & ~value.isin(list(measure.valid_values)))
+            return F.count_if(measure.is_invalid())
         case "duplicate_count":
             return F.count_if((F.col("_occurrences") > 1) & ~any_null(measure.columns))
     raise ValueError(f"Unknown metric {measure.metric!r}")
@@ -116,12 +123,25 @@ def run_checks(datasets: Mapping[str, DataFrame], checks: Sequence[Check], by: S
     )
 
 
+class CheckResult(NamedTuple):
+    check_name: str
+    value: float | None
+    outcome: str
+
+    def __str__(self) -> str:
+        return f"{self.check_name} ({'no value' if self.value is None else f'measured {self.value:.15g}'})"
+
+
 @dataclass(frozen=True)
 class Verdict:
-    """How many checks ran, and a description of each that failed or could not be measured."""
+    """The results of a gate's checks."""
 
-    checks_run: int = 0
-    failures: tuple[str, ...] = ()
+    results: tuple[CheckResult, ...] = ()
+
+    @property
+    def failures(self) -> list[str]:
+        """A description of each check that failed or could not be measured."""
+        return [str(result) for result in self.results if result.outcome in ("fail", "error")]
 
     def enforce(self, gate: str) -> None:
         if self.failures:
@@ -133,12 +153,8 @@ def assess(results: DataFrame) -> Verdict:
     return assess_rows(results.collect())
 
 
-def assess_rows(results: Sequence[Row]) -> Verdict:
-    rows = sorted(results, key=_describe)
-    for row in rows:
-        log.log(logging.INFO if row.outcome == "pass" else logging.WARNING, "%-5s %s", row.outcome, _describe(row))
-    return Verdict(len(rows), tuple(_describe(row) for row in rows if row.outcome in ("fail", "error")))
-
-
-def _describe(result: Row) -> str:
-    return f"{result.check_name} ({'no value' if result.value is None else f'measured {result.value:.15g}'})"
+def assess_rows(rows: Sequence[Row]) -> Verdict:
+    results = sorted((CheckResult(row.check_name, row.value, row.outcome) for row in rows), key=str)
+    for result in results:
+        log.log(logging.INFO if result.outcome == "pass" else logging.WARNING, "%-5s %s", result.outcome, result)
+    return Verdict(tuple(results))

@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models.lines import order_lines, read_staged
-from martwright.models.marts import replace_marts
+from martwright.models.lines import read_staged, read_staged_table
+from martwright.models.marts import MartBuild
+from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
 from martwright.operators.unions import labelled_union
-from martwright.plans.build import build, stored_datasets
+from martwright.plans.build import build
 from martwright.plans.ingest import ingest, read_landing
-from martwright.quality import anomalies, audits, reconcile, suites
+from martwright.quality import anomalies, audits, reconcile, sequences, suites
 from martwright.quality.checks import run_checks
+from martwright.quality.failures import FAILURES_TABLE, failing_records
 from martwright.quality.profile import profile_columns
 from martwright.quality.quarantine import set_aside
 from martwright.quality.rules import run_rules
-from martwright.schemas import OWN_ID
+from martwright.schemas import DATABASE_ENTITIES, FILE_ENTITIES, OWN_ID
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Warehouse
 
 
 def checks_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 checks on the customer and product sources, which come before any ingestion."""
-    return run_checks(read_raw(spark, data_dir), suites.SOURCE_CHECKS)
+    return run_checks(read_raw(spark, data_dir, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
 
 
 def checks_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def checks_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the three marts and run their 14 checks."""
-    marts = replace_marts(order_lines(read_staged(spark, data_dir)), Warehouse(spark, warehouse).analytics)
+    marts = MartBuild(read_staged(spark, data_dir), Warehouse(spark, warehouse).analytics).publish()
     return run_checks(marts, suites.MART_CHECKS)
 
 
@@ -59,10 +61,14 @@ def checks_sources_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_tests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load and build everything, then run the 36 column tests over landing tables, staging views and marts."""
+    datasets = _load_and_build(Warehouse(spark, warehouse), data_dir)
+    return suites.as_test_report(run_checks(datasets, suites.MODEL_TESTS))
+
+
+def model_test_failures(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load and build everything, then store each record that fails a column test, for those who must repair it."""
     store = Warehouse(spark, warehouse)
-    ingest(read_raw(spark, data_dir), store)
-    build(store)
-    return suites.as_test_report(run_checks(stored_datasets(store), suites.MODEL_TESTS))
+    return store.audit.replace(FAILURES_TABLE, failing_records(_load_and_build(store, data_dir), suites.MODEL_TESTS))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -75,7 +81,24 @@ def reconcile_counts(spark: SparkSession, data_dir: str, warehouse: str | None =
 def reconcile_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who differ from the latest extract, which equal row counts would hide."""
     extract = reconcile.latest_extract(read_table(spark, data_dir, "customer_extracts"))
-    return reconcile.compare_rows(read_table(spark, data_dir, "raw_customers"), extract, "customer_id")
+    customers = read_table(spark, data_dir, "raw_customers")
+    return reconcile.compare_rows(customers, extract, "customer_id").drop("was", "now")
+
+
+def mart_version_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the marts from all rows, then from the clean ones, and list what quarantining does to each mart row."""
+    store = Warehouse(spark, warehouse)
+    MartBuild(read_staged(spark, data_dir), store.analytics).publish()
+    before = store.analytics.snapshot()
+    kept, _ = set_aside(read_raw(spark, data_dir), store)
+    MartBuild(stage(kept), store.analytics).publish()
+    return reconcile.compare_marts(before, store.analytics.snapshot())
+
+
+def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of ids that the order files and the change feeds skip, where rows may have been lost on the way."""
+    ids = {name: read_table(spark, data_dir, name).select(column) for name, column in sequences.SERIAL_IDS.items()}
+    return sequences.id_gaps(ids)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -87,8 +110,8 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the staging uniqueness tests, and where their rows disagree."""
-    staged = read_staged(spark, data_dir)
     keys = {"orders": "order_id", "order_items": "item_id", "customers": "email"}
+    staged = {name: read_staged_table(spark, data_dir, name) for name in keys}
     return labelled_union("dataset", {f"stg_{name}": audits.repeated_keys(staged[name], keys[name]) for name in keys})
 
 
@@ -109,13 +132,13 @@ def revenue_loss_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stated total differs from the sum of their items."""
-    staged = read_staged(spark, data_dir)
-    return audits.total_mismatches(staged["orders"], staged["order_items"])
+    orders, items = (read_staged_table(spark, data_dir, name) for name in FILE_ENTITIES)
+    return audits.total_mismatches(orders, items)
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item prices that no gate looks at: negative, zero, or far from what the product usually sells for."""
-    return anomalies.unusual_prices(read_staged(spark, data_dir)["order_items"])
+    return anomalies.unusual_prices(read_staged_table(spark, data_dir, "order_items"))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +150,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and text lengths of every source column."""
     raw = read_raw(spark, data_dir)
     return labelled_union("table_name", {name: profile_columns(rows) for name, rows in raw.items()})
+
+
+def _load_and_build(store: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+    ingest(read_raw(store.spark, data_dir), store)
+    return {**read_landing(store), **build(store).models}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.logic import any_null, first_label
 from martwright.functions.text import normal_email
+from martwright.operators.cleaning import repeated_values
 from martwright.operators.joins import skew_join
 from martwright.schemas import ENTITY_SCHEMAS, ORDER_STATUSES, OWN_ID, Tables
 from martwright.session import for_each
@@ -14,7 +15,7 @@ from martwright.sources.warehouse import Warehouse
 def _mark_shared(rows: DataFrame, value: Column, mark: str) -> DataFrame:
     """Set `mark` on the rows whose `value` another row has too. Only the repeated values are joined back."""
     keyed = rows.withColumn("_value", value)
-    shared = keyed.groupBy("_value").agg((F.count("*") > 1).alias(mark)).where(mark)
+    shared = repeated_values(keyed, "_value").withColumn(mark, F.lit(True))
     return skew_join(keyed, shared, "_value", "left").drop("_value")
 
 

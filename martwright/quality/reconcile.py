@@ -1,4 +1,4 @@
-"""Comparing a source with what was loaded from it."""
+"""Comparing a source with what was loaded from it, and one version of a table with another."""
 
 from collections.abc import Iterable
 
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from martwright.functions.logic import first_label
 from martwright.functions.money import sum_or_zero
 from martwright.functions.text import names_where
+from martwright.models.marts import MART_KEYS, MART_REVENUE
 from martwright.operators.cleaning import count_copies
 from martwright.operators.unions import labelled_union
 from martwright.quality.checks import Verdict, assess
 from martwright.schemas import DATABASE_ENTITIES, Tables
+from martwright.sources.warehouse import Snapshot
 
 
 def compare_counts(sources: Tables, landed: Tables) -> DataFrame:
@@ -53,15 +55,36 @@ def latest_extract(extracts: DataFrame) -> DataFrame:
 
 
 def compare_rows(current: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """The keys that were added, removed or changed between two versions of a table, and what changed."""
+    """The keys that were added, removed or changed between two versions of a table with one row per key.
+
+    `changed_columns` names what changed, and the structs `was` and `now` hold the two rows. Null is a key too.
+    """
     columns = [name for name in current.columns if name != key]
-    both = current.select(key, F.struct(*columns).alias("now")).join(
-        earlier.select(key, F.struct(*columns).alias("was")), key, "full"
+    both = current.select(F.struct(key).alias("_key"), F.struct(*columns).alias("now")).join(
+        earlier.select(F.struct(key).alias("_key"), F.struct(*columns).alias("was")), "_key", "full"
     )
-    difference = first_label({"added": F.isnull("was"), "removed": F.isnull("now"), "changed": F.expr("now != was")})
+    difference = first_label({"added": F.isnull("was"), "removed": F.isnull("now")}, "changed")
     changed = names_where({name: ~F.col(f"now.{name}").eqNullSafe(F.col(f"was.{name}")) for name in columns})
-    return (
-        both.withColumn("difference", difference)
-        .where("difference IS NOT NULL")
-        .select(key, "difference", F.when(F.col("difference") == "changed", changed).alias("changed_columns"))
+    return both.where("now IS DISTINCT FROM was").select(
+        f"_key.{key}",
+        difference.alias("difference"),
+        F.when(difference == "changed", changed).alias("changed_columns"),
+        "was",
+        "now",
     )
+
+
+def compare_marts(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each customer, category and status whose row differs between two builds, with its revenue in both."""
+
+    def changes(mart: str) -> DataFrame:
+        current, earlier = (version.read(mart).drop("refreshed_at") for version in (after, before))
+        return compare_rows(current, earlier, MART_KEYS[mart]).selectExpr(
+            f"CAST({MART_KEYS[mart]} AS string) AS key_value",
+            "difference",
+            "changed_columns",
+            f"was.{MART_REVENUE[mart]} AS revenue_before",
+            f"now.{MART_REVENUE[mart]} AS revenue_after",
+        )
+
+    return labelled_union("mart", {mart: changes(mart) for mart in MART_KEYS})

@@ -71,7 +71,7 @@ MART_CHECKS = (
 )
 
 # Two suites that no refresh runs: a quick look after an ingestion, and a look at the item file itself.
-ARRIVAL_CHECKS = tuple(not_empty(entity) for entity in OWN_ID)
+RECONCILIATION_CHECKS = tuple(not_empty(entity) for entity in OWN_ID)
 RAW_CHECKS = (
     not_empty("raw_order_items"),
     *filled("raw_order_items", "order_id"),
@@ -94,19 +94,20 @@ MODEL_TESTS = (
     *filled(STATUS_MART, "nb_orders"),
 )
 
-_TEST_NAMES = {"missing_count": "not_null", "duplicate_count": "unique", "invalid_value_count": "accepted_values"}
+# What each metric is called as a column test.
+TEST_NAMES = {"missing_count": "not_null", "duplicate_count": "unique", "invalid_value_count": "accepted_values"}
 
 
 def as_test_report(results: DataFrame) -> DataFrame:
     """The results of `MODEL_TESTS` in the terms of column tests: which test, and how many failures."""
-    return results.replace(_TEST_NAMES, subset="metric").selectExpr(
+    return results.replace(TEST_NAMES, subset="metric").selectExpr(
         "dataset", "column_name", "metric AS test", "CAST(value AS bigint) AS failures", "outcome"
     )
 
 
 def standalone_suites(landed: Tables, raw_order_items: DataFrame) -> DataFrame:
-    """The results of the arrival and raw suites, told apart by `suite`."""
-    results = run_checks({**landed, "raw_order_items": raw_order_items}, ARRIVAL_CHECKS + RAW_CHECKS)
+    """The results of the reconciliation and raw suites, told apart by `suite`."""
+    results = run_checks({**landed, "raw_order_items": raw_order_items}, RECONCILIATION_CHECKS + RAW_CHECKS)
     suite = F.when(F.col("dataset") == "raw_order_items", "raw").otherwise("reconciliation")
     return results.select(suite.alias("suite"), "*")
 

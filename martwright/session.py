@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates several hundred classes; with Spark's default of 100 they would be compiled over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one owner, so the sessions of its streams can share those compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from the splitting.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
     # A join skips sorting its large side once every partition of the other is measured to be this small.
@@ -44,6 +46,11 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own JVM, and so share its memory and disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost cannot be told from its input size: the session's choice, or one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

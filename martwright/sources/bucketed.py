@@ -30,10 +30,12 @@ class BucketedTable:
     countless folders.
 
     Writing methods return the table's next version, for the caller to commit along with other tables.
+    `expected_rows` sets the layout of a table that does not exist yet; later versions keep it.
     """
 
-    def __init__(self, layer: Layer, name: str, key: str):
+    def __init__(self, layer: Layer, name: str, key: str, expected_rows: int = UNKNOWN_SIZE):
         self.layer, self.name, self.key = layer, name, key
+        self._expected_rows = expected_rows
 
     def exists(self) -> bool:
         return self.layer.exists(self.name)
@@ -45,11 +47,20 @@ class BucketedTable:
         """The buckets that the rows' keys fall in: at most `MAX_BUCKETS` numbers."""
         return [row[0] for row in rows.select(self._bucket(self._layout())).distinct().collect()]
 
-    def created(self, rows: DataFrame, expected_rows: int = UNKNOWN_SIZE) -> TableFiles:
-        """A version that holds only `rows`. `expected_rows` sets the layout, which later versions keep."""
-        return self._write(rows, _layout_for(expected_rows))
+    def with_stored_rows(self, arriving: DataFrame, keys: DataFrame) -> DataFrame:
+        """The `arriving` rows together with the stored rows of `keys`, told apart by `is_stored`."""
+        rows = arriving.withColumn("is_stored", F.lit(False))
+        if not self.exists():
+            return rows
+        stored = skew_join(self.read(self.buckets_of(keys)), keys.select(self.key).distinct(), self.key, "left_semi")
+        return rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+
+    def created(self, rows: DataFrame, expected_rows: int | None = None) -> TableFiles:
+        """A version that holds only `rows`, in a new layout."""
+        return self._write(rows, _layout_for(expected_rows or self._expected_rows))
 
     def appended(self, rows: DataFrame) -> TableFiles:
+        """A version with `rows` added as new files; nothing is read or rewritten."""
         stored = self._stored()
         return self.created(rows) if stored is None else stored.plus(self._write(rows, self._layout()))
 
@@ -75,7 +86,7 @@ class BucketedTable:
 
     def _layout(self) -> dict[str, int]:
         stored = self._stored()
-        return _layout_for(UNKNOWN_SIZE) if stored is None else stored.notes["layout"]
+        return _layout_for(self._expected_rows) if stored is None else stored.notes["layout"]
 
     def _bucket(self, layout: dict[str, int]) -> Column:
         return F.expr(f"int(pmod(coalesce(`{self.key}`, 0) div {layout['block']}, {layout['buckets']}))")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import sum_or_zero
 from martwright.operators.cleaning import text_columns
 from martwright.operators.joins import skew_join
+from martwright.operators.unions import count_on_both_sides
 from martwright.schemas import Tables
 from martwright.session import for_each
 from martwright.sources.csv_files import read_csv, replace_csv
@@ -23,17 +24,14 @@ def export_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
 
 def export_audit(original: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row: the size of what was read back, and the rows on either side without a partner on the other."""
-    sides = original.withColumn("_back", F.lit(False)).unionByName(read_back.withColumn("_back", F.lit(True)))
-    counts = sides.groupBy(*original.columns).agg(
-        F.count_if("_back").alias("_read"), F.count_if(~F.col("_back")).alias("_written")
-    )
+    written, read = F.col("left_copies"), F.col("right_copies")
     nulls = sum((F.isnull(name).cast("bigint") for name in original.columns), F.lit(0))
     characters = sum((F.coalesce(F.length(name), F.lit(0)) for name in text_columns(original)), F.lit(0))
-    return counts.agg(
-        sum_or_zero("_read").alias("row_count"),
-        sum_or_zero(nulls * F.col("_read")).alias("null_cells"),
-        sum_or_zero(characters * F.col("_read")).alias("text_chars"),
-        sum_or_zero(F.abs(F.col("_read") - F.col("_written"))).alias("rows_differing"),
+    return count_on_both_sides(original, read_back).agg(
+        sum_or_zero(read).alias("row_count"),
+        sum_or_zero(nulls * read).alias("null_cells"),
+        sum_or_zero(characters * read).alias("text_chars"),
+        sum_or_zero(F.abs(read - written)).alias("rows_differing"),
     )
 
 

@@ -50,12 +50,19 @@ class Folder:
             if not self._storage.rename(self._child(source), self._child(target)):
                 raise OSError(f"Could not rename {source} to {target} in {self.path}")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Create a subfolder with a fresh name. That subfolder alone is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._storage.mkdirs(self._child(name))
-        self._storage.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a fresh name. It alone is removed: by `discard`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._created = self._hadoop_path(self.path)
+        self._storage.mkdirs(self._created)
+        self._storage.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        self._storage.delete(self._created, True)
+        self._storage.cancelDeleteOnExit(self._created)

@@ -1,10 +1,16 @@
 """Working storage in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.files import Folder
+from martwright.session import is_single_process
+from martwright.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -12,14 +18,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_process(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return Folder(spark, checkpoint_root(spark)).new_temporary_child(f"martwright-{purpose}")
+    """A new, empty folder that lasts as long as the application, or the enclosing `scratch_scope`."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark), f"martwright-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block, so that a long loop does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -19,9 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> Tables:
-    """Orders, items, customers and products exactly as delivered."""
-    return {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in ENTITY_SCHEMAS}
+def read_raw(spark: SparkSession, data_dir: str, entities: Iterable[str] = tuple(ENTITY_SCHEMAS)) -> Tables:
+    """Orders, items, customers and products, or some of them, exactly as delivered."""
+    return {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in entities}
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

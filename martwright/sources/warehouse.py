@@ -35,17 +35,21 @@ class TableFiles:
     partition_by: str | None = None
 
     def only(self, partitions: Collection) -> "TableFiles":
+        """The folders of the given values of `partition_by`."""
         wanted = {str(value) for value in partitions}
         return replace(self, folders=[name for name in self.folders if name.rpartition("=")[2] in wanted])
 
     def without(self, partitions: Collection) -> "TableFiles":
+        """The folders of all other values of `partition_by`."""
         dropped = set(self.only(partitions).folders)
         return replace(self, folders=[name for name in self.folders if name not in dropped])
 
     def noting(self, **notes) -> "TableFiles":
+        """The same folders, with more small values that are committed along with them."""
         return replace(self, notes={**self.notes, **notes})
 
     def plus(self, more: "TableFiles") -> "TableFiles":
+        """These folders and those of a later write."""
         return replace(more, folders=self.folders + more.folders, notes={**self.notes, **more.notes})
 
 
@@ -59,7 +63,7 @@ class Snapshot:
 
     def files(self, name: str) -> TableFiles:
         if name not in self.tables:
-            raise MissingTableError(f"There is no table {name} in {self.layer.path}.")
+            raise MissingTableError(f"Version {self.version} of {self.layer.path} has no table {name}.")
         return self.tables[name]
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
@@ -67,20 +71,26 @@ class Snapshot:
         return self.layer.open(name, files if partitions is None else files.only(partitions))
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Layer:
     """A group of tables that can change together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self._commits = Folder(spark, f"{path}/_commits")
 
-    def snapshot(self) -> Snapshot:
-        latest = self._commits.last_name("[0-9]*.json")
-        if latest is None:
-            return Snapshot(self, 0, {})
-        tables = {name: TableFiles(**files) for name, files in json.loads(self._commits.read_text(latest)).items()}
-        return Snapshot(self, int(latest.removesuffix(".json")), tables)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The layer as of its latest commit, or of an earlier one. Commits are numbered from 1."""
+        commit = self._commits.last_name("[0-9]*.json" if version is None else _commit_name(version))
+        if commit is None:
+            return Snapshot(self, version or 0, {})
+        tables = {name: TableFiles(**files) for name, files in json.loads(self._commits.read_text(commit)).items()}
+        return Snapshot(self, int(commit.removesuffix(".json")), tables)
 
     def exists(self, name: str) -> bool:
         return name in self.snapshot().tables
@@ -109,22 +119,29 @@ class Layer:
         partitions = [f"{folder}/{found}" for found in Folder(self.spark, target).names(f"{partition_by}=*")]
         return TableFiles(rows.schema.jsonValue(), partitions, notes, partition_by)
 
+    def appended(self, name: str, rows: DataFrame) -> TableFiles:
+        """The next version, not yet committed, of a table that only grows."""
+        stored, written = self.snapshot().tables.get(name), self.write(name, rows)
+        return written if stored is None else stored.plus(written)
+
     def open(self, name: str, files: TableFiles) -> DataFrame:
         """Read one version of a table, committed or not."""
         schema = StructType.fromJson(files.schema)
         if not files.folders:
             return literal_table(self.spark, [], schema)
-        base = f"{self.path}/{name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*[f"{base}/{folder}" for folder in files.folders])
-        return rows.select(*[f"`{column}`" for column in schema.names])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*self.paths(name, files)).selectExpr(*[f"`{column}`" for column in schema.names])
+
+    def paths(self, name: str, files: TableFiles) -> list[str]:
+        """The Parquet folders of one version of a table, which any other tool can read too."""
+        return [f"{self.path}/{name}/{folder}" for folder in files.folders]
 
     def commit(self, tables: Mapping[str, TableFiles]) -> None:
         """Make the given versions visible together. The layer's other tables stay as they are."""
         with _COMMIT_LOCK:
             current = self.snapshot()
             content = {name: asdict(files) for name, files in {**current.tables, **tables}.items()}
-            self._commits.create_text(f"{current.version + 1:012d}.json", json.dumps(content))
+            self._commits.create_text(_commit_name(current.version + 1), json.dumps(content))
 
     def replace(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Replace a table, or create it, and return it as stored. The options are those of `write`."""
@@ -156,6 +173,9 @@ class Warehouse:
     def layer(self, name: str) -> Layer:
         return Layer(self.spark, f"{self.root}/{name}")
 
+    def layers(self) -> list[Layer]:
+        return [self.layer(name) for name in Folder(self.spark, self.root).names("*")]
+
     @property
     def landing(self) -> Layer:
         """The sources as loaded: deduplicated and otherwise unchanged."""
@@ -170,3 +190,8 @@ class Warehouse:
     def quarantine(self) -> Layer:
         """Rows that were set aside, each with its reason."""
         return self.layer("quarantine")
+
+    @property
+    def audit(self) -> Layer:
+        """The results of each refresh's checks, and the records that failed the column tests."""
+        return self.layer("audit")

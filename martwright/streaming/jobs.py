@@ -96,5 +96,5 @@ def _replay(
     for parts in zip(*deliveries.values(), strict=True):
         for inbox, rows in zip(inboxes, parts, strict=True):
             inbox.deliver(rows)
-        consume(*[inbox.stream() for inbox in inboxes], layer=layer)
+        consume(*[inbox.stream() for inbox in inboxes], layer=layer).run()
     return layer

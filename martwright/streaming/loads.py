@@ -3,57 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import any_null
+from martwright.functions.logic import all_filled
 from martwright.functions.money import total
 from martwright.models.lines import earns_revenue, order_lines
 from martwright.models.marts import CATEGORY_MART
 from martwright.models.staging import stage
 from martwright.operators.joins import skew_join
 from martwright.schemas import ORDER_STATUSES, Tables
-from martwright.sources.bucketed import BucketedTable
+from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
-from martwright.streaming.runner import added_totals, appended, catch_up, first_arrivals
+from martwright.streaming.runner import Stream, added_totals, first_arrivals
 
 ACCEPTED_ORDERS, REJECTED_ORDERS = "orders", "quarantined_orders"
 
 
-def land_orders(orders: DataFrame, layer: Layer) -> None:
+def land_orders(orders: DataFrame, layer: Layer) -> Stream:
     """Append each distinct order row once: to the landing table if it passes the row checks, else to a quarantine."""
-    accepted = ~any_null(["order_id", "customer_id", "status", "total_amount"]) & F.col("status").isin(*ORDER_STATUSES)
+    accepted = all_filled(["order_id", "customer_id", "status", "total_amount"]) & F.col("status").isin(*ORDER_STATUSES)
 
     def route(batch: DataFrame) -> dict[str, TableFiles]:
         return {
-            ACCEPTED_ORDERS: appended(layer, ACCEPTED_ORDERS, batch.where(accepted)),
-            REJECTED_ORDERS: appended(layer, REJECTED_ORDERS, batch.where(~accepted)),
+            ACCEPTED_ORDERS: layer.appended(ACCEPTED_ORDERS, batch.where(accepted)),
+            REJECTED_ORDERS: layer.appended(REJECTED_ORDERS, batch.where(~accepted)),
         }
 
-    catch_up(first_arrivals(orders).drop("deliveries"), layer, route)
+    return Stream(first_arrivals(orders).drop("deliveries"), layer, route)
 
 
-def update_category_mart(items: DataFrame, landed: Tables, layer: Layer) -> None:
+def update_category_mart(items: DataFrame, landed: Tables, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
     """Add arriving order items, joined to the landed orders, customers and products, to the category mart.
 
     Units and revenue simply add up. An order counts once per category, so the pairs already counted are kept in
     a table, of which a batch reads only the buckets of its own orders.
     """
-    counted = BucketedTable(layer, "counted_orders", "order_id")
+    counted = BucketedTable(layer, "counted_orders", "order_id", expected_orders)
 
     def add(batch: DataFrame) -> dict[str, TableFiles]:
         orders = skew_join(landed["orders"], batch.select("order_id").distinct(), "order_id", "left_semi")
-        sold = (
-            order_lines(stage({**landed, "orders": orders, "order_items": batch}))
-            .where(earns_revenue())
-            .select("order_id", "category", "quantity", "line_total", F.lit(True).alias("is_new"))
-        )
-        if counted.exists():
-            earlier = counted.read(counted.buckets_of(batch)).withColumn("is_new", F.lit(False))
-            sold = sold.unionByName(earlier, allowMissingColumns=True)
+        sold = order_lines(stage({**landed, "orders": orders, "order_items": batch})).where(earns_revenue())
         per_order = materialize(
-            sold.groupBy("order_id", "category")
-            .agg(F.sum("quantity"), F.sum("line_total"), F.bool_and("is_new"), F.bool_or("is_new"))
-            .toDF("order_id", "category", "units", "amount", "is_new", "in_batch")
-            .where("in_batch")
+            counted.with_stored_rows(sold, keys=batch)
+            .groupBy("order_id", "category")
+            .agg(
+                F.sum("quantity").alias("units"),
+                F.sum("line_total").alias("amount"),
+                (~F.bool_or("is_stored")).alias("is_new"),
+            )
         )
         totals = per_order.groupBy("category").agg(
             F.count_if("is_new").alias("total_orders"),
@@ -65,4 +61,4 @@ def update_category_mart(items: DataFrame, landed: Tables, layer: Layer) -> None
             CATEGORY_MART: added_totals(layer, CATEGORY_MART, totals, ["category"]),
         }
 
-    catch_up(first_arrivals(items.dropna(subset=["item_id", "order_id", "product_id"])), layer, add)
+    return Stream(first_arrivals(items.dropna(subset=["item_id", "order_id", "product_id"])), layer, add)

@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import hours
 from martwright.functions.money import line_amount, total
 from martwright.functions.text import trim_spaces
-from martwright.operators.joins import skew_join
 from martwright.operators.ordered import running_totals
-from martwright.sources.bucketed import BucketedTable
+from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.warehouse import Layer, TableFiles
 from martwright.streaming.monitors import is_timely
-from martwright.streaming.runner import catch_up, first_arrivals
+from martwright.streaming.runner import Stream, first_arrivals
 
 MATCHES = "pending_order_matches"
 
 
 def match_orders_and_items(
-    order_updates: DataFrame, item_updates: DataFrame, layer: Layer, forget_after: str | None = None
-) -> None:
+    order_updates: DataFrame,
+    item_updates: DataFrame,
+    layer: Layer,
+    forget_after: str | None = None,
+    expected_orders: int = UNKNOWN_SIZE,
+) -> Stream:
     """Keep one row per timely 'pending' update, with the timely item updates within an hour of it added up."""
     common = ("update_id", "order_id", "changed_at", "exported_at")
     orders = order_updates.where(trim_spaces("status") == "pending").select(*common, "total_amount")
@@ -31,16 +34,15 @@ def match_orders_and_items(
     both = orders.withColumn("is_item", F.lit(False)).unionByName(
         items.withColumn("is_item", F.lit(True)), allowMissingColumns=True
     )
-    events, matches = BucketedTable(layer, "feed_events", "order_id"), BucketedTable(layer, MATCHES, "order_id")
+    events = BucketedTable(layer, "feed_events", "order_id", expected_orders)
+    matches = BucketedTable(layer, MATCHES, "order_id", expected_orders)
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
-        known = events.appended(batch)
-        nearby = layer.open(events.name, known.only(events.buckets_of(batch)))
-        concerned = skew_join(nearby, batch.select("order_id").distinct(), "order_id", "left_semi")
-        return {events.name: known, MATCHES: matches.with_keys_replaced(batch, settle(concerned))}
+        settled = settle(events.with_stored_rows(batch, keys=batch))
+        return {events.name: events.appended(batch), MATCHES: matches.with_keys_replaced(batch, settled)}
 
     arrivals = first_arrivals(both.where(is_timely() & F.isnotnull("order_id")), forget_after)
-    catch_up(arrivals.drop("deliveries", "exported_at"), layer, update)
+    return Stream(arrivals.drop("deliveries", "exported_at"), layer, update)
 
 
 def settle(events: DataFrame, reach_hours: int = 1) -> DataFrame:

@@ -7,11 +7,11 @@ from martwright.functions.dates import epoch_micros, hour_start, hours
 from martwright.functions.logic import any_null
 from martwright.functions.money import total_or_zero
 from martwright.functions.text import trim_spaces
-from martwright.incremental.feeds import as_merge_target, merge_updates
 from martwright.schemas import ORDER_STATUSES
-from martwright.sources.bucketed import BucketedTable
+from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
-from martwright.streaming.runner import added_totals, appended, catch_up, first_arrivals
+from martwright.streaming.runner import Stream, added_totals, first_arrivals
 
 SUMMARY, WINDOWS, UNTIMELY = "orders_by_status", "status_windows", "untimely_updates"
 HOURLY_QUALITY, STALLED = "hourly_quality", "stalled_orders"
@@ -26,34 +26,42 @@ def _month(moment: str) -> Column:
     return (F.year(moment) * 100 + F.month(moment)).alias("month")
 
 
-def summarize_statuses(updates: DataFrame, layer: Layer) -> None:
-    """Keep each order's latest state, and the number and value of orders per current status.
+def summarize_statuses(updates: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
+    """Keep the number and value of orders per current status.
 
-    The summary moves by the difference that a batch makes to the buckets it touches; the others are not read.
+    Each state that becomes an order's latest is appended to a table. A batch looks up only its own orders there,
+    and moves those whose latest state changes from their former status to the new one. Nothing large is rewritten.
     """
-    current = BucketedTable(layer, "current_orders", "order_id")
+    states = BucketedTable(layer, "order_states", "order_id", expected_orders)
+    # Structs compare field by field with null first, which is the order in which updates take effect.
+    state = F.struct("changed_at", "update_id", "status", "total_amount")
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
-        if not current.exists():
-            current.commit(current.created(as_merge_target(batch.limit(0), "order_id")))
-        touched = current.buckets_of(batch)
-        merged = current.rewritten(touched, lambda stored: merge_updates(stored, batch, "order_id"))
-        joining = layer.open(current.name, merged.only(touched)).selectExpr("status", "1 AS orders", "total_amount")
-        leaving = current.read(touched).selectExpr("status", "-1", "-total_amount")
-        moves = joining.union(leaving)
+        moved = materialize(
+            states.with_stored_rows(batch, keys=batch)
+            .groupBy("order_id")
+            .agg(F.max(state).alias("now"), F.max(F.when(F.col("is_stored"), state)).alias("was"))
+            .where("now IS DISTINCT FROM was")
+        )
+        joining = moved.selectExpr("now.status", "1 AS nb_orders", "now.total_amount AS amount")
+        leaving = moved.where("was IS NOT NULL").selectExpr("was.status", "-1", "-was.total_amount")
+        parts = joining.union(leaving)
         if layer.exists(SUMMARY):
-            moves = moves.union(layer.read(SUMMARY))
-        summary = moves.groupBy("status").agg(
-            F.sum("orders").alias("nb_orders"), total_or_zero("total_amount").alias("amount")
+            parts = parts.unionByName(layer.read(SUMMARY))
+        summary = parts.groupBy("status").agg(
+            F.sum("nb_orders").alias("nb_orders"), total_or_zero("amount").alias("amount")
         )
-        return {current.name: merged, SUMMARY: layer.write(SUMMARY, summary.where("nb_orders > 0"))}
+        return {
+            states.name: states.appended(moved.select("order_id", "now.*")),
+            SUMMARY: layer.write(SUMMARY, summary.where("nb_orders > 0")),
+        }
 
     status = trim_spaces("status").alias("status")
-    states = updates.select("order_id", status, "total_amount", "changed_at", "update_id")
-    catch_up(states.where("order_id IS NOT NULL"), layer, update)
+    rows = updates.select("order_id", "changed_at", "update_id", status, "total_amount")
+    return Stream(rows.where("order_id IS NOT NULL"), layer, update)
 
 
-def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> None:
+def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> Stream:
     """Count timely updates per status in windows of six hours that start every hour; store the others aside.
 
     A window's row grows as its updates arrive, so the newest windows are visible without waiting for them to close.
@@ -70,14 +78,19 @@ def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | N
         )
         return {
             WINDOWS: added_totals(layer, WINDOWS, totals, ["month", "window_start", "status"], partition_by="month"),
-            UNTIMELY: appended(layer, UNTIMELY, batch.where(~is_timely())),
+            UNTIMELY: layer.appended(UNTIMELY, batch.where(~is_timely())),
         }
 
-    catch_up(first_arrivals(updates, forget_after).drop("deliveries"), layer, update)
+    return Stream(first_arrivals(updates, forget_after).drop("deliveries"), layer, update)
 
 
-def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> None:
-    """Count rows, copies, missing values, invalid statuses and late updates for each hour of export."""
+def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> Stream:
+    """Count rows, copies, missing values, invalid statuses and late updates for each hour of export.
+
+    Two kinds of rows pass through `first_arrivals`. An update's findings pass once, however often it is delivered.
+    A tally is stamped with its batch's time, so it is new in every batch and brings that batch's count of all rows.
+    The copies are the difference between the two.
+    """
     findings = updates.select(
         "exported_at",
         "update_id",
@@ -85,7 +98,6 @@ def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None =
         (~F.col("status").isin(*ORDER_STATUSES)).alias("invalid"),
         (F.isnotnull("changed_at") & ~is_timely()).alias("late"),
     )
-    # Copies must be counted too. A tally carries its batch's time, so it is always new and passes with its count.
     tallies = updates.select("exported_at", F.current_timestamp().alias("tally"))
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
@@ -97,7 +109,8 @@ def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None =
         )
         return {HOURLY_QUALITY: added_totals(layer, HOURLY_QUALITY, totals, ["month", "export_hour"], "month")}
 
-    catch_up(first_arrivals(findings.unionByName(tallies, allowMissingColumns=True), forget_after), layer, update)
+    both = findings.unionByName(tallies, allowMissingColumns=True)
+    return Stream(first_arrivals(both, forget_after), layer, update)
 
 
 def hourly_quality(layer: Layer) -> DataFrame:
@@ -106,7 +119,9 @@ def hourly_quality(layer: Layer) -> DataFrame:
     return layer.read(HOURLY_QUALITY).drop("month").withColumn("outcome", outcome)
 
 
-def flag_stalled_orders(updates: DataFrame, layer: Layer, patience_hours: int = 72) -> None:
+def flag_stalled_orders(
+    updates: DataFrame, layer: Layer, patience_hours: int = 72, expected_orders: int = UNKNOWN_SIZE
+) -> Stream:
     """Keep the table of orders that had not moved on `patience_hours` after they were first pending.
 
     The feed's latest change serves as the clock, so an order is flagged without any further update of its own.
@@ -114,7 +129,7 @@ def flag_stalled_orders(updates: DataFrame, layer: Layer, patience_hours: int =
     """
     status, changed = trim_spaces("status"), F.col("changed_at")
     deadline = F.col("pending_since") + hours(patience_hours)
-    watchlist = BucketedTable(layer, "watchlist", "order_id")
+    watchlist = BucketedTable(layer, "watchlist", "order_id", expected_orders)
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
         unmoved = batch.where(deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline)))
@@ -135,4 +150,4 @@ def flag_stalled_orders(updates: DataFrame, layer: Layer, patience_hours: int =
             F.max(changed).alias("last_change"),
         )
     )
-    catch_up(progress, layer, update)
+    return Stream(progress, layer, update)

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martwright.functions.dates import MICROS_PER_HOUR, epoch_micros
 from martwright.session import set_if_unset, task_count
 from martwright.sources.csv_files import append_csv, read_options
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Layer, TableFiles
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ STATE_SETTINGS = {
 }
 
 BATCH_BYTES_PER_TASK = 64 * 2**20
+PROGRESS_POLL_SECONDS = 10
 
 
 class LateDeliveryError(RuntimeError):
@@ -80,33 +82,54 @@ def first_arrivals(stream: DataFrame, forget_after: str | None = None) -> DataFr
     )
 
 
-def catch_up(stream: DataFrame, layer: Layer, apply_batch: Callable[[DataFrame], Mapping[str, TableFiles]]) -> None:
-    """Process everything that has arrived since the last call, then stop. `layer` belongs to this stream alone.
+@dataclass(frozen=True)
+class Stream:
+    """Streaming `rows`, and what each batch of them does to the tables of a `layer` that belongs to this stream alone.
 
     `apply_batch` returns the next version of each table it changes. They are committed together with the batch's
     number, so a batch that Spark repeats after a crash is not applied twice.
     """
-    spark = layer.spark
-
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful step exactly once, and hands it to a session that splits skewed joins.
-        rows = materialize(batch, spark)
-        if any(files.notes.get("batch_id", -1) >= batch_id for files in layer.snapshot().tables.values()):
-            log.info("Batch %d of %s is already applied", batch_id, layer.path)
-            return
-        layer.commit({name: files.noting(batch_id=batch_id) for name, files in apply_batch(rows).items()})
-
-    writer = stream.writeStream.foreachBatch(commit_once).outputMode("update").trigger(availableNow=True)
-    borrowed = set_if_unset(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
-    try:
-        query = writer.start(checkpointLocation=f"{layer.path}/_progress")
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
-    query.awaitTermination()
-    dropped = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)
-    if dropped:
-        raise LateDeliveryError(f"{dropped} rows came later than `forget_after` allows and are not in {layer.path}")
+
+    rows: DataFrame
+    layer: Layer
+    apply_batch: Callable[[DataFrame], Mapping[str, TableFiles]]
+
+    def run(self, every: str | None = None) -> None:
+        """Process what has arrived since the last run and stop, or keep looking for more `every` '1 minute', say."""
+        query, has_ended = self.start(every), False
+        try:
+            while not has_ended:
+                has_ended = query.awaitTermination(PROGRESS_POLL_SECONDS)
+                self._refuse_dropped_rows(query)
+        finally:
+            query.stop()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Like `run`, but return at once and leave the query to the caller."""
+        spark = self.layer.spark
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.rows.writeStream.foreachBatch(self._commit_once).outputMode("update").trigger(**trigger)
+        # The query copies the session's settings when it starts, so they are only needed for that moment.
+        borrowed = set_if_unset(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
+        try:
+            return writer.start(checkpointLocation=f"{self.layer.path}/_progress")
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
+
+    def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            # Storing the batch runs its stateful step once, and hands it to a session that splits skewed joins.
+            rows = materialize(batch, self.layer.spark)
+            if any(files.notes.get("batch_id", -1) >= batch_id for files in self.layer.snapshot().tables.values()):
+                log.info("Batch %d of %s is already applied", batch_id, self.layer.path)
+                return
+            self.layer.commit({name: files.noting(batch_id=batch_id) for name, files in self.apply_batch(rows).items()})
+
+    def _refuse_dropped_rows(self, query: StreamingQuery) -> None:
+        dropped = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)
+        if dropped:
+            raise LateDeliveryError(f"{dropped} rows came later than `forget_after` and are not in {self.layer.path}")
 
 
 def added_totals(
@@ -122,9 +145,3 @@ def added_totals(
     touched = [row[0] for row in totals.select(partition_by).distinct().collect()]
     summed = layer.open(name, stored.only(touched)).unionByName(totals).groupBy(*keys).agg(*sums)
     return stored.without(touched).plus(layer.write(name, summed, partition_by))
-
-
-def appended(layer: Layer, name: str, rows: DataFrame) -> TableFiles:
-    """The next version of a table that only grows."""
-    stored, written = layer.snapshot().tables.get(name), layer.write(name, rows)
-    return written if stored is None else stored.plus(written)

@@ -5,15 +5,20 @@ from martwright.sources.warehouse import Warehouse
 from tests.deliveries import SMALL_SHOP, awkward_shop
 from tests.support import sample_dir, write_delivery
 
+# The tests run thousands of tiny queries, for which the optimising compiler never pays off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that changes its clocks, so that a result which depends on the zone is noticed."""
+    """A session that retries a failed task once, in a zone whose clock changes expose results that depend on it."""
     session = build_session(
         "martwright-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -38,32 +38,33 @@ SMALL_SHOP = {
 
 EXTREME_IDS = [0, -7, 2**63 - 1, -(2**63) + 1]
 STATUSES = ["delivered", "pending", "shipped", "cancelled"] * 5 + [
-    " pending ", "　cancelled ", "Cancelled", "shipped\t", "", "  ", "nan", 'on "hold",\r\nback\\slash\r',
+    " pending\u00a0", "\u3000cancelled ", "Cancelled", "shipped\t", "", "  ", "nan", 'on "hold",\r\nback\\slash\r',
 ]
 DATES = [f"2025-{month:02}-{day:02}" for month in (6, 8, 9, 10, 12) for day in (1, 2, 3, 28, 30)] + [
     "2024-02-29", "2025-12-31T23:59:59", "2025-10-03 10:00", "2025-02-29", "0000-01-01", "10/03/2025", " 2025-10-03",
     "2025-1-5", "", "２０２５-10-03",
 ]
-NAMES = ["Ana", " Ana ", "Bo", "bo", "Émile", "Зоя", "", "NA", "None", 'O"Neil, Jr', "a\nb", "\tCy", "#1", "😀"]
+NAMES = ["Ana", " Ana\u2003", "Bo", "bo", "Émile", "Зоя", "", "NA", "None", 'O"Neil, Jr', "a\nb", "\tCy", "#1", "😀"]
 EMAILS = [f"user{number}{'x' * (number % 7)}@shop.example" for number in range(0, 400, 7)] + [
-    "ana@shop.example", " ANA@shop.example ", "anna@shop.example", "an@shop.example", "naa@shop.example",
-    "aná@shop.example", "an😀@shop.example", "ΟΔΟΣ@shop.example", "οδοσ@shop.example", "İl@shop.example", "", " ", "a", "b",
+    "ana@shop.example", " ANA@shop.example\u00a0", "anna@shop.example", "an@shop.example", "naa@shop.example",
+    "aná@shop.example", "an😀@shop.example", "ΟΔΟΣ@shop.example", "οδοσ@shop.example", "İl@shop.example",
+    "", " ", "a", "b",
 ]
 COUNTRIES = ["Valdorie", " Valdorie ", "VALDORIE", "Îles, Hautes", ""]
-CATEGORIES = ["Cuisine", "Cuisine ", "cuisine", "Épicerie", "Zoo", "￮", "😀", ""]
+CATEGORIES = ["Cuisine", "Cuisine\u00a0", "cuisine", "Épicerie", "Zoo", "\uffee", "😀", ""]
 PRICES = ["10.00", "10.00", "10.00", "9.99", "50.00", "50.01", "2.00", "1.99", "0.00", "-3.50", "99999999.99"]
 QUANTITIES = [1, 1, 1, 2, 3, 0, -1, 100_000]
 
 ORDER_HEADERS = [
     "order_id,customer_id,order_date,status,total_amount",
-    '﻿" Order_ID ",CUSTOMER_ID\t,order_date, status,"total_amount"',
+    '\ufeff" Order_ID ",CUSTOMER_ID\t,order_date,\u00a0status,"total_amount"',
     "total_amount,status,order_date,customer_id,order_id",
     'order_id,customer_id,order_date,status,total_amount,"Remark, long"',
     "order_id,customer_id,order_date,status,total_amount,,",
     "order_id,customer_id,order_date,status,Status ,zone",
     'order_id,customer_id,order_date,status,"total_amount',
     "order_id;customer_id;order_date;status;total_amount",
-    "﻿",
+    "\ufeff",
     None,
 ]
 ITEM_HEADERS = [
@@ -101,7 +102,8 @@ def awkward_shop(seed: int = 1) -> dict[str, list[tuple]]:
         return pick(order_ids, hot), pick([*customer_ids, 999], True), pick(DATES), pick(STATUSES), pick(PRICES)
 
     def item() -> tuple:
-        return pick(item_ids), pick([*order_ids, 999], True), pick([*product_ids, 999], True), pick(QUANTITIES), pick(PRICES)
+        ids = pick(item_ids), pick([*order_ids, 999], True), pick([*product_ids, 999], True)
+        return *ids, pick(QUANTITIES), pick(PRICES)
 
     def customer(key: int) -> tuple:
         return key, pick(NAMES), pick(NAMES), pick(EMAILS), pick(COUNTRIES), pick(moments)

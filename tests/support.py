@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martwright.schemas import TABLE_SCHEMAS
+from martwright.schemas import ENTITY_SCHEMAS, TABLE_SCHEMAS
 from martwright.sources.tables import literal_table, table_path
+from tests.deliveries import SMALL_SHOP
 
 _PARSERS = {T.DecimalType: Decimal, T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat}
 
@@ -38,6 +39,14 @@ def table(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> DataFrame
     return literal_table(spark, _typed(name, rows), TABLE_SCHEMAS[name])
 
 
+def shop(spark: SparkSession, **more_rows: Sequence[Sequence]) -> dict[str, DataFrame]:
+    """The four sources of the small, clean shop, with further rows added to those that are named."""
+    return {
+        entity: table(spark, f"raw_{entity}", [*SMALL_SHOP[f"raw_{entity}"], *more_rows.get(entity, ())])
+        for entity in ENTITY_SCHEMAS
+    }
+
+
 def write_delivery(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write a folder of all delivered tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -67,6 +76,10 @@ def sql_connection(data_dir: str):
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return sql_connection(data_dir).sql(sql).fetchall()
+
+
 def assert_same_table(actual: pa.Table, connection, sql: str) -> None:
     """The same columns, types and rows as the statement gives; floats may differ in their last digits."""
     expected = pa.table(connection.sql(sql))
