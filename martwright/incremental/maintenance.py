@@ -14,8 +14,8 @@ from martwright.incremental.feeds import after_updates
 from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, revenue_by_customer, stamped
 from martwright.models.staging import stage, stage_orders
+from martwright.operators.differences import compare_rows, count_on_both_sides
 from martwright.operators.joins import skew_join
-from martwright.operators.unions import count_on_both_sides
 from martwright.schemas import Tables
 from martwright.sources.bucketed import BucketedTable
 from martwright.sources.scratch import materialize
@@ -81,10 +81,12 @@ class CurrentCustomerMart:
         self._table.commit(self._table.created(rows, expected_rows=landed["customers"].count()))
 
     def update(self, changes: Changes) -> None:
-        """Recompute the touched customers, and insert, replace or delete their rows."""
+        """Recompute the touched customers, and insert, replace or delete those rows that turn out to differ."""
         customers = materialize(changes.touched_customers())
-        recomputed = stamped(revenue_by_customer(changes.current_lines(customers, "customer_id")))
-        self._table.commit(self._table.with_keys_replaced(customers, recomputed))
+        recomputed = revenue_by_customer(changes.current_lines(customers, "customer_id"))
+        differing = materialize(compare_rows(recomputed, self._table.rows_of(customers), "customer_id").drop("was"))
+        rows = stamped(differing.where("difference != 'removed'").select("customer_id", "now.*"))
+        self._table.commit(self._table.with_keys_replaced(differing, rows))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,6 +7,7 @@ from martwright.models.lines import read_staged, read_staged_table
 from martwright.models.marts import MartBuild
 from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
+from martwright.operators.differences import compare_rows
 from martwright.operators.unions import labelled_union
 from martwright.plans.build import build
 from martwright.plans.ingest import ingest, read_landing
@@ -82,7 +83,7 @@ def reconcile_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who differ from the latest extract, which equal row counts would hide."""
     extract = reconcile.latest_extract(read_table(spark, data_dir, "customer_extracts"))
     customers = read_table(spark, data_dir, "raw_customers")
-    return reconcile.compare_rows(customers, extract, "customer_id").drop("was", "now")
+    return compare_rows(customers, extract, "customer_id").drop("was", "now")
 
 
 def mart_version_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import first_label
 from martwright.functions.money import sum_or_zero
-from martwright.functions.text import names_where
 from martwright.models.marts import MART_KEYS, MART_REVENUE
 from martwright.operators.cleaning import count_copies
+from martwright.operators.differences import compare_rows
 from martwright.operators.unions import labelled_union
 from martwright.quality.checks import Verdict, assess
 from martwright.schemas import DATABASE_ENTITIES, Tables
@@ -54,26 +53,6 @@ def latest_extract(extracts: DataFrame) -> DataFrame:
     return extracts.where(F.col("extracted_on") == F.lit(latest)).drop("extracted_on")
 
 
-def compare_rows(current: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """The keys that were added, removed or changed between two versions of a table with one row per key.
-
-    `changed_columns` names what changed, and the structs `was` and `now` hold the two rows. Null is a key too.
-    """
-    columns = [name for name in current.columns if name != key]
-    both = current.select(F.struct(key).alias("_key"), F.struct(*columns).alias("now")).join(
-        earlier.select(F.struct(key).alias("_key"), F.struct(*columns).alias("was")), "_key", "full"
-    )
-    difference = first_label({"added": F.isnull("was"), "removed": F.isnull("now")}, "changed")
-    changed = names_where({name: ~F.col(f"now.{name}").eqNullSafe(F.col(f"was.{name}")) for name in columns})
-    return both.where("now IS DISTINCT FROM was").select(
-        f"_key.{key}",
-        difference.alias("difference"),
-        F.when(difference == "changed", changed).alias("changed_columns"),
-        "was",
-        "now",
-    )
-
-
 def compare_marts(before: Snapshot, after: Snapshot) -> DataFrame:
     """Each customer, category and status whose row differs between two builds, with its revenue in both."""
 

@@ -14,6 +14,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates several hundred classes; with Spark's default of 100 they would be compiled over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -47,13 +47,16 @@ class BucketedTable:
         """The buckets that the rows' keys fall in: at most `MAX_BUCKETS` numbers."""
         return [row[0] for row in rows.select(self._bucket(self._layout())).distinct().collect()]
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some keys. Only their buckets are read."""
+        return skew_join(self.read(self.buckets_of(keys)), keys.select(self.key).distinct(), self.key, "left_semi")
+
     def with_stored_rows(self, arriving: DataFrame, keys: DataFrame) -> DataFrame:
         """The `arriving` rows together with the stored rows of `keys`, told apart by `is_stored`."""
         rows = arriving.withColumn("is_stored", F.lit(False))
         if not self.exists():
             return rows
-        stored = skew_join(self.read(self.buckets_of(keys)), keys.select(self.key).distinct(), self.key, "left_semi")
-        return rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        return rows.unionByName(self.rows_of(keys).withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
 
     def created(self, rows: DataFrame, expected_rows: int | None = None) -> TableFiles:
         """A version that holds only `rows`, in a new layout."""

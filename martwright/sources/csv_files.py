@@ -4,9 +4,9 @@ import csv
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from martwright.operators.cleaning import HeaderError, normal_names
 from martwright.schemas import TEXT
@@ -83,8 +83,15 @@ def read_csv(
     cells = spark.read.options(**options).schema(as_text).csv(path).toDF(*names)
     if missing_marks:
         cells = cells.replace(list(missing_marks), None)
-    declared = [F.col(field.name).cast(field.dataType) for field in schema]
-    return cells.select(*declared, *[f"`{name}`" for name in names if name not in schema.names])
+    return cells.select(*map(_typed, schema), *[f"`{name}`" for name in names if name not in schema.names])
+
+
+def _typed(field: StructField) -> Column:
+    """A cell in its declared type. Some exporters write an integer column that has gaps as floats, like 7.0."""
+    cell = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        cell = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    return cell.cast(field.dataType).alias(field.name)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
 from martwright.operators.cleaning import text_columns
+from martwright.operators.differences import count_on_both_sides
 from martwright.operators.joins import skew_join
-from martwright.operators.unions import count_on_both_sides
 from martwright.schemas import Tables
 from martwright.session import for_each
 from martwright.sources.csv_files import read_csv, replace_csv

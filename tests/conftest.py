@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

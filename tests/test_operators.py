@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import HeaderError, count_copies, normal_names, repeated_values
 from martwright.operators.components import connected_components
+from martwright.operators.differences import count_on_both_sides
 from martwright.operators.joins import as_of_join, skew_join
 from martwright.operators.ordered import exact_quantiles, running_totals, with_position, with_previous
 from martwright.operators.pairs import member_blocks
 from martwright.operators.similarity import within_one_edit
-from martwright.operators.unions import count_on_both_sides
 from martwright.sources.tables import literal_table
 from tests.support import bag
 

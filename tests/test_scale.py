@@ -29,6 +29,7 @@ def cluster(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     return session
 
