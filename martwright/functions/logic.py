@@ -17,11 +17,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.isnull(f"`{name}`") for name in columns)
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
 def all_filled(columns: Iterable[str]) -> Column:
-    return all_of(F.isnotnull(f"`{name}`") for name in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -4,43 +4,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.functions.dates import iso_date
 from martwright.functions.money import line_amount
 from martwright.functions.text import normal_email, trim_spaces
-from martwright.schemas import PRICE, Tables
+from martwright.schemas import ID, PRICE, UNITS, Tables
 
 
-def _whole(landed: DataFrame, name: str, kind: str = "bigint") -> Column:
-    """An integer column. Some exporters write one that has gaps as floats; those are rounded, not cut off."""
-    is_float = landed.schema[name].dataType.typeName() in ("float", "double")
-    return (F.bround(name) if is_float else F.col(name)).cast(kind).alias(name)
+def _typed(landed: DataFrame, **kinds: T.DataType) -> list[Column | str]:
+    """Columns in the given types. Integers that landed as floats are rounded, not cut off."""
+
+    def convert(name: str, kind: T.DataType) -> Column | str:
+        found = landed.schema[name].dataType
+        if found == kind:
+            return name
+        must_round = isinstance(kind, T.IntegralType) and isinstance(found, T.FractionalType)
+        return (F.bround(name) if must_round else F.col(name)).cast(kind).alias(name)
+
+    return [convert(name, kind) for name, kind in kinds.items()]
 
 
 def stage_orders(landed: DataFrame) -> DataFrame:
+    """Orders with a trimmed status. An `order_date` that names no real day becomes null."""
     return landed.where("order_id IS NOT NULL").select(
-        _whole(landed, "order_id"),
-        _whole(landed, "customer_id"),
+        *_typed(landed, order_id=ID, customer_id=ID),
         iso_date("order_date").alias("order_date"),
         trim_spaces("status").alias("status"),
-        F.col("total_amount").cast(PRICE),
+        *_typed(landed, total_amount=PRICE),
     )
 
 
 def stage_order_items(landed: DataFrame) -> DataFrame:
-    typed = landed.where("item_id IS NOT NULL").select(
-        _whole(landed, "item_id"),
-        _whole(landed, "order_id"),
-        _whole(landed, "product_id"),
-        _whole(landed, "quantity", "int"),
-        F.col("unit_price").cast(PRICE),
-    )
-    return typed.withColumn("line_total", line_amount())
+    """Items with their `line_total`. One that is too large for its type is an error."""
+    columns = _typed(landed, item_id=ID, order_id=ID, product_id=ID, quantity=UNITS, unit_price=PRICE)
+    return landed.where("item_id IS NOT NULL").select(*columns).withColumn("line_total", line_amount())
 
 
 def stage_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Customers with trimmed text and a lower-cased email, followed by the columns to `keep`."""
     return landed.where("customer_id IS NOT NULL").select(
-        _whole(landed, "customer_id"),
+        *_typed(landed, customer_id=ID),
         trim_spaces("first_name").alias("first_name"),
         trim_spaces("last_name").alias("last_name"),
         normal_email("email").alias("email"),
@@ -50,12 +54,12 @@ def stage_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stage_products(landed: DataFrame) -> DataFrame:
+    """Products with a trimmed name and category."""
     return landed.where("product_id IS NOT NULL").select(
-        _whole(landed, "product_id"),
+        *_typed(landed, product_id=ID),
         trim_spaces("name").alias("product_name"),
         trim_spaces("category").alias("category"),
-        F.col("unit_price").cast(PRICE),
-        _whole(landed, "stock", "int"),
+        *_typed(landed, unit_price=PRICE, stock=UNITS),
     )
 
 
@@ -68,4 +72,5 @@ STAGING_MODELS = {
 
 
 def stage(landed: Tables) -> Tables:
+    """The staging view of each given landing table."""
     return {entity: STAGING_MODELS[entity](rows) for entity, rows in landed.items()}

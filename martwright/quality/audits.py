@@ -7,8 +7,8 @@ from martwright.functions.logic import first_label
 from martwright.functions.money import total, total_or_zero
 from martwright.functions.text import names_where, trim_spaces
 from martwright.models.lines import earns_revenue
+from martwright.operators.differences import count_on_both_sides
 from martwright.operators.joins import skew_join
-from martwright.operators.unions import labelled_union
 from martwright.schemas import ORDER_STATUSES, TOTAL, Tables
 
 
@@ -44,23 +44,26 @@ def status_spellings(landed_orders: DataFrame) -> DataFrame:
     )
 
 
-def _unmatched(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
-    """The values of `column` that `target` lacks, with their row counts. Both sides shrink before they meet."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.join(target.select(column).distinct(), column, "left_anti").withColumnRenamed(column, "reference_id")
-
-
 def orphans(staged: Tables) -> DataFrame:
     """The ids that point nowhere, each of which makes the order line join drop rows."""
     orders, items = staged["orders"], staged["order_items"]
-    return labelled_union(
-        "problem",
-        {
-            "unknown_customer": _unmatched(orders, "customer_id", staged["customers"]),
-            "unknown_order": _unmatched(items, "order_id", orders),
-            "unknown_product": _unmatched(items, "product_id", staged["products"]),
-            "order_without_items": _unmatched(orders, "order_id", items),
-        },
+    return (
+        _one_sided(orders, staged["customers"], "customer_id", "unknown_customer")
+        .union(_one_sided(items, staged["products"], "product_id", "unknown_product"))
+        .union(_one_sided(items, orders, "order_id", "unknown_order", if_unused="order_without_items"))
+    )
+
+
+def _one_sided(
+    rows: DataFrame, target: DataFrame, key: str, if_unknown: str, if_unused: str | None = None
+) -> DataFrame:
+    """The ids that only one of two tables has, under the name of that problem. Both are counted, not joined."""
+    problem = F.when(F.col("right_copies") == 0, if_unknown).when(F.col("left_copies") == 0, if_unused)
+    return (
+        count_on_both_sides(rows.select(key), target.select(key))
+        .withColumn("problem", problem)
+        .where("problem IS NOT NULL")
+        .selectExpr("problem", f"{key} AS reference_id", "left_copies + right_copies AS row_count")
     )
 
 

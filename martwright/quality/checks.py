@@ -73,11 +73,10 @@ def take_measures(datasets: Mapping[str, DataFrame], measures: Sequence[Measure]
         if key:
             # A `by` group must stay even if all its keys are null; otherwise such rows are dropped at the scan.
             keyed = rows if by else rows.where(all_filled(key))
-            rows = keyed.groupBy(*by, *key).agg(F.count("*").alias("_occurrences"))
-        values = F.array([_aggregate(measure).cast("double") for measure in numbered.values()])
-        by_number = F.map_from_arrays(F.lit(list(numbered)), values)
-        measured = rows.groupBy(*by).agg(by_number.alias("values"))
-        results.append(measured.select(*by, F.explode("values").alias("measure_no", "value")))
+            rows = keyed.groupBy(*by, *key).agg(F.expr("count(*) AS _occurrences"))
+        measured = rows.groupBy(*by).agg(*[_aggregate(measure).alias(f"m{no}") for no, measure in numbered.items()])
+        pairs = ", ".join(f"{no}, double(m{no})" for no in numbered)
+        results.append(measured.selectExpr(*by, f"stack({len(numbered)}, {pairs}) AS (measure_no, value)"))
     return reduce(DataFrame.union, results)
 
 
@@ -92,7 +91,7 @@ def _aggregate(measure: Measure) -> Column:
         case "invalid_count" | "invalid_value_count":
             return F.count_if(measure.is_invalid())
         case "duplicate_count":
-            return F.count_if((F.col("_occurrences") > 1) & ~any_null(measure.columns))
+            return F.count_if(F.expr("_occurrences > 1") & all_filled(measure.columns))
     raise ValueError(f"Unknown metric {measure.metric!r}")
 
 

@@ -18,6 +18,7 @@ from martwright.quality.profile import profile_columns
 from martwright.quality.quarantine import set_aside
 from martwright.quality.rules import run_rules
 from martwright.schemas import DATABASE_ENTITIES, FILE_ENTITIES, OWN_ID
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -75,8 +76,8 @@ def model_test_failures(spark: SparkSession, data_dir: str, warehouse: str | Non
 def reconcile_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the landing layer and compare its row counts with the sources', to catch rows lost on the way."""
     raw, store = read_raw(spark, data_dir), Warehouse(spark, warehouse)
-    ingest(raw, store)
-    return reconcile.compare_counts(raw, read_landing(store))
+    copies_dropped = {name: load.rows_read - load.rows_loaded for name, load in ingest(raw, store).items()}
+    return reconcile.compare_counts(raw, read_landing(store), copies_dropped)
 
 
 def reconcile_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item prices that no gate looks at: negative, zero, or far from what the product usually sells for."""
-    return anomalies.unusual_prices(read_staged_table(spark, data_dir, "order_items"))
+    return anomalies.unusual_prices(materialize(read_staged_table(spark, data_dir, "order_items")))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

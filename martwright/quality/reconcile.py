@@ -1,50 +1,49 @@
 """Comparing a source with what was loaded from it, and one version of a table with another."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import sum_or_zero
 from martwright.models.marts import MART_KEYS, MART_REVENUE
-from martwright.operators.cleaning import count_copies
 from martwright.operators.differences import compare_rows
 from martwright.operators.unions import labelled_union
 from martwright.quality.checks import Verdict, assess
 from martwright.schemas import DATABASE_ENTITIES, Tables
+from martwright.sources.tables import literal_table
 from martwright.sources.warehouse import Snapshot
 
 
-def compare_counts(sources: Tables, landed: Tables) -> DataFrame:
+def compare_counts(sources: Tables, landed: Tables, copies_dropped: Mapping[str, int]) -> DataFrame:
     """Source and landing row counts per table, each counted on its own side.
 
-    Dropped copies show as a mismatch, and `rows_deduplicated` says how much of it they explain. Only the
-    database tables are `gating`: they hold no copies, so a mismatch there means lost rows.
+    The copies that ingestion dropped show as a mismatch, and `rows_deduplicated` says how much of it they explain.
+    Only the database tables are `gating`: they hold no copies, so a mismatch there means lost rows.
     """
-    totals = [sum_or_zero("copies").alias("source_rows"), F.count("*").alias("distinct_rows")]
-    delivered = labelled_union("table_name", {name: count_copies(rows).agg(*totals) for name, rows in sources.items()})
-    return delivered.join(_row_counts(landed, sources, "landing_rows"), "table_name").select(
-        "table_name",
-        "source_rows",
-        "landing_rows",
-        F.expr("source_rows - distinct_rows AS rows_deduplicated"),
-        F.expr("IF(source_rows = landing_rows, 'OK', 'MISMATCH') AS status"),
-        F.col("table_name").isin(*DATABASE_ENTITIES).alias("gating"),
+    counts = _row_counts(sources, landed, list(sources))
+    dropped = literal_table(counts.sparkSession, copies_dropped.items(), "table_name string, rows_deduplicated bigint")
+    return counts.join(dropped, "table_name").withColumns(
+        {
+            "status": F.expr("IF(source_rows = landing_rows, 'OK', 'MISMATCH')"),
+            "gating": F.col("table_name").isin(*DATABASE_ENTITIES),
+        }
     )
 
 
 def assess_counts(sources: Tables, landed: Tables) -> Verdict:
     """The reconciliation gate: one check for each gating table, naming both counts."""
-    delivered = _row_counts(sources, DATABASE_ENTITIES, "source_rows")
-    counts = delivered.join(_row_counts(landed, DATABASE_ENTITIES, "landing_rows"), "table_name")
     label = F.format_string("%s lost no rows: source=%d, landing=%d", "table_name", "source_rows", "landing_rows")
     lost = F.col("source_rows") - F.col("landing_rows")
     outcome = F.when(lost == 0, "pass").otherwise("fail")
+    counts = _row_counts(sources, landed, DATABASE_ENTITIES)
     return assess(counts.select(label.alias("check_name"), lost.alias("value"), outcome.alias("outcome")))
 
 
-def _row_counts(tables: Tables, names: Iterable[str], column: str) -> DataFrame:
-    return labelled_union("table_name", {name: tables[name].agg(F.count("*").alias(column)) for name in names})
+def _row_counts(sources: Tables, landed: Tables, names: Sequence[str]) -> DataFrame:
+    def count(tables: Tables, column: str) -> DataFrame:
+        return labelled_union("table_name", {name: tables[name].selectExpr(f"count(*) AS {column}") for name in names})
+
+    return count(sources, "source_rows").join(count(landed, "landing_rows"), "table_name")
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ Tables = Mapping[str, DataFrame]
 
 ID = T.LongType()
 TEXT = T.StringType()
+UNITS = T.IntegerType()
 PRICE = T.DecimalType(10, 2)
 LINE_AMOUNT = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(38, 2)
@@ -30,9 +31,9 @@ def _schema(**columns: T.DataType) -> T.StructType:
 
 
 _ORDER = dict(order_id=ID, customer_id=ID, order_date=TEXT, status=TEXT, total_amount=PRICE)
-_ITEM = dict(item_id=ID, order_id=ID, product_id=ID, quantity=T.IntegerType(), unit_price=PRICE)
+_ITEM = dict(item_id=ID, order_id=ID, product_id=ID, quantity=UNITS, unit_price=PRICE)
 _CUSTOMER = dict(customer_id=ID, first_name=TEXT, last_name=TEXT, email=TEXT, country=TEXT, created_at=MOMENT)
-_PRODUCT = dict(product_id=ID, name=TEXT, category=TEXT, unit_price=PRICE, stock=T.IntegerType())
+_PRODUCT = dict(product_id=ID, name=TEXT, category=TEXT, unit_price=PRICE, stock=UNITS)
 
 ENTITY_SCHEMAS = {
     "orders": _schema(**_ORDER),
