@@ -247,10 +247,10 @@ def _suite_results(spark: SparkSession, args: Namespace, suite: str) -> DataFram
         raise MissingTableError(f"The suite '{suite}' needs --warehouse.")
     match suite:
         case "sources":
-            return run_checks(_sources(spark, args, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
+            return run_checks(_sources(spark, args, DATABASE_ENTITIES), suites.SOURCE_CHECKS, costly_scans=True)
         case "raw":
             items = _sources(spark, args, ["order_items"])["order_items"]
-            return run_checks({"raw_order_items": items}, suites.RAW_CHECKS)
+            return run_checks({"raw_order_items": items}, suites.RAW_CHECKS, costly_scans=True)
         case "landing":
             return run_checks(read_landing(Warehouse(spark, args.warehouse)), suites.LANDING_CHECKS)
         case "reconciliation":

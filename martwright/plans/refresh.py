@@ -97,7 +97,7 @@ def refresh(sources: Tables, warehouse: Warehouse) -> RefreshReport:
 
 def _run_stages(sources: Tables, warehouse: Warehouse) -> Iterator[StageResult]:
     """Yield the result of each of `STAGES`. A stage starts only when its result is asked for."""
-    yield StageResult(assess(run_checks(sources, SOURCE_CHECKS)))
+    yield StageResult(assess(run_checks(sources, SOURCE_CHECKS, costly_scans=True)))
 
     loads = ingest(sources, warehouse, sample_rows=5)
     yield StageResult(rows_written=sum(load.rows_loaded for load in loads.values()))

@@ -15,9 +15,6 @@ from martwright.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-# Metrics that count values instead of rows, and so must group by their columns first.
-_VALUE_METRICS = ("duplicate_count", "invalid_value_count")
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -33,6 +30,11 @@ class Measure:
     columns: tuple[str, ...] = ()
     valid_values: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns to group by first, if the metric counts values instead of rows."""
+        return self.columns if self.metric in ("duplicate_count", "invalid_value_count") else ()
+
     def is_invalid(self) -> Column:
         """Whether a row holds a value outside `valid_values`. Null is missing, not invalid."""
         value = F.col(self.columns[0])
@@ -58,29 +60,39 @@ class QualityGateError(RuntimeError):
         self.gate, self.failures = gate, list(failures)
 
 
-def take_measures(datasets: Mapping[str, DataFrame], measures: Sequence[Measure], by: Sequence[str] = ()) -> DataFrame:
+def take_measures(
+    datasets: Mapping[str, DataFrame], measures: Sequence[Measure], by: Sequence[str] = (), costly_scans: bool = False
+) -> DataFrame:
     """One row per measure and `by` group: `measure_no`, its place in `measures`, and its `value`.
 
     All row-level measures of a dataset share one scan that shuffles nothing but totals. Each distinct key adds
     one aggregation over the key's columns alone, which Spark shares between a table and a view of it.
+
+    With `costly_scans`, as of a database, CSV files or a view that shuffles, the row-level measures are instead
+    taken along with the dataset's first key. That widens its shuffle and saves their scan.
     """
+    first_keys = {m.dataset: m.key for m in reversed(measures) if m.key} if costly_scans else {}
     passes: dict[tuple, dict[int, Measure]] = defaultdict(dict)
     for number, measure in enumerate(measures):
-        passes[measure.dataset, measure.columns if measure.metric in _VALUE_METRICS else ()][number] = measure
-    results = []
-    for (dataset, key), numbered in passes.items():
-        rows = datasets[dataset]
-        if key:
-            # A `by` group must stay even if all its keys are null; otherwise such rows are dropped at the scan.
-            keyed = rows if by else rows.where(all_filled(key))
-            rows = keyed.groupBy(*by, *key).agg(F.expr("count(*) AS _occurrences"))
-        measured = rows.groupBy(*by).agg(*[_aggregate(measure).alias(f"m{no}") for no, measure in numbered.items()])
-        pairs = ", ".join(f"{no}, double(m{no})" for no in numbered)
-        results.append(measured.selectExpr(*by, f"stack({len(numbered)}, {pairs}) AS (measure_no, value)"))
+        passes[measure.dataset, measure.key or first_keys.get(measure.dataset, ())][number] = measure
+    results = [_one_pass(datasets[dataset], key, numbered, by) for (dataset, key), numbered in passes.items()]
     return reduce(DataFrame.union, results)
 
 
-def _aggregate(measure: Measure) -> Column:
+def _one_pass(rows: DataFrame, key: Sequence[str], measures: Mapping[int, Measure], by: Sequence[str]) -> DataFrame:
+    """Take each measure per value of `key`, and combine those parts."""
+    # Null keys are dropped at the scan, unless a row-level measure needs them or they might be a whole `by` group.
+    if not by and all(measure.key for measure in measures.values()):
+        rows = rows.where(all_filled(key))
+    measured = rows.groupBy(*by, *key).agg(*[_part(measure).alias(f"m{no}") for no, measure in measures.items()])
+    if key:
+        measured = measured.groupBy(*by).agg(*[_combined(measure, f"m{no}") for no, measure in measures.items()])
+    pairs = ", ".join(f"{no}, double(m{no})" for no in measures)
+    return measured.selectExpr(*by, f"stack({len(measures)}, {pairs}) AS (measure_no, value)")
+
+
+def _part(measure: Measure) -> Column:
+    """What one group of rows adds to a measure. For a measure with a `key`, they all have the same value of it."""
     match measure.metric:
         case "row_count":
             return F.count("*")
@@ -88,13 +100,19 @@ def _aggregate(measure: Measure) -> Column:
             return F.count_if(any_null(measure.columns))
         case "min":
             return F.min(measure.columns[0])
-        case "invalid_count" | "invalid_value_count":
+        case "invalid_count":
             return F.count_if(measure.is_invalid())
+        case "invalid_value_count":
+            return measure.is_invalid().cast("int")
         case "duplicate_count":
-            return F.count_if(F.expr("_occurrences > 1") & all_filled(measure.columns))
+            return (F.expr("count(*) > 1") & all_filled(measure.columns)).cast("int")
     raise ValueError(f"Unknown metric {measure.metric!r}")
 
 
+def _combined(measure: Measure, part: str) -> Column:
+    return F.expr(f"min({part}) AS {part}" if measure.metric == "min" else f"coalesce(sum({part}), 0) AS {part}")
+
+
 def outcome() -> Column:
     """'pass', 'warn', 'fail' or 'error', from the columns `value`, `comparison`, `threshold` and `severity`."""
     holds = F.expr(
@@ -104,9 +122,11 @@ def outcome() -> Column:
     return first_label({"error": holds.isNull(), "pass": holds, "warn": F.col("severity") == "warn"}, "fail")
 
 
-def run_checks(datasets: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """One row per check, or per check and `by` group, with its value and outcome."""
-    values = take_measures(datasets, [check.measure for check in checks], by)
+def run_checks(
+    datasets: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = (), costly_scans: bool = False
+) -> DataFrame:
+    """One row per check, or per check and `by` group, with its value and outcome. See `take_measures`."""
+    values = take_measures(datasets, [check.measure for check in checks], by, costly_scans)
     declared = literal_table(
         values.sparkSession,
         [

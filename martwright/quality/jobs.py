@@ -25,12 +25,12 @@ from martwright.sources.warehouse import Warehouse
 
 def checks_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 checks on the customer and product sources, which come before any ingestion."""
-    return run_checks(read_raw(spark, data_dir, DATABASE_ENTITIES), suites.SOURCE_CHECKS)
+    return run_checks(read_raw(spark, data_dir, DATABASE_ENTITIES), suites.SOURCE_CHECKS, costly_scans=True)
 
 
 def checks_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 checks on the four tables as they land: without copies, and untrimmed."""
-    return run_checks(without_copies(read_raw(spark, data_dir)), suites.LANDING_CHECKS)
+    return run_checks(without_copies(read_raw(spark, data_dir)), suites.LANDING_CHECKS, costly_scans=True)
 
 
 def checks_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

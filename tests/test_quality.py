@@ -25,7 +25,8 @@ def datasets(spark):
     return {"things": things, "nothing": things.limit(0)}
 
 
-def test_each_metric_passes_and_fails(datasets):
+@pytest.mark.parametrize("costly_scans", [False, True])
+def test_each_metric_passes_and_fails(datasets, costly_scans):
     expected = {
         suites.not_empty("things"): (6, "pass"),
         suites.not_empty("nothing"): (0, "fail"),
@@ -41,7 +42,8 @@ def test_each_metric_passes_and_fails(datasets):
         suites.not_negative("things", "size"): (0, "pass"),
         suites.positive("nothing", "size")[0]: (None, "error"),
     }
-    results = {row.check_name: (row.value, row.outcome) for row in run_checks(datasets, list(expected)).collect()}
+    rows = run_checks(datasets, list(expected), costly_scans=costly_scans).collect()
+    results = {row.check_name: (row.value, row.outcome) for row in rows}
     assert results == {check.name: result for check, result in expected.items()}
 
 

@@ -69,6 +69,10 @@ def test_nineteen_checks_on_four_tables_take_eight_scans(spark, small):
     assert final_plan(run_checks(read_raw(spark, small), LANDING_CHECKS)).count("FileScan") == 8
 
 
+def test_checks_on_views_that_shuffle_read_each_table_once(spark, small):
+    assert final_plan(all_jobs()["checks_landing"](spark, small)).count("FileScan") == 4
+
+
 def test_a_table_and_its_view_share_the_shuffle_of_their_key(spark, small):
     raw = read_raw(spark, small)
     datasets = {"order_items": raw["order_items"], "stg_order_items": stage(raw)["order_items"]}
