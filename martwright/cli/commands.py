@@ -154,11 +154,7 @@ def run_load_files(spark: SparkSession, args: Namespace) -> None:
 
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of a change feed into the current orders or items, which start from their landing table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    table = MergedTable(warehouse, args.table)
-    if args.reload or not table.exists():
-        table.load(warehouse.landing.read(args.table).select(*ENTITY_SCHEMAS[args.table].names))
-    table.merge(spark.read.parquet(args.updates))
+    _current(Warehouse(spark, args.warehouse), args.table, args.reload).merge(spark.read.parquet(args.updates))
 
 
 def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +184,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     streams = [Inbox(spark, f"{args.inbox}/{name}", TABLE_SCHEMAS[name], args.format).stream() for name in tables]
     options = _accepted_by(consume, forget_after=args.forget_after, expected_orders=args.expected_orders)
     if consume is loads.update_category_mart:
-        options["landed"] = read_landing(warehouse)
+        master_data = {name: warehouse.landing.read(name) for name in DATABASE_ENTITIES}
+        options.update(orders=_current(warehouse, "orders"), master_data=master_data)
     consume(*streams, layer=warehouse.layer(f"stream_{args.stream}"), **options).run(args.every)
 
 
@@ -230,6 +227,13 @@ def _accepted_by(function: Callable, **options) -> dict:
     return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
 
 
+def _current(warehouse: Warehouse, entity: str, reload: bool = False) -> MergedTable:
+    table = MergedTable(warehouse, entity)
+    if reload or not table.exists():
+        table.load(warehouse.landing.read(entity).select(*ENTITY_SCHEMAS[entity].names))
+    return table
+
+
 def _stored_tables(warehouse: Warehouse) -> list[tuple[Snapshot, str]]:
     snapshots = [layer.snapshot() for layer in warehouse.layers()]
     return [(snapshot, name) for snapshot in snapshots for name in sorted(snapshot.tables)]

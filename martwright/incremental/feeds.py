@@ -67,6 +67,10 @@ class MergedTable:
     def read(self) -> DataFrame:
         return live_rows(self._table.read())
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some ids, without reading the whole table."""
+        return live_rows(self._table.rows_of(keys))
+
 
 def as_merge_target(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have a key, marked as not yet touched by any update."""

@@ -73,7 +73,7 @@ class BucketedTable:
         return self._stored().without(buckets).plus(changed)
 
     def with_keys_replaced(self, keys: DataFrame, rows: DataFrame) -> TableFiles:
-        """A version in which `rows` take the place of all stored rows of `keys`; a key without any is deleted."""
+        """A version without the stored rows of `keys`, and with `rows`. Only the keys' buckets are rewritten."""
         if not self.exists():
             return self.created(rows)
         keys = keys.select(self.key).distinct()

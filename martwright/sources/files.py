@@ -14,6 +14,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str) -> bool:
+        return self._storage.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         found = self._storage.globStatus(self._child(pattern))
@@ -37,13 +40,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._storage.exists(target) or not self._storage.rename(draft, target):
+        if self.exists(name) or not self._storage.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def swap_in(self, draft: str, name: str) -> None:
         """Give a finished subfolder its final name. One that had the name is kept under `_replaced`."""
         moves = [(draft, name)]
-        if self._storage.exists(self._child(name)):
+        if self.exists(name):
             self._storage.mkdirs(self._child("_replaced"))
             moves.insert(0, (name, f"_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
         for source, target in moves:

@@ -7,6 +7,7 @@ table of a layer. Readers see a whole commit or none of it. A layer has one writ
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -37,7 +38,7 @@ class TableFiles:
     def only(self, partitions: Collection) -> "TableFiles":
         """The folders of the given values of `partition_by`."""
         wanted = {str(value) for value in partitions}
-        return replace(self, folders=[name for name in self.folders if name.rpartition("=")[2] in wanted])
+        return replace(self, folders=[name for name in self.folders if _partition_of(name) in wanted])
 
     def without(self, partitions: Collection) -> "TableFiles":
         """The folders of all other values of `partition_by`."""
@@ -71,6 +72,10 @@ class Snapshot:
         return self.layer.open(name, files if partitions is None else files.only(partitions))
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -83,14 +88,15 @@ class Layer:
         self.path = path
         self.name = path.rpartition("/")[2]
         self._commits = Folder(spark, f"{path}/_commits")
+        self._known_version = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The layer as of its latest commit, or of an earlier one. Commits are numbered from 1."""
-        commit = self._commits.last_name("[0-9]*.json" if version is None else _commit_name(version))
-        if commit is None:
-            return Snapshot(self, version or 0, {})
-        tables = {name: TableFiles(**files) for name, files in json.loads(self._commits.read_text(commit)).items()}
-        return Snapshot(self, int(commit.removesuffix(".json")), tables)
+        version = self._latest_version() if version is None else version
+        if not self._commits.exists(_commit_name(version)):
+            return Snapshot(self, version, {})
+        tables = json.loads(self._commits.read_text(_commit_name(version)))
+        return Snapshot(self, version, {name: TableFiles(**files) for name, files in tables.items()})
 
     def exists(self, name: str) -> bool:
         return name in self.snapshot().tables
@@ -150,11 +156,19 @@ class Layer:
         return self.open(name, files)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small appends into few large files, leaving its rows as they are."""
+        """Rewrite what many small appends have added into few large files. The rest of the table is not touched."""
         stored = self.snapshot().files(name)
-        rows = self.open(name, stored)
-        rows = rows if stored.partition_by else rows.hint("rebalance")
-        self.commit({name: self.write(name, rows, stored.partition_by, **stored.notes)})
+        if stored.partition_by:
+            writes = Counter(map(_partition_of, stored.folders))
+            scattered = [folder for folder in stored.folders if writes[_partition_of(folder)] > 1]
+        else:
+            scattered = stored.folders[stored.notes.get("compact_folders", 0) :]
+        if len(scattered) < 2:
+            return
+        rows = self.open(name, replace(stored, folders=scattered))
+        rewritten = self.write(name, rows if stored.partition_by else rows.hint("rebalance"), stored.partition_by)
+        compacted = replace(stored, folders=sorted(set(stored.folders) - set(scattered))).plus(rewritten)
+        self.commit({name: compacted.noting(compact_folders=len(compacted.folders))})
 
     def unused_folders(self, name: str) -> list[str]:
         """Writes that the current table no longer uses. Expiring them is left to the storage's owner."""
@@ -162,6 +176,14 @@ class Layer:
         table = Folder(self.spark, f"{self.path}/{name}")
         return [f"{table.path}/{folder}" for folder in table.names("write=*") if folder not in used]
 
+    def _latest_version(self) -> int:
+        """A stream makes very many commits, so they are listed once and then followed one by one."""
+        version = self._known_version or int((self._commits.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        while self._commits.exists(_commit_name(version + 1)):
+            version += 1
+        self._known_version = version
+        return version
+
 
 class Warehouse:
     """The layers under one root folder. Without a root, the warehouse is a temporary one."""

@@ -10,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.incremental.feeds import ExportSpans
+from martwright.incremental.feeds import ExportSpans, MergedTable
 from martwright.models.marts import CATEGORY_MART
-from martwright.plans.ingest import load_table
-from martwright.schemas import TABLE_SCHEMAS
+from martwright.schemas import DATABASE_ENTITIES, TABLE_SCHEMAS
 from martwright.sources.bucketed import BUCKET
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Layer, Warehouse
@@ -32,9 +31,9 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category mart current while order items stream in against stored orders, customers and products."""
-    raw = read_raw(spark, data_dir)
-    landed = {**raw, "orders": load_table("orders", raw["orders"], Warehouse(spark)).stored}
-    consume = partial(loads.update_category_mart, landed=landed)
+    orders, master_data = MergedTable(Warehouse(spark), "orders"), read_raw(spark, data_dir, DATABASE_ENTITIES)
+    orders.load(read_table(spark, data_dir, "raw_orders"))
+    consume = partial(loads.update_category_mart, orders=orders, master_data=master_data)
     return _replay_export(spark, data_dir, "raw_order_items", consume).read(CATEGORY_MART)
 
 
@@ -57,7 +56,8 @@ def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were still pending 72 hours after they first were."""
-    return _replay_feeds(spark, data_dir, ["order_updates"], monitors.flag_stalled_orders).read(monitors.STALLED)
+    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.flag_stalled_orders)
+    return layer.read(monitors.STALLED).drop(BUCKET)
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:

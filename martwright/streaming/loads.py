@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.logic import all_filled
 from martwright.functions.money import total
+from martwright.incremental.feeds import MergedTable
 from martwright.models.lines import earns_revenue, order_lines
 from martwright.models.marts import CATEGORY_MART
 from martwright.models.staging import stage
-from martwright.operators.joins import skew_join
 from martwright.schemas import ORDER_STATUSES, Tables
 from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.scratch import materialize
@@ -31,17 +31,19 @@ def land_orders(orders: DataFrame, layer: Layer) -> Stream:
     return Stream(first_arrivals(orders).drop("deliveries"), layer, route)
 
 
-def update_category_mart(items: DataFrame, landed: Tables, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
-    """Add arriving order items, joined to the landed orders, customers and products, to the category mart.
+def update_category_mart(
+    items: DataFrame, orders: MergedTable, master_data: Tables, layer: Layer, expected_orders: int = UNKNOWN_SIZE
+) -> Stream:
+    """Add arriving items, joined to the current orders and to the customers and products, to the category mart.
 
     Units and revenue simply add up. An order counts once per category, so the pairs already counted are kept in
-    a table, of which a batch reads only the buckets of its own orders.
+    a table. Of that table and of the orders, a batch reads only the buckets that its own orders fall in.
     """
     counted = BucketedTable(layer, "counted_orders", "order_id", expected_orders)
 
     def add(batch: DataFrame) -> dict[str, TableFiles]:
-        orders = skew_join(landed["orders"], batch.select("order_id").distinct(), "order_id", "left_semi")
-        sold = order_lines(stage({**landed, "orders": orders, "order_items": batch})).where(earns_revenue())
+        staged = stage({**master_data, "orders": orders.rows_of(batch), "order_items": batch})
+        sold = order_lines(staged).where(earns_revenue())
         per_order = materialize(
             counted.with_stored_rows(sold, keys=batch)
             .groupBy("order_id", "category")

@@ -13,8 +13,9 @@ from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
 from martwright.streaming.runner import Stream, added_totals, first_arrivals
 
+# The tables that these streams keep.
 SUMMARY, WINDOWS, UNTIMELY = "orders_by_status", "status_windows", "untimely_updates"
-HOURLY_QUALITY, STALLED = "hourly_quality", "stalled_orders"
+HOURLY_QUALITY, STALLED, WATCHLIST = "hourly_quality", "stalled_orders", "watchlist"
 
 
 def is_timely(limit_hours: int = 24) -> Column:
@@ -125,21 +126,26 @@ def flag_stalled_orders(
     """Keep the table of orders that had not moved on `patience_hours` after they were first pending.
 
     The feed's latest change serves as the clock, so an order is flagged without any further update of its own.
-    Orders that moved in time leave the watchlist, and a late update that shows this withdraws the flag.
+    Until its deadline it waits on a watchlist, which therefore holds just a few days' orders. A late update that
+    shows an order to have moved in time withdraws its flag.
     """
     status, changed = trim_spaces("status"), F.col("changed_at")
     deadline = F.col("pending_since") + hours(patience_hours)
-    watchlist = BucketedTable(layer, "watchlist", "order_id", expected_orders)
+    stalled = BucketedTable(layer, STALLED, "order_id", expected_orders)
 
     def update(batch: DataFrame) -> dict[str, TableFiles]:
-        unmoved = batch.where(deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline)))
-        watched = watchlist.with_keys_replaced(batch, unmoved.drop("last_change"))
-        flagged = layer.snapshot().tables.get(STALLED)
-        clocks = [batch.agg(F.max(epoch_micros("last_change"))).first()[0], flagged and flagged.notes["clock"]]
-        clock = max((micros for micros in clocks if micros is not None), default=None)
-        overdue = layer.open(watchlist.name, watched).where(epoch_micros(deadline) < clock)
-        stalled = layer.write(STALLED, overdue.select("order_id", "pending_since", "moved_at"), clock=clock)
-        return {watchlist.name: watched, STALLED: stalled}
+        not_moved_in_time = deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline))
+        unmoved = batch.where(not_moved_in_time).drop("last_change")
+        earlier_clock = None
+        if watchlist := layer.snapshot().tables.get(WATCHLIST):
+            unmoved = unmoved.union(layer.open(WATCHLIST, watchlist).join(batch, "order_id", "left_anti"))
+            earlier_clock = watchlist.notes["clock"]
+        clock = batch.agg(F.greatest(F.max(epoch_micros("last_change")), F.lit(earlier_clock))).first()[0]
+        is_overdue = epoch_micros(deadline) < clock
+        return {
+            WATCHLIST: layer.write(WATCHLIST, unmoved.where(~is_overdue), clock=clock),
+            STALLED: stalled.with_keys_replaced(batch, unmoved.where(is_overdue)),
+        }
 
     progress = (
         updates.dropna(subset=["order_id", "changed_at"])

@@ -29,7 +29,7 @@ def test_the_space_lists_are_those_of_unicode():
 
 
 def test_trimming_removes_spaces_of_any_width_but_no_tabs(spark):
-    assert_maps(spark, trim_spaces, {"  a  b　": "a  b", "\ta\n ": "\ta\n", "  ": "", "": "", None: None})
+    assert_maps(spark, trim_spaces, {"\u00a0 a  b\u3000": "a  b", "\ta\n ": "\ta\n", "  ": "", "": "", None: None})
 
 
 def test_emails_are_lower_cased_letter_by_letter(spark):
@@ -69,7 +69,7 @@ def test_broken_quoting_gives_no_cells(spark):
 
 
 def test_header_names_are_stripped_and_lower_cased(spark):
-    assert_maps(spark, header_names, {'﻿" Order_ID ",Status\t': ["order_id", "status"], "": [], '"a': []})
+    assert_maps(spark, header_names, {'\ufeff" Order_ID ",Status\t': ["order_id", "status"], "": [], '"a': []})
 
 
 def test_unreadable_and_overflowing_numbers_are_null(spark):

@@ -11,28 +11,22 @@ from tests import model_quality
 from tests.deliveries import awkward_shop
 from tests.support import assert_same_table, bag, sql_connection, write_delivery
 
-PURCHASES = f"""
-    SELECT * FROM ({plain_sql("stg_orders")})
-    WHERE status <> 'cancelled' AND customer_id IS NOT NULL AND order_date IS NOT NULL
-"""
-
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def run(job, spark, folder: str, learned: str, known_sql: str) -> pd.DataFrame:
+def run(job, spark, folder: str, learned: str, statement: str) -> pd.DataFrame:
     """A job's result, after checking that its `learned` column is filled and that the others are as the SQL says."""
     result = job(spark, folder).toArrow()
-    assert_same_table(result.drop_columns(learned), sql_connection(folder), known_sql)
+    assert_same_table(result.drop_columns(learned), sql_connection(folder), plain_sql(statement))
     assert result[learned].null_count == 0
     return result.to_pandas()
 
 
 def test_segments_are_compact(spark, folder, sample):
-    known = f"SELECT customer_id, recency_days, total_orders, revenue FROM ({plain_sql('customer_rfm_scores')})"
-    result = run(jobs.customer_segments, spark, folder, "segment", known)
+    result = run(jobs.customer_segments, spark, folder, "segment", "buying_profiles")
     assert set(result.segment) <= set(range(5))
     if folder == sample:
         nearest_to_own, variance_left = model_quality.segment_fit(result)
@@ -40,11 +34,7 @@ def test_segments_are_compact(spark, folder, sample):
 
 
 def test_cancellation_risk_ranks_later_orders_and_is_calibrated(spark, folder, sample):
-    known = f"""
-        SELECT order_id, status = 'cancelled' AS cancelled FROM ({plain_sql("stg_orders")})
-        QUALIFY count(*) OVER (PARTITION BY order_id) = 1 AND status IS NOT NULL AND order_date >= '2025-10-01'
-    """
-    result = run(jobs.cancellation_risk, spark, folder, "risk", known)
+    result = run(jobs.cancellation_risk, spark, folder, "risk", "cancellation_outcomes")
     assert result.risk.between(0, 1).all()
     if folder == sample:
         assert model_quality.area_under_curve(result.cancelled, result.risk) >= 0.6
@@ -52,12 +42,7 @@ def test_cancellation_risk_ranks_later_orders_and_is_calibrated(spark, folder, s
 
 
 def test_repurchase_likelihood_ranks_customers_and_is_calibrated(spark, folder, sample):
-    known = f"""
-        SELECT customer_id, count(DISTINCT order_id) FILTER (order_date < '2025-10-01') AS past_orders,
-               bool_or(order_date - DATE '2025-10-01' BETWEEN 0 AND 89) AS ordered_again
-        FROM ({PURCHASES}) GROUP BY ALL HAVING past_orders > 0
-    """
-    result = run(jobs.repurchase_likelihood, spark, folder, "likelihood", known)
+    result = run(jobs.repurchase_likelihood, spark, folder, "likelihood", "repurchase_outcomes")
     assert result.likelihood.between(0, 1).all()
     if folder == sample:
         assert model_quality.area_under_curve(result.ordered_again, result.likelihood) >= 0.78
@@ -65,29 +50,14 @@ def test_repurchase_likelihood_ranks_customers_and_is_calibrated(spark, folder,
 
 
 def test_the_forecast_beats_last_years_mean(spark, folder, sample):
-    known = f"""
-        WITH sales AS ({plain_sql("sales")})
-        SELECT category, DATE '2025-10-01' + ahead::INTEGER AS forecast_date,
-               (SELECT coalesce(sum(quantity), 0)::BIGINT FROM sales
-                WHERE category IS NOT DISTINCT FROM sold.category AND order_date - DATE '2025-10-01' = ahead)
-                   AS actual_units
-        FROM (SELECT DISTINCT category, unnest(range(28)) AS ahead FROM sales WHERE order_date < '2025-10-01') sold
-    """
-    result = run(jobs.category_demand_forecast, spark, folder, "forecast_units", known)
+    result = run(jobs.category_demand_forecast, spark, folder, "forecast_units", "actual_category_demand")
     assert (np.isfinite(result.forecast_units) & (result.forecast_units >= 0)).all()
     if folder == sample:
         assert model_quality.forecast_error_ratio(result, model_quality.dated_sales(sql_connection(folder))) < 1
 
 
 def test_categories_are_suggested_for_products_that_the_model_never_saw(spark, folder, sample):
-    known = """
-        SELECT product_id, nullif(trim(category), '') AS category,
-               coalesce(trim(category) <> '', false) AND product_id NOT IN (
-                   SELECT product_id FROM product_extracts QUALIFY extracted_on = min(extracted_on) OVER ()
-               ) AS held_out
-        FROM raw_products WHERE trim(name) <> ''
-    """
-    result = run(jobs.product_category_suggestions, spark, folder, "suggested_category", known)
+    result = run(jobs.product_category_suggestions, spark, folder, "suggested_category", "named_products")
     assert set(result.suggested_category) <= set(result[~result.held_out].category)
     if folder == sample:
         assert (result.category == result.suggested_category)[result.held_out].mean() >= 0.4

@@ -113,7 +113,7 @@ def test_an_as_of_join_takes_the_latest_version_even_if_it_is_null(spark):
 
 
 def test_column_names_are_normalised_unless_they_collide():
-    assert normal_names(["﻿ Order_ID ", "STATUS\t"]) == ["order_id", "status"]
+    assert normal_names(["\ufeff Order_ID ", "STATUS\t"]) == ["order_id", "status"]
     with pytest.raises(HeaderError, match="collide.*: a"):
         normal_names(["A ", "a", "b"])
 

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from martwright.analytics import jobs
-from martwright.analytics.sketches import GRAINS, heavy_hitters
+from martwright.analytics.sketches import heavy_hitters
 from martwright.plain_sql import plain_sql
 from tests.support import sql_rows
 
@@ -16,24 +16,16 @@ def folder(request):
 
 
 def test_buyers_are_estimated_within_five_percent_at_every_grain(spark, folder):
-    exact = sql_rows(
-        folder,
-        f"""
-        SELECT grouping(month, category), month, category, count(*), count(DISTINCT customer_id)
-        FROM (SELECT date_trunc('month', order_date)::DATE AS month, * FROM ({plain_sql("sales")}))
-        WHERE month IS NOT NULL GROUP BY CUBE (month, category) HAVING count(*) > 0
-        """,
-    )
+    exact = sql_rows(folder, plain_sql("exact_active_customers"))
     found = {row[:3]: row for row in jobs.approx_active_customers(spark, folder).collect()}
     assert len(found) == len(exact)
     for grain, month, category, lines, buyers in exact:
-        row = found[GRAINS[grain], month, category]
+        row = found[grain, month, category]
         assert (row.line_count, row.customers_estimate) == (lines, pytest.approx(buyers, rel=0.05, abs=2))
 
 
 def test_quantiles_err_by_at_most_a_thousandth_in_rank(spark, folder):
-    sql = f"SELECT category, list_sort(list(line_total)) FROM ({plain_sql('sales')}) WHERE line_total IS NOT NULL"
-    amounts = dict(sql_rows(folder, f"{sql} GROUP BY ALL"))
+    amounts = dict(sql_rows(folder, plain_sql("sorted_line_amounts")))
     found = jobs.approx_line_quantiles(spark, folder).collect()
     assert len(found) == 3 * len(amounts)
     for category, percentile, count, estimate in found:
@@ -45,9 +37,9 @@ def test_quantiles_err_by_at_most_a_thousandth_in_rank(spark, folder):
 
 def test_every_heavy_id_is_reported_and_no_light_one(spark, folder):
     found = jobs.approx_heavy_hitters(spark, folder).collect()
-    for dimension, name in (("product", "raw_order_items"), ("customer", "raw_orders")):
-        counts = dict(sql_rows(folder, f"SELECT {dimension}_id, count(*) FROM {name} GROUP BY ALL"))
-        counts.pop(None, None)
+    exact = sql_rows(folder, plain_sql("exact_id_counts"))
+    for dimension in ("product", "customer"):
+        counts = {key: count for kind, key, count in exact if kind == dimension}
         total, reported = sum(counts.values()), {row.key_id: row for row in found if row.dimension == dimension}
         assert {key for key, count in counts.items() if count >= 0.01 * total} <= set(reported)
         for key, row in reported.items():

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from martwright.functions.csv_cells import MISSING_MARKS
 from martwright.operators.cleaning import HeaderError
+from martwright.plain_sql import plain_sql
 from martwright.schemas import ENTITY_SCHEMAS
 from martwright.sources import csv_lines, jobs, synthetic
 from martwright.sources.csv_files import read_csv, replace_csv
@@ -41,7 +42,7 @@ def small_blocks(spark):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_columns_are_matched_by_normalised_name(spark, csv_file, ending):
-    lines = ["﻿ Status ,ORDER_ID,store,customer_id,order_date,total_amount", " pending,1,7,,2024-01-15,9.50", ""]
+    lines = ["\ufeff Status ,ORDER_ID,store,customer_id,order_date,total_amount", " pending,1,7,,2024-01-15,9.50", ""]
     rows = read_csv(spark, csv_file(ending.join(lines)), ORDERS)
     assert rows.columns == [*ORDERS.names, "store"]
     assert bag(rows) == bag([(1, None, "2024-01-15", " pending", Decimal("9.50"), "7")])
@@ -154,16 +155,7 @@ def test_a_seed_gives_the_same_shop_however_it_is_partitioned(spark):
 @pytest.mark.parametrize("delivery", ["sample", "awkward", "empty"])
 def test_the_subset_is_a_tenth_of_the_customers_with_all_their_rows(spark, warehouse, delivery, request):
     folder = request.getfixturevalue(delivery)
-    everyone = sql_rows(
-        folder,
-        """
-        WITH orders AS (SELECT DISTINCT * FROM raw_orders), items AS (SELECT DISTINCT * FROM raw_order_items)
-        SELECT customer_id, (SELECT count(*) FROM orders WHERE customer_id = own.customer_id),
-               (SELECT count(*) FROM items JOIN (SELECT DISTINCT order_id, customer_id FROM orders) USING (order_id)
-                WHERE customer_id = own.customer_id)
-        FROM raw_customers own
-        """,
-    )
+    everyone = sql_rows(folder, plain_sql("rows_per_customer"))
     chosen = jobs.sample_linked_subset(spark, folder, warehouse.root).collect()
     assert bag(chosen) <= bag(everyone)
     assert abs(len(chosen) - len(everyone) / 10) <= 1.5 * sqrt(len(everyone)) + 1

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.incremental.feeds import MergedTable
 from martwright.models.marts import CATEGORY_MART
 from martwright.schemas import TABLE_SCHEMAS
 from martwright.streaming import loads, matching, monitors
@@ -68,9 +69,12 @@ def test_a_running_stream_picks_up_new_files(deliver, layer):
     assert (layer.read(loads.ACCEPTED_ORDERS).count(), layer.read(loads.REJECTED_ORDERS).count()) == (3, 1)
 
 
-def test_an_order_whose_items_come_in_two_batches_counts_once(spark, deliver, layer):
+def test_an_order_whose_items_come_in_two_batches_counts_once(spark, warehouse, deliver, layer):
+    orders = MergedTable(warehouse, "orders")
+    orders.load(shop(spark)["orders"])
+
     def mart_after(items: list[tuple]):
-        loads.update_category_mart(deliver("raw_order_items", items), shop(spark), layer).run()
+        loads.update_category_mart(deliver("raw_order_items", items), orders, shop(spark), layer).run()
         return bag(layer.read(CATEGORY_MART))
 
     assert mart_after(ITEMS[:1]) == bag([("Vêtements", 1, 2, 150)])
@@ -90,7 +94,7 @@ def test_an_order_leaves_its_former_status_but_not_for_an_older_one(deliver, lay
 def test_a_silent_order_is_flagged_and_a_late_update_withdraws_the_flag(deliver, layer):
     def flags_after(*updates: tuple):
         monitors.flag_stalled_orders(deliver("order_updates", updates), layer).run()
-        return layer.read(monitors.STALLED).collect()
+        return layer.read(monitors.STALLED).select("order_id", "pending_since", "moved_at").collect()
 
     assert flags_after(update(1, 1, "pending", 1), update(2, 2, "shipped", 4)) == []
     assert flags_after(update(3, 2, "delivered", 5)) == [(1, datetime(2026, 1, 1, 12), None)]

@@ -42,14 +42,30 @@ def test_a_commit_never_overwrites_another(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_compacting_keeps_rows_and_notes(spark, warehouse):
+def test_compacting_keeps_rows_and_notes_and_leaves_compact_folders_alone(spark, warehouse):
     layer = warehouse.layer("log")
-    for batch in range(3):
-        layer.commit({"numbers": layer.appended("numbers", spark.range(2)).noting(batch_id=batch)})
-    layer.compact("numbers")
-    files = layer.snapshot().files("numbers")
-    assert (len(files.folders), files.notes) == (1, {"batch_id": 2})
-    assert bag(layer.read("numbers")) == bag([[0], [1]] * 3)
+
+    def append_twice_and_compact() -> list[str]:
+        for batch in range(2):
+            layer.commit({"numbers": layer.appended("numbers", spark.range(2)).noting(batch_id=batch)})
+        layer.compact("numbers")
+        return layer.snapshot().files("numbers").folders
+
+    first, second = append_twice_and_compact(), append_twice_and_compact()
+    assert (len(first), len(second), second[0]) == (1, 2, first[0])
+    assert layer.snapshot().files("numbers").notes["batch_id"] == 1
+    assert bag(layer.read("numbers")) == bag([[0], [1]] * 4)
+
+
+def test_compacting_rewrites_only_the_buckets_that_were_appended_to(spark, warehouse):
+    table = BucketedTable(warehouse.layer("log"), "numbers", "id", expected_rows=100)
+    before = table.appended(spark.range(90))
+    table.commit(before)
+    table.commit(table.appended(spark.range(90, 100)))
+    table.layer.compact("numbers")
+    after = table.layer.snapshot().files("numbers")
+    assert (len(after.folders), len(set(before.folders) & set(after.folders))) == (4, 3)
+    assert bag(table.rows_of(spark.range(80, 200))) == bag(spark.range(80, 100))
 
 
 def test_replacing_keys_rewrites_only_their_bucket(spark, warehouse):
