@@ -4,6 +4,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from martwright.cli.commands import list_jobs
@@ -18,6 +19,9 @@ from martwright.streaming.runner import LateDeliveryError
 
 log = logging.getLogger("martwright")
 
+# Errors whose message tells the operator all there is to know, so that no traceback is shown.
+SELF_EXPLAINING = (AnalysisException, HeaderError, LateDeliveryError, LoadError, MissingTableError, UnknownSourceError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
@@ -31,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except QualityGateError as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (HeaderError, LateDeliveryError, LoadError, MissingTableError, UnknownSourceError) as problem:
+    except SELF_EXPLAINING as problem:
         print(problem, file=sys.stderr)
         return 2
     except Exception:

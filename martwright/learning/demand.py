@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
@@ -44,23 +44,30 @@ def forecast_units(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 
 def _day_shares(history: DataFrame, days: int) -> DataFrame:
-    """Each coming day's expected units as a share of the past year's. The windows span some 500 calendar days."""
-    calendar = history.sparkSession.range(-YEAR - LEVEL_DAYS, days, 1, 1).selectExpr("int(id) AS day")
-    totals = history.groupBy("day").agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
-    day, whole = F.col("day"), Window.partitionBy(F.lit(0))
-    # A day without sales counts as zero once the shop has opened, and as unknown before.
-    units = F.when(day.between(F.min(F.when(F.isnotnull("units"), day)).over(whole), -1), F.coalesce("units", F.lit(0)))
+    """Each coming day's expected units, as a share of the past year's."""
+    day, target = F.col("day"), F.col("target")
+    in_past_year = day >= -YEAR
+
+    def mean(on_days: Column) -> Column:
+        return F.avg(F.when(on_days, F.col("units")))
 
-    def over_days(aggregate, first: int, last: int, window=whole) -> Column:
-        return aggregate(F.when(day.between(first, last), F.col("units"))).over(window)
+    def factor(on_days: Column, against: Column) -> Column:
+        return F.coalesce(F.try_divide(mean(on_days), mean(against)), F.lit(1))
 
-    a_year_ago = whole.orderBy(day).rangeBetween(-YEAR - SEASON_DAYS // 2, -YEAR + SEASON_DAYS // 2 - 1)
-    season = F.try_divide(F.avg("units").over(a_year_ago), over_days(F.avg, -YEAR - LEVEL_DAYS, -YEAR - 1))
-    weekday = F.try_divide(over_days(F.avg, -YEAR, -1, Window.partitionBy(F.pmod(day, 7))), over_days(F.avg, -YEAR, -1))
-    expected = over_days(F.avg, -LEVEL_DAYS, -1) * F.coalesce(season, F.lit(1)) * F.coalesce(weekday, F.lit(1))
+    season = factor((day + YEAR - target).between(-SEASON_DAYS // 2, SEASON_DAYS // 2 - 1), against=~in_past_year)
+    weekday = factor(in_past_year & ((target - day) % 7 == 0), against=in_past_year)
+    expected = mean(day >= -LEVEL_DAYS) * season * weekday
     return (
-        calendar.join(totals, "day", "left")
-        .withColumn("units", units)
-        .select(day, F.coalesce(F.try_divide(expected, over_days(F.sum, -YEAR, -1)), F.lit(0)).alias("share"))
-        .where(day >= 0)
+        _shop_days(history)
+        .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy("target")
+        .agg(F.coalesce(F.try_divide(expected, F.sum(F.when(in_past_year, F.col("units")))), F.lit(0)))
+        .toDF("day", "share")
     )
+
+
+def _shop_days(history: DataFrame) -> DataFrame:
+    """The whole shop's units on each of the last 448 days. A day without sales counts once the shop has opened."""
+    totals = history.groupBy("day").agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
+    calendar = history.agg(F.sequence(F.greatest(F.min("day"), F.lit(-YEAR - LEVEL_DAYS)), F.lit(-1)).alias("days"))
+    return calendar.select(F.explode("days").alias("day")).join(totals, "day", "left").fillna(0)

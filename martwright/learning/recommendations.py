@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.operators.ordered import running_totals
+from martwright.operators.ordered import with_position
 from martwright.session import task_count
 from martwright.sources.scratch import materialize
 
@@ -88,15 +88,15 @@ def _list_heads(members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     A list is read so far that `count` products remain even if the customer owns all the others. Every product
     further down scores less than those, so none that could be recommended is missed.
     """
-    ranked = running_totals(lists, [F.desc("score"), "product_id"], {"rank": F.lit(1)}, by=["group"])
+    ranked = with_position(lists, [F.desc("score"), "product_id"], by=["group"])
     start, last = F.col("start"), F.col("owns") + count
     wanted = (
         members.withColumn("group", F.explode(F.array("group", F.lit(None))))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW))))
         .repartition(task_count(members.sparkSession))
-        .withColumn("rank", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))))
+        .withColumn("position", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))))
     )
-    place = F.struct("group", "rank").alias("place")
+    place = F.struct("group", "position").alias("place")
     # Spark does not know that exploding multiplies the rows, and might otherwise broadcast them.
     wanted = wanted.select("customer_id", place).hint("merge")
     return skew_join(wanted, ranked.select(place, "product_id", "score"), "place")

@@ -15,32 +15,52 @@ from martwright.sources.scratch import materialize
 
 _SLICE, _GROUP = "_slice", "_group"
 
+Order = Sequence[Column | str]
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number the slices in sort order. Their borders are sampled, so they are stored to stay fixed on a retry."""
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return sliced.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
 
+def _sliced(rows: DataFrame, by: Sequence[str], order: Order, numbered: bool = False) -> DataFrame:
+    """Number the slices in sort order. Their borders are sampled, so they are stored to stay fixed on a retry.
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
+    If `numbered`, `_row` counts up through each slice in sort order.
+    """
+    sliced = rows.repartitionByRange(*by, *order)
+    if numbered:
+        sliced = sliced.sortWithinPartitions(*by, *order).withColumn("_row", F.monotonically_increasing_id())
+    return materialize(sliced.withColumns({_SLICE: F.spark_partition_id(), _GROUP: F.struct(*by) if by else F.lit(0)}))
+
+
+def _in_earlier_slices(amount: str) -> Column:
+    """For a summary with one row per group and slice: the group's sum over the slices before."""
+    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
+def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows, or those of each group, from 1 in the given order, in a leading `position` column."""
+    sliced = _sliced(rows, by, order, numbered=True)
+    starts = (
+        sliced.groupBy(_GROUP, _SLICE)
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first_row"))
+        .withColumn("_rows_before", _in_earlier_slices("_rows"))
+    )
+    position = F.expr("_rows_before + _row - _first_row + 1 AS position")
+    return sliced.join(starts, [_GROUP, _SLICE]).select(position, *rows.columns)
+
+
+def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add `<name>`, each amount's sum up to and including the row, and `<name>_total`, its whole group's sum.
 
     Amounts must not be null. Rows that tie in `order` are summed in no fixed order.
     """
     sliced = _sliced(rows, by, order)
-    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         sliced.groupBy(_GROUP, _SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             _GROUP,
             _SLICE,
-            *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
+            *[_in_earlier_slices(name).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(Window.partitionBy(_GROUP)).alias(f"{name}_total") for name in amounts],
         )
     )
     in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -52,33 +72,23 @@ def running_totals(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in the given order, in a leading `position` column."""
-    return running_totals(rows, order, {"position": F.lit(1)}).select("position", *rows.columns)
-
-
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `previous`, the whole preceding row of the same group in ascending order; null for a group's first."""
     sliced = _sliced(rows, by, order)
     sort_key = [*by, *order]
     whole_row = F.struct(*sort_key, *[name for name in rows.columns if name not in sort_key])
-    carried = (
+    # Only a slice's first and last group can reach into another slice.
+    edges = (
         sliced.groupBy(_SLICE)
-        .agg(F.max(whole_row).alias("_last"))
-        .select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_carried"))
-    )
-    before = F.coalesce(F.lag(whole_row).over(Window.partitionBy(_SLICE).orderBy(*sort_key)), "_carried")
-    same_group = F.struct(*[f"_before.{name}" for name in by]) == F.col(_GROUP)
-    return (
-        sliced.join(carried, _SLICE)
-        .withColumn("_before", before)
-        .select(*rows.columns, F.when(same_group, F.col("_before")).alias("previous"))
+        .agg(F.min(_GROUP).alias("_first_group"), F.max(_GROUP).alias("_last_group"), F.max(whole_row).alias("_last"))
+        .withColumn(_GROUP, F.explode(F.array_distinct(F.array("_first_group", "_last_group"))))
     )
+    lent = edges.select(_GROUP, _SLICE, F.lag("_last").over(Window.partitionBy(_GROUP).orderBy(_SLICE)).alias("_lent"))
+    previous = F.coalesce(F.lag(whole_row).over(Window.partitionBy(_GROUP, _SLICE).orderBy(*order)), "_lent")
+    return sliced.join(lent, [_GROUP, _SLICE], "left").select(*rows.columns, previous.alias("previous"))
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, Fraction]
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
     """Per group, the non-null value at position ceil(share * n) ascending, with `value_count` and `value_sum`.
 
     Equal values are counted before the shuffle, and no task holds a group's values, as `percentile` would.

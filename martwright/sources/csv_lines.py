@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.csv_cells import cell_value, header_names, is_missing, is_number, split_cells
 from martwright.functions.logic import any_of, first_label
 from martwright.operators.joins import skew_join
-from martwright.operators.ordered import running_totals
+from martwright.operators.ordered import with_position
 from martwright.schemas import ENTITY_SCHEMAS, FILE_ENTITIES
 from martwright.session import for_each
 from martwright.sources.scratch import materialize
@@ -25,8 +25,8 @@ def read_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    numbered = running_totals(lines, ["block", "place"], {"line_no": F.lit(1)}, by=["file_name"])
-    return numbered.select("file_name", "line_no", "line_text")
+    numbered = with_position(lines, ["block", "place"], by=["file_name"])
+    return numbered.selectExpr("file_name", "position AS line_no", "line_text")
 
 
 def _entity() -> Column:

@@ -47,6 +47,11 @@ def test_positions_run_through_all_slices_without_gaps(rows):
     assert bag(with_position(rows, [F.desc("amount"), "number"])) == bag([(place, *row) for place, row in ranked])
 
 
+def test_positions_start_over_in_each_group(rows):
+    expected = [(place, *row) for members in GROUPS.values() for place, row in enumerate(members, 1)]
+    assert bag(with_position(rows, ["number"], by=["team"])) == bag(expected)
+
+
 def test_the_previous_row_is_found_across_slices_but_not_across_groups(rows):
     expected = [pair for members in GROUPS.values() for pair in pairwise([None, *[row[1] for row in members]])]
     assert bag(with_previous(rows, ["team"], ["number"]).select("previous.number", "number")) == bag(expected)
