@@ -21,7 +21,7 @@ SESSION_SETTINGS = {
     # One application has one owner, so the sessions of its streams can share those compiled classes.
     "spark.sql.artifact.isolation.enabled": "false",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from the splitting.
-    "spark.shuffle.accurateBlockSkewedFactor": "3",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A join skips sorting its large side once every partition of the other is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -29,7 +29,7 @@ SESSION_SETTINGS = {
 # Adaptive execution splits a join's hot partition even if a later step then needs one more shuffle.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 

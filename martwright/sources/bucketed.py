@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import enable_skew_splitting, skew_join
 from martwright.sources.warehouse import Layer, TableFiles
 
 BUCKET = "bucket"
@@ -48,8 +48,10 @@ class BucketedTable:
         return [row[0] for row in rows.select(self._bucket(self._layout())).distinct().collect()]
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys. Only their buckets are read."""
-        return skew_join(self.read(self.buckets_of(keys)), keys.select(self.key).distinct(), self.key, "left_semi")
+        """The stored rows of some keys, of which null may be one. Only their buckets are read."""
+        enable_skew_splitting(self.layer.spark)
+        wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
+        return self.read(self.buckets_of(keys)).join(wanted, F.expr(f"`{self.key}` <=> _wanted"), "left_semi")
 
     def with_stored_rows(self, arriving: DataFrame, keys: DataFrame) -> DataFrame:
         """The `arriving` rows together with the stored rows of `keys`, told apart by `is_stored`."""
@@ -58,6 +60,11 @@ class BucketedTable:
             return rows
         return rows.unionByName(self.rows_of(keys).withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Each distinct one of `rows` that the table does not hold yet."""
+        both = self.with_stored_rows(rows, keys=rows).groupBy(*rows.columns)
+        return both.agg(F.bool_or("is_stored").alias("_seen")).where("NOT _seen").drop("_seen")
+
     def created(self, rows: DataFrame, expected_rows: int | None = None) -> TableFiles:
         """A version that holds only `rows`, in a new layout."""
         return self._write(rows, _layout_for(expected_rows or self._expected_rows))
@@ -69,7 +76,7 @@ class BucketedTable:
 
     def rewritten(self, buckets: list[int], change: Callable[[DataFrame], DataFrame]) -> TableFiles:
         """A version in which the given buckets hold what `change` makes of their rows."""
-        changed = self._write(change(self.read(buckets)), self._layout())
+        changed = self._write(change(self.read(buckets)), self._layout(), len(buckets))
         return self._stored().without(buckets).plus(changed)
 
     def with_keys_replaced(self, keys: DataFrame, rows: DataFrame) -> TableFiles:
@@ -94,5 +101,7 @@ class BucketedTable:
     def _bucket(self, layout: dict[str, int]) -> Column:
         return F.expr(f"int(pmod(coalesce(`{self.key}`, 0) div {layout['block']}, {layout['buckets']}))")
 
-    def _write(self, rows: DataFrame, layout: dict[str, int]) -> TableFiles:
-        return self.layer.write(self.name, rows.withColumn(BUCKET, self._bucket(layout)), BUCKET, layout=layout)
+    def _write(self, rows: DataFrame, layout: dict[str, int], bucket_count: int | None = None) -> TableFiles:
+        rebalance = (bucket_count or layout["buckets"]) > MIN_BUCKETS
+        bucketed = rows.withColumn(BUCKET, self._bucket(layout))
+        return self.layer.write(self.name, bucketed, BUCKET, rebalance, layout=layout)

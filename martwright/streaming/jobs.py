@@ -26,7 +26,7 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land order files as they arrive, each row once, and quarantine the rows that fail the row-level checks."""
     layer = _replay_export(spark, data_dir, "raw_orders", loads.land_orders, "csv")
     accepted = layer.read(loads.ACCEPTED_ORDERS).withColumn("accepted", F.lit(True))
-    return accepted.union(layer.read(loads.REJECTED_ORDERS).withColumn("accepted", F.lit(False)))
+    return accepted.union(layer.read(loads.REJECTED_ORDERS).withColumn("accepted", F.lit(False))).drop(BUCKET)
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Continuous versions of the batch loads: landing orders, and keeping the category mart current."""
+"""Continuous versions of the batch loads: landing orders, and keeping the category mart current.
+
+A copy of an exported row can come at any time, so every row must be remembered. That is too much for a state store,
+which each run loads onto the executors. These streams look a batch's orders up in stored tables instead.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +14,28 @@ from martwright.models.lines import earns_revenue, order_lines
 from martwright.models.marts import CATEGORY_MART
 from martwright.models.staging import stage
 from martwright.schemas import ORDER_STATUSES, Tables
+from martwright.session import for_each
 from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
-from martwright.streaming.runner import Stream, added_totals, first_arrivals
+from martwright.streaming.runner import Stream, added_totals
 
 ACCEPTED_ORDERS, REJECTED_ORDERS = "orders", "quarantined_orders"
 
 
-def land_orders(orders: DataFrame, layer: Layer) -> Stream:
+def land_orders(orders: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
     """Append each distinct order row once: to the landing table if it passes the row checks, else to a quarantine."""
     accepted = all_filled(["order_id", "customer_id", "status", "total_amount"]) & F.col("status").isin(*ORDER_STATUSES)
+    routes = {ACCEPTED_ORDERS: accepted, REJECTED_ORDERS: ~accepted}
 
     def route(batch: DataFrame) -> dict[str, TableFiles]:
-        return {
-            ACCEPTED_ORDERS: layer.appended(ACCEPTED_ORDERS, batch.where(accepted)),
-            REJECTED_ORDERS: layer.appended(REJECTED_ORDERS, batch.where(~accepted)),
-        }
+        def append(name: str) -> TableFiles:
+            table = BucketedTable(layer, name, "order_id", expected_orders)
+            return table.appended(table.unseen(batch.where(routes[name])))
+
+        return for_each(layer.spark, routes, append)
 
-    return Stream(first_arrivals(orders).drop("deliveries"), layer, route)
+    return Stream(orders, layer, route)
 
 
 def update_category_mart(
@@ -37,15 +44,17 @@ def update_category_mart(
     """Add arriving items, joined to the current orders and to the customers and products, to the category mart.
 
     Units and revenue simply add up. An order counts once per category, so the pairs already counted are kept in
-    a table. Of that table and of the orders, a batch reads only the buckets that its own orders fall in.
+    a table too. Of each large table, a batch reads only the buckets that its own orders fall in.
     """
+    arrived = BucketedTable(layer, "order_items", "order_id", expected_orders)
     counted = BucketedTable(layer, "counted_orders", "order_id", expected_orders)
 
     def add(batch: DataFrame) -> dict[str, TableFiles]:
-        staged = stage({**master_data, "orders": orders.rows_of(batch), "order_items": batch})
+        new_items = materialize(arrived.unseen(batch))
+        staged = stage({**master_data, "orders": orders.rows_of(new_items), "order_items": new_items})
         sold = order_lines(staged).where(earns_revenue())
         per_order = materialize(
-            counted.with_stored_rows(sold, keys=batch)
+            counted.with_stored_rows(sold, keys=new_items)
             .groupBy("order_id", "category")
             .agg(
                 F.sum("quantity").alias("units"),
@@ -59,8 +68,9 @@ def update_category_mart(
             total("amount").alias("total_revenue"),
         )
         return {
+            arrived.name: arrived.appended(new_items),
             counted.name: counted.appended(per_order.where("is_new").select("order_id", "category")),
             CATEGORY_MART: added_totals(layer, CATEGORY_MART, totals, ["category"]),
         }
 
-    return Stream(first_arrivals(items.dropna(subset=["item_id", "order_id", "product_id"])), layer, add)
+    return Stream(items.dropna(subset=["item_id", "order_id", "product_id"]), layer, add)
