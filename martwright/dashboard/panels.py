@@ -10,7 +10,7 @@ from martwright.functions.money import euro_label, sum_or_zero, total_or_zero
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART
 from martwright.operators.ordered import with_position
 from martwright.operators.unions import labelled_union
-from martwright.session import for_each
+from martwright.session import side_by_side
 from martwright.sources.warehouse import MissingTableError, Warehouse
 
 # The headings under which the dashboard shows each table's columns.
@@ -97,8 +97,8 @@ class Dashboard:
             "revenue_by_category": self.categories,
             "revenue_by_customer": self.customers,
         }
-        series = for_each(self._snapshot.layer.spark, panels, lambda chart: panels[chart]().series())
-        return labelled_union("chart", series)
+        ranked = side_by_side(self._snapshot.layer.spark, panels)
+        return labelled_union("chart", {chart: panel.series() for chart, panel in ranked.items()})
 
 
 def _most_first(value: str, tie_break: str) -> list[Column]:

@@ -9,6 +9,7 @@ from martwright.functions.dates import iso_date
 from martwright.functions.logic import first_label
 from martwright.operators.joins import skew_join
 from martwright.operators.ordered import exact_quantiles
+from martwright.sources.scratch import materialize
 
 
 def unusual_prices(items: DataFrame, factor: int = 5) -> DataFrame:
@@ -32,7 +33,7 @@ def unusual_volumes(orders: DataFrame, weeks: int = 4) -> DataFrame:
     Days without any order are listed too, as they are what an outage looks like. The window runs over days,
     so its size is set by the calendar and not by the data.
     """
-    counts = (
+    counts = materialize(
         orders.select("order_id", iso_date("order_date").alias("order_date"))
         .dropna()
         .groupBy("order_date")

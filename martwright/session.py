@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,9 +59,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
-    """Run `action` for all names at once, so that a small table does not wait behind a large one."""
-    names = list(names)
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions at once, so that a small one does not wait behind a large one."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """Run one action for all names side by side."""
+    return side_by_side(spark, {name: partial(action, name) for name in names})

@@ -125,7 +125,8 @@ def land_lines(lines: DataFrame, entity: str, warehouse: Warehouse) -> DataFrame
 
 def type_drift(lines: DataFrame) -> DataFrame:
     """The type a schema-less load would infer for each column of each usable file, beside the usual type."""
-    headers = _usable_headers(lines)
+    # Stored first, or Spark would infer a filter on the names and parse every line as a header to evaluate it.
+    headers = materialize(_usable_headers(lines))
     cell = F.col("cell")
     well_shaped = F.when(F.size("cells") == F.col("width"), F.col("cells"))
     findings = (

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders that this thread makes inside the block, so that a long loop does not pile them up."""
+    """Free the scratch folders that are made inside the block, so that a long loop does not pile them up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

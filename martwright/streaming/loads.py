@@ -14,11 +14,10 @@ from martwright.models.lines import earns_revenue, order_lines
 from martwright.models.marts import CATEGORY_MART
 from martwright.models.staging import stage
 from martwright.schemas import ORDER_STATUSES, Tables
-from martwright.session import for_each
 from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Layer, TableFiles
-from martwright.streaming.runner import Stream, added_totals
+from martwright.sources.warehouse import Layer
+from martwright.streaming.runner import Stream, Writes, added_totals
 
 ACCEPTED_ORDERS, REJECTED_ORDERS = "orders", "quarantined_orders"
 
@@ -26,14 +25,14 @@ ACCEPTED_ORDERS, REJECTED_ORDERS = "orders", "quarantined_orders"
 def land_orders(orders: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
     """Append each distinct order row once: to the landing table if it passes the row checks, else to a quarantine."""
     accepted = all_filled(["order_id", "customer_id", "status", "total_amount"]) & F.col("status").isin(*ORDER_STATUSES)
-    routes = {ACCEPTED_ORDERS: accepted, REJECTED_ORDERS: ~accepted}
+    landing = BucketedTable(layer, ACCEPTED_ORDERS, "order_id", expected_orders)
+    quarantine = BucketedTable(layer, REJECTED_ORDERS, "order_id", expected_orders)
 
-    def route(batch: DataFrame) -> dict[str, TableFiles]:
-        def append(name: str) -> TableFiles:
-            table = BucketedTable(layer, name, "order_id", expected_orders)
-            return table.appended(table.unseen(batch.where(routes[name])))
-
-        return for_each(layer.spark, routes, append)
+    def route(batch: DataFrame) -> Writes:
+        return {
+            landing.name: lambda: landing.appended(landing.unseen(batch.where(accepted))),
+            quarantine.name: lambda: quarantine.appended(quarantine.unseen(batch.where(~accepted))),
+        }
 
     return Stream(orders, layer, route)
 
@@ -49,7 +48,7 @@ def update_category_mart(
     arrived = BucketedTable(layer, "order_items", "order_id", expected_orders)
     counted = BucketedTable(layer, "counted_orders", "order_id", expected_orders)
 
-    def add(batch: DataFrame) -> dict[str, TableFiles]:
+    def add(batch: DataFrame) -> Writes:
         new_items = materialize(arrived.unseen(batch))
         staged = stage({**master_data, "orders": orders.rows_of(new_items), "order_items": new_items})
         sold = order_lines(staged).where(earns_revenue())
@@ -68,9 +67,9 @@ def update_category_mart(
             total("amount").alias("total_revenue"),
         )
         return {
-            arrived.name: arrived.appended(new_items),
-            counted.name: counted.appended(per_order.where("is_new").select("order_id", "category")),
-            CATEGORY_MART: added_totals(layer, CATEGORY_MART, totals, ["category"]),
+            arrived.name: lambda: arrived.appended(new_items),
+            counted.name: lambda: counted.appended(per_order.where("is_new").select("order_id", "category")),
+            CATEGORY_MART: lambda: added_totals(layer, CATEGORY_MART, totals, ["category"]),
         }
 
     return Stream(items.dropna(subset=["item_id", "order_id", "product_id"]), layer, add)

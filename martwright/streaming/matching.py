@@ -13,9 +13,9 @@ from martwright.functions.money import line_amount, total
 from martwright.functions.text import trim_spaces
 from martwright.operators.ordered import running_totals
 from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
-from martwright.sources.warehouse import Layer, TableFiles
+from martwright.sources.warehouse import Layer
 from martwright.streaming.monitors import is_timely
-from martwright.streaming.runner import Stream, first_arrivals
+from martwright.streaming.runner import Stream, Writes, first_arrivals
 
 MATCHES = "pending_order_matches"
 
@@ -37,9 +37,12 @@ def match_orders_and_items(
     events = BucketedTable(layer, "feed_events", "order_id", expected_orders)
     matches = BucketedTable(layer, MATCHES, "order_id", expected_orders)
 
-    def update(batch: DataFrame) -> dict[str, TableFiles]:
-        settled = settle(events.with_stored_rows(batch, keys=batch))
-        return {events.name: events.appended(batch), MATCHES: matches.with_keys_replaced(batch, settled)}
+    def update(batch: DataFrame) -> Writes:
+        concerned = events.with_stored_rows(batch, keys=batch)
+        return {
+            events.name: lambda: events.appended(batch),
+            MATCHES: lambda: matches.with_keys_replaced(batch, settle(concerned)),
+        }
 
     arrivals = first_arrivals(both.where(is_timely() & F.isnotnull("order_id")), forget_after)
     return Stream(arrivals.drop("deliveries", "exported_at"), layer, update)

@@ -10,8 +10,8 @@ from martwright.functions.text import trim_spaces
 from martwright.schemas import ORDER_STATUSES
 from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Layer, TableFiles
-from martwright.streaming.runner import Stream, added_totals, first_arrivals
+from martwright.sources.warehouse import Layer
+from martwright.streaming.runner import Stream, Writes, added_totals, first_arrivals
 
 # The tables that these streams keep.
 SUMMARY, WINDOWS, UNTIMELY = "orders_by_status", "status_windows", "untimely_updates"
@@ -37,7 +37,7 @@ def summarize_statuses(updates: DataFrame, layer: Layer, expected_orders: int =
     # Structs compare field by field with null first, which is the order in which updates take effect.
     state = F.struct("changed_at", "update_id", "status", "total_amount")
 
-    def update(batch: DataFrame) -> dict[str, TableFiles]:
+    def update(batch: DataFrame) -> Writes:
         moved = materialize(
             states.with_stored_rows(batch, keys=batch)
             .groupBy("order_id")
@@ -53,8 +53,8 @@ def summarize_statuses(updates: DataFrame, layer: Layer, expected_orders: int =
             F.sum("nb_orders").alias("nb_orders"), total_or_zero("amount").alias("amount")
         )
         return {
-            states.name: states.appended(moved.select("order_id", "now.*")),
-            SUMMARY: layer.write(SUMMARY, summary.where("nb_orders > 0")),
+            states.name: lambda: states.appended(moved.select("order_id", "now.*")),
+            SUMMARY: lambda: layer.write(SUMMARY, summary.where("nb_orders > 0")),
         }
 
     status = trim_spaces("status").alias("status")
@@ -68,7 +68,7 @@ def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | N
     A window's row grows as its updates arrive, so the newest windows are visible without waiting for them to close.
     """
 
-    def update(batch: DataFrame) -> dict[str, TableFiles]:
+    def update(batch: DataFrame) -> Writes:
         totals = (
             batch.where(is_timely() & F.isnotnull("order_id"))
             .groupBy(hour_start("changed_at").alias("hour"), trim_spaces("status").alias("status"))
@@ -78,8 +78,8 @@ def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | N
             .agg(F.sum("updates").alias("updates"), total_or_zero("amount").alias("amount"))
         )
         return {
-            WINDOWS: added_totals(layer, WINDOWS, totals, ["month", "window_start", "status"], partition_by="month"),
-            UNTIMELY: layer.appended(UNTIMELY, batch.where(~is_timely())),
+            WINDOWS: lambda: added_totals(layer, WINDOWS, totals, ["month", "window_start", "status"], "month"),
+            UNTIMELY: lambda: layer.appended(UNTIMELY, batch.where(~is_timely())),
         }
 
     return Stream(first_arrivals(updates, forget_after).drop("deliveries"), layer, update)
@@ -101,14 +101,14 @@ def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None =
     )
     tallies = updates.select("exported_at", F.current_timestamp().alias("tally"))
 
-    def update(batch: DataFrame) -> dict[str, TableFiles]:
+    def update(batch: DataFrame) -> Writes:
         rows = F.sum(F.when(F.isnotnull("tally"), F.col("deliveries")))
         totals = batch.groupBy(_month("exported_at"), hour_start("exported_at").alias("export_hour")).agg(
             rows.alias("row_count"),
             (rows - F.count("update_id")).alias("copies"),
             *[F.count_if(finding).alias(f"{finding}_count") for finding in ("missing", "invalid", "late")],
         )
-        return {HOURLY_QUALITY: added_totals(layer, HOURLY_QUALITY, totals, ["month", "export_hour"], "month")}
+        return {HOURLY_QUALITY: lambda: added_totals(layer, HOURLY_QUALITY, totals, ["month", "export_hour"], "month")}
 
     both = findings.unionByName(tallies, allowMissingColumns=True)
     return Stream(first_arrivals(both, forget_after), layer, update)
@@ -133,7 +133,7 @@ def flag_stalled_orders(
     deadline = F.col("pending_since") + hours(patience_hours)
     stalled = BucketedTable(layer, STALLED, "order_id", expected_orders)
 
-    def update(batch: DataFrame) -> dict[str, TableFiles]:
+    def update(batch: DataFrame) -> Writes:
         not_moved_in_time = deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline))
         unmoved = batch.where(not_moved_in_time).drop("last_change")
         earlier_clock = None
@@ -143,8 +143,8 @@ def flag_stalled_orders(
         clock = batch.agg(F.greatest(F.max(epoch_micros("last_change")), F.lit(earlier_clock))).first()[0]
         is_overdue = epoch_micros(deadline) < clock
         return {
-            WATCHLIST: layer.write(WATCHLIST, unmoved.where(~is_overdue), clock=clock),
-            STALLED: stalled.with_keys_replaced(batch, unmoved.where(is_overdue)),
+            WATCHLIST: lambda: layer.write(WATCHLIST, unmoved.where(~is_overdue), clock=clock),
+            STALLED: lambda: stalled.with_keys_replaced(batch, unmoved.where(is_overdue)),
         }
 
     progress = (

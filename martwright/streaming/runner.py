@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martwright.functions.dates import MICROS_PER_HOUR, epoch_micros
-from martwright.session import set_if_unset, task_count
+from martwright.session import set_if_unset, side_by_side, task_count
 from martwright.sources.csv_files import append_csv, read_options
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Layer, TableFiles
@@ -30,6 +30,9 @@ STATE_SETTINGS = {
 BATCH_BYTES_PER_TASK = 64 * 2**20
 PROGRESS_POLL_SECONDS = 10
 
+# For each table that a batch changes, the function that writes its next version.
+Writes = Mapping[str, Callable[[], TableFiles]]
+
 
 class LateDeliveryError(RuntimeError):
     """Rows arrived after the stream had forgotten their period, so they could not be told from copies."""
@@ -86,13 +89,13 @@ def first_arrivals(stream: DataFrame, forget_after: str | None = None) -> DataFr
 class Stream:
     """Streaming `rows`, and what each batch of them does to the tables of a `layer` that belongs to this stream alone.
 
-    `apply_batch` returns the next version of each table it changes. They are committed together with the batch's
-    number, so a batch that Spark repeats after a crash is not applied twice.
+    The writes that `apply_batch` returns run side by side. They are committed together with the batch's number,
+    so a batch that Spark repeats after a crash is not applied twice.
     """
 
     rows: DataFrame
     layer: Layer
-    apply_batch: Callable[[DataFrame], Mapping[str, TableFiles]]
+    apply_batch: Callable[[DataFrame], Writes]
 
     def run(self, every: str | None = None) -> None:
         """Process what has arrived since the last run and stop, or keep looking for more `every` '1 minute', say."""
@@ -124,7 +127,8 @@ class Stream:
             if any(files.notes.get("batch_id", -1) >= batch_id for files in self.layer.snapshot().tables.values()):
                 log.info("Batch %d of %s is already applied", batch_id, self.layer.path)
                 return
-            self.layer.commit({name: files.noting(batch_id=batch_id) for name, files in self.apply_batch(rows).items()})
+            written = side_by_side(self.layer.spark, self.apply_batch(rows))
+            self.layer.commit({name: files.noting(batch_id=batch_id) for name, files in written.items()})
 
     def _refuse_dropped_rows(self, query: StreamingQuery) -> None:
         dropped = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)

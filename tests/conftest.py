@@ -1,5 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from martwright.catalog import all_jobs
 from martwright.session import build_session
 from martwright.sources.warehouse import Warehouse
 from tests.deliveries import SMALL_SHOP, awkward_shop
@@ -54,3 +57,35 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_delivery(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def delivery(request):
+    return request.param
+
+
+@pytest.fixture
+def folder(delivery, request):
+    return request.getfixturevalue(delivery)
+
+
+@pytest.fixture
+def result(job, delivery, running_jobs):
+    """What the test's `job` returns for each delivery, as an Arrow table."""
+    return running_jobs[job, delivery].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_jobs(request):
+    """Start the jobs whose `result` is needed. On so few rows a job mostly plans, so several can run at once."""
+
+    def run(job, session, folder):
+        return all_jobs()[job](session.newSession(), folder).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    pool, fixture = ThreadPoolExecutor(3), request.getfixturevalue
+    yield {
+        (case["job"], case["delivery"]): pool.submit(run, case["job"], fixture("spark"), fixture(case["delivery"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -61,6 +61,10 @@ def bag(rows: DataFrame | Sequence[Sequence]) -> Counter:
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def rows_of(result: pa.Table) -> list[Row]:
+    return [Row(**record) for record in result.to_pylist()]
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()

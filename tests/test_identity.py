@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from martwright.identity import emails, jobs
 from martwright.plain_sql import plain_sql
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
-from tests.support import bag, sql_rows, write_delivery
+from tests.support import bag, sql_connection, sql_rows, write_delivery
 
 ACCOUNTS = [
     (1, "Émile", "Roux", "emile.roux7@shop.example", None, "2024-01-01"),
@@ -47,13 +48,13 @@ def test_a_golden_record_takes_the_newest_filled_value_of_the_oldest_account(ide
     assert records[9] == (None, None, None, None, None, 1, 1)
 
 
-@pytest.mark.parametrize("delivery", ["sample", "awkward", "empty"])
-def test_the_mart_by_person_holds_every_account_order_and_euro_once(spark, delivery, request):
-    folder = request.getfixturevalue(delivery)
-    sums = ("sum(buying_accounts)", "sum(total_orders)", "sum(total_revenue)")
-    accounts = f"SELECT 1 AS buying_accounts, * FROM ({plain_sql('mart_revenue_by_customer')})"
-    expected = sql_rows(folder, f"SELECT {', '.join(sums)} FROM ({accounts})")
-    assert bag(jobs.mart_revenue_by_person(spark, folder).selectExpr(*sums)) == bag(expected)
+@pytest.mark.parametrize("job", ["mart_revenue_by_person"])
+def test_the_mart_by_person_holds_every_account_order_and_euro_once(result, folder):
+    persons = result.to_pandas()
+    accounts = pa.table(sql_connection(folder).sql(plain_sql("mart_revenue_by_customer"))).to_pandas()
+    assert persons.person_id.is_unique and persons.buying_accounts.sum() == len(accounts)
+    assert persons.total_orders.sum() == accounts.total_orders.sum()
+    assert persons.total_revenue.sum() == accounts.total_revenue.sum()
 
 
 def test_an_email_whose_holders_span_several_blocks_gives_each_pair_once(spark, awkward):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from martwright.learning import cancellation, categories, jobs
@@ -12,59 +13,59 @@ from tests.deliveries import awkward_shop
 from tests.support import assert_same_table, bag, sql_connection, write_delivery
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def run(job, spark, folder: str, learned: str, statement: str) -> pd.DataFrame:
+def checked(result: pa.Table, folder: str, learned: str, statement: str) -> pd.DataFrame:
     """A job's result, after checking that its `learned` column is filled and that the others are as the SQL says."""
-    result = job(spark, folder).toArrow()
     assert_same_table(result.drop_columns(learned), sql_connection(folder), plain_sql(statement))
     assert result[learned].null_count == 0
     return result.to_pandas()
 
 
-def test_segments_are_compact(spark, folder, sample):
-    result = run(jobs.customer_segments, spark, folder, "segment", "buying_profiles")
+@pytest.mark.parametrize("job", ["customer_segments"])
+def test_segments_are_compact(result, folder, delivery):
+    result = checked(result, folder, "segment", "buying_profiles")
     assert set(result.segment) <= set(range(5))
-    if folder == sample:
+    if delivery == "sample":
         nearest_to_own, variance_left = model_quality.segment_fit(result)
         assert result.segment.nunique() == 5 and nearest_to_own >= 0.95 and variance_left <= 0.4
 
 
-def test_cancellation_risk_ranks_later_orders_and_is_calibrated(spark, folder, sample):
-    result = run(jobs.cancellation_risk, spark, folder, "risk", "cancellation_outcomes")
+@pytest.mark.parametrize("job", ["cancellation_risk"])
+def test_cancellation_risk_ranks_later_orders_and_is_calibrated(result, folder, delivery):
+    result = checked(result, folder, "risk", "cancellation_outcomes")
     assert result.risk.between(0, 1).all()
-    if folder == sample:
+    if delivery == "sample":
         assert model_quality.area_under_curve(result.cancelled, result.risk) >= 0.6
         assert result.risk.mean() == pytest.approx(result.cancelled.mean(), abs=0.03)
 
 
-def test_repurchase_likelihood_ranks_customers_and_is_calibrated(spark, folder, sample):
-    result = run(jobs.repurchase_likelihood, spark, folder, "likelihood", "repurchase_outcomes")
+@pytest.mark.parametrize("job", ["repurchase_likelihood"])
+def test_repurchase_likelihood_ranks_customers_and_is_calibrated(result, folder, delivery):
+    result = checked(result, folder, "likelihood", "repurchase_outcomes")
     assert result.likelihood.between(0, 1).all()
-    if folder == sample:
+    if delivery == "sample":
         assert model_quality.area_under_curve(result.ordered_again, result.likelihood) >= 0.78
         assert result.likelihood.mean() == pytest.approx(result.ordered_again.mean(), abs=0.08)
 
 
-def test_the_forecast_beats_last_years_mean(spark, folder, sample):
-    result = run(jobs.category_demand_forecast, spark, folder, "forecast_units", "actual_category_demand")
+@pytest.mark.parametrize("job", ["category_demand_forecast"])
+def test_the_forecast_beats_last_years_mean(result, folder, delivery):
+    result = checked(result, folder, "forecast_units", "actual_category_demand")
     assert (np.isfinite(result.forecast_units) & (result.forecast_units >= 0)).all()
-    if folder == sample:
+    if delivery == "sample":
         assert model_quality.forecast_error_ratio(result, model_quality.dated_sales(sql_connection(folder))) < 1
 
 
-def test_categories_are_suggested_for_products_that_the_model_never_saw(spark, folder, sample):
-    result = run(jobs.product_category_suggestions, spark, folder, "suggested_category", "named_products")
+@pytest.mark.parametrize("job", ["product_category_suggestions"])
+def test_categories_are_suggested_for_products_that_the_model_never_saw(result, folder, delivery):
+    result = checked(result, folder, "suggested_category", "named_products")
     assert set(result.suggested_category) <= set(result[~result.held_out].category)
-    if folder == sample:
+    if delivery == "sample":
         assert (result.category == result.suggested_category)[result.held_out].mean() >= 0.4
 
 
-def test_recommendations_are_new_complete_and_better_than_the_best_sellers(spark, folder, sample):
-    result = jobs.product_recommendations(spark, folder).toArrow().to_pandas().sort_values("position")
+@pytest.mark.parametrize("job", ["product_recommendations"])
+def test_recommendations_are_new_complete_and_better_than_the_best_sellers(result, folder, delivery):
+    result = result.to_pandas().sort_values("position")
     sales = model_quality.dated_sales(sql_connection(folder))
     earlier = sales[sales.order_date < model_quality.CUTOFF]
     sold, lists = set(earlier.product_id), dict(list(result.groupby("customer_id")))
@@ -74,7 +75,7 @@ def test_recommendations_are_new_complete_and_better_than_the_best_sellers(spark
         assert offers.product_id.is_unique and set(offers.product_id) <= new
         assert offers.score.is_monotonic_decreasing
     assert not lists and np.isfinite(result.score).all()
-    if folder == sample:
+    if delivery == "sample":
         hits, best_seller_hits = model_quality.recommendation_hits(result, sales)
         assert hits > best_seller_hits
 

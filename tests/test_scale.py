@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -107,9 +108,7 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_root(spark)
+        scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))

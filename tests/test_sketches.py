@@ -4,29 +4,25 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from martwright.analytics import jobs
 from martwright.analytics.sketches import heavy_hitters
 from martwright.plain_sql import plain_sql
-from tests.support import sql_rows
+from tests.support import rows_of, sql_rows
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_buyers_are_estimated_within_five_percent_at_every_grain(spark, folder):
+@pytest.mark.parametrize("job", ["approx_active_customers"])
+def test_buyers_are_estimated_within_five_percent_at_every_grain(result, folder):
     exact = sql_rows(folder, plain_sql("exact_active_customers"))
-    found = {row[:3]: row for row in jobs.approx_active_customers(spark, folder).collect()}
+    found = {row[:3]: row for row in rows_of(result)}
     assert len(found) == len(exact)
     for grain, month, category, lines, buyers in exact:
         row = found[grain, month, category]
         assert (row.line_count, row.customers_estimate) == (lines, pytest.approx(buyers, rel=0.05, abs=2))
 
 
-def test_quantiles_err_by_at_most_a_thousandth_in_rank(spark, folder):
+@pytest.mark.parametrize("job", ["approx_line_quantiles"])
+def test_quantiles_err_by_at_most_a_thousandth_in_rank(result, folder):
     amounts = dict(sql_rows(folder, plain_sql("sorted_line_amounts")))
-    found = jobs.approx_line_quantiles(spark, folder).collect()
+    found = rows_of(result)
     assert len(found) == 3 * len(amounts)
     for category, percentile, count, estimate in found:
         values = amounts[category]
@@ -35,8 +31,9 @@ def test_quantiles_err_by_at_most_a_thousandth_in_rank(spark, folder):
         assert bisect_right(values, estimate) >= (percentile / 100 - 0.001) * count - 1
 
 
-def test_every_heavy_id_is_reported_and_no_light_one(spark, folder):
-    found = jobs.approx_heavy_hitters(spark, folder).collect()
+@pytest.mark.parametrize("job", ["approx_heavy_hitters"])
+def test_every_heavy_id_is_reported_and_no_light_one(result, folder):
+    found = rows_of(result)
     exact = sql_rows(folder, plain_sql("exact_id_counts"))
     for dimension in ("product", "customer"):
         counts = {key: count for kind, key, count in exact if kind == dimension}

@@ -152,9 +152,7 @@ def test_a_seed_gives_the_same_shop_however_it_is_partitioned(spark):
     assert items != bag(SyntheticShop(seed=2).tables(spark)["order_items"])
 
 
-@pytest.mark.parametrize("delivery", ["sample", "awkward", "empty"])
-def test_the_subset_is_a_tenth_of_the_customers_with_all_their_rows(spark, warehouse, delivery, request):
-    folder = request.getfixturevalue(delivery)
+def test_the_subset_is_a_tenth_of_the_customers_with_all_their_rows(spark, warehouse, folder):
     everyone = sql_rows(folder, plain_sql("rows_per_customer"))
     chosen = jobs.sample_linked_subset(spark, folder, warehouse.root).collect()
     assert bag(chosen) <= bag(everyone)

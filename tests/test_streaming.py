@@ -46,7 +46,7 @@ def crash(*_):
 def test_a_crash_before_or_after_a_commit_loses_and_doubles_nothing(deliver, layer, monkeypatch):
     stream = loads.land_orders(deliver("raw_orders", ORDERS[:3]), layer)
     with pytest.raises(StreamingQueryException, match="machine lost"):
-        replace(stream, apply_batch=lambda batch: crash(stream.apply_batch(batch))).run()
+        replace(stream, apply_batch=lambda batch: {**stream.apply_batch(batch), "last_table": crash}).run()
     assert not layer.exists(loads.ACCEPTED_ORDERS)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="machine lost"):
