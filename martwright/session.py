@@ -28,13 +28,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Adaptive execution splits a join's hot partition even if a later step then needs one more shuffle.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-}
-
 
 def build_session(app_name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit` or `settings`."""
