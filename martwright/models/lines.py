@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
-from martwright.operators.joins import enable_skew_splitting
 from martwright.schemas import Tables
+from martwright.session import enable_skew_splitting
 from martwright.sources.tables import read_raw, read_table
 
 LINE_COLUMNS = (

@@ -6,27 +6,11 @@ beyond that both sides are shuffled, and adaptive execution cuts each oversized
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
-from martwright.session import set_if_unset, task_count
-
-
-def enable_skew_splitting(spark: SparkSession) -> None:
-    """Have adaptive execution split a join's hot partition, even if a later step then needs one more shuffle.
-
-    The shop's rows compress to a few bytes each, so Spark's own limits would leave tens of millions of them to one
-    task. The pieces are 64 MB in a session of many tasks, and smaller where few tasks share little data.
-    """
-    piece = f"{min(max(task_count(spark) // 2, 4), 64)}m"
-    settings = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece,
-    }
-    set_if_unset(spark, settings)
+from martwright.session import enable_skew_splitting
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -52,6 +52,22 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def enable_skew_splitting(spark: SparkSession) -> None:
+    """Have adaptive execution split the hot partition of a join or a write, even if that costs one more shuffle.
+
+    The shop's rows compress to a few bytes each, so Spark's own limits would leave tens of millions of them to one
+    task. The pieces are 64 MB in a session of many tasks, and smaller where few tasks share little data.
+    """
+    piece = f"{min(max(task_count(spark) // 2, 4), 64)}m"
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece,
+    }
+    set_if_unset(spark, settings)
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that a small one does not wait behind a large one."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import enable_skew_splitting, skew_join
+from martwright.operators.joins import skew_join
+from martwright.session import enable_skew_splitting
 from martwright.sources.warehouse import Layer, TableFiles
 
 BUCKET = "bucket"

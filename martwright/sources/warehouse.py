@@ -13,16 +13,13 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.session import enable_skew_splitting
 from martwright.sources.files import Folder
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import literal_table
 
-# A partition is dealt to this many tasks, which adaptive execution merges if it is tiny and splits if it is huge.
-WRITERS_PER_PARTITION = 8
-
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -115,7 +112,7 @@ class Layer:
         """Write rows where no reader looks until they are committed.
 
         Values of `partition_by` become folder names, so they must be plain: numbers, dates or simple words.
-        `rebalance` gives a small partition few files and spreads a large one over many tasks. It costs a shuffle,
+        `rebalance` gives a small partition one file and spreads a large one over many tasks. It costs a shuffle,
         which a write to very few partitions can do without.
         """
         folder = f"write=w{uuid4().hex}"
@@ -124,8 +121,8 @@ class Layer:
             rows.write.parquet(target)
             return TableFiles(rows.schema.jsonValue(), [folder], notes)
         if rebalance:
-            writer = F.expr(f"pmod(xxhash64(*), {WRITERS_PER_PARTITION})")
-            rows = rows.withColumn("_writer", writer).hint("rebalance", partition_by, "_writer").drop("_writer")
+            enable_skew_splitting(rows.sparkSession)
+            rows = rows.hint("rebalance", partition_by)
         rows.write.partitionBy(partition_by).parquet(target)
         partitions = [f"{folder}/{found}" for found in Folder(self.spark, target).names(f"{partition_by}=*")]
         return TableFiles(rows.schema.jsonValue(), partitions, notes, partition_by)

@@ -19,6 +19,7 @@ from martwright.quality.suites import LANDING_CHECKS, unique
 from martwright.sources import scratch
 from martwright.sources.synthetic import SyntheticShop
 from martwright.sources.tables import read_raw
+from martwright.sources.warehouse import Warehouse
 from tests.support import final_plan
 
 
@@ -59,6 +60,13 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(cluster):
     assert "skew=true" in final_plan(skew_join(items, totals, "product_id"))
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(cluster):
+    rows = cluster.range(50_000).selectExpr("id", "IF(id % 1000 = 0, 'small', 'hot') AS kind")
+    files = Warehouse(cluster).landing.replace("numbers", rows, partition_by="kind").inputFiles()
+    assert sum("kind=small" in name for name in files) == 1
+    assert sum("kind=hot" in name for name in files) == 8
+
+
 def test_a_mart_reads_only_the_columns_and_rows_that_it_needs(spark, small):
     plan = final_plan(orders_summary(order_lines(read_staged(spark, small))))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
