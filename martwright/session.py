@@ -1,7 +1,8 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -42,6 +43,17 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session's owner has not chosen, for the length of a block."""
+    applied = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in this application's own JVM, and so share its memory and disk."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system."""
+        return self._storage.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._child(name))
 
@@ -33,11 +38,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with all of its content at once."""
         draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         stream = self._storage.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._storage.rename(draft, target):

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from martwright.session import is_single_process
 from martwright.sources.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folder_of_step: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,10 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application, or the enclosing `scratch_scope`."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark), f"martwright-{purpose}")
-    if scope := _scope.get():
-        scope.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -46,6 +45,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     table's measured size instead of an estimate.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    step = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of_step[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing will read them again. Other DataFrames are left alone."""
+    for step in steps:
+        if folder := _folder_of_step.pop(step, None):
+            folder.discard()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, checkpoint_root(spark), f"martwright-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder
