@@ -19,11 +19,16 @@ _WHOLE_NUMBER = r"\A *(-?[0-9]++)(?:\.0)? *\z"
 _NUMBER = r"\A *(-?[0-9]++(?:\.[0-9]++)?) *\z"
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether a line is a whole record under RFC 4180."""
+    return ~line.contains('"') | line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+
+
 def split_cells(line: Column) -> Column:
     """A line's unquoted cells under RFC 4180, or null if its quoting is broken."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(quoted_cells, _unquote)
+        is_well_quoted(line), F.transform(quoted_cells, _unquote)
     )
 
 

@@ -1,21 +1,23 @@
 """CSV folders with a header in each file, written and read without losing anything."""
 
 import csv
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from martwright.functions.csv_cells import is_missing, is_well_quoted
 from martwright.operators.cleaning import HeaderError, normal_names
 from martwright.schemas import TEXT
 from martwright.sources.files import Folder
 
-# A file in which a cell holds a line break can only be read whole. These bounds keep reading parallel: written
-# files are cut at this many rows, and delivered files above this size are searched for such cells first.
+# A file in which a cell holds a line break can only be read whole, so written files are cut at this many rows.
 ROWS_PER_FILE = 500_000
-WHOLE_FILE_BYTES = 64 * 2**20
 
 # RFC 4180 quoting, with padding and microseconds kept.
 _DIALECT = {
@@ -59,12 +61,17 @@ def read_csv(
     path: str,
     schema: StructType,
     missing_marks: Sequence[str] = (),
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read files that share one header, matching their columns to `schema` by stripped, lower-cased name.
 
-    Further columns are kept as text, and cells equal to one of `missing_marks` become null. An unreadable cell
-    or a file with another header fails the read; `csv_lines` is for deliveries where that is to be expected.
+    Further columns are kept as text. The usual marks for a missing value, such as NA, are null where a number or a
+    time is due; in text they are words, unless listed in `missing_marks`. Empty lines are skipped. An unreadable
+    cell, a line of only white space or a file with another header fails the read; `csv_lines` is for deliveries
+    where that is to be expected.
+
+    A caller that knows whether records may span lines says so with `multi_line`. Otherwise each file's content
+    decides, never its size: one whose every line is a plain record is read in parallel blocks, any other whole.
     """
     header = _lines(spark, path).where("_metadata.file_block_start = 0").first()
     written_names = next(csv.reader([header.value])) if header else schema.names
@@ -73,14 +80,14 @@ def read_csv(
     if absent:
         raise HeaderError(f"{path} lacks the columns {', '.join(absent)}")
 
-    has_text = any(name not in schema.names or schema[name].dataType == TEXT for name in names)
-    options = {
-        **read_options(),
-        "multiLine": has_text and _must_read_whole(spark, path, whole_file_bytes),
-        "lineSep": "\r\n" if header and header.value.endswith("\r") else "\n",
-    }
+    ending = "\r\n" if header and header.value.endswith("\r") else "\n"
     as_text = StructType([StructField(name, TEXT) for name in written_names])
-    cells = spark.read.options(**options).schema(as_text).csv(path).toDF(*names)
+    paths = _paths_by_parser(spark, path, ending) if multi_line is None else {multi_line: [path]}
+    parts = [
+        spark.read.options(**read_options()).csv(own, as_text, multiLine=whole, lineSep=ending)
+        for whole, own in paths.items()
+    ]
+    cells = reduce(DataFrame.union, parts).toDF(*names)
     if missing_marks:
         cells = cells.replace(list(missing_marks), None)
     return cells.select(*map(_typed, schema), *[f"`{name}`" for name in names if name not in schema.names])
@@ -89,20 +96,30 @@ def read_csv(
 def _typed(field: StructField) -> Column:
     """A cell in its declared type. Some exporters write an integer column that has gaps as floats, like 7.0."""
     cell = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        cell = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
-    return cell.cast(field.dataType).alias(field.name)
+    if field.dataType == TEXT:
+        return cell
+    digits = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    value = digits if isinstance(field.dataType, IntegralType) else cell
+    return F.when(~is_missing(cell), value).cast(field.dataType).alias(field.name)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n")
+def _lines(spark: SparkSession, path: str, ending: str = "\n") -> DataFrame:
+    return spark.read.text(path, lineSep=ending)
 
 
-def _must_read_whole(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
-    """Small files are simply read whole. Large ones are split, unless a line leaves a quote open.
+def _paths_by_parser(spark: SparkSession, path: str, ending: str) -> dict[bool, list[str]]:
+    """The files that must be read whole under True, and the others under False.
 
-    Unlike parsing, the search for such a line can start anywhere in a file.
+    Spark's two parsers differ only on lines that are badly quoted or all white space, so a file without any gives
+    the same rows either way. Unlike parsing, the search for such a line can start anywhere in a file.
     """
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes).isEmpty():
-        return True
-    return not _lines(spark, path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    lines, line = _lines(spark, path, ending), F.col("value")
+    unusual = lines.where(~is_well_quoted(line) | (~line.contains(",") & line.rlike(r"\A[\x00-\x20]+\z")))
+    whole = {_as_pattern(row[0]) for row in unusual.select("_metadata.file_path").distinct().collect()}
+    plain = set(map(_as_pattern, lines.inputFiles())) - whole if whole else set()
+    return {True: sorted(whole), False: sorted(plain)} if plain else {bool(whole): [path]}
+
+
+def _as_pattern(uri: str) -> str:
+    """A file's URI as a path that a reader matches with just that file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri).replace(":///", ":/"))

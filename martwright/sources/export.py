@@ -17,7 +17,8 @@ def export_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Write each table to the CSV folder `<folder>/<name>`, replacing an earlier export, and read it back."""
 
     def export(name: str) -> DataFrame:
-        return read_csv(spark, replace_csv(tables[name], folder, name), tables[name].schema)
+        rows = tables[name]
+        return read_csv(spark, replace_csv(rows, folder, name), rows.schema, multi_line=bool(text_columns(rows)))
 
     return for_each(spark, tables, export)
 

@@ -54,11 +54,10 @@ def test_an_unusable_header_is_refused_before_reading(spark, csv_file, header, m
         read_csv(spark, csv_file(header), ORDERS)
 
 
-def test_marks_for_missing_values_are_null_only_on_request(spark, csv_file):
-    path = csv_file(f"{HEADER}\n1,NA,NULL,nan,\n")
+def test_marks_for_missing_values_are_null_in_numbers_and_on_request_in_text(spark, csv_file):
+    path = csv_file(f"{HEADER}\n1,NA,NULL,nan,None\n")
     assert bag(read_csv(spark, path, ORDERS, MISSING_MARKS)) == bag([(1, None, None, None, None)])
-    with pytest.raises(PySparkException, match="NA"):
-        read_csv(spark, path, ORDERS).collect()
+    assert bag(read_csv(spark, path, ORDERS)) == bag([(1, None, "NULL", "nan", None)])
 
 
 def test_a_whole_number_may_be_written_as_a_float_but_a_fraction_is_refused(spark, csv_file):
@@ -70,11 +69,42 @@ def test_a_whole_number_may_be_written_as_a_float_but_a_fraction_is_refused(spar
 @pytest.mark.parametrize(("status", "is_split"), [("a, b", True), ("two\nlines", False)])
 def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(small_blocks, csv_file, status, is_split):
     path = csv_file("\n".join([HEADER, *[f'{number},1,,"{status}",' for number in range(500)]]))
-    rows = read_csv(small_blocks, path, ORDERS, whole_file_bytes=1000)
+    rows = read_csv(small_blocks, path, ORDERS)
     assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
     assert bag(rows.select("order_id", "status")) == bag([(number, status) for number in range(500)])
 
 
+@pytest.mark.parametrize(
+    ("line", "outcome"),
+    [
+        ("", []),
+        ("   ", "malformed"),
+        ("\t", "malformed"),
+        ('0,1,,5" nail,', ['5" nail']),
+        ('0,1,a"b,"two\nlines",', ["two\nlines"]),
+        ('0,1,,"never closed,', "malformed"),
+        ('0,1,,"two\n \nlines",', ["two\n \nlines"]),
+    ],
+)
+@pytest.mark.parametrize("plain_lines", [1, 500])
+def test_an_odd_line_has_one_fate_in_a_file_of_any_size(small_blocks, csv_file, line, outcome, plain_lines):
+    path = csv_file("\n".join([HEADER, *["1,1,,pending,"] * plain_lines, line, "2,1,,pending,", ""]))
+    if outcome == "malformed":
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            read_csv(small_blocks, path, ORDERS).collect()
+    else:
+        statuses = [row.status for row in read_csv(small_blocks, path, ORDERS).collect()]
+        assert sorted(statuses) == sorted(outcome + ["pending"] * (plain_lines + 1))
+
+
+def test_one_odd_file_leaves_the_others_splittable(small_blocks, tmp_path):
+    (tmp_path / "plain [1] 5%.csv").write_text("\n".join([HEADER, *["1,1,,pending,"] * 500]))
+    (tmp_path / "odd {2}.csv").write_text(f'{HEADER}\n2,1,,"two\nlines",')
+    rows = read_csv(small_blocks, str(tmp_path), ORDERS)
+    assert bag(rows.select("status")) == {("pending",): 500, ("two\nlines",): 1}
+    assert rows.selectExpr("status", "spark_partition_id()").distinct().count() > 3
+
+
 def test_lines_are_numbered_through_all_blocks_of_a_file(small_blocks, csv_file):
     texts = [HEADER, "", *[f"{number},1,,pending," for number in range(500)]]
     lines = csv_lines.read_lines(small_blocks, csv_file("\n".join(texts)), "orders")
