@@ -10,6 +10,9 @@ from martwright.functions.dates import month_start
 # The names of the four groupings of month and category, in the order of their grouping ids.
 GRAINS = ["month_category", "month", "category", "all"]
 
+# The tasks' sketches are merged in this many groups first, so that the last task merges no more than that.
+MERGE_GROUPS = 256
+
 
 def buyer_sketches(sales: DataFrame, precision_bits: int = 14) -> DataFrame:
     """One HyperLogLog sketch of the buyers per month and category. At 14 bits it has 16 kB and errs by 0.8%."""
@@ -51,10 +54,15 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with 100 / `share` counters errs by under a twentieth of `share`, so three quarters
     of it is a safe line to draw. One pass, and only the sketches are shuffled.
     """
-    frequent = F.expr(f"approx_top_k(`{key}`, {round(2 / share)}, {round(100 / share)})")
+    counters, reported = round(100 / share), round(2 / share)
     return (
         rows.where(F.isnotnull(key))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent").alias("key_id", "rows_estimate"), "total_rows")
+        .select(F.col(key).alias("id"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"), F.count("*").alias("rows"))
+        # Without a group, an empty table would yield one row, and Spark cannot combine no sketches.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_id, rows_estimate)", "total_rows")
         .where(F.col("rows_estimate") >= F.col("total_rows") * share * 0.75)
     )

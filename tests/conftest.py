@@ -1,3 +1,4 @@
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -70,7 +71,7 @@ def folder(delivery, request):
 
 
 @pytest.fixture
-def result(job, delivery, running_jobs):
+def result(job, delivery, folder, running_jobs):
     """What the test's `job` returns for each delivery, as an Arrow table."""
     return running_jobs[job, delivery].result()
 
@@ -83,6 +84,8 @@ def running_jobs(request):
         return all_jobs()[job](session.newSession(), folder).toArrow()
 
     cases = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    # Without the sample only its own cases fail, when they ask for their folder.
+    cases = [case for case in cases if case["delivery"] != "sample" or "TEST_DATA_DIR" in os.environ]
     pool, fixture = ThreadPoolExecutor(3), request.getfixturevalue
     yield {
         (case["job"], case["delivery"]): pool.submit(run, case["job"], fixture("spark"), fixture(case["delivery"]))

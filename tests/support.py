@@ -23,6 +23,8 @@ _PARSERS = {T.DecimalType: Decimal, T.DateType: date.fromisoformat, T.TimestampN
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"This test needs the sample tables: set TEST_DATA_DIR to the folder that holds {scale}.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -71,12 +73,30 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_per_operator(rows: DataFrame, name: str) -> list[int]:
+    """Run a query and return how many rows left each operator of that name, the last to run first."""
+
+    def walk(node):
+        if node.nodeName() == name:
+            yield node.metrics().apply("shuffleRecordsWritten" if name == "Exchange" else "numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def sql_connection(data_dir: str):
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = table_path(data_dir, name)
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        if os.path.exists(path):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -4,9 +4,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from martwright.analytics.sketches import heavy_hitters
+from martwright.analytics.sketches import MERGE_GROUPS, heavy_hitters
 from martwright.plain_sql import plain_sql
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, rows_per_operator, sql_rows
 
 
 @pytest.mark.parametrize("job", ["approx_active_customers"])
@@ -47,3 +47,11 @@ def test_every_heavy_id_is_reported_and_no_light_one(result, folder):
 def test_heavy_ids_are_found_among_more_ids_than_the_sketch_has_counters(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 2 THEN -3 ELSE id END AS key"
     assert {row.key_id for row in heavy_hitters(spark.range(300_000).selectExpr(key), "key").collect()} == {-1, -3}
+
+
+def test_sketches_of_hundreds_of_tasks_are_merged_in_two_levels(spark):
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id < 30000 THEN -3 ELSE id END AS key"
+    found = heavy_hitters(spark.range(0, 300_000, 1, 600).selectExpr(key), "key")
+    assert rows_per_operator(found, "Exchange")[0] <= MERGE_GROUPS
+    estimates = {row.key_id: row.rows_estimate for row in found.collect()}
+    assert estimates == pytest.approx({-1: 3000, -3: 29_580}, abs=750)
