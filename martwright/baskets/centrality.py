@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.baskets.cooccurrence import Baskets
 from martwright.operators.joins import skew_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -37,7 +37,9 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.8
             .agg(F.sum("pooled").alias("drawn"))
         )
         score = isolated_score + damping * F.expr("drawn - baskets * given")
-        scores = materialize(given.join(drawn, "product_id").select(*products.columns, score.alias("score")))
+        updated = given.join(drawn, "product_id").select(*products.columns, score.alias("score"))
+        earlier, scores = scores, materialize(updated)
+        release(earlier)
 
     connected = scores.join(baskets.neighbour_counts(), "product_id").select("product_id", "neighbours", "score")
     return connected.union(products.where("weight = 0").select("product_id", F.lit(0), F.lit(isolated_score)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.baskets.cooccurrence import PAIR, Baskets
 from martwright.operators.joins import skew_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int = 20) -> DataFrame:
@@ -20,10 +20,12 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 20) -> DataFrame:
     singles = baskets.contents().select("order_id", F.array("product_id").alias("products"))
     occurrences = _occurrences(baskets, singles, level)
     while not (candidates := materialize(_candidates(level, pairs))).isEmpty():
-        occurrences = materialize(_occurrences(baskets, occurrences, candidates))
+        shorter, occurrences = occurrences, materialize(_occurrences(baskets, occurrences, candidates))
+        release(shorter, candidates)
         counts = occurrences.groupBy("products").agg(F.count("*").alias("baskets"))
-        level = counts.where(F.col("baskets") >= min_baskets)
+        level = materialize(counts.where(F.col("baskets") >= min_baskets))
         result = result.union(level)
+    release(occurrences, candidates)
     return result.selectExpr("array_join(products, ',') AS product_ids", "size(products) AS set_size", "baskets")
 
 

@@ -6,10 +6,9 @@ beyond that both sides are shuffled, and adaptive execution cuts each oversized
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
 from martwright.session import enable_skew_splitting
 
 
@@ -29,24 +28,29 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, on_day: str, valid_from: str) -> DataFrame:
     """Give each fact the columns of its key's latest version at or before `on_day`, or nulls if there is none.
 
-    `versions` has one row per key and `valid_from` date. Each version is listed under the months in which it
-    holds, so a fact meets only its own month's versions and a hot key is spread over its months. Facts after
-    the newest version's month are looked up in that month.
+    `versions` has one row per key and `valid_from` date, and all keys draw on the same few dates, such as those of
+    full extracts. A fact's day is mapped to the latest of them, which makes this an equi-join in which a hot key is
+    spread over the dates. A version is repeated only for the dates that its key misses.
     """
-    last_month = F.lit(versions.agg(month_start(F.max(valid_from))).first()[0]).cast("date")
-    valid_to = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
-    final_month = F.coalesce(month_start(F.date_sub("_valid_to", 1)), last_month)
-    months = F.sequence(month_start(valid_from), final_month, F.expr("INTERVAL 1 MONTH"))
+    days = sorted(row[0] for row in versions.select(F.unix_date(valid_from)).dropna().distinct().collect())
+    next_period = F.lead("_period", 1, len(days) + 1).over(Window.partitionBy(key).orderBy("_period"))
     periods = (
-        versions.withColumn("_valid_to", valid_to)
-        .withColumn("_month", F.explode(months))
-        .withColumnRenamed(key, "_key")
+        versions.where(F.isnotnull(valid_from))
+        .withColumn("_period", _days_reached(days, valid_from))
+        .withColumn("_period", F.sequence("_period", next_period - 1))
+        .withColumn("_period", F.explode("_period"))
     )
-    day = F.col(on_day)
-    in_force = (
-        (F.col(key) == F.col("_key"))
-        & (F.least(month_start(day), last_month) == F.col("_month"))
-        & (day >= F.col(valid_from))
-        & (F.isnull("_valid_to") | (day < F.col("_valid_to")))
-    )
-    return facts.join(periods, in_force, "left").drop("_key", "_month", "_valid_to")
+    dated = facts.withColumn("_period", _days_reached(days, on_day))
+    # Spark does not know that exploding multiplies the rows, and might otherwise broadcast them.
+    return skew_join(dated, periods.hint("merge"), [key, "_period"], "left").drop("_period")
+
+
+def _days_reached(days: Sequence[int], day: str) -> Column:
+    """How many of the sorted day numbers lie at or before a date, by binary search; 0 for a null."""
+    listed = F.from_json(F.lit(str(list(days))), "array<int>")
+    steps = F.lit([1 << bit for bit in range(len(days).bit_length(), -1, -1)])
+
+    def advance(reached: Column, step: Column) -> Column:
+        return reached + F.when(F.get(listed, reached + step - 1) <= F.unix_date(day), step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -12,7 +12,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The shop's rows compress to a few bytes each, so Spark's own limits would leave tens of millions of them to one task.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -60,24 +68,17 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost cannot be told from its input size: the session's choice, or one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Tasks for a stage whose cost cannot be told from its input size: as many as a shuffle has partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def enable_skew_splitting(spark: SparkSession) -> None:
     """Have adaptive execution split the hot partition of a join or a write, even if that costs one more shuffle.
 
-    The shop's rows compress to a few bytes each, so Spark's own limits would leave tens of millions of them to one
-    task. The pieces are 64 MB in a session of many tasks, and smaller where few tasks share little data.
+    Spark reads these settings only when a DataFrame runs, so they must outlast the call that builds it. A session
+    from `build_session` has them from the start.
     """
-    piece = f"{min(max(task_count(spark) // 2, 4), 64)}m"
-    settings = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece,
-    }
-    set_if_unset(spark, settings)
+    set_if_unset(spark, SKEW_SETTINGS)
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

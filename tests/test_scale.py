@@ -1,26 +1,31 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from martwright.baskets.centrality import copurchase_rank
+from martwright.baskets.cooccurrence import Baskets
 from martwright.catalog import all_jobs
-from martwright.models.lines import order_lines, read_staged
+from martwright.models.lines import order_lines, read_sales, read_staged
 from martwright.models.marts import orders_summary, revenue_by_category
 from martwright.models.staging import stage
-from martwright.operators.joins import skew_join
+from martwright.operators.components import connected_components
+from martwright.operators.joins import as_of_join, skew_join
 from martwright.plans.ingest import load_table
 from martwright.quality.checks import run_checks
 from martwright.quality.quarantine import with_reason
 from martwright.quality.suites import LANDING_CHECKS, unique
+from martwright.session import SKEW_SETTINGS, enable_skew_splitting, task_count
 from martwright.sources import scratch
 from martwright.sources.synthetic import SyntheticShop
 from martwright.sources.tables import read_raw
 from martwright.sources.warehouse import Warehouse
-from tests.support import final_plan
+from tests.support import final_plan, rows_per_operator
 
 
 @pytest.fixture
@@ -100,6 +105,43 @@ def test_reports_need_no_broadcast_no_single_task_and_no_python(cluster, small,
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_a_version_in_the_far_future_adds_one_row_per_key_and_no_broadcast(spark):
+    versions = spark.range(300).selectExpr("id % 100 AS key", "add_months(DATE '2025-01-01', int(id div 100)) AS start")
+    versions = versions.union(spark.sql("SELECT 0, DATE '9999-12-31'"))
+    facts = spark.range(1000).selectExpr("id % 100 AS key", "DATE '2025-02-15' AS day")
+    joined = as_of_join(facts, versions, "key", "day", "start")
+    assert rows_per_operator(joined, "Generate") == [400]
+    assert "Broadcast" not in final_plan(joined)
+
+
+def test_no_lasting_setting_depends_on_the_cores_present(spark):
+    session = spark.newSession()
+    for name in (*SKEW_SETTINGS, "spark.sql.shuffle.partitions"):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    enable_skew_splitting(session)
+    assert session.conf.getAll == {**before, **SKEW_SETTINGS}
+    assert task_count(session) == 200
+
+
+def test_loops_free_the_steps_that_they_have_left_behind(spark, small):
+    def steps_left_by(job) -> int:
+        folder = Path(spark.conf.get("spark.checkpoint.dir"), "loop", str(id(job)))
+        session = spark.newSession()
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+        session.conf.set("spark.checkpoint.dir", str(folder))
+        job(session)
+        return len(list(folder.iterdir()))
+
+    def chain(session):
+        return connected_components(session.range(64).selectExpr("id", "id + 1 AS next"))
+
+    def ranks(session):
+        return copurchase_rank(Baskets(read_sales(session, small)), iterations=5)
+
+    assert (steps_left_by(chain), steps_left_by(ranks)) == (1, 3)
+
+
 def test_a_task_that_is_run_again_is_counted_and_stored_once(spark, warehouse):
     @F.udf("long")
     def lost_at_first(number):
