@@ -18,19 +18,24 @@ def _held_emails(accounts: DataFrame) -> DataFrame:
 def near_duplicates(customers: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every pair of accounts whose emails are equal or one edit apart.
 
-    Emails are matched per block of accounts that hold them, and only matches are expanded to account pairs, in
-    tiles. An email that very many accounts share is inherently very many pairs; `email_clusters` reports that
-    case with one row per account.
+    Each distinct email is matched once, however many accounts hold it, and only matches are expanded to account
+    pairs, in tiles. An email that very many accounts share is inherently very many pairs; `email_clusters` reports
+    that case with one row per account.
     """
     holders = member_blocks(_held_emails(customers), "email", "customer_id", block_size)
-    blocks = materialize(holders.select("email", "members"))
-    across = within_one_edit(blocks, "email").selectExpr(
-        "a.members AS one", "b.members AS other", "distance", "true AS apart"
-    )
-    inside = blocks.where("size(members) > 1").selectExpr("members", "members", "0", "false")
+    blocks = materialize(holders.select("email", "blocks", "block", "members"))
+    emails = blocks.groupBy("email", "blocks").agg(F.sum(F.size("members")).alias("accounts"))
+    across = within_one_edit(emails, "email").select("a.email", "a.blocks", "b.email", "b.blocks", "distance")
+    inside = emails.where("accounts > 1").selectExpr("email", "blocks", "email", "blocks", "0")
+    # Both sides of a tile are looked up by email and block, so the holders of a hot email lie in many tasks.
+    tiles = across.union(inside).toDF("one_email", "one_block", "other_email", "other_block", "distance")
+    for side in ("one", "other"):
+        place = [f"{side}_email", f"{side}_block"]
+        tiles = tiles.withColumn(place[1], F.explode(F.sequence(F.lit(0), F.col(place[1]) - 1))).hint("merge")
+        tiles = skew_join(tiles, blocks.drop("blocks").toDF(*place, side), place)
     return (
-        pairs_of_tiles(across.union(inside), "one", "other")
-        .where("apart OR one < other")
+        pairs_of_tiles(tiles.where("distance > 0 OR one_block <= other_block"), "one", "other")
+        .where("distance > 0 OR one_block < other_block OR one < other")
         .selectExpr("least(one, other) AS customer_id", "greatest(one, other) AS other_customer_id", "distance")
     )
 

@@ -84,15 +84,15 @@ def golden_records(versions: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
-def mart_by_person(customer_mart: DataFrame, persons: DataFrame, records: DataFrame) -> DataFrame:
-    """The customer mart with each person's accounts added up, under their golden name and country."""
+def mart_by_person(sales: DataFrame, persons: DataFrame, records: DataFrame) -> DataFrame:
+    """Sales per person, under their golden name and country. An order id under two of their accounts counts once."""
     totals = (
-        customer_mart.join(persons, "customer_id")
+        skew_join(sales, persons, "customer_id")
         .groupBy("person_id")
         .agg(
-            F.count("*").alias("buying_accounts"),
-            F.sum("total_orders").alias("total_orders"),
-            total("total_revenue").alias("total_revenue"),
+            F.count_distinct("customer_id").alias("buying_accounts"),
+            F.count_distinct("order_id").alias("total_orders"),
+            total("line_total").alias("total_revenue"),
         )
     )
     named = records.selectExpr("person_id", "first_name || ' ' || last_name AS name", "country")

@@ -49,14 +49,36 @@ def test_a_golden_record_takes_the_newest_filled_value_of_the_oldest_account(ide
 
 
 @pytest.mark.parametrize("job", ["mart_revenue_by_person"])
-def test_the_mart_by_person_holds_every_account_order_and_euro_once(result, folder):
+def test_the_mart_by_person_holds_every_account_and_euro_once(result, folder):
     persons = result.to_pandas()
     accounts = pa.table(sql_connection(folder).sql(plain_sql("mart_revenue_by_customer"))).to_pandas()
     assert persons.person_id.is_unique and persons.buying_accounts.sum() == len(accounts)
-    assert persons.total_orders.sum() == accounts.total_orders.sum()
     assert persons.total_revenue.sum() == accounts.total_revenue.sum()
 
 
+def test_an_order_under_two_accounts_of_a_person_counts_once(spark, tmp_path):
+    delivery = write_delivery(
+        tmp_path,
+        raw_customers=[
+            (1, "Ada", "Lind", "ada@shop.example", "Valdorie", None),
+            (2, "Ada", "Lind", "ADA@shop.example", "Valdorie", None),
+            (3, "Bo", "Ek", "bo@shop.example", "Valdorie", None),
+        ],
+        raw_products=[(1, "Cup", "Home", "5", 1)],
+        raw_orders=[
+            (9, 1, None, "shipped", None),
+            (9, 2, None, "shipped", None),
+            (10, 2, None, "pending", None),
+            (11, 3, None, "shipped", None),
+            (12, 3, None, "cancelled", None),
+        ],
+        raw_order_items=[(1, 9, 1, 1, "5"), (2, 10, 1, 2, "3"), (3, 11, 1, 1, "7"), (4, 12, 1, 1, "100")],
+    )
+    assert bag(jobs.mart_revenue_by_person(spark, delivery)) == bag(
+        [(1, "Ada Lind", "Valdorie", 2, 2, 16), (3, "Bo Ek", "Valdorie", 1, 1, 7)]
+    )
+
+
 def test_an_email_whose_holders_span_several_blocks_gives_each_pair_once(spark, awkward):
     pairs = emails.near_duplicates(read_table(spark, awkward, "raw_customers"), block_size=1)
     assert bag(pairs) == bag(sql_rows(awkward, plain_sql("customer_near_duplicates")))
