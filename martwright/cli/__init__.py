@@ -9,18 +9,25 @@ from pyspark.sql import SparkSession
 
 from martwright.cli.commands import list_jobs
 from martwright.cli.parser import build_parser
+from martwright.identity.erasure import IncompleteErasureError
 from martwright.operators.cleaning import HeaderError
 from martwright.plans.ingest import LoadError
 from martwright.quality.checks import QualityGateError
 from martwright.session import build_session
 from martwright.sources.locations import UnknownSourceError
 from martwright.sources.warehouse import MissingTableError
-from martwright.streaming.runner import LateDeliveryError
 
 log = logging.getLogger("martwright")
 
 # Errors whose message tells the operator all there is to know, so that no traceback is shown.
-SELF_EXPLAINING = (AnalysisException, HeaderError, LateDeliveryError, LoadError, MissingTableError, UnknownSourceError)
+SELF_EXPLAINING = (
+    AnalysisException,
+    HeaderError,
+    IncompleteErasureError,
+    LoadError,
+    MissingTableError,
+    UnknownSourceError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

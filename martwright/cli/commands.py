@@ -6,6 +6,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,9 @@ from martwright.dashboard.panels import Dashboard
 from martwright.functions.csv_cells import MISSING_MARKS
 from martwright.incremental.feeds import MergedTable
 from martwright.incremental.history import CustomerHistory
-from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines
+from martwright.incremental.maintenance import CurrentShop
 from martwright.plans.build import build, read_marts, stored_datasets
+from martwright.plans.drops import checked_ledger, load_new_files
 from martwright.plans.ingest import ingest, read_landing
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import refresh
@@ -26,10 +28,11 @@ from martwright.quality.failures import FAILURES_TABLE, failing_records
 from martwright.quality.quarantine import set_aside
 from martwright.quality.reconcile import assess_counts, compare_marts
 from martwright.quality.rules import run_rules
-from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, OWN_ID, TABLE_SCHEMAS, Tables
+from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, FILE_ENTITIES, OWN_ID, TABLE_SCHEMAS, Tables
 from martwright.sources import csv_lines
 from martwright.sources.database import Database
 from martwright.sources.export import export_tables
+from martwright.sources.files import Folder
 from martwright.sources.locations import SourceLocations, UnknownSourceError
 from martwright.sources.synthetic import SyntheticShop
 from martwright.sources.tables import read_table
@@ -50,6 +53,7 @@ STREAMS = {
     "quality_hourly": (monitors.monitor_quality, ["order_updates"]),
     "stalled_orders": (monitors.flag_stalled_orders, ["order_updates"]),
     "order_item_match": (matching.match_orders_and_items, ["order_updates", "order_item_updates"]),
+    "warehouse_refresh": (loads.refresh_marts, ["order_updates", "order_item_updates"]),
 }
 
 
@@ -152,20 +156,28 @@ def run_load_files(spark: SparkSession, args: Namespace) -> None:
     csv_lines.land_lines(lines, args.table, Warehouse(spark, args.warehouse)).groupBy("problem").count().show()
 
 
+def run_load_drops(spark: SparkSession, args: Namespace) -> None:
+    """Add the order and item files that are new in a folder to the landing layer, and show the ledger of all files."""
+    present = [entity for entity in FILE_ENTITIES if Folder(spark, args.folder).exists(entity)]
+    if not present:
+        raise UnknownSourceError(f"{args.folder} has neither of the subfolders {' and '.join(FILE_ENTITIES)}.")
+    warehouse = Warehouse(spark, args.warehouse)
+    lines = (csv_lines.read_lines(spark, f"{args.folder}/{entity}", entity) for entity in present)
+    load_new_files(reduce(DataFrame.union, lines), warehouse)
+    _deliver(checked_ledger(warehouse), args)
+
+
 def run_merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a batch of a change feed into the current orders or items, which start from their landing table."""
-    _current(Warehouse(spark, args.warehouse), args.table, args.reload).merge(spark.read.parquet(args.updates))
+    """Merge a batch of a change feed into the current orders or items, which start over after each ingestion."""
+    _current(Warehouse(spark, args.warehouse), args.table, args.ids_per_bucket).merge(spark.read.parquet(args.updates))
 
 
 def run_apply_changes(spark: SparkSession, args: Namespace) -> None:
-    """Bring the customer mart and the monthly order lines up to date from all updates since the last ingestion."""
-    warehouse = Warehouse(spark, args.warehouse)
-    updates = [spark.read.parquet(path) for path in (args.order_updates, args.item_updates)]
-    changes = Changes(read_landing(warehouse), *updates)
-    for table in (CurrentCustomerMart(warehouse), MonthlyLines(warehouse)):
-        if args.reload or not table.exists():
-            table.load(changes.landed)
-        table.update(changes)
+    """Apply a batch of both feeds to the current marts and monthly lines, which start over after each ingestion."""
+    shop = CurrentShop(Warehouse(spark, args.warehouse), ids_per_bucket=args.ids_per_bucket)
+    shop.update(*(spark.read.parquet(path) for path in (args.order_updates, args.item_updates)))
+    if args.publish:
+        shop.publish_marts()
 
 
 def run_history(spark: SparkSession, args: Namespace) -> None:
@@ -182,10 +194,10 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     consume, tables = STREAMS[args.stream]
     warehouse = Warehouse(spark, args.warehouse)
     streams = [Inbox(spark, f"{args.inbox}/{name}", TABLE_SCHEMAS[name], args.format).stream() for name in tables]
-    options = _accepted_by(consume, forget_after=args.forget_after, expected_orders=args.expected_orders)
+    options = _accepted_by(consume, warehouse=warehouse, ids_per_bucket=args.ids_per_bucket)
     if consume is loads.update_category_mart:
         master_data = {name: warehouse.landing.read(name) for name in DATABASE_ENTITIES}
-        options.update(orders=_current(warehouse, "orders"), master_data=master_data)
+        options.update(orders=_current(warehouse, "orders", args.ids_per_bucket), master_data=master_data)
     consume(*streams, layer=warehouse.layer(f"stream_{args.stream}"), **options).run(args.every)
 
 
@@ -227,10 +239,9 @@ def _accepted_by(function: Callable, **options) -> dict:
     return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
 
 
-def _current(warehouse: Warehouse, entity: str, reload: bool = False) -> MergedTable:
-    table = MergedTable(warehouse, entity)
-    if reload or not table.exists():
-        table.load(warehouse.landing.read(entity).select(*ENTITY_SCHEMAS[entity].names))
+def _current(warehouse: Warehouse, entity: str, ids_per_bucket: int) -> MergedTable:
+    table = MergedTable(warehouse, entity, ids_per_bucket=ids_per_bucket)
+    table.follow_landing()
     return table
 
 

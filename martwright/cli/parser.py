@@ -6,7 +6,7 @@ from collections.abc import Callable
 from martwright.catalog import all_jobs
 from martwright.cli import commands
 from martwright.schemas import FILE_ENTITIES
-from martwright.sources.bucketed import UNKNOWN_SIZE
+from martwright.sources.bucketed import IDS_PER_BUCKET
 from martwright.sources.synthetic import SyntheticShop
 
 # Adds a command from its name, its function and the groups of options that it shares with others.
@@ -49,7 +49,7 @@ def _sources(options: ArgumentParser) -> None:
     options.add_argument("--csv", help="folder with one CSV subfolder per source, as `seed` writes it")
     options.add_argument("--orders-csv", help="CSV file or folder of orders")
     options.add_argument("--order-items-csv", help="CSV file or folder of order items")
-    options.add_argument("--missing-marks", action="store_true", help="read CSV cells such as NA or NULL as null")
+    options.add_argument("--missing-marks", action="store_true", help="read NA, NULL and the like as null in text too")
     _database(options)
 
 
@@ -58,8 +58,8 @@ def _result(options: ArgumentParser) -> None:
     options.add_argument("--rows", type=int, default=20, help="rows to print without --output")
 
 
-def _reload(options: ArgumentParser) -> None:
-    options.add_argument("--reload", action="store_true", help="start over from the landing layer, after an ingestion")
+def _buckets(options: ArgumentParser) -> None:
+    options.add_argument("--ids-per-bucket", type=int, default=IDS_PER_BUCKET, help="ids in one part of a new table")
 
 
 def _add_batch_commands(command: AddCommand) -> None:
@@ -87,6 +87,9 @@ def _add_batch_commands(command: AddCommand) -> None:
     options.add_argument("table", choices=FILE_ENTITIES)
     options.add_argument("path", help="CSV file or folder")
 
+    options = command("load-drops", commands.run_load_drops, _warehouse, _result)
+    options.add_argument("folder", help="folder whose subfolders orders and order_items receive CSV files")
+
     options = command("seed", commands.run_seed, _database)
     options.add_argument("target", help="folder for the four CSV subfolders")
     for name in ("customers", "products", "orders", "order_items", "seed"):
@@ -96,24 +99,23 @@ def _add_batch_commands(command: AddCommand) -> None:
 
 
 def _add_incremental_commands(command: AddCommand) -> None:
-    options = command("merge", commands.run_merge, _warehouse, _reload)
+    options = command("merge", commands.run_merge, _warehouse, _buckets)
     options.add_argument("table", choices=FILE_ENTITIES)
     options.add_argument("updates", help="Parquet file or folder with the batch")
 
-    options = command("apply-changes", commands.run_apply_changes, _warehouse, _reload)
-    options.add_argument("order_updates", help="Parquet file or folder with the order feed")
-    options.add_argument("item_updates", help="Parquet file or folder with the item feed")
+    options = command("apply-changes", commands.run_apply_changes, _warehouse, _buckets)
+    options.add_argument("order_updates", help="Parquet file or folder with a batch of the order feed")
+    options.add_argument("item_updates", help="Parquet file or folder with a batch of the item feed")
+    options.add_argument("--publish", action="store_true", help="let the dashboard serve the updated marts")
 
     options = command("history", commands.run_history, _warehouse)
     options.add_argument("extracts", help="Parquet file or folder with one or more extracts")
 
-    options = command("stream", commands.run_stream, _warehouse)
+    options = command("stream", commands.run_stream, _warehouse, _buckets)
     options.add_argument("stream", choices=commands.STREAMS)
     options.add_argument("--inbox", required=True, help="folder with one subfolder of arriving files per table")
     options.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    options.add_argument("--forget-after", help="most that an export can trail a newer one, such as '14 days'")
     options.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
-    options.add_argument("--expected-orders", type=int, default=UNKNOWN_SIZE, help="orders to lay new tables out for")
 
     options = command("compact", commands.run_compact, _warehouse)
     options.add_argument("layer", help="such as stream_ingest_orders; its stream must not be running")

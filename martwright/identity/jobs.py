@@ -1,10 +1,9 @@
-"""Account matching as jobs over a folder of delivered tables."""
+"""Account matching and erasure as jobs over a folder of delivered tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.identity import emails, persons
+from martwright.identity import emails, erasure, persons
 from martwright.models.lines import read_sales
-from martwright.models.marts import revenue_by_customer
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -27,7 +26,16 @@ def customer_golden_records(spark: SparkSession, data_dir: str, warehouse: str |
 def mart_revenue_by_person(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders and revenue per person, so that someone with several accounts ranks by all that they spend."""
     assignment, records = _store_persons(spark, data_dir, warehouse)
-    return persons.mart_by_person(revenue_by_customer(read_sales(spark, data_dir)), assignment, records)
+    return persons.mart_by_person(read_sales(spark, data_dir), assignment, records)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Erase the deleted accounts from the stored extracts, orders and order feed, which a first run stores."""
+    tables = erasure.AccountTables(Warehouse(spark, warehouse))
+    if not tables.exists(erasure.EXTRACTS):
+        sources = zip(erasure.TABLES, ("customer_extracts", "raw_orders", "order_updates"), strict=True)
+        tables.load({name: read_table(spark, data_dir, source) for name, source in sources})
+    return tables.erase(read_table(spark, data_dir, "raw_customers"))
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

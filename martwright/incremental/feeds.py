@@ -7,24 +7,23 @@ may come late, twice or in any order, and the table still ends up the same.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.schemas import MOMENT, OWN_ID
-from martwright.sources.bucketed import BucketedTable
-from martwright.sources.warehouse import Warehouse
+from martwright.schemas import ENTITY_SCHEMAS, MOMENT, OWN_ID
+from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
+from martwright.sources.warehouse import Layer, TableFiles, Warehouse
 
 
 @dataclass(frozen=True)
 class ExportSpans:
-    """Consecutive spans of `exported_at` of one `length`, given by the borders between them."""
+    """Consecutive spans of `exported_at` of one length, given by the borders between them."""
 
     borders: tuple[datetime, ...] = ()
-    length: timedelta = timedelta(0)
 
     @classmethod
     def covering(cls, feeds: Iterable[DataFrame], count: int = 3) -> "ExportSpans":
@@ -33,7 +32,7 @@ class ExportSpans:
         if first == last:
             return cls()
         length = (last - first) / count
-        return cls(tuple(first + length * step for step in range(1, count)), length)
+        return cls(tuple(first + length * step for step in range(1, count)))
 
     def split(self, feed: DataFrame) -> list[DataFrame]:
         """One batch per span. Together they hold each of the feed's rows exactly once."""
@@ -47,22 +46,48 @@ class ExportSpans:
 class MergedTable:
     """The stored orders or order items as of the latest updates merged into them."""
 
-    def __init__(self, warehouse: Warehouse, entity: str):
-        self._table = BucketedTable(warehouse.layer(f"current_{entity}"), entity, OWN_ID[entity])
+    def __init__(
+        self, warehouse: Warehouse, entity: str, layer: Layer | None = None, ids_per_bucket: int = IDS_PER_BUCKET
+    ):
+        layer, self._landing = layer or warehouse.layer(f"current_{entity}"), warehouse.landing
+        self._table = BucketedTable(layer, entity, OWN_ID[entity], ids_per_bucket)
 
-    def exists(self) -> bool:
-        return self._table.exists()
+    def follow_landing(self) -> None:
+        """Start over from the landing table, unless the rows already stem from the present one."""
+        name, landing = self._table.name, self._landing.snapshot()
+        base = self._landing.snapshot(self._table.note("landing_version") or 0)
+        if landing.files(name) != base.tables.get(name):
+            loaded = self.loaded(landing.read(name).select(ENTITY_SCHEMAS[name].names))
+            self._table.commit(loaded.noting(landing_version=landing.version))
 
     def load(self, exported: DataFrame) -> None:
         """Start over from a full export."""
-        rows = as_merge_target(exported.distinct(), self._table.key)
-        self._table.commit(self._table.created(rows, expected_rows=exported.count()))
+        self._table.commit(self.loaded(exported.distinct(), exported))
+
+    def loaded(self, rows: DataFrame, ids: DataFrame | None = None) -> TableFiles:
+        """A version, not yet committed, that holds just these distinct rows."""
+        return self._table.created(as_merge_target(rows, self._table.key), ids)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply one batch, reading and rewriting only the buckets that it touches."""
+        self._table.commit(self.merged(updates))
+
+    def merged(self, updates: DataFrame) -> TableFiles:
+        """The version after one batch. Only the buckets that it touches are read and rewritten."""
         table = self._table
         touched = table.buckets_of(updates.where(F.isnotnull(table.key)))
-        table.commit(table.rewritten(touched, lambda stored: merge_updates(stored, updates, table.key)))
+        return table.rewritten(touched, lambda stored: merge_updates(stored, updates, table.key))
+
+    def before_and_after(self, keys: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of some ids as they are, and as a batch whose ids are all among these would leave them."""
+        stored = self._table.rows_of(keys)
+        return live_rows(stored), live_rows(merge_updates(stored, updates, self._table.key))
+
+    def version(self) -> int:
+        return self._table.layer.snapshot().version
+
+    def written_since(self, version: int) -> DataFrame:
+        """All rows that are new or changed since a `version`, and the others of their buckets."""
+        return live_rows(self._table.written_since(version))
 
     def read(self) -> DataFrame:
         return live_rows(self._table.read())
@@ -104,8 +129,3 @@ def merge_updates(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def live_rows(target: DataFrame) -> DataFrame:
     """A merged table as its readers want it: no tombstones, and only the `update_id` of the bookkeeping."""
     return target.where("NOT is_deleted").drop("changed_at", "is_deleted")
-
-
-def after_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """A view of a table with a whole feed applied."""
-    return live_rows(merge_updates(as_merge_target(rows, key), updates, key))

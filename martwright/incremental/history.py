@@ -5,6 +5,7 @@ A period is a longest run of consecutive extracts in which a customer is present
 every window here.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -31,7 +32,8 @@ class CustomerHistory:
     def load(self, extracts: DataFrame) -> None:
         """Start over from any number of extracts, in one pass."""
         dates = extract_dates(extracts)
-        self._layer.replace(TABLE, _periods(extracts, dates), through=str(max(dates, default=date.min)))
+        history = periods(stage_customers(extracts, keep=["extracted_on"]), "customer_id", TRACKED, dates)
+        self._layer.replace(TABLE, history, through=str(max(dates, default=date.min)))
 
     def merge(self, extracts: DataFrame) -> None:
         """Add extracts in the order of their dates. Those that are already covered are skipped."""
@@ -49,18 +51,19 @@ def extract_dates(extracts: DataFrame) -> list[date]:
     return sorted(row.extracted_on for row in extracts.select("extracted_on").distinct().collect())
 
 
-def _periods(extracts: DataFrame, dates: list[date]) -> DataFrame:
-    following = literal_table(extracts.sparkSession, pairwise(dates), "extracted_on date, next_extract date")
-    timeline = Window.partitionBy("customer_id").orderBy("extracted_on")
-    state = F.struct(*TRACKED)
+def periods(extracts: DataFrame, key: str, tracked: Sequence[str], dates: Sequence[date] = ()) -> DataFrame:
+    """Each key's numbered versions of the `tracked` columns, from extracts whose `dates` may be known already."""
+    successions = pairwise(dates or extract_dates(extracts))
+    following = literal_table(extracts.sparkSession, successions, "extracted_on date, next_extract date")
+    timeline = Window.partitionBy(key).orderBy("extracted_on")
+    state = F.struct(*tracked)
     without_gap = F.lag("next_extract").over(timeline) == F.col("extracted_on")
     unchanged = F.lag(state).over(timeline) == state
     return (
-        stage_customers(extracts, keep=["extracted_on"])
-        .join(following, "extracted_on", "left")
+        extracts.join(following, "extracted_on", "left")
         .withColumn("starts", F.when(without_gap & unchanged, 0).otherwise(1))
         .withColumn("version", F.sum("starts").over(timeline).cast("int"))
-        .groupBy("customer_id", "version", *TRACKED)
+        .groupBy(key, "version", *tracked)
         .agg(F.min("extracted_on").alias("valid_from"), F.max_by("next_extract", "extracted_on").alias("valid_to"))
     )
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.incremental.feeds import ExportSpans, MergedTable
 from martwright.incremental.history import CustomerHistory, extract_dates
-from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines, monthly_comparison
-from martwright.plans.ingest import ingest, read_landing
+from martwright.incremental.maintenance import LINES_TABLE, CurrentShop, monthly_comparison
+from martwright.models.marts import CUSTOMER_MART
+from martwright.plans.ingest import ingest
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -23,21 +24,17 @@ def order_items_merge(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def customer_mart_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the customer mart, then recompute only the customers whom the change feeds touch."""
-    store = Warehouse(spark, warehouse)
-    changes, mart = _land(store, data_dir), CurrentCustomerMart(store)
-    mart.load(changes.landed)
-    mart.update(changes)
-    return mart.read().drop("refreshed_at")
+    shop = _landed_shop(Warehouse(spark, warehouse), data_dir, CUSTOMER_MART)
+    shop.update(*_feeds(spark, data_dir))
+    return shop.read(CUSTOMER_MART).drop("refreshed_at")
 
 
 def order_lines_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the order lines by month, rewrite only the months that late changes affect, and compare the two."""
-    store = Warehouse(spark, warehouse)
-    changes, lines = _land(store, data_dir), MonthlyLines(store)
-    lines.load(changes.landed)
-    before = lines.read()
-    lines.update(changes)
-    return monthly_comparison(before, lines.read())
+    shop = _landed_shop(Warehouse(spark, warehouse), data_dir, LINES_TABLE)
+    before = shop.read(LINES_TABLE)
+    shop.update(*_feeds(spark, data_dir))
+    return monthly_comparison(before, shop.read(LINES_TABLE))
 
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -57,7 +54,12 @@ def _load_and_merge(store: Warehouse, data_dir: str, entity: str, feed_name: str
     return table.read()
 
 
-def _land(store: Warehouse, data_dir: str) -> Changes:
+def _landed_shop(store: Warehouse, data_dir: str, derived: str) -> CurrentShop:
     ingest(read_raw(store.spark, data_dir), store)
-    updates = [read_table(store.spark, data_dir, feed) for feed in ("order_updates", "order_item_updates")]
-    return Changes(read_landing(store), *updates)
+    shop = CurrentShop(store, [derived])
+    shop.follow_landing()
+    return shop
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, feed) for feed in ("order_updates", "order_item_updates")]

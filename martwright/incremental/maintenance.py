@@ -1,128 +1,224 @@
-"""Bringing the customer mart and the monthly order lines up to date from the two change feeds.
+"""Keeping the marts and the monthly order lines current from batches of the two change feeds.
 
-Both take the landed tables and all updates since that landing. They recompute what those updates touch, so a
-repeated run changes nothing, and the result always equals a full rebuild.
+Everything that is derived from the order lines is a sum over orders. So a batch builds the lines of just the orders
+that it touches, as they were and as they are now, and each derived table takes the former out and puts the latter
+in. The result always equals a full rebuild, in whatever order and however often the batches come.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import total_or_zero
-from martwright.incremental.feeds import after_updates
-from martwright.models.lines import order_lines
-from martwright.models.marts import CUSTOMER_MART, revenue_by_customer, stamped
-from martwright.models.staging import stage, stage_orders
-from martwright.operators.differences import compare_rows, count_on_both_sides
+from martwright.functions.logic import any_of
+from martwright.functions.money import sum_or_zero, total_or_zero
+from martwright.incremental.feeds import MergedTable
+from martwright.models.lines import earns_revenue, order_lines
+from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, stamped
+from martwright.models.staging import stage
 from martwright.operators.joins import skew_join
-from martwright.schemas import Tables
-from martwright.sources.bucketed import BucketedTable
-from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Warehouse
+from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, FILE_ENTITIES
+from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
+from martwright.sources.scratch import materialize, scratch_scope
+from martwright.sources.warehouse import Layer, Snapshot, TableFiles, Warehouse, Writes
 
 LINES_TABLE = "order_lines"
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The four landing tables, and every update of orders and items since they were loaded."""
-
-    landed: Tables
-    order_updates: DataFrame
-    item_updates: DataFrame
-
-    def touched_orders(self) -> DataFrame:
-        """The orders that were updated, or that an updated item belongs or ever belonged to."""
-        former = _among(self.landed["order_items"], self.item_updates, "item_id")
-        return _ids("order_id", self.order_updates, self.item_updates, former)
-
-    def touched_customers(self) -> DataFrame:
-        """The customers that a touched order belongs or ever belonged to."""
-        former = _among(self.landed["orders"], self.touched_orders(), "order_id")
-        return _ids("customer_id", self.order_updates, former)
-
-    def current_lines(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The order lines, after the updates, of only the wanted orders or customers."""
-        orders = materialize(_among(after_updates(self.landed["orders"], self.order_updates, "order_id"), wanted, key))
-        items = after_updates(_among(self.landed["order_items"], orders, "order_id"), self.item_updates, "item_id")
-        return order_lines(stage({**self.landed, "orders": orders, "order_items": items}))
-
-    def months_of(self, orders: DataFrame) -> list[str]:
-        """The months in which the given orders are or ever were dated."""
-        versions = _among(self.landed["orders"], orders, "order_id").unionByName(
-            self.order_updates, allowMissingColumns=True
+class CurrentShop:
+    """The orders and items as of the updates applied so far, and the `derived` tables, in one layer and one commit.
+
+    Items are stored twice, divided by their own id and by their order's, so that a batch finds both an item's former
+    order and an order's other items without reading any bucket that it does not touch.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        derived: Sequence[str] = (*MARTS, LINES_TABLE),
+        layer: Layer | None = None,
+        ids_per_bucket: int = IDS_PER_BUCKET,
+    ):
+        self.layer, self._warehouse = layer or warehouse.layer("current_marts"), warehouse
+        self._merged = {name: MergedTable(warehouse, name, self.layer, ids_per_bucket) for name in FILE_ENTITIES}
+        self._by_order = BucketedTable(self.layer, "items_by_order", "order_id", ids_per_bucket)
+        self._derived = {
+            name: _MonthlyLines(self.layer) if name == LINES_TABLE else _SummedMart(self.layer, name, ids_per_bucket)
+            for name in derived
+        }
+
+    def follow_landing(self) -> None:
+        """Start over from the landing tables, unless all tables already stem from the present ones."""
+        landing, base = self._warehouse.landing.snapshot(), self._base()
+        same_base = all(landing.files(name) == base.tables.get(name) for name in ENTITY_SCHEMAS)
+        if same_base and self._by_order.note("derived") == list(self._derived):
+            return
+        landed = {name: landing.read(name).select(schema.names) for name, schema in ENTITY_SCHEMAS.items()}
+        with scratch_scope():
+            lines = order_lines(stage(landed)).withColumn("sign", F.lit(1))
+            lines = materialize(lines) if len(self._derived) > 1 else lines
+            writes = {
+                **{name: partial(table.loaded, landed[name]) for name, table in self._merged.items()},
+                self._by_order.name: partial(self._by_order.created, _placed(landed["order_items"])),
+                **{name: partial(table.created, lines) for name, table in self._derived.items()},
+            }
+            self.layer.apply(writes, landing_version=landing.version, derived=list(self._derived))
+
+    def update(self, order_updates: DataFrame, item_updates: DataFrame) -> None:
+        """Apply one batch of each feed; after a new ingestion, to the newly landed tables."""
+        self.follow_landing()
+        with scratch_scope():
+            self.layer.apply(self.changes(order_updates, item_updates))
+
+    def changes(self, order_updates: DataFrame, item_updates: DataFrame) -> Writes:
+        """The writes that apply one batch of each feed."""
+        orders, items = self._merged["orders"], self._merged["order_items"]
+        moves = materialize(_net(_signed(*map(_placed, items.before_and_after(item_updates, item_updates)))))
+        touched = materialize(order_updates.select("order_id").dropna().union(moves.select("order_id")).distinct())
+        leaving, joining = (moves.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
+        items_before = materialize(self._by_order.rows_of(touched))
+        items_after = items_before.exceptAll(leaving.select(items_before.columns)).unionByName(joining)
+
+        master_data = {name: self._base().read(name) for name in DATABASE_ENTITIES}
+        versions = zip(orders.before_and_after(touched, order_updates), (items_before, items_after), strict=True)
+        lines = materialize(
+            _signed(*(order_lines(stage({**master_data, "orders": own, "order_items": its})) for own, its in versions))
         )
-        return _months(_with_month(stage_orders(versions)))
+        return {
+            "orders": partial(orders.merged, order_updates),
+            "order_items": partial(items.merged, item_updates),
+            self._by_order.name: partial(self._by_order.changed, leaving, joining),
+            **{name: partial(table.updated, lines) for name, table in self._derived.items()},
+        }
 
+    def read(self, name: str) -> DataFrame:
+        """One of the derived tables."""
+        return self.layer.open(name, self._derived[name].visible(self.layer.snapshot().files(name)))
 
-def _ids(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    ids = first.select(key)
-    for rows in others:
-        ids = ids.union(rows.select(key))
-    return ids.dropna().distinct()
+    def publish_marts(self) -> None:
+        """Let the dashboard serve the three marts as they are now. It reads their files where they lie."""
+        current = self.layer.snapshot()
+        marts = {name: self.layer.lent(self._derived[name].visible(current.files(name))) for name in MARTS}
+        if any(self._warehouse.analytics.snapshot().tables.get(name) != files for name, files in marts.items()):
+            self._warehouse.analytics.commit(marts)
 
+    def _base(self) -> Snapshot:
+        """The landing layer as it was when the tables were loaded from it."""
+        return self._warehouse.landing.snapshot(self._by_order.note("landing_version") or 0)
 
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return skew_join(rows, _ids(key, wanted), key, "left_semi")
 
+def _placed(items: DataFrame) -> DataFrame:
+    """The items that can be part of a line."""
+    return items.select(ENTITY_SCHEMAS["order_items"].names).dropna(subset=["item_id", "order_id"])
 
-class CurrentCustomerMart:
-    """The customer mart, stored in buckets of customers so that an update rewrites only those it touches."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._table = BucketedTable(warehouse.layer("current_marts"), CUSTOMER_MART, "customer_id")
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
-    def exists(self) -> bool:
-        return self._table.exists()
 
-    def load(self, landed: Tables) -> None:
-        rows = stamped(revenue_by_customer(order_lines(stage(landed))))
-        self._table.commit(self._table.created(rows, expected_rows=landed["customers"].count()))
+def _net(signed: DataFrame) -> DataFrame:
+    """The rows that are taken out more or less often than they are put in."""
+    return signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
-    def update(self, changes: Changes) -> None:
-        """Recompute the touched customers, and insert, replace or delete those rows that turn out to differ."""
-        customers = materialize(changes.touched_customers())
-        recomputed = revenue_by_customer(changes.current_lines(customers, "customer_id"))
-        differing = materialize(compare_rows(recomputed, self._table.rows_of(customers), "customer_id").drop("was"))
-        rows = stamped(differing.where("difference != 'removed'").select("customer_id", "now.*"))
-        self._table.commit(self._table.with_keys_replaced(differing, rows))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+@dataclass(frozen=True)
+class _MartShape:
+    """A mart's groups, whether it counts only sales, and its columns in terms of the running sums."""
+
+    keys: tuple[str, ...]
+    sales_only: bool
+    columns: dict[str, str]
+
+
+_REVENUE = "IF(_amounts > 0, _revenue, NULL)"
+_MEAN_AMOUNT = "try_divide(double(_revenue), _amounts)"
+_SHAPES = {
+    CUSTOMER_MART: _MartShape(
+        ("customer_id", "customer_name", "country"),
+        True,
+        {"total_orders": "_orders", "total_revenue": _REVENUE, "avg_order_value": _MEAN_AMOUNT},
+    ),
+    CATEGORY_MART: _MartShape(
+        ("category",),
+        True,
+        {"total_orders": "_orders", "units_sold": "IF(_quantities > 0, _units, NULL)", "total_revenue": _REVENUE},
+    ),
+    STATUS_MART: _MartShape(("status",), False, {"nb_orders": "_orders", "revenue": _REVENUE}),
+}
+_COUNTS = ("_orders", "_units", "_quantities", "_amounts")
+
+
+class _SummedMart:
+    """A mart stored with the sums and counts behind it, which tell when a sum turns null or a group empty."""
+
+    def __init__(self, layer: Layer, name: str, ids_per_bucket: int):
+        self._layer, self._name, self._shape = layer, name, _SHAPES[name]
+        self._buckets = BucketedTable(layer, name, "customer_id", ids_per_bucket) if name == CUSTOMER_MART else None
+
+    def created(self, lines: DataFrame) -> TableFiles:
+        rows = self._mart_rows(self._sums(lines))
+        return self._buckets.created(materialize(rows)) if self._buckets else self._layer.write(self._name, rows)
+
+    def updated(self, lines: DataFrame) -> TableFiles:
+        """Add the signed lines. Of the customers, only those whose figures change are read and written."""
+        changes = self._sums(lines).where(any_of(F.col(name) != 0 for name in (*_COUNTS, "_revenue")))
+        if not self._buckets:
+            return self._layer.write(self._name, self._added(self._layer.read(self._name), changes))
+        changes = materialize(changes)
+        stale = materialize(self._buckets.rows_of(changes))
+        return self._buckets.changed(stale, self._added(stale, changes))
+
+    def visible(self, files: TableFiles) -> TableFiles:
+        return files.showing([*self._shape.keys, *self._shape.columns, "refreshed_at"])
+
+    def _sums(self, lines: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        per_sign = (
+            lines.where(earns_revenue() if self._shape.sales_only else F.lit(True))
+            .groupBy(*self._shape.keys, sign)
+            .agg(
+                (sign * F.count_distinct("order_id")).alias("_orders"),
+                (sign * F.sum("quantity")).alias("_units"),
+                (sign * F.count("quantity")).alias("_quantities"),
+                (sign * F.count("line_total")).alias("_amounts"),
+                F.sum(sign * F.col("line_total")).alias("_revenue"),
+            )
+        )
+        return self._totals(per_sign)
 
+    def _added(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._mart_rows(self._totals(stored.select(changes.columns).union(changes)))
 
-class MonthlyLines:
-    """The order lines, stored by `order_month`: 'YYYY-MM', or 'unknown' for lines without a date."""
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        counts = (sum_or_zero(name).alias(name) for name in _COUNTS)
+        return parts.groupBy(*self._shape.keys).agg(*counts, total_or_zero("_revenue").alias("_revenue"))
 
-    def __init__(self, warehouse: Warehouse):
-        self._layer = warehouse.layer("current_lines")
+    def _mart_rows(self, sums: DataFrame) -> DataFrame:
+        columns = {name: F.expr(formula) for name, formula in self._shape.columns.items()}
+        return stamped(sums.where("_orders > 0").withColumns(columns))
 
-    def exists(self) -> bool:
-        return self._layer.exists(LINES_TABLE)
 
-    def load(self, landed: Tables) -> None:
-        self._layer.replace(LINES_TABLE, _with_month(order_lines(stage(landed))), partition_by="order_month")
+class _MonthlyLines:
+    """The order lines, stored by `order_month`: 'YYYY-MM', or 'unknown' for lines without a date."""
 
-    def update(self, changes: Changes) -> list[str]:
-        """Rewrite the months in which the updates change a line, and return their names.
+    def __init__(self, layer: Layer):
+        self._layer = layer
 
-        Only the months of the touched orders are read. One that is left without lines leaves the table.
-        """
-        before = self._layer.snapshot()
-        touched = materialize(changes.touched_orders())
-        fresh = materialize(_with_month(changes.current_lines(touched, "order_id")))
-        stale = skew_join(before.read(LINES_TABLE, changes.months_of(touched)), touched, "order_id", "left_semi")
-        months = _months(count_on_both_sides(stale, fresh).where("left_copies != right_copies"))
+    def created(self, lines: DataFrame) -> TableFiles:
+        return self._layer.write(LINES_TABLE, _with_month(lines).drop("sign"), partition_by="order_month")
 
-        kept = skew_join(before.read(LINES_TABLE, months), touched, "order_id", "left_anti")
-        lines = kept.unionByName(fresh.where(F.col("order_month").isin(months)))
-        rewritten = self._layer.write(LINES_TABLE, lines, partition_by="order_month")
-        self._layer.commit({LINES_TABLE: before.files(LINES_TABLE).without(months).plus(rewritten)})
-        return months
+    def updated(self, lines: DataFrame) -> TableFiles:
+        """Rewrite only the months in which a line changes. One that is left without lines leaves the table."""
+        before, lines = self._layer.snapshot(), _with_month(lines)
+        months = [row.order_month for row in _net(lines).select("order_month").distinct().collect()]
+        kept = skew_join(before.read(LINES_TABLE, months), lines.select("order_id").distinct(), "order_id", "left_anti")
+        fresh = lines.where((F.col("sign") > 0) & F.col("order_month").isin(months)).drop("sign")
+        return before.files(LINES_TABLE).without(months).plus(self.created(kept.unionByName(fresh)))
 
-    def read(self) -> DataFrame:
-        return self._layer.read(LINES_TABLE)
+    def visible(self, files: TableFiles) -> TableFiles:
+        return files
 
 
 def _with_month(lines: DataFrame) -> DataFrame:
@@ -130,17 +226,16 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_month", F.coalesce(month, F.lit("unknown")))
 
 
-def _months(rows: DataFrame) -> list[str]:
-    return sorted(row.order_month for row in rows.select("order_month").distinct().collect())
-
-
 def monthly_comparison(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and revenue per month in two versions of the stored lines."""
-    both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
-    is_after, amount = F.col("is_after"), F.col("line_total")
-    return both.groupBy("order_month").agg(
-        F.count_if(~is_after).alias("lines_before"),
-        F.count_if(is_after).alias("lines_after"),
-        total_or_zero(F.when(~is_after, amount)).alias("revenue_before"),
-        total_or_zero(F.when(is_after, amount)).alias("revenue_after"),
+    is_after, amount = F.col("sign") > 0, F.col("line_total")
+    return (
+        _signed(before, after)
+        .groupBy("order_month")
+        .agg(
+            F.count_if(~is_after).alias("lines_before"),
+            F.count_if(is_after).alias("lines_after"),
+            total_or_zero(F.when(~is_after, amount)).alias("revenue_before"),
+            total_or_zero(F.when(is_after, amount)).alias("revenue_after"),
+        )
     )

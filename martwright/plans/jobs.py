@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from martwright.dashboard.panels import Dashboard
 from martwright.functions.logic import any_null
 from martwright.operators.cleaning import count_copies, without_copies
+from martwright.operators.ordered import with_position
 from martwright.operators.unions import labelled_union
 from martwright.plans.build import build, control_totals, read_marts
+from martwright.plans.drops import checked_ledger, load_new_files
 from martwright.plans.ingest import ingest, load_counted, load_table, read_landing
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import refresh
@@ -43,6 +45,18 @@ def ingest_sources(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return labelled_union("table_name", summaries)
 
 
+def ingest_file_drops(spark: SparkSession, data_dir: str, warehouse: str | None = None, runs: int = 3) -> DataFrame:
+    """Land the order and item files in several runs, each offered all files so far, and account for every line."""
+    store, lines = Warehouse(spark, warehouse), read_table(spark, data_dir, "csv_lines")
+    files = with_position(lines.select("file_name").distinct(), ["file_name"])
+    count = files.count()
+    last_of_runs = files.where(F.col("position").isin([count * run // runs for run in range(1, runs)]))
+    for last in sorted(row.file_name for row in last_of_runs.collect()):
+        load_new_files(lines.where(F.col("file_name") <= last), store)
+    load_new_files(lines, store)
+    return checked_ledger(store)
+
+
 def landing_dedupe_items(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Reload the landed order items without their exact copies, showing how often each row was delivered."""
     counted = materialize(count_copies(read_table(spark, data_dir, "raw_order_items")))

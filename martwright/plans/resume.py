@@ -1,6 +1,7 @@
 """Loading and building in a way that can be stopped at any point and picked up again."""
 
 from collections.abc import Iterable, Iterator
+from datetime import datetime
 
 from martwright.models.marts import MARTS, MartBuild
 from martwright.models.staging import stage
@@ -15,7 +16,7 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
     A table's commit records the run that wrote it. Files of an interrupted write were never committed, so that
     table is simply written again. Use a new `run_id` for each new delivery of the sources.
 
-    Each mart becomes visible as soon as it is stored, so until the run ends readers may see marts of two builds.
+    A finished mart is first recorded in the layer `drafts`. Readers get all three in one commit, at the end.
     """
 
     def outstanding(layer: Layer, names: Iterable[str]) -> list[str]:
@@ -26,8 +27,14 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
         load_table(name, sources[name], warehouse, run_id=run_id)
         yield name
 
-    if names := outstanding(warehouse.analytics, MARTS):
-        marts = MartBuild(stage(read_landing(warehouse)), warehouse.analytics, names)
+    drafts, served = warehouse.layer("drafts"), warehouse.analytics
+    if names := outstanding(drafts, MARTS):
+        marts = MartBuild(stage(read_landing(warehouse)), served, names)
+        for finished in MARTS.keys() - names:
+            marts.refreshed_at = datetime.fromisoformat(drafts.snapshot().files(finished).notes["built_at"])
         for name in names:
-            warehouse.analytics.commit({name: marts.write(name, run_id=run_id)})
+            written = marts.write(name, run_id=run_id, built_at=marts.refreshed_at.isoformat())
+            drafts.commit({name: served.lent(written)})
             yield name
+    if outstanding(served, MARTS):
+        served.commit(drafts.snapshot().tables)

@@ -1,58 +1,73 @@
 """Stored tables divided by id, so that a change reads and rewrites only the part it falls in."""
 
-from collections.abc import Callable
-from math import ceil
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import skew_join
+from martwright.functions.logic import any_of
+from martwright.operators.differences import count_on_both_sides
 from martwright.session import enable_skew_splitting
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
 
 BUCKET = "bucket"
-ROWS_PER_BUCKET = 10_000_000
-MIN_BUCKETS, MAX_BUCKETS = 4, 4096
-# The number of rows planned for when a table starts empty, as a stream's does.
-UNKNOWN_SIZE = 1_000_000_000
+IDS_PER_BUCKET = 1 << 22
+# A bucket that has been appended to this often is rewritten as one by the next write.
+MAX_WRITES_PER_BUCKET = 8
 
-
-def _layout_for(expected_rows: int) -> dict[str, int]:
-    """The number of `buckets`, and how many consecutive ids make a `block`."""
-    buckets = min(max(ceil(expected_rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-    return {"buckets": buckets, "block": max(ceil(expected_rows / buckets), 1)}
+# A new table gets wider buckets while it has more than these, or more than a few that are nearly empty.
+_MAX_FIRST_BUCKETS, _FEW_BUCKETS, _NEARLY_EMPTY_ROWS = 4096, 64, 100_000
+_MAX_PUSHED_RANGES = 32
 
 
 class BucketedTable:
-    """A table whose partitions hold blocks of consecutive ids.
+    """A table whose partitions each hold one range of consecutive ids.
 
     Ids rise with time and most changes concern recent rows, so a batch touches few buckets, where a hash of the
-    id would touch them all. The blocks wrap around a fixed number of buckets, which keeps sparse ids from making
-    countless folders.
+    id would touch them all. A bucket never gets further ids, so its size does not depend on the table's history.
 
     Writing methods return the table's next version, for the caller to commit along with other tables.
-    `expected_rows` sets the layout of a table that does not exist yet; later versions keep it.
+    `ids_per_bucket` applies to a table that does not exist yet; later versions keep the width of the first.
     """
 
-    def __init__(self, layer: Layer, name: str, key: str, expected_rows: int = UNKNOWN_SIZE):
+    def __init__(self, layer: Layer, name: str, key: str, ids_per_bucket: int = IDS_PER_BUCKET):
         self.layer, self.name, self.key = layer, name, key
-        self._expected_rows = expected_rows
+        self._ids_per_bucket = ids_per_bucket
 
     def exists(self) -> bool:
         return self.layer.exists(self.name)
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+    def note(self, name: str):
+        """A value that was committed along with the table, or None."""
+        return self._stored().notes.get(name) if self.exists() else None
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         return self.layer.read(self.name, buckets).drop(BUCKET)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows in all files that an earlier commit of the layer did not have, and so every row changed since."""
+        earlier, stored = self.layer.snapshot(version).tables.get(self.name), self._stored()
+        newer = sorted(set(stored.folders) - set(earlier.folders if earlier else ()))
+        return self.layer.open(self.name, replace(stored, folders=newer)).drop(BUCKET)
+
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows' keys fall in: at most `MAX_BUCKETS` numbers."""
-        return [row[0] for row in rows.select(self._bucket(self._layout())).distinct().collect()]
+        return [row[0] for row in rows.select(self._bucket(self._width())).distinct().collect()]
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys, of which null may be one. Only their buckets are read."""
+        """The stored rows of some keys, of which null may be one.
+
+        Only their buckets are read, and in these only the row groups and pages between their least and greatest.
+        """
         enable_skew_splitting(self.layer.spark)
-        wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
-        return self.read(self.buckets_of(keys)).join(wanted, F.expr(f"`{self.key}` <=> _wanted"), "left_semi")
+        key = F.col(self.key)
+        spans = keys.groupBy(self._bucket(self._width())).agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+        stored = self.read([bucket for bucket, *_ in spans])
+        if len(spans) <= _MAX_PUSHED_RANGES:
+            in_spans = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null in spans)
+            stored = stored.where(any_of(in_spans))
+        return stored.join(keys.select(key.alias("_wanted")).distinct(), key.eqNullSafe(F.col("_wanted")), "left_semi")
 
     def with_stored_rows(self, arriving: DataFrame, keys: DataFrame) -> DataFrame:
         """The `arriving` rows together with the stored rows of `keys`, told apart by `is_stored`."""
@@ -66,43 +81,50 @@ class BucketedTable:
         both = self.with_stored_rows(rows, keys=rows).groupBy(*rows.columns)
         return both.agg(F.bool_or("is_stored").alias("_seen")).where("NOT _seen").drop("_seen")
 
-    def created(self, rows: DataFrame, expected_rows: int | None = None) -> TableFiles:
-        """A version that holds only `rows`, in a new layout."""
-        return self._write(rows, _layout_for(expected_rows or self._expected_rows))
+    def created(self, rows: DataFrame, ids: DataFrame | None = None) -> TableFiles:
+        """A version that holds only `rows`. Sparse ids get wider buckets; `ids` may tell them at less cost."""
+        width = self._ids_per_bucket
+        while True:
+            buckets, count = (ids or rows).agg(F.approx_count_distinct(self._bucket(width)), F.count("*")).first()
+            if buckets <= min(max(count // _NEARLY_EMPTY_ROWS, _FEW_BUCKETS), _MAX_FIRST_BUCKETS):
+                return self._write(rows, width)
+            width *= 16
 
     def appended(self, rows: DataFrame) -> TableFiles:
-        """A version with `rows` added as new files; nothing is read or rewritten."""
-        stored = self._stored()
-        return self.created(rows) if stored is None else stored.plus(self._write(rows, self._layout()))
+        """A version with `rows` added as new files."""
+        return self.rewritten([], rows.unionByName) if self.exists() else self.created(rows)
 
     def rewritten(self, buckets: list[int], change: Callable[[DataFrame], DataFrame]) -> TableFiles:
-        """A version in which the given buckets hold what `change` makes of their rows."""
-        changed = self._write(change(self.read(buckets)), self._layout(), len(buckets))
-        return self._stored().without(buckets).plus(changed)
+        """A version with `change` applied to the rows of the given buckets, and of any that are due to be merged."""
+        stored = self._stored()
+        due = [int(one) for one, writes in stored.writes_per_partition().items() if writes >= MAX_WRITES_PER_BUCKET]
+        return stored.without(buckets + due).plus(self._write(change(self.read(buckets + due)), self._width()))
+
+    def changed(self, removed: DataFrame, added: DataFrame) -> TableFiles:
+        """A version without some of its rows and with others. Only buckets that lose a row are rewritten."""
+        if not self.exists() or not (buckets := self.buckets_of(removed)):
+            return self.appended(added)
+        return self.rewritten(buckets, lambda rows: rows.exceptAll(removed.select(rows.columns)).unionByName(added))
 
     def with_keys_replaced(self, keys: DataFrame, rows: DataFrame) -> TableFiles:
-        """A version without the stored rows of `keys`, and with `rows`. Only the keys' buckets are rewritten."""
+        """A version in which `keys` have just `rows`, all distinct. Rows that stay the same cause no rewriting."""
         if not self.exists():
-            return self.created(rows)
-        keys = keys.select(self.key).distinct()
-        return self.rewritten(
-            self.buckets_of(keys), lambda stored: rows.unionByName(skew_join(stored, keys, self.key, "left_anti"))
-        )
+            return self.created(rows, keys)
+        sides = materialize(count_on_both_sides(self.rows_of(keys), rows).where("left_copies != right_copies"))
+        return self.changed(*(sides.where(f"{side}_copies > 0").select(rows.columns) for side in ("left", "right")))
 
     def commit(self, version: TableFiles) -> None:
         self.layer.commit({self.name: version})
 
-    def _stored(self) -> TableFiles | None:
-        return self.layer.snapshot().tables.get(self.name)
+    def _stored(self) -> TableFiles:
+        return self.layer.snapshot().files(self.name)
 
-    def _layout(self) -> dict[str, int]:
-        stored = self._stored()
-        return _layout_for(self._expected_rows) if stored is None else stored.notes["layout"]
+    def _width(self) -> int:
+        return self._stored().notes["ids_per_bucket"]
 
-    def _bucket(self, layout: dict[str, int]) -> Column:
-        return F.expr(f"int(pmod(coalesce(`{self.key}`, 0) div {layout['block']}, {layout['buckets']}))")
+    def _bucket(self, width: int) -> Column:
+        return F.expr(f"coalesce(`{self.key}`, 0) div {width}")
 
-    def _write(self, rows: DataFrame, layout: dict[str, int], bucket_count: int | None = None) -> TableFiles:
-        rebalance = (bucket_count or layout["buckets"]) > MIN_BUCKETS
-        bucketed = rows.withColumn(BUCKET, self._bucket(layout))
-        return self.layer.write(self.name, bucketed, BUCKET, rebalance, layout=layout)
+    def _write(self, rows: DataFrame, width: int) -> TableFiles:
+        bucketed = rows.withColumn(BUCKET, self._bucket(width))
+        return self.layer.write(self.name, bucketed, BUCKET, sort_by=[self.key], ids_per_bucket=width)

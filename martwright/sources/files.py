@@ -65,15 +65,23 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new subfolder with a fresh name. It alone is removed: by `discard`, or else when the application ends."""
+class NewFolder(Folder):
+    """A subfolder that is made here under a fresh name. Only such a folder can be removed again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._created = self._hadoop_path(self.path)
         self._storage.mkdirs(self._created)
-        self._storage.deleteOnExit(self._created)
 
     def discard(self) -> None:
         self._storage.delete(self._created, True)
         self._storage.cancelDeleteOnExit(self._created)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, unless it was discarded before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._storage.deleteOnExit(self._created)

@@ -8,15 +8,14 @@ table of a layer. Readers see a whole commit or none of it. A layer has one writ
 import json
 import threading
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.session import enable_skew_splitting
-from martwright.sources.files import Folder
+from martwright.session import enable_skew_splitting, side_by_side
+from martwright.sources.files import Folder, NewFolder
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import literal_table
 
@@ -29,12 +28,13 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where one version of a table lies. `folders` are relative to the table's own folder."""
+    """Where one version of a table lies: in `folders` of the table's own, in its layer or in the layer `home`."""
 
     schema: dict
     folders: list[str]
     notes: dict = field(default_factory=dict)
     partition_by: str | None = None
+    home: str | None = None
 
     def only(self, partitions: Collection) -> "TableFiles":
         """The folders of the given values of `partition_by`."""
@@ -46,6 +46,14 @@ class TableFiles:
         dropped = set(self.only(partitions).folders)
         return replace(self, folders=[name for name in self.folders if name not in dropped])
 
+    def writes_per_partition(self) -> Counter[str]:
+        return Counter(map(_partition_of, self.folders))
+
+    def showing(self, columns: Collection[str]) -> "TableFiles":
+        """The same folders, of which readers see only some columns."""
+        shown = [column for column in self.schema["fields"] if column["name"] in columns]
+        return replace(self, schema={**self.schema, "fields": shown})
+
     def noting(self, **notes) -> "TableFiles":
         """The same folders, with more small values that are committed along with them."""
         return replace(self, notes={**self.notes, **notes})
@@ -55,6 +63,10 @@ class TableFiles:
         return replace(more, folders=self.folders + more.folders, notes={**self.notes, **more.notes})
 
 
+# For each table that a step changes, the function that writes its next version.
+Writes = Mapping[str, Callable[[], TableFiles]]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A layer as of one commit. It stays readable while later commits are made."""
@@ -107,24 +119,21 @@ class Layer:
         return self.snapshot().read(name, partitions)
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True, **notes
+        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = (), **notes
     ) -> TableFiles:
         """Write rows where no reader looks until they are committed.
 
-        Values of `partition_by` become folder names, so they must be plain: numbers, dates or simple words.
-        `rebalance` gives a small partition one file and spreads a large one over many tasks. It costs a shuffle,
-        which a write to very few partitions can do without.
+        Values of `partition_by` become folder names, so they must be plain: numbers, dates or simple words. A small
+        partition gets one file and a large one is spread over many tasks. Its files are ordered by `sort_by`.
         """
-        folder = f"write=w{uuid4().hex}"
-        target = f"{self.path}/{name}/{folder}"
+        folder = self._new_folder(name)
         if partition_by is None:
-            rows.write.parquet(target)
-            return TableFiles(rows.schema.jsonValue(), [folder], notes)
-        if rebalance:
-            enable_skew_splitting(rows.sparkSession)
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.partitionBy(partition_by).parquet(target)
-        partitions = [f"{folder}/{found}" for found in Folder(self.spark, target).names(f"{partition_by}=*")]
+            rows.write.parquet(folder.path, "append")
+            return TableFiles(rows.schema.jsonValue(), [folder.name], notes)
+        enable_skew_splitting(rows.sparkSession)
+        dealt = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+        dealt.write.parquet(folder.path, "append", partition_by)
+        partitions = [f"{folder.name}/{found}" for found in folder.names(f"{partition_by}=*")]
         return TableFiles(rows.schema.jsonValue(), partitions, notes, partition_by)
 
     def appended(self, name: str, rows: DataFrame) -> TableFiles:
@@ -137,12 +146,16 @@ class Layer:
         schema = StructType.fromJson(files.schema)
         if not files.folders:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        reader = self.spark.read.schema(schema).option("basePath", self._table_path(name, files))
         return reader.parquet(*self.paths(name, files)).selectExpr(*[f"`{column}`" for column in schema.names])
 
     def paths(self, name: str, files: TableFiles) -> list[str]:
         """The Parquet folders of one version of a table, which any other tool can read too."""
-        return [f"{self.path}/{name}/{folder}" for folder in files.folders]
+        return [f"{self._table_path(name, files)}/{folder}" for folder in files.folders]
+
+    def lent(self, files: TableFiles) -> TableFiles:
+        """A version written in this layer, in the form in which another layer can commit it without a copy."""
+        return replace(files, home=self.name)
 
     def commit(self, tables: Mapping[str, TableFiles]) -> None:
         """Make the given versions visible together. The layer's other tables stay as they are."""
@@ -151,6 +164,10 @@ class Layer:
             content = {name: asdict(files) for name, files in {**current.tables, **tables}.items()}
             self._commits.create_text(_commit_name(current.version + 1), json.dumps(content))
 
+    def apply(self, writes: Writes, **notes) -> None:
+        """Run the writes side by side, and commit them together with the same notes on each."""
+        self.commit({name: files.noting(**notes) for name, files in side_by_side(self.spark, writes).items()})
+
     def replace(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Replace a table, or create it, and return it as stored. The options are those of `write`."""
         files = self.write(name, rows, **options)
@@ -161,11 +178,11 @@ class Layer:
         """Rewrite what many small appends have added into few large files. The rest of the table is not touched."""
         stored = self.snapshot().files(name)
         if stored.partition_by:
-            writes = Counter(map(_partition_of, stored.folders))
+            writes = stored.writes_per_partition()
             scattered = [folder for folder in stored.folders if writes[_partition_of(folder)] > 1]
         else:
             scattered = stored.folders[stored.notes.get("compact_folders", 0) :]
-        if len(scattered) < 2:
+        if len(scattered) < 2 or stored.home not in (None, self.name):
             return
         rows = self.open(name, replace(stored, folders=scattered))
         rewritten = self.write(name, rows if stored.partition_by else rows.hint("rebalance"), stored.partition_by)
@@ -178,6 +195,12 @@ class Layer:
         table = Folder(self.spark, f"{self.path}/{name}")
         return [f"{table.path}/{folder}" for folder in table.names("write=*") if folder not in used]
 
+    def _new_folder(self, name: str) -> NewFolder:
+        return NewFolder(self.spark, f"{self.path}/{name}", "write=w")
+
+    def _table_path(self, name: str, files: TableFiles) -> str:
+        return f"{self.path.removesuffix(self.name)}{files.home or self.name}/{name}"
+
     def _latest_version(self) -> int:
         """A stream makes very many commits, so they are listed once and then followed one by one."""
         version = self._known_version or int((self._commits.last_name("[0-9]*.json") or "0").removesuffix(".json"))

@@ -10,8 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.dashboard.panels import Dashboard
 from martwright.incremental.feeds import ExportSpans, MergedTable
-from martwright.models.marts import CATEGORY_MART
+from martwright.models.marts import CATEGORY_MART, MART_KEYS, MART_REVENUE, STATUS_MART
+from martwright.operators.unions import labelled_union
+from martwright.plans.ingest import ingest
 from martwright.schemas import DATABASE_ENTITIES, TABLE_SCHEMAS
 from martwright.sources.bucketed import BUCKET
 from martwright.sources.tables import read_raw, read_table
@@ -20,6 +23,7 @@ from martwright.streaming import loads, matching, monitors
 from martwright.streaming.runner import Inbox
 
 DELIVERIES = 3
+BOTH_FEEDS = ("order_updates", "order_item_updates")
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +48,13 @@ def stream_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per status in sliding six-hour windows, with very late updates set aside."""
-    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.count_status_windows, bounded_state=True)
+    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.count_status_windows)
     return layer.read(monitors.WINDOWS).drop("month")
 
 
 def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed's copies, missing values, invalid statuses and late rows for each hour of delivery."""
-    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.monitor_quality, bounded_state=True)
+    layer = _replay_feeds(spark, data_dir, ["order_updates"], monitors.monitor_quality)
     return monitors.hourly_quality(layer)
 
 
@@ -62,36 +66,54 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending orders beside their items from the other feed, to show whose items are missing or do not add up."""
-    feeds = ["order_updates", "order_item_updates"]
-    layer = _replay_feeds(spark, data_dir, feeds, matching.match_orders_and_items, bounded_state=True)
+    layer = _replay_feeds(spark, data_dir, BOTH_FEEDS, matching.match_orders_and_items)
     return layer.read(matching.MATCHES).drop(BUCKET)
 
 
+def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all three marts current from both change feeds, and list their rows as the dashboard then finds them."""
+    store = Warehouse(spark)
+    ingest(read_raw(spark, data_dir), store)
+    _replay_feeds(spark, data_dir, BOTH_FEEDS, partial(loads.refresh_marts, warehouse=store), store)
+    served = Dashboard(store)
+    marts = {
+        name: served.mart(name).select(
+            F.col(key).cast("string").alias("group_key"),
+            F.col("nb_orders" if name == STATUS_MART else "total_orders").alias("order_count"),
+            F.expr("units_sold" if name == CATEGORY_MART else "bigint(NULL)").alias("units_sold"),
+            F.col(MART_REVENUE[name]).alias("revenue"),
+        )
+        for name, key in MART_KEYS.items()
+    }
+    return labelled_union("mart", marts)
+
+
 def _replay_export(
     spark: SparkSession, data_dir: str, name: str, consume: Callable, file_format: str = "parquet"
 ) -> Layer:
-    """Replay a table that has no time of delivery. Its rows are dealt at random, so copies arrive far apart."""
-    parts = read_table(spark, data_dir, name).randomSplit([1.0] * DELIVERIES, seed=0)
-    return _replay(spark, {name: parts}, consume, file_format)
+    """Replay a table that has no time of delivery, with copies arriving far apart.
+
+    A row's delivery follows from its place in its file, so it is the same however a scan happens to be split.
+    """
+    rows = read_table(spark, data_dir, name)
+    delivery = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(DELIVERIES))
+    parts = [rows.where(delivery == number) for number in range(DELIVERIES)]
+    return _replay(Warehouse(spark), {name: parts}, consume, file_format)
 
 
 def _replay_feeds(
-    spark: SparkSession, data_dir: str, names: Sequence[str], consume: Callable, bounded_state: bool = False
+    spark: SparkSession, data_dir: str, names: Sequence[str], consume: Callable, warehouse: Warehouse | None = None
 ) -> Layer:
     """Replay change feeds in the order of their exports."""
     feeds = {name: read_table(spark, data_dir, name) for name in names}
     spans = ExportSpans.covering(feeds.values(), DELIVERIES)
-    if bounded_state:
-        # The files of one delivery are read in any order, so an export can trail a newer one by a whole span.
-        consume = partial(consume, forget_after=f"{spans.length.days + 2} days")
-    return _replay(spark, {name: spans.split(feed) for name, feed in feeds.items()}, consume)
+    return _replay(warehouse or Warehouse(spark), {name: spans.split(feed) for name, feed in feeds.items()}, consume)
 
 
 def _replay(
-    spark: SparkSession, deliveries: Mapping[str, list[DataFrame]], consume: Callable, file_format: str = "parquet"
+    warehouse: Warehouse, deliveries: Mapping[str, list[DataFrame]], consume: Callable, file_format: str = "parquet"
 ) -> Layer:
-    warehouse = Warehouse(spark)
-    layer = warehouse.layer("stream")
+    spark, layer = warehouse.spark, warehouse.layer("stream")
     inboxes = [Inbox(spark, f"{warehouse.root}/inbox/{name}", TABLE_SCHEMAS[name], file_format) for name in deliveries]
     for parts in zip(*deliveries.values(), strict=True):
         for inbox, rows in zip(inboxes, parts, strict=True):

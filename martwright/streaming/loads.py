@@ -1,8 +1,4 @@
-"""Continuous versions of the batch loads: landing orders, and keeping the category mart current.
-
-A copy of an exported row can come at any time, so every row must be remembered. That is too much for a state store,
-which each run loads onto the executors. These streams look a batch's orders up in stored tables instead.
-"""
+"""Continuous versions of the batch loads: landing orders, and keeping the marts current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +6,26 @@ from pyspark.sql import functions as F
 from martwright.functions.logic import all_filled
 from martwright.functions.money import total
 from martwright.incremental.feeds import MergedTable
+from martwright.incremental.maintenance import CurrentShop
 from martwright.models.lines import earns_revenue, order_lines
-from martwright.models.marts import CATEGORY_MART
+from martwright.models.marts import CATEGORY_MART, MARTS
 from martwright.models.staging import stage
+from martwright.operators.joins import skew_join
 from martwright.schemas import ORDER_STATUSES, Tables
-from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
+from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Layer
-from martwright.streaming.runner import Stream, Writes, added_totals
+from martwright.sources.tables import literal_table
+from martwright.sources.warehouse import Layer, Warehouse, Writes
+from martwright.streaming.runner import Stream, added_totals
 
 ACCEPTED_ORDERS, REJECTED_ORDERS = "orders", "quarantined_orders"
 
 
-def land_orders(orders: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
+def land_orders(orders: DataFrame, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET) -> Stream:
     """Append each distinct order row once: to the landing table if it passes the row checks, else to a quarantine."""
     accepted = all_filled(["order_id", "customer_id", "status", "total_amount"]) & F.col("status").isin(*ORDER_STATUSES)
-    landing = BucketedTable(layer, ACCEPTED_ORDERS, "order_id", expected_orders)
-    quarantine = BucketedTable(layer, REJECTED_ORDERS, "order_id", expected_orders)
+    landing = BucketedTable(layer, ACCEPTED_ORDERS, "order_id", ids_per_bucket)
+    quarantine = BucketedTable(layer, REJECTED_ORDERS, "order_id", ids_per_bucket)
 
     def route(batch: DataFrame) -> Writes:
         return {
@@ -38,22 +37,36 @@ def land_orders(orders: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_
 
 
 def update_category_mart(
-    items: DataFrame, orders: MergedTable, master_data: Tables, layer: Layer, expected_orders: int = UNKNOWN_SIZE
+    items: DataFrame, orders: MergedTable, master_data: Tables, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET
 ) -> Stream:
     """Add arriving items, joined to the current orders and to the customers and products, to the category mart.
 
     Units and revenue simply add up. An order counts once per category, so the pairs already counted are kept in
     a table too. Of each large table, a batch reads only the buckets that its own orders fall in.
+
+    An item whose order is unknown waits, and is counted by the first batch or run after the order has been merged.
+    Counted items are not withdrawn if their order changes later; `refresh_marts` does that.
     """
-    arrived = BucketedTable(layer, "order_items", "order_id", expected_orders)
-    counted = BucketedTable(layer, "counted_orders", "order_id", expected_orders)
+    arrived = BucketedTable(layer, "order_items", "order_id", ids_per_bucket)
+    counted = BucketedTable(layer, "counted_orders", "order_id", ids_per_bucket)
+    waiting = BucketedTable(layer, "waiting_items", "order_id", ids_per_bucket)
+
+    def orders_have_changed() -> bool:
+        return waiting.note("orders_version") not in (None, orders.version())
 
     def add(batch: DataFrame) -> Writes:
-        new_items = materialize(arrived.unseen(batch))
-        staged = stage({**master_data, "orders": orders.rows_of(new_items), "order_items": new_items})
-        sold = order_lines(staged).where(earns_revenue())
+        orders_version, new_items = orders.version(), materialize(arrived.unseen(batch))
+        retried = new_items.limit(0)
+        if orders_have_changed():
+            retried = materialize(waiting.rows_of(orders.written_since(waiting.note("orders_version"))))
+        open_items = new_items.unionByName(retried)
+        known = materialize(orders.rows_of(open_items))
+        found = skew_join(retried, known.select("order_id").distinct(), "order_id", "left_semi")
+        orphans = skew_join(new_items, known.select("order_id").distinct(), "order_id", "left_anti")
+
+        sold = order_lines(stage({**master_data, "orders": known, "order_items": open_items})).where(earns_revenue())
         per_order = materialize(
-            counted.with_stored_rows(sold, keys=new_items)
+            counted.with_stored_rows(sold, keys=open_items)
             .groupBy("order_id", "category")
             .agg(
                 F.sum("quantity").alias("units"),
@@ -68,8 +81,40 @@ def update_category_mart(
         )
         return {
             arrived.name: lambda: arrived.appended(new_items),
+            waiting.name: lambda: waiting.changed(found, orphans).noting(orders_version=orders_version),
             counted.name: lambda: counted.appended(per_order.where("is_new").select("order_id", "category")),
             CATEGORY_MART: lambda: added_totals(layer, CATEGORY_MART, totals, ["category"]),
         }
 
-    return Stream(items.dropna(subset=["item_id", "order_id", "product_id"]), layer, add)
+    def retry_waiting_items() -> None:
+        if orders_have_changed():
+            layer.apply(add(literal_table(layer.spark, [], items.schema)))
+
+    return Stream(items.dropna(subset=["item_id", "order_id", "product_id"]), layer, add, retry_waiting_items)
+
+
+def refresh_marts(
+    order_updates: DataFrame,
+    item_updates: DataFrame,
+    warehouse: Warehouse,
+    layer: Layer,
+    ids_per_bucket: int = IDS_PER_BUCKET,
+) -> Stream:
+    """Keep the three marts that the dashboard serves current from both feeds, starting from the landing tables.
+
+    Changed, moved and deleted lines leave their former groups, and an item that comes before its order counts once
+    the order is there. After each batch the marts are published together.
+    """
+    shop = CurrentShop(warehouse, list(MARTS), layer, ids_per_bucket)
+
+    def start_from_landing() -> None:
+        shop.follow_landing()
+        shop.publish_marts()
+
+    def update(batch: DataFrame) -> Writes:
+        shop.follow_landing()
+        return shop.changes(*(batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in ("orders", "items")))
+
+    orders, items = order_updates.selectExpr("struct(*) AS orders"), item_updates.selectExpr("struct(*) AS items")
+    both = orders.unionByName(items, allowMissingColumns=True)
+    return Stream(both, layer, update, start_from_landing, shop.publish_marts)

@@ -12,20 +12,17 @@ from martwright.functions.dates import hours
 from martwright.functions.money import line_amount, total
 from martwright.functions.text import trim_spaces
 from martwright.operators.ordered import running_totals
-from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
-from martwright.sources.warehouse import Layer
+from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
+from martwright.sources.scratch import materialize
+from martwright.sources.warehouse import Layer, Writes
 from martwright.streaming.monitors import is_timely
-from martwright.streaming.runner import Stream, Writes, first_arrivals
+from martwright.streaming.runner import Stream
 
 MATCHES = "pending_order_matches"
 
 
 def match_orders_and_items(
-    order_updates: DataFrame,
-    item_updates: DataFrame,
-    layer: Layer,
-    forget_after: str | None = None,
-    expected_orders: int = UNKNOWN_SIZE,
+    order_updates: DataFrame, item_updates: DataFrame, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET
 ) -> Stream:
     """Keep one row per timely 'pending' update, with the timely item updates within an hour of it added up."""
     common = ("update_id", "order_id", "changed_at", "exported_at")
@@ -34,18 +31,18 @@ def match_orders_and_items(
     both = orders.withColumn("is_item", F.lit(False)).unionByName(
         items.withColumn("is_item", F.lit(True)), allowMissingColumns=True
     )
-    events = BucketedTable(layer, "feed_events", "order_id", expected_orders)
-    matches = BucketedTable(layer, MATCHES, "order_id", expected_orders)
+    events = BucketedTable(layer, "feed_events", "order_id", ids_per_bucket)
+    matches = BucketedTable(layer, MATCHES, "order_id", ids_per_bucket)
 
     def update(batch: DataFrame) -> Writes:
-        concerned = events.with_stored_rows(batch, keys=batch)
+        with_earlier = events.with_stored_rows(batch, keys=batch)
+        concerned = materialize(with_earlier.groupBy(batch.columns).agg(F.bool_or("is_stored").alias("is_stored")))
         return {
-            events.name: lambda: events.appended(batch),
+            events.name: lambda: events.appended(concerned.where("NOT is_stored").drop("is_stored")),
             MATCHES: lambda: matches.with_keys_replaced(batch, settle(concerned)),
         }
 
-    arrivals = first_arrivals(both.where(is_timely() & F.isnotnull("order_id")), forget_after)
-    return Stream(arrivals.drop("deliveries", "exported_at"), layer, update)
+    return Stream(both.where(is_timely() & F.isnotnull("order_id")).drop("exported_at"), layer, update)
 
 
 def settle(events: DataFrame, reach_hours: int = 1) -> DataFrame:

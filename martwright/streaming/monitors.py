@@ -8,10 +8,10 @@ from martwright.functions.logic import any_null
 from martwright.functions.money import total_or_zero
 from martwright.functions.text import trim_spaces
 from martwright.schemas import ORDER_STATUSES
-from martwright.sources.bucketed import UNKNOWN_SIZE, BucketedTable
+from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Layer
-from martwright.streaming.runner import Stream, Writes, added_totals, first_arrivals
+from martwright.sources.warehouse import Layer, Writes
+from martwright.streaming.runner import SeenUpdates, Stream, added_totals
 
 # The tables that these streams keep.
 SUMMARY, WINDOWS, UNTIMELY = "orders_by_status", "status_windows", "untimely_updates"
@@ -27,13 +27,13 @@ def _month(moment: str) -> Column:
     return (F.year(moment) * 100 + F.month(moment)).alias("month")
 
 
-def summarize_statuses(updates: DataFrame, layer: Layer, expected_orders: int = UNKNOWN_SIZE) -> Stream:
+def summarize_statuses(updates: DataFrame, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET) -> Stream:
     """Keep the number and value of orders per current status.
 
     Each state that becomes an order's latest is appended to a table. A batch looks up only its own orders there,
     and moves those whose latest state changes from their former status to the new one. Nothing large is rewritten.
     """
-    states = BucketedTable(layer, "order_states", "order_id", expected_orders)
+    states = BucketedTable(layer, "order_states", "order_id", ids_per_bucket)
     # Structs compare field by field with null first, which is the order in which updates take effect.
     state = F.struct("changed_at", "update_id", "status", "total_amount")
 
@@ -62,15 +62,17 @@ def summarize_statuses(updates: DataFrame, layer: Layer, expected_orders: int =
     return Stream(rows.where("order_id IS NOT NULL"), layer, update)
 
 
-def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> Stream:
+def count_status_windows(updates: DataFrame, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET) -> Stream:
     """Count timely updates per status in windows of six hours that start every hour; store the others aside.
 
     A window's row grows as its updates arrive, so the newest windows are visible without waiting for them to close.
     """
+    seen, untimely = SeenUpdates(layer, ids_per_bucket), BucketedTable(layer, UNTIMELY, "update_id", ids_per_bucket)
 
     def update(batch: DataFrame) -> Writes:
+        new = seen.first_arrivals(batch)
         totals = (
-            batch.where(is_timely() & F.isnotnull("order_id"))
+            new.where(is_timely() & F.isnotnull("order_id"))
             .groupBy(hour_start("changed_at").alias("hour"), trim_spaces("status").alias("status"))
             .agg(F.count("*").alias("updates"), F.sum("total_amount").alias("amount"))
             .withColumn("window_start", F.window("hour", "6 hours", "1 hour").start)
@@ -79,39 +81,40 @@ def count_status_windows(updates: DataFrame, layer: Layer, forget_after: str | N
         )
         return {
             WINDOWS: lambda: added_totals(layer, WINDOWS, totals, ["month", "window_start", "status"], "month"),
-            UNTIMELY: lambda: layer.appended(UNTIMELY, batch.where(~is_timely())),
+            UNTIMELY: lambda: untimely.appended(new.where(~is_timely())),
+            **seen.remembering(new),
         }
 
-    return Stream(first_arrivals(updates, forget_after).drop("deliveries"), layer, update)
+    return Stream(updates, layer, update)
 
 
-def monitor_quality(updates: DataFrame, layer: Layer, forget_after: str | None = None) -> Stream:
-    """Count rows, copies, missing values, invalid statuses and late updates for each hour of export.
-
-    Two kinds of rows pass through `first_arrivals`. An update's findings pass once, however often it is delivered.
-    A tally is stamped with its batch's time, so it is new in every batch and brings that batch's count of all rows.
-    The copies are the difference between the two.
-    """
-    findings = updates.select(
-        "exported_at",
-        "update_id",
-        any_null(["order_id", "customer_id", "status", "total_amount"]).alias("missing"),
-        (~F.col("status").isin(*ORDER_STATUSES)).alias("invalid"),
-        (F.isnotnull("changed_at") & ~is_timely()).alias("late"),
-    )
-    tallies = updates.select("exported_at", F.current_timestamp().alias("tally"))
+def monitor_quality(updates: DataFrame, layer: Layer, ids_per_bucket: int = IDS_PER_BUCKET) -> Stream:
+    """Count rows, copies, missing values, invalid statuses and late updates for each hour of export."""
+    seen = SeenUpdates(layer, ids_per_bucket)
+    findings = {
+        "missing_count": any_null(["order_id", "customer_id", "status", "total_amount"]),
+        "invalid_count": ~F.col("status").isin(*ORDER_STATUSES),
+        "late_count": F.isnotnull("changed_at") & ~is_timely(),
+    }
 
     def update(batch: DataFrame) -> Writes:
-        rows = F.sum(F.when(F.isnotnull("tally"), F.col("deliveries")))
-        totals = batch.groupBy(_month("exported_at"), hour_start("exported_at").alias("export_hour")).agg(
-            rows.alias("row_count"),
-            (rows - F.count("update_id")).alias("copies"),
-            *[F.count_if(finding).alias(f"{finding}_count") for finding in ("missing", "invalid", "late")],
+        new, is_new = seen.first_arrivals(batch), F.col("is_new")
+        totals = (
+            batch.withColumn("is_new", F.lit(False))
+            .unionByName(new.withColumn("is_new", F.lit(True)))
+            .groupBy(_month("exported_at"), hour_start("exported_at").alias("export_hour"))
+            .agg(
+                F.count_if(~is_new).alias("row_count"),
+                (F.count_if(~is_new) - F.count_if(is_new)).alias("copies"),
+                *[F.count_if(is_new & finding).alias(name) for name, finding in findings.items()],
+            )
         )
-        return {HOURLY_QUALITY: lambda: added_totals(layer, HOURLY_QUALITY, totals, ["month", "export_hour"], "month")}
+        return {
+            HOURLY_QUALITY: lambda: added_totals(layer, HOURLY_QUALITY, totals, ["month", "export_hour"], "month"),
+            **seen.remembering(new),
+        }
 
-    both = findings.unionByName(tallies, allowMissingColumns=True)
-    return Stream(first_arrivals(both, forget_after), layer, update)
+    return Stream(updates, layer, update)
 
 
 def hourly_quality(layer: Layer) -> DataFrame:
@@ -121,7 +124,7 @@ def hourly_quality(layer: Layer) -> DataFrame:
 
 
 def flag_stalled_orders(
-    updates: DataFrame, layer: Layer, patience_hours: int = 72, expected_orders: int = UNKNOWN_SIZE
+    updates: DataFrame, layer: Layer, patience_hours: int = 72, ids_per_bucket: int = IDS_PER_BUCKET
 ) -> Stream:
     """Keep the table of orders that had not moved on `patience_hours` after they were first pending.
 
@@ -131,29 +134,31 @@ def flag_stalled_orders(
     """
     status, changed = trim_spaces("status"), F.col("changed_at")
     deadline = F.col("pending_since") + hours(patience_hours)
-    stalled = BucketedTable(layer, STALLED, "order_id", expected_orders)
+    stalled = BucketedTable(layer, STALLED, "order_id", ids_per_bucket)
+    milestones = BucketedTable(layer, "order_milestones", "order_id", ids_per_bucket)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("pending_since", "moved_at")))
 
     def update(batch: DataFrame) -> Writes:
-        not_moved_in_time = deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline))
-        unmoved = batch.where(not_moved_in_time).drop("last_change")
+        progress = materialize(earliest(milestones.with_stored_rows(batch, keys=batch)))
+        unmoved = progress.where(deadline.isNotNull() & (F.isnull("moved_at") | (F.col("moved_at") > deadline)))
         earlier_clock = None
         if watchlist := layer.snapshot().tables.get(WATCHLIST):
-            unmoved = unmoved.union(layer.open(WATCHLIST, watchlist).join(batch, "order_id", "left_anti"))
+            unmoved = unmoved.union(layer.open(WATCHLIST, watchlist).join(progress, "order_id", "left_anti"))
             earlier_clock = watchlist.notes["clock"]
-        clock = batch.agg(F.greatest(F.max(epoch_micros("last_change")), F.lit(earlier_clock))).first()[0]
+        clock = batch.agg(F.greatest(F.max(epoch_micros(changed)), F.lit(earlier_clock))).first()[0]
         is_overdue = epoch_micros(deadline) < clock
+        flagged = unmoved.where(is_overdue)
         return {
+            milestones.name: lambda: milestones.appended(earliest(batch)),
             WATCHLIST: lambda: layer.write(WATCHLIST, unmoved.where(~is_overdue), clock=clock),
-            STALLED: lambda: stalled.with_keys_replaced(batch, unmoved.where(is_overdue)),
+            STALLED: lambda: stalled.with_keys_replaced(progress.union(flagged), flagged),
         }
 
-    progress = (
-        updates.dropna(subset=["order_id", "changed_at"])
-        .groupBy("order_id")
-        .agg(
-            F.min(F.when(status == "pending", changed)).alias("pending_since"),
-            F.min(F.when(status.isin("shipped", "delivered", "cancelled"), changed)).alias("moved_at"),
-            F.max(changed).alias("last_change"),
-        )
-    )
-    return Stream(progress, layer, update)
+    reached = {
+        "pending_since": F.when(status == "pending", changed),
+        "moved_at": F.when(status.isin("shipped", "delivered", "cancelled"), changed),
+    }
+    rows = updates.dropna(subset=["order_id", "changed_at"]).withColumns(reached).select("order_id", changed, *reached)
+    return Stream(rows, layer, update)

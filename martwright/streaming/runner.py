@@ -1,7 +1,11 @@
-"""What all streams share: their source, their handling of copies, and exactly-once writes to the warehouse."""
+"""What all streams share: their source, their handling of copies, and exactly-once writes to the warehouse.
+
+A copy or a late row can come at any time, so nothing may ever be forgotten. That is too much for a state store,
+which each run loads onto the executors. The streams keep none: a batch looks its own ids up in stored tables.
+"""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,33 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.functions.dates import MICROS_PER_HOUR, epoch_micros
-from martwright.session import set_if_unset, side_by_side, task_count
+from martwright.session import task_count
+from martwright.sources.bucketed import BucketedTable
 from martwright.sources.csv_files import append_csv, read_options
 from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.warehouse import Layer, TableFiles
+from martwright.sources.warehouse import Layer, TableFiles, Writes
 
 log = logging.getLogger(__name__)
 
-# State lies in RocksDB, off the heap, and each batch saves only its changes to the shared checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 BATCH_BYTES_PER_TASK = 64 * 2**20
-PROGRESS_POLL_SECONDS = 10
-
-# For each table that a batch changes, the function that writes its next version.
-Writes = Mapping[str, Callable[[], TableFiles]]
-
-
-class LateDeliveryError(RuntimeError):
-    """Rows arrived after the stream had forgotten their period, so they could not be told from copies."""
 
 
 @dataclass(frozen=True)
@@ -61,79 +47,61 @@ class Inbox:
         return reader.schema(self.schema).load(self.path, self.file_format)
 
 
-def first_arrivals(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, with its number of `deliveries` in that batch.
-
-    `dropDuplicates` would send every copy of a row to one task. As an aggregation, the copies are combined
-    before the shuffle.
-
-    By default rows are remembered for good, so a copy is caught however late it comes. For a feed whose exports
-    never arrive more than `forget_after` (such as '30 days') behind a newer one, that bounds the state instead.
-    """
-    if forget_after:
-        # A watermark starts at 1970, so earlier exports are taken to lie just after that.
-        exported = F.timestamp_micros(F.greatest(epoch_micros("exported_at"), F.lit(MICROS_PER_HOUR)))
-        stream = stream.withColumn("_exported", exported).withWatermark("_exported", forget_after)
-    # In a stream the current time is the batch's own, which is saved with its offsets and so survives a restart.
-    # A batch emits the rows that it saw; those that no other batch has seen are the new ones.
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), F.count("*").alias("deliveries"))
-        .where("_is_new")
-        .drop("_is_new", "_exported")
-    )
-
-
 @dataclass(frozen=True)
 class Stream:
     """Streaming `rows`, and what each batch of them does to the tables of a `layer` that belongs to this stream alone.
 
     The writes that `apply_batch` returns run side by side. They are committed together with the batch's number,
-    so a batch that Spark repeats after a crash is not applied twice.
+    so a batch that Spark repeats after a crash is not applied twice. `after_batch` does run again for it.
     """
 
     rows: DataFrame
     layer: Layer
     apply_batch: Callable[[DataFrame], Writes]
+    before_start: Callable[[], None] = lambda: None
+    after_batch: Callable[[], None] = lambda: None
 
     def run(self, every: str | None = None) -> None:
         """Process what has arrived since the last run and stop, or keep looking for more `every` '1 minute', say."""
-        query, has_ended = self.start(every), False
+        query = self.start(every)
         try:
-            while not has_ended:
-                has_ended = query.awaitTermination(PROGRESS_POLL_SECONDS)
-                self._refuse_dropped_rows(query)
+            query.awaitTermination()
         finally:
             query.stop()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Like `run`, but return at once and leave the query to the caller."""
-        spark = self.layer.spark
+        with scratch_scope():
+            self.before_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.foreachBatch(self._commit_once).outputMode("update").trigger(**trigger)
-        # The query copies the session's settings when it starts, so they are only needed for that moment.
-        borrowed = set_if_unset(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))})
-        try:
-            return writer.start(checkpointLocation=f"{self.layer.path}/_progress")
-        finally:
-            for name in borrowed:
-                spark.conf.unset(name)
+        writer = self.rows.writeStream.foreachBatch(self._commit_once).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.layer.path}/_progress")
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            # Storing the batch runs its stateful step once, and hands it to a session that splits skewed joins.
-            rows = materialize(batch, self.layer.spark)
-            if any(files.notes.get("batch_id", -1) >= batch_id for files in self.layer.snapshot().tables.values()):
-                log.info("Batch %d of %s is already applied", batch_id, self.layer.path)
-                return
-            written = side_by_side(self.layer.spark, self.apply_batch(rows))
-            self.layer.commit({name: files.noting(batch_id=batch_id) for name, files in written.items()})
-
-    def _refuse_dropped_rows(self, query: StreamingQuery) -> None:
-        dropped = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)
-        if dropped:
-            raise LateDeliveryError(f"{dropped} rows came later than `forget_after` and are not in {self.layer.path}")
+        if any(files.notes.get("batch_id", -1) >= batch_id for files in self.layer.snapshot().tables.values()):
+            log.info("Batch %d of %s is already applied", batch_id, self.layer.path)
+        else:
+            with scratch_scope():
+                # Storing the batch parses it once, and hands it to a session that splits skewed joins.
+                self.layer.apply(self.apply_batch(materialize(batch, self.layer.spark)), batch_id=batch_id)
+        self.after_batch()
+
+
+class SeenUpdates:
+    """The ids of all updates that a stream has taken, to tell a copy however late it comes."""
+
+    def __init__(self, layer: Layer, ids_per_bucket: int):
+        self._table = BucketedTable(layer, "seen_updates", "update_id", ids_per_bucket)
+
+    def first_arrivals(self, batch: DataFrame) -> DataFrame:
+        """Once, each update that no earlier batch has brought."""
+        updates = batch.distinct()
+        if self._table.exists():
+            updates = updates.join(self._table.rows_of(batch), "update_id", "left_anti")
+        return materialize(updates)
+
+    def remembering(self, updates: DataFrame) -> Writes:
+        return {self._table.name: lambda: self._table.appended(updates.select("update_id"))}
 
 
 def added_totals(

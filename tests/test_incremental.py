@@ -1,17 +1,30 @@
+from pathlib import Path
+
 from martwright.incremental.feeds import ExportSpans, MergedTable
 from martwright.incremental.history import CustomerHistory
-from martwright.incremental.maintenance import Changes, CurrentCustomerMart, MonthlyLines
+from martwright.incremental.maintenance import LINES_TABLE, CurrentShop
+from martwright.models.lines import order_lines
+from martwright.models.marts import CUSTOMER_MART, MARTS
+from martwright.models.staging import stage
 from martwright.plain_sql import plain_sql
+from martwright.plans.ingest import ingest
 from martwright.sources.tables import read_table
 from tests.support import bag, shop, sql_rows, table
 
 MOMENT = "2026-01-05 10:00"
 
 
-def changes(spark, landed, orders=(), items=()) -> Changes:
+def changes(spark, orders=(), items=()) -> list:
     feeds = {"order_updates": orders, "order_item_updates": items}
     numbered = {name: [(no, *row, MOMENT, MOMENT) for no, row in enumerate(rows)] for name, rows in feeds.items()}
-    return Changes(landed, *[table(spark, name, rows) for name, rows in numbered.items()])
+    return [table(spark, name, rows) for name, rows in numbered.items()]
+
+
+def current_shop(landed, warehouse, *derived: str, **options) -> CurrentShop:
+    ingest(landed, warehouse)
+    current = CurrentShop(warehouse, derived, **options)
+    current.follow_landing()
+    return current
 
 
 def test_batches_may_come_in_reverse_and_twice(spark, awkward, warehouse):
@@ -37,16 +50,40 @@ def test_only_a_newer_update_revives_a_deleted_item(spark, warehouse):
 
 
 def test_the_mart_changes_only_for_the_customers_an_order_moves_between(spark, warehouse):
-    moved = changes(spark, shop(spark), orders=[(2, 104, "2024-01-16", "delivered", "89.99")])
-    mart = CurrentCustomerMart(warehouse)
-    mart.load(moved.landed)
-    before = {row.customer_id: row for row in mart.read().collect()}
-    mart.update(moved)
-    after = {row.customer_id: row for row in mart.read().collect()}
+    moved = changes(spark, orders=[(2, 104, "2024-01-16", "delivered", "89.99")])
+    current = current_shop(shop(spark), warehouse, CUSTOMER_MART)
+    before = {row.customer_id: row for row in current.read(CUSTOMER_MART).collect()}
+    current.update(*moved)
+    after = {row.customer_id: row for row in current.read(CUSTOMER_MART).collect()}
     assert sorted(after) == [101, 103, 104]
     assert (after[101], after[103], after[104].total_revenue) == (before[101], before[103], before[102].total_revenue)
-    mart.update(moved)
-    assert bag(mart.read()) == bag(list(after.values()))
+    current.update(*moved)
+    assert bag(current.read(CUSTOMER_MART)) == bag(list(after.values()))
+
+
+def test_a_small_batch_never_opens_the_buckets_that_it_does_not_touch(spark, warehouse):
+    orders, items = [(1000, 104, "2024-02-01", "pending", "1")], [(2000, 1000, 201, 1, "1"), (2001, 1000, 202, 1, "2")]
+    current = current_shop(shop(spark, orders=orders, order_items=items), warehouse, CUSTOMER_MART, ids_per_bucket=100)
+    untouched = list(Path(warehouse.root).glob("*/*order*/*/bucket=0/*.parquet"))
+    assert len(untouched) == 3
+    # These files are ruined on purpose, so that reading any of them would fail the update.
+    for file in *untouched, *Path(warehouse.root).glob("landing/order*/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    current.update(*changes(spark, items=[(2000, 1000, 201, 5, "1", False)]))
+    assert current.read(CUSTOMER_MART).where("customer_id = 104").first().total_revenue == 7
+
+
+def test_changes_after_a_new_ingestion_apply_to_the_new_tables(spark, warehouse):
+    current, orders = current_shop(shop(spark), warehouse, *MARTS), MergedTable(warehouse, "orders")
+    orders.follow_landing()
+    order, item = (6, 104, "2024-02-01", "pending", "1"), (8, 6, 201, None, None)
+    ingest(shop(spark, orders=[order]), warehouse)
+    current.update(*changes(spark, items=[(*item, None)]))
+    rebuilt = order_lines(stage(shop(spark, orders=[order], order_items=[item])))
+    for name, mart in MARTS.items():
+        assert bag(current.read(name).drop("refreshed_at")) == bag(mart(rebuilt))
+    orders.follow_landing()
+    assert orders.read().count() == 6
 
 
 def test_only_changed_months_are_rewritten_and_an_emptied_one_goes(spark, warehouse):
@@ -55,15 +92,15 @@ def test_only_changed_months_are_rewritten_and_an_emptied_one_goes(spark, wareho
         orders=[(6, 101, "2024-02-01", "pending", "1"), (7, 101, "2024-03-01", "pending", "1")],
         order_items=[(8, 6, 201, 1, "1"), (9, 7, 201, 1, "1"), (10, 7, 202, 1, "1")],
     )
-    late = changes(spark, landed, [(6, 101, "02/01/2024", "pending", "1")], [(10, None, None, None, None, True)])
-    lines = MonthlyLines(warehouse)
-    lines.load(landed)
-    files_before = set(lines.read().inputFiles())
-    assert lines.update(late) == ["2024-02", "2024-03", "unknown"]
-    assert bag(lines.read().select("order_month")) == {("2024-01",): 7, ("2024-03",): 1, ("unknown",): 1}
-    assert files_before & set(lines.read().inputFiles()) == {name for name in files_before if "=2024-01" in name}
-    assert lines.update(late) == []
-    assert lines.read().count() == 9
+    late = changes(spark, [(6, 101, "02/01/2024", "pending", "1")], [(10, None, None, None, None, True)])
+    current = current_shop(landed, warehouse, LINES_TABLE)
+    files_before = set(current.read(LINES_TABLE).inputFiles())
+    current.update(*late)
+    lines = current.read(LINES_TABLE)
+    assert bag(lines.select("order_month")) == {("2024-01",): 7, ("2024-03",): 1, ("unknown",): 1}
+    assert files_before & set(lines.inputFiles()) == {name for name in files_before if "=2024-01" in name}
+    current.update(*late)
+    assert set(current.read(LINES_TABLE).inputFiles()) == set(lines.inputFiles())
 
 
 def test_extracts_merged_one_by_one_give_the_history_of_one_load(spark, awkward, warehouse):

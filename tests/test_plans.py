@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from martwright.dashboard.panels import Dashboard
 from martwright.models.marts import MARTS
 from martwright.operators.cleaning import HeaderError
+from martwright.plans.drops import QUARANTINE, checked_ledger, load_new_files
 from martwright.plans.ingest import LoadError, ingest, load_table, validate_load
 from martwright.plans.publish import publish_if_sound
 from martwright.plans.refresh import CHECK_RESULTS, STAGES, refresh
 from martwright.plans.resume import resume
 from martwright.quality.checks import QualityGateError
 from martwright.sources.tables import literal_table
+from martwright.sources.warehouse import Layer
 from tests.deliveries import SMALL_SHOP
-from tests.support import bag, shop
+from tests.support import bag, shop, table
 
 REFUND = {"order_items": [(8, 2, 203, 5, "-99.99")]}
 
@@ -88,9 +90,44 @@ def test_a_run_that_died_while_writing_is_finished_without_redoing_stored_tables
     assert next(resume(sources, warehouse, "tuesday")) == "orders"
 
 
+def test_a_reader_after_a_stop_amid_the_marts_sees_one_build(spark, warehouse):
+    def served_builds() -> set:
+        dashboard = Dashboard(warehouse)
+        return {(dashboard.files[name].notes["run_id"], dashboard.mart(name).first().refreshed_at) for name in MARTS}
+
+    list(resume(shop(spark), warehouse, "monday"))
+    monday = served_builds()
+    assert next(name for name in resume(shop(spark), warehouse, "tuesday") if name in MARTS)
+    assert served_builds() == monday
+    assert len(list(resume(shop(spark), warehouse, "tuesday"))) == 2
+    assert [run_id for run_id, _ in served_builds()] == ["tuesday"]
+
+
 def test_marts_that_fail_their_checks_never_reach_readers(spark, warehouse):
     assert not publish_if_sound(shop(spark), warehouse).failures
     assert len(publish_if_sound(shop(spark, **REFUND), warehouse).failures) == 2
     assert served_revenue(warehouse) == Decimal("890.49")
     assert not publish_if_sound(shop(spark, order_items=[(8, 2, 203, 1, "9.51")]), warehouse).failures
     assert served_revenue(warehouse) == 900
+
+
+def test_a_stopped_or_repeated_load_of_files_loses_and_doubles_nothing(spark, warehouse, monkeypatch):
+    # These files are made up for the test.
+    header = "order_id,customer_id,order_date,status,total_amount"
+    files = {"a": [header, "1,NULL,,,", "1,,,,"], "b": [header, "1,,,,", "2,2,,,2", "3"], "c": [""]}
+    rows = [(f"orders/{name}", number, line) for name, own in files.items() for number, line in enumerate(own, 1)]
+    lines = table(spark, "csv_lines", rows)
+    load_new_files(lines.where("file_name = 'orders/a'"), warehouse)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Layer, "commit", lambda *_: 1 / 0)
+        load_new_files(lines, warehouse)
+    for _ in range(2):
+        load_new_files(lines, warehouse)
+    assert warehouse.landing.snapshot().version == 2
+    entries = [("orders/a", 2, 0, 1, 1, 2), ("orders/b", 3, 1, 1, 1, 0), ("orders/c", 0, 0, 0, 0, 0)]
+    assert bag(checked_ledger(warehouse)) == bag(entries)
+    assert bag(warehouse.landing.read(QUARANTINE)) == bag([("orders/b", 4, "3", "shape")])
+
+    warehouse.landing.replace("delivered_orders", shop(spark)["orders"])
+    with pytest.raises(LoadError, match="delivered_orders"):
+        checked_ledger(warehouse)

@@ -2,17 +2,24 @@
 
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martwright.incremental.feeds import MergedTable
+from martwright.dashboard.panels import Dashboard
+from martwright.incremental.feeds import ExportSpans, MergedTable
 from martwright.models.marts import CATEGORY_MART
-from martwright.schemas import TABLE_SCHEMAS
-from martwright.streaming import loads, matching, monitors
-from martwright.streaming.runner import Inbox, LateDeliveryError
+from martwright.plain_sql import plain_sql
+from martwright.plans.ingest import ingest
+from martwright.schemas import ENTITY_SCHEMAS, TABLE_SCHEMAS
+from martwright.sources.synthetic import SyntheticShop
+from martwright.sources.tables import read_table, table_path
+from martwright.streaming import jobs, loads, matching, monitors
+from martwright.streaming.runner import Inbox
 from tests.deliveries import SMALL_SHOP
-from tests.support import bag, shop, table
+from tests.support import bag, shop, sql_rows, table
 
 ORDERS, ITEMS = SMALL_SHOP["raw_orders"], SMALL_SHOP["raw_order_items"]
 
@@ -114,8 +121,102 @@ def test_an_order_is_shown_unmatched_until_its_items_arrive(deliver, layer):
     assert matches_after([], [item(1, "11:00"), item(2, "13:00"), item(3, "13:00:01")]) == bag([(1, 2, True)])
 
 
-def test_an_export_older_than_the_stream_remembers_is_reported(deliver, layer):
-    for day in (20, 21):
-        monitors.monitor_quality(deliver("order_updates", [update(day, 1, "pending", day)]), layer, "2 days").run()
-    with pytest.raises(LateDeliveryError):
-        monitors.monitor_quality(deliver("order_updates", [update(1, 1, "pending", 1)]), layer, "2 days").run()
+@pytest.mark.parametrize(
+    ("job", "consume", "read"),
+    [
+        ("stream_quality_hourly", monitors.monitor_quality, monitors.hourly_quality),
+        ("stream_status_windows", monitors.count_status_windows, lambda layer: layer.read(monitors.WINDOWS)),
+        ("stream_stalled_orders", monitors.flag_stalled_orders, lambda layer: layer.read(monitors.STALLED)),
+    ],
+)
+def test_deliveries_may_come_in_reverse_and_leave_no_state(spark, awkward, layer, tmp_path, job, consume, read):
+    feed = read_table(spark, awkward, "order_updates")
+    inbox = Inbox(spark, str(tmp_path / "inbox"), feed.schema)
+    copies = feed.exceptAll(feed.distinct())
+    for part in [*reversed(ExportSpans.covering([feed]).split(feed.distinct())), copies]:
+        inbox.deliver(part)
+        consume(inbox.stream(), layer).run()
+    assert bag(read(layer).drop("month", "bucket")) == bag(sql_rows(awkward, plain_sql(job)))
+    assert not Path(layer.path, "_progress", "state").exists()
+
+
+@pytest.mark.parametrize("turns", [(0, 1), (1, 0)])
+def test_either_feed_may_come_wholly_after_the_other(spark, awkward, layer, tmp_path, turns):
+    inboxes = [Inbox(spark, str(tmp_path / name), TABLE_SCHEMAS[name]) for name in jobs.BOTH_FEEDS]
+    for inbox in inboxes:
+        Path(inbox.path).mkdir()
+    for turn in turns:
+        inboxes[turn].deliver(read_table(spark, awkward, jobs.BOTH_FEEDS[turn]))
+        matching.match_orders_and_items(*(inbox.stream() for inbox in inboxes), layer).run()
+    expected = sql_rows(awkward, plain_sql("stream_order_item_match"))
+    assert bag(layer.read(matching.MATCHES).drop("bucket")) == bag(expected)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ingest_orders, jobs.stream_category_revenue])
+def test_a_replay_loses_nothing_when_the_splits_change_between_deliveries(spark, tmp_path, monkeypatch, job):
+    session, folder = spark.newSession(), str(tmp_path)
+    for entity, rows in SyntheticShop(20, 20, 300, 600).source_tables(spark).items():
+        rows.select(ENTITY_SCHEMAS[entity].names).repartition(12).write.parquet(table_path(folder, f"raw_{entity}"))
+    parallelisms = iter([4, 12, 2])
+
+    def deliver_and_resize(inbox, rows, deliver=Inbox.deliver):
+        deliver(inbox, rows)
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", next(parallelisms))
+
+    monkeypatch.setattr(Inbox, "deliver", deliver_and_resize)
+    assert bag(job(session, folder)) == bag(sql_rows(folder, plain_sql(job.__name__)))
+
+
+def test_an_item_that_comes_before_its_order_is_counted_once_the_order_is_merged(spark, warehouse, deliver, layer):
+    orders = MergedTable(warehouse, "orders")
+    orders.load(shop(spark)["orders"])
+    stream = loads.update_category_mart(deliver("raw_order_items", [(8, 6, 201, 2, "5")]), orders, shop(spark), layer)
+    stream.run()
+    assert layer.read(CATEGORY_MART).isEmpty()
+    for update_id in (1, 2):
+        orders.merge(table(spark, "order_updates", [update(update_id, 6, "pending", update_id)]))
+        stream.run()
+        assert bag(layer.read(CATEGORY_MART)) == bag([("Vêtements", 1, 2, 10)])
+
+
+def test_the_files_that_a_batch_reads_and_rewrites_do_not_grow_with_the_history(deliver, layer, monkeypatch):
+    opened, costs = set(), []
+
+    def noting_open(name, files, open_files=layer.open):
+        opened.update(files.folders)
+        return open_files(name, files)
+
+    def folders() -> set[str]:
+        return {folder for files in layer.snapshot().tables.values() for folder in files.folders}
+
+    monkeypatch.setattr(layer, "open", noting_open)
+    for batch in range(20):
+        before, ids = folders(), range(10 * batch, 10 * batch + 12)
+        updates = [update(100 * batch + n, order_id, "pending", batch + 1) for n, order_id in enumerate(ids)]
+        monitors.summarize_statuses(deliver("order_updates", updates), layer, ids_per_bucket=40).run()
+        costs.append((len(opened), len(before - folders())))
+        opened.clear()
+    assert costs[4:8] == costs[8:12] == costs[12:16] == costs[16:]
+    assert layer.read(monitors.SUMMARY).first().nb_orders == 202
+
+
+def test_the_dashboard_follows_both_feeds_even_after_a_crash_before_publishing(spark, warehouse, deliver, layer):
+    def stream_of(orders: list[tuple], items: list[tuple]):
+        feeds = deliver("order_updates", orders), deliver("order_item_updates", items)
+        return loads.refresh_marts(*feeds, warehouse, layer)
+
+    def served() -> tuple:
+        return Dashboard(warehouse).totals().first()[:2]
+
+    ingest(shop(spark), warehouse)
+    stream_of([], [(1, 8, 6, 201, 1, "9.51", None, None, "2026-01-01 12:00")]).run()
+    assert served() == (Decimal("890.49"), 5)
+
+    stream = stream_of([update(1, 6, "pending", 1)], [])
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        replace(stream, after_batch=crash).run()
+    stream.run()
+    assert served() == (900, 6)
+
+    stream_of([update(2, 6, "cancelled", 2)], []).run()
+    assert served() == (Decimal("890.49"), 6)

@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from martwright.sources.bucketed import BucketedTable
+from martwright.sources.bucketed import MAX_WRITES_PER_BUCKET, BucketedTable
 from martwright.sources.files import Folder
 from martwright.sources.scratch import scratch_folder, scratch_scope
 from martwright.sources.warehouse import MissingTableError, Warehouse
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse):
@@ -58,7 +58,7 @@ def test_compacting_keeps_rows_and_notes_and_leaves_compact_folders_alone(spark,
 
 
 def test_compacting_rewrites_only_the_buckets_that_were_appended_to(spark, warehouse):
-    table = BucketedTable(warehouse.layer("log"), "numbers", "id", expected_rows=100)
+    table = BucketedTable(warehouse.layer("log"), "numbers", "id", ids_per_bucket=25)
     before = table.appended(spark.range(90))
     table.commit(before)
     table.commit(table.appended(spark.range(90, 100)))
@@ -69,8 +69,8 @@ def test_compacting_rewrites_only_the_buckets_that_were_appended_to(spark, wareh
 
 
 def test_replacing_keys_rewrites_only_their_bucket(spark, warehouse):
-    table = BucketedTable(warehouse.layer("current"), "numbers", "id")
-    before = table.created(spark.range(100).selectExpr("id", "'old' AS state"), expected_rows=100)
+    table = BucketedTable(warehouse.layer("current"), "numbers", "id", ids_per_bucket=25)
+    before = table.created(spark.range(100).selectExpr("id", "'old' AS state"))
     table.commit(before)
     after = table.with_keys_replaced(spark.range(97, 100), spark.range(99, 100).selectExpr("id", "'new' AS state"))
     table.commit(after)
@@ -78,6 +78,23 @@ def test_replacing_keys_rewrites_only_their_bucket(spark, warehouse):
     assert bag(table.read()) == bag([*[(number, "old") for number in range(97)], (99, "new")])
 
 
+def test_a_bucket_that_is_often_appended_to_is_merged_along_the_way(spark, warehouse):
+    table = BucketedTable(warehouse.layer("log"), "numbers", "id")
+    for batch in range(MAX_WRITES_PER_BUCKET + 2):
+        table.commit(table.appended(spark.range(batch * 10, batch * 10 + 10)))
+    assert len(table.layer.snapshot().files("numbers").folders) == 2
+    assert bag(table.read()) == bag(spark.range(100))
+    assert "GreaterThanOrEqual(id,93)" in final_plan(table.rows_of(spark.range(93, 95)))
+
+
+def test_far_apart_ids_share_no_bucket_and_sparse_ones_make_few(spark, warehouse):
+    table = BucketedTable(warehouse.layer("log"), "numbers", "id", ids_per_bucket=10)
+    table.commit(table.created(spark.range(10)))
+    table.commit(table.appended(spark.range(10**12, 10**12 + 10)))
+    assert len(table.rows_of(spark.range(3)).inputFiles()) == 1
+    assert len(table.created(spark.range(1000).selectExpr("xxhash64(id) AS id")).folders) < 100
+
+
 def test_a_scope_frees_its_own_scratch_folders_only(spark):
     earlier = Path(scratch_folder(spark, "test"))
     with scratch_scope():
