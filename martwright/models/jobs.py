@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.lines import order_lines, read_staged, read_staged_table
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, STATUS_MART, MartBuild
+from martwright.models.star import build_star, sales_as_ordered
+from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
 
@@ -47,6 +49,14 @@ def mart_orders_summary(spark: SparkSession, data_dir: str, warehouse: str | Non
     return _replace_mart(spark, data_dir, warehouse, STATUS_MART)
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the sales with versioned customers and products, and give each line its country and category of then."""
+    layer = Warehouse(spark, warehouse).layer("star")
+    extracts = {f"{kind}s": read_table(spark, data_dir, f"{kind}_extracts") for kind in ("customer", "product")}
+    build_star(read_staged(spark, data_dir), extracts, layer)
+    return sales_as_ordered(layer)
+
+
 def _replace_mart(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> DataFrame:
     stored = MartBuild(read_staged(spark, data_dir), Warehouse(spark, warehouse).analytics, [name]).publish()
     return stored[name].drop("refreshed_at")

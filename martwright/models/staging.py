@@ -53,13 +53,14 @@ def stage_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stage_products(landed: DataFrame) -> DataFrame:
-    """Products with a trimmed name and category."""
+def stage_products(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Products with a trimmed name and category, followed by the columns to `keep`."""
     return landed.where("product_id IS NOT NULL").select(
         *_typed(landed, product_id=ID),
         trim_spaces("name").alias("product_name"),
         trim_spaces("category").alias("category"),
         *_typed(landed, unit_price=PRICE, stock=UNITS),
+        *keep,
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models.lines import read_staged, read_staged_table
+from martwright.models.lines import order_lines, read_staged, read_staged_table
 from martwright.models.marts import MartBuild
 from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
@@ -11,7 +11,7 @@ from martwright.operators.differences import compare_rows
 from martwright.operators.unions import labelled_union
 from martwright.plans.build import build
 from martwright.plans.ingest import ingest, read_landing
-from martwright.quality import anomalies, audits, reconcile, sequences, suites
+from martwright.quality import anomalies, audits, drift, reconcile, sequences, suites
 from martwright.quality.checks import run_checks
 from martwright.quality.failures import FAILURES_TABLE, failing_records
 from martwright.quality.profile import profile_columns
@@ -148,6 +148,11 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_volumes(read_table(spark, data_dir, "raw_orders"))
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's quantities, prices, statuses, countries, categories and products are from the last's."""
+    return drift.monthly_drift(order_lines(read_staged(spark, data_dir)))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and text lengths of every source column."""
     raw = read_raw(spark, data_dir)
