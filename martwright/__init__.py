@@ -1,3 +1,3 @@
 """Ingestion, quality gates, revenue marts and analytics for an online shop, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
