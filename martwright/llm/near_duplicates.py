@@ -151,9 +151,14 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("place") >= sketched - lacking)
         .select("value", "node", "n_shingles", F.sum("frequency").over(Window.partitionBy("node")).alias("typical"))
     )
+    # Linked sets lie in the same class of sizes or in neighbouring ones, so each list is kept per class, and a node
+    # is also a guest in the next higher. Most nodes that share a value by chance then meet in no list at all.
+    size_class = F.floor(F.log(101 / similarity.percent, "n_shingles"))
+    entries = postings.withColumn("guest", F.explode(F.lit([0, 1]))).withColumn("sizes", size_class + F.col("guest"))
     pivot = F.max(F.struct("typical", "node"))["node"].alias("pivot")
-    lists = postings.groupBy("value").agg(pivot, F.count("*").alias("n_nodes")).where("n_nodes > 1")
-    groups = stored(skew_join(postings, lists, "value").select("pivot", "node", "n_shingles").distinct())
+    needed = (F.count("*") > 1) & (F.min("guest") == 0)
+    lists = entries.groupBy("value", "sizes").agg(pivot, needed.alias("needed")).where("needed")
+    groups = stored(skew_join(entries, lists, ["value", "sizes"]).select("pivot", "node", "n_shingles").distinct())
     release(postings)
     return groups
 
@@ -191,7 +196,7 @@ def _tiles_of_outsiders(members: DataFrame, block_nodes: int) -> DataFrame:
 
 
 def _candidates(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles' nodes that their sketches leave a partner for. `partners` has the smaller of these, likeliest first."""
+    """The tiles' nodes that the sketches leave a partner. `partners` lists the smaller ones, likeliest first."""
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
