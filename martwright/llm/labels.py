@@ -12,6 +12,14 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
 
 
+def near_the_top(draw: Column, population: Column | int, wanted: int) -> Column:
+    """Passes the `wanted` smallest of a population's 64-bit hashes, and about as many more.
+
+    Filtering by it before taking the smallest keeps each task from sending its own `wanted` to the one that picks.
+    """
+    return (draw / 2.0**63 + 1) / 2 * population <= 2 * wanted + 40
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_LABELLED_ROWS) -> DataFrame:
     """The `text` and `label` of the documents of at most `max_rows` labels, drawn by a hash of the id.
 
@@ -19,5 +27,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     labels to be broadcast, so that no text is shuffled.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    draw = F.xxhash64("doc_id")
+    drawn = known.where(near_the_top(draw, known.count(), max_rows)).orderBy(draw, "doc_id", "label").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.execution import Columns, text_bytes, valid_text, with_computed
+from martwright.llm.labels import near_the_top
 from martwright.llm.words import ALPHABETIC, Words
 from martwright.sources.tables import literal_table
 
@@ -42,22 +43,19 @@ def fit_dictionaries(
     three parameters bound what is collected here and later broadcast.
     """
     text = valid_text()
+    middle = F.greatest((F.length(text) - excerpt_bytes) / 2, F.lit(1)).cast("int")
     usable = examples.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"),
         F.xxhash64(text).alias("draw"),
-        F.substr(text, F.greatest((F.length(text) - excerpt_bytes) / 2, F.lit(1)).cast("int"), F.lit(excerpt_bytes))
-        .cast("binary")
-        .alias("excerpt"),
+        text_bytes(F.substring(text, middle, excerpt_bytes)).alias("excerpt"),
     )
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"The examples have more than {max_languages} languages.")
 
-    # Thinning to about twice the sample comes before the shuffle, so a dominant language burdens no task.
-    share = (F.col("draw") / 2.0**63 + 1) / 2
     drawn = (
         usable.join(F.broadcast(literal_table(examples.sparkSession, sizes, "lang string, n_texts long")), "lang")
-        .where(share * F.col("n_texts") <= 2 * sample_documents + 20)
+        .where(near_the_top(F.col("draw"), F.col("n_texts"), sample_documents))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
         .where(F.col("place") <= sample_documents)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from martwright.llm.execution import Columns, with_computed
-from martwright.llm.labels import MAX_LABELLED_ROWS
+from martwright.llm.execution import Columns, stored, with_computed
+from martwright.llm.labels import MAX_LABELLED_ROWS, near_the_top
 from martwright.llm.text_measures import form_features
+from martwright.sources.scratch import release
 
 # Below one half, because losing a good document costs more than keeping a doubtful one.
 ACCEPT_FROM = 0.3
@@ -18,14 +19,18 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn from a `text` and its `label`, 1 for good and 0 for bad. Rows with any other label or none are ignored.
 
-    The executors measure the texts. Only the features of at most `max_rows` rows, drawn by their hash, are
-    collected for boosting, so the model does not depend on the partitioning. Without examples every text scores 0.5.
+    The executors measure the texts. Only the features of at most `max_rows` distinct examples, drawn by their hash,
+    are collected for boosting. So copies count once, and the model does not depend on the partitioning. Without
+    examples every text scores 0.5.
     """
     names = list(form_features([]))
     usable = examples.select("text", F.col("label").cast("double")).where(F.col("label").isin(0, 1))
     schema = ", ".join(f"{name} double" for name in names)
     measured = with_computed(usable, lambda texts: list(form_features(texts).values()), schema).drop("text")
-    sample = measured.withColumn("draw", F.xxhash64(*names)).orderBy("draw", "label").limit(max_rows).toArrow()
+    distinct = stored(measured.distinct().withColumn("draw", F.xxhash64(*names)))
+    likely = distinct.where(near_the_top(F.col("draw"), distinct.count(), max_rows))
+    sample = likely.orderBy("draw", "label").limit(max_rows).toArrow()
+    release(distinct)
     return fit_additive_model({name: sample[name].to_numpy() for name in names}, sample["label"].to_numpy(), boosting)
 
 
