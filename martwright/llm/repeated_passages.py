@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,7 @@ SHARD_BYTES = 1 << 21
 _VARIANT_BITS = 6
 _PASSAGES_PER_AUTOMATON = 8192
 _GROUPS_AT_ONCE = 1024
+_ROW_OVERHEAD_BYTES = 64
 _RESULT = f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, clean_text binary"
 
 
@@ -52,13 +53,12 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes: in
     - `clean_text`: the text without those words and the white space behind them, otherwise unchanged.
 
     A null text has no words and a null `clean_text`. `doc_id` may be null or repeat; it only helps to spread copies
-    over the shards, each of which holds about `shard_bytes` of text or one longer document.
+    over the shards, each of which holds about `shard_bytes` of text, or more if a single document is longer.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    total_bytes = docs.agg(F.sum(F.octet_length(text_bytes()) + F.lit(64).cast("long"))).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", text_bytes()), F.lit(ceil(total_bytes / shard_bytes))).alias("shard")
-    texts = docs.select(shard, text_bytes().alias("text"))
+    sharded, shard = _dealt_into_shards(docs, shard_bytes)
+    texts = sharded.select(F.col(shard).alias("shard"), text_bytes().alias("text"))
 
     anchors = _recurring_anchors(texts, window)
     stretches = _stretches(texts, anchors, window)
@@ -66,7 +66,20 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes: in
     needed = stretches.select("shard", F.xxhash64("words").alias("stretch"))
     by_shard = skew_join(needed, passages, "stretch").select("shard", "passage")
     release(anchors)
-    return _cut_occurrences(docs, shard, by_shard)
+    return _cut_occurrences(sharded, by_shard)
+
+
+def _dealt_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a last column that gives each the same shard in every pass, and that column's name."""
+    identity, shard = F.xxhash64("doc_id", text_bytes()), unused_name()
+    size = F.octet_length(text_bytes()).cast("long") + _ROW_OVERHEAD_BYTES
+    alike = docs.groupBy(identity).agg(F.sum(size).alias("all"), (F.sum(size) - F.max(size)).alias("repeats"))
+    total_bytes, most_repeated_bytes = alike.agg(F.sum("all"), F.max("repeats")).fillna(1).first()
+    n_shards = F.lit(ceil(total_bytes / shard_bytes))
+    if most_repeated_bytes <= shard_bytes:
+        return docs.withColumn(shard, F.pmod(identity, n_shards)), shard
+    # Rows equal in id and text would overfill a shard. Only their places tell them apart, and only once stored.
+    return stored(docs.withColumn(shard, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards))), shard
 
 
 def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,12 +173,12 @@ def _recurring_runs(members: Sequence[tuple[int, bytes, int]], window: int) -> I
                 yield stretch, words[run[0][0] : run[-1][1]]
 
 
-def _cut_occurrences(docs: DataFrame, shard: Column, passages: DataFrame) -> DataFrame:
+def _cut_occurrences(sharded: DataFrame, passages: DataFrame) -> DataFrame:
     """Stream each shard's documents through the automata of its passages."""
     # Positional names carry any column through Python, whatever it is called.
-    carried = [f"column_{i}" for i in range(len(docs.columns))]
-    text = carried[[name.lower() for name in docs.columns].index("text")]
-    sharded = docs.select("*", shard).toDF(*carried, "shard")
+    names = sharded.columns[:-1]
+    carried = [f"column_{i}" for i in range(len(names))]
+    text, sharded = carried[[name.lower() for name in names].index("text")], sharded.toDF(*carried, "shard")
 
     def cut(own: pa.Table, known: pa.Table) -> Columns:
         texts = own[text].cast(pa.binary()).fill_null(b"").to_pylist()
@@ -177,7 +190,7 @@ def _cut_occurrences(docs: DataFrame, shard: Column, passages: DataFrame) -> Dat
     added = StructType.fromDDL(_RESULT)
     results = {name: unused_name() for name in added.names}
     schema = StructType([*sharded.schema.fields[:-1], *added])
-    found = map_shards(sharded, passages, cut, schema).toDF(*docs.columns, *results.values())
+    found = map_shards(sharded, passages, cut, schema).toDF(*names, *results.values())
     named = found.withColumns({name: F.col(result) for name, result in results.items()}).drop(*results.values())
     return named.withColumn("clean_text", F.when(F.col("text").isNotNull(), F.col("clean_text").cast("string")))
 

@@ -6,6 +6,7 @@ import pytest
 from martwright.llm import repeated_passages
 from martwright.llm.repeated_passages import cut_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, SPACED_WORD, documents, edited, in_order, prose
+from tests.support import bag
 
 
 def assert_cut_like_brute_force(spark, texts: list[str | None], window: int, **options) -> None:
@@ -54,6 +55,13 @@ def test_boilerplate_in_thousands_of_contexts_makes_no_large_group(spark, monkey
     assert largest[0] < 1000
 
 
+def test_copies_without_ids_are_still_spread_over_the_shards(spark):
+    docs = documents(spark, [prose(1, 40)] * 600 + [prose(2, 40)], ids=[None] * 601)
+    sharded, shard = repeated_passages._dealt_into_shards(docs, shard_bytes=10_000)
+    assert sharded.groupBy(shard).count().agg({"count": "max"}).first()[0] < 100
+    assert bag(cut_repeated_passages(docs, shard_bytes=10_000).select("n_removed")) == {(40,): 600, (0,): 1}
+
+
 def test_a_shard_with_more_passages_than_one_automaton_takes(spark):
     text = " ".join(map(str, range(30_000)))
     assert_cut_like_brute_force(spark, [text, f"start {text} end"], 3)
