@@ -38,16 +38,21 @@ def load_vocabulary(spark: SparkSession, path: str | None = None, max_tokens: in
     return Vocabulary.from_lines(lines)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `n_tokens` and `token_ids`, packed as little-endian 32-bit integers the way training loaders read them.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
+    """Add `token_ids`, packed as little-endian 32-bit integers the way training loaders read them, and `n_tokens`.
 
-    A null or empty text has no tokens. Text that looks like a special token is encoded as ordinary text.
+    A null or empty text has no tokens. Text that looks like a special token is encoded as ordinary text. With
+    `verify`, all ids are decoded again, and the job fails unless that gives back exactly the texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = with_computed(
-        docs, lambda texts: [pack_ids(shared.value.encode(texts))], "token_ids binary", slice_bytes=ENCODING_SLICE_BYTES
-    )
-    return _with_count(encoded)
+
+    def encode(texts: list[bytes]) -> Columns:
+        ids = shared.value.encode(texts)
+        if verify and shared.value.decode(ids).to_pylist() != texts:
+            raise ValueError("Decoding the token ids does not give back the text.")
+        return [pack_ids(ids)]
+
+    return _with_count(with_computed(docs, encode, "token_ids binary", slice_bytes=ENCODING_SLICE_BYTES))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

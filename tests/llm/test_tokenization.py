@@ -84,6 +84,13 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary, merging_encoder):
     assert in_order(result, "n_tokens", "token_ids", "decoded") == [(len(i), packed(i), data) for i, data in expected]
 
 
+def test_verifying_stops_an_encoding_that_loses_text(spark):
+    # This vocabulary is broken on purpose: two bytes share an id.
+    lossy = Vocabulary({**{bytes([code]): code for code in range(256)}, b"a": ord("b")})
+    with pytest.raises(Exception, match="does not give back the text"):
+        encode_texts(documents(spark, ["a b"]), lossy, verify=True).collect()
+
+
 def test_broken_ids_decode_to_null(spark, vocabulary):
     ids = [packed([64]), None, b"abc", packed([64, 2**31]), packed([999_999]), b""]
     rows = literal_table(spark, enumerate(ids), "doc_id long, token_ids binary")
