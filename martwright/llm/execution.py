@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -143,14 +144,13 @@ def nested(owners: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray) ->
 
 
 def supply_package(spark: SparkSession) -> None:
-    """Send this package's source to the executors, once per application, so that they need not have it installed."""
-    context = spark.sparkContext
+    """Send this package's source to executors that cannot import it, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts:
         return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    # A package that is no folder was imported from an archive given to `spark-submit`, which supplies it already.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
+    can_import = F.udf(lambda name: find_spec(name) is not None, "boolean")
+    if not spark.range(0, 1, 1, 1).select(can_import(F.lit(package.name))).first()[0]:
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder, name = TemporaryFolder(spark, checkpoint_root(spark), "martwright-code"), f"code{unused_name()}.zip"
