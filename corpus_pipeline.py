@@ -51,8 +51,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens`, in place of any columns of these names. A null text has no tokens."""
-    return encode_texts(docs, load_vocabulary(spark))
+    """Add `token_ids` and `n_tokens`, in place of any columns of these names. A null text has no tokens.
+
+    Every document's ids are decoded again, and must give back its text.
+    """
+    return encode_texts(docs, load_vocabulary(spark), verify=True)
 
 
 STAGES = [
