@@ -1,4 +1,8 @@
-"""Deliveries that the tests build. All people, addresses and damaged lines in them are made up for the tests."""
+"""Deliveries that the tests build.
+
+The small shop is the fixed, fictional sample of FIXTURES.md, section 1, whose marts are worked out there. The people,
+addresses and damaged lines of the awkward shop are made up for the tests.
+"""
 
 import random
 from datetime import datetime, timedelta
