@@ -33,6 +33,8 @@ BLOCK_NODES = 128
 _SHINGLES_PER_PLACE = 4096
 _NODES_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 1024
+# Up to this many keys of 24 bytes are broadcast to pick out their texts. Beyond that, all texts are shuffled to them.
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def group_near_duplicates(
@@ -235,13 +237,16 @@ def _likely_partners(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The whole `shingles` of the wanted nodes. Those of all texts would be larger than the corpus."""
-    own_texts = texts.join(nodes.select("node", "row_key").join(wanted, "node", "left_semi"), "row_key")
+    keys = stored(nodes.select("node", "row_key").join(wanted, "node", "left_semi"))
+    own_texts = texts.join(F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys, "row_key")
     packed = with_computed(
         own_texts.select("row_key", "node", "text").dropDuplicates(["row_key"]),
         lambda batch: [[values.tobytes() for values in similarity.shingle_sets(batch)]],
         "shingles binary",
     )
-    return stored(packed.select("node", "shingles"))
+    sets = stored(packed.select("node", "shingles"))
+    release(keys)
+    return sets
 
 
 def _verified_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
