@@ -24,7 +24,8 @@ class Similarity:
     """Two texts are linked if their sets of `shingle_words`-word shingles have `percent` of their union in common.
 
     Sketches only rule pairs out. They lose a pair that lies exactly on the threshold with at most
-    `miss_probability`, a more similar one far less often, and none whose union fits into a sketch.
+    `miss_probability`, a more similar one far less often, and none whose union fits into a sketch. Shingles are
+    told apart by 63-bit hashes, which for two texts of 10,000 words go wrong once in 50 billion times.
     """
 
     shingle_words: int = 5
@@ -35,6 +36,8 @@ class Similarity:
     def __post_init__(self):
         if not (self.shingle_words >= 1 and 0 < self.percent <= 100 and 1 <= self.sketch_size <= 1024):
             raise ValueError(f"{self} needs a word per shingle, 1 to 100 percent and a sketch of 1 to 1024 values.")
+        if self.tolerance == self.sketch_size:
+            raise ValueError(f"{self} needs a larger sketch: linked texts might share none of its values.")
 
     @cached_property
     def tolerance(self) -> int:
