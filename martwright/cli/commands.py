@@ -141,13 +141,13 @@ def run_diff(spark: SparkSession, args: Namespace) -> None:
 
 def run_tables(spark: SparkSession, args: Namespace) -> None:
     """Print each stored table's layer, version, name and Parquet folders, or just the folders no longer in use."""
-    for snapshot, name in _stored_tables(Warehouse(spark, args.warehouse)):
-        layer = snapshot.layer
-        if args.unused:
-            for folder in layer.unused_folders(name):
-                print(folder)
-        else:
-            print(layer.name, snapshot.version, name, *layer.paths(name, snapshot.files(name)), sep="\t")
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.unused:
+        for folder in warehouse.unused_folders():
+            print(folder)
+        return
+    for snapshot, name in _stored_tables(warehouse):
+        print(snapshot.layer.name, snapshot.version, name, *snapshot.layer.paths(name, snapshot.files(name)), sep="\t")
 
 
 def run_load_files(spark: SparkSession, args: Namespace) -> None:

@@ -7,7 +7,7 @@ from martwright.models.marts import MARTS, MartBuild
 from martwright.models.staging import stage
 from martwright.plans.ingest import load_table, read_landing
 from martwright.schemas import Tables
-from martwright.sources.warehouse import Layer, Warehouse
+from martwright.sources.warehouse import Layer, TableFiles, Warehouse
 
 
 def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
@@ -28,6 +28,8 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
         yield name
 
     drafts, served = warehouse.layer("drafts"), warehouse.analytics
+    if not outstanding(served, MARTS):
+        return
     if names := outstanding(drafts, MARTS):
         marts = MartBuild(stage(read_landing(warehouse)), served, names)
         for finished in MARTS.keys() - names:
@@ -36,5 +38,6 @@ def resume(sources: Tables, warehouse: Warehouse, run_id: str) -> Iterator[str]:
             written = marts.write(name, run_id=run_id, built_at=marts.refreshed_at.isoformat())
             drafts.commit({name: served.lent(written)})
             yield name
-    if outstanding(served, MARTS):
-        served.commit(drafts.snapshot().tables)
+    built = drafts.snapshot().tables
+    served.commit(built)
+    drafts.commit({name: TableFiles(files.schema, []) for name, files in built.items()})

@@ -223,6 +223,13 @@ class Warehouse:
     def layers(self) -> list[Layer]:
         return [self.layer(name) for name in Folder(self.spark, self.root).names("*")]
 
+    def unused_folders(self) -> list[str]:
+        """The writes that no current table uses, whether in their own layer or in one that they are lent to."""
+        tables = [(layer, *table) for layer in self.layers() for table in sorted(layer.snapshot().tables.items())]
+        lent = [path for layer, name, files in tables if files.home for path in layer.paths(name, files)]
+        unused = (folder for layer, name, _ in tables for folder in layer.unused_folders(name))
+        return [folder for folder in unused if not any(path.startswith(folder) for path in lent)]
+
     @property
     def landing(self) -> Layer:
         """The sources as loaded: deduplicated and otherwise unchanged."""

@@ -29,6 +29,15 @@ def test_a_failed_or_uncommitted_write_leaves_the_table_as_it_was(spark, warehou
     assert not set(layer.paths("numbers", layer.snapshot().files("numbers"))) & set(layer.unused_folders("numbers"))
 
 
+def test_a_version_that_another_layer_serves_is_not_unused(spark, warehouse):
+    home = warehouse.layer("current")
+    home.replace("numbers", spark.range(3))
+    warehouse.analytics.commit({"numbers": home.lent(home.snapshot().files("numbers"))})
+    home.replace("numbers", spark.range(5))
+    assert warehouse.analytics.read("numbers").count() == 3
+    assert home.unused_folders("numbers") and not warehouse.unused_folders()
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(MissingTableError, match="no table orders"):
         warehouse.landing.read("orders")
