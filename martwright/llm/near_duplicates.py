@@ -7,7 +7,7 @@
    copies would otherwise meet again in dozens of lists.
 4. Groups are dealt into *tiles* of bounded size. Within a tile, union sketches rule pairs out, and the rest are
    verified on their whole sets until the tile's nodes are connected as far as they can be.
-5. A group that needed several tiles gets a second round, in which only the nodes not yet connected to its pivot
+5. A group that needed several tiles gets a second pass, in which only the nodes not yet connected to its pivot
    meet all the others. So a huge family of near copies costs linear work, and still no link is lost. What remains
    quadratic, though spread over all tasks, is a large group whose nodes share their rarest values but are not linked.
 """
@@ -33,7 +33,7 @@ BLOCK_NODES = 128
 _SHINGLES_PER_PLACE = 4096
 _NODES_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 1024
-# Up to this many keys of 24 bytes are broadcast to pick out their texts. Beyond that, all texts are shuffled to them.
+# Up to this many keys of at most 32 bytes are broadcast to pick rows out of a large table. Beyond that it is shuffled.
 _MAX_BROADCAST_KEYS = 500_000
 
 
@@ -69,18 +69,10 @@ def _row_key() -> Column:
 
 def _judged_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     texts = docs.select("doc_id", "text", _row_key().alias("row_key"))
-    rows = _sketched_rows(texts, similarity)
-    first_rows = rows.groupBy("set_key").agg(F.min("row").alias("node"))
-    nodes = stored(
-        rows.where("n_shingles > 0")
-        .select(F.col("row").alias("node"), "row_key", "n_shingles", "sketch")
-        .join(first_rows, "node", "left_semi")
-    )
+    rows, nodes = _rows_and_nodes(texts, similarity)
     families = _families(texts, nodes, similarity, block_nodes)
-    members = stored(
-        _with_family(skew_join(rows.drop("sketch"), first_rows, "set_key"), families).drop("set_key", "node")
-    )
-    release(rows, nodes)
+    members = stored(_with_family(rows, families).drop("node"))
+    release(rows)
 
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "row")
     judged = skew_join(members, members.groupBy("family").agg(F.min(precedence).alias("first")), "family")
@@ -88,8 +80,8 @@ def _judged_rows(docs: DataFrame, similarity: Similarity, block_nodes: int) -> D
     return judged.withColumns(verdicts).select("doc_id", "n_shingles", *verdicts, "row_key")
 
 
-def _sketched_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the rows, and replace each text by the size, the `sketch` and a digest of its shingle set."""
+def _rows_and_nodes(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each numbered `row` with its `node`, the first row with the same shingles; and each node with its `sketch`."""
 
     def sketch(batch: list[bytes]) -> Columns:
         sets = similarity.shingle_sets(batch)
@@ -98,7 +90,19 @@ def _sketched_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     sketched = with_computed(texts, sketch, "n_shingles long, sketch array<long>, set_key binary").drop("text")
     set_key = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.col("row_key"))
-    return stored(sketched.withColumns({"set_key": set_key, "row": F.monotonically_increasing_id()}))
+    sketched = stored(sketched.withColumns({"set_key": set_key, "row": F.monotonically_increasing_id()}))
+    first_rows = sketched.groupBy("set_key").agg(F.min("row").alias("node"))
+    rows = stored(skew_join(sketched.drop("sketch"), first_rows, "set_key").drop("set_key"))
+    with_words = sketched.where("n_shingles > 0").select(F.col("row").alias("node"), "row_key", "n_shingles", "sketch")
+    nodes = stored(with_words.join(first_rows, "node", "left_semi"))
+    release(sketched)
+    return rows, nodes
+
+
+def _picked(table: DataFrame, stored_keys: DataFrame, on: str) -> DataFrame:
+    """Join a table of large rows to one of keys, without shuffling the former if the keys are counted to be few."""
+    few = stored_keys.count() <= _MAX_BROADCAST_KEYS
+    return skew_join(table, F.broadcast(stored_keys) if few else stored_keys, on)
 
 
 def _with_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
@@ -110,23 +114,26 @@ def _with_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
 def _families(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """The connected components of all links between nodes."""
     groups = _groups(nodes, similarity)
-    dealt = stored(skew_join(groups, groups.groupBy("pivot").agg(_n_blocks(block_nodes).alias("n_blocks")), "pivot"))
-    in_large_groups = dealt.where("n_blocks > 1").drop("n_blocks")
-    release(groups)
-
-    candidates = _candidates(_tiles_around_pivots(dealt), nodes, similarity)
-    sets = _shingle_sets(texts, nodes, candidates.select("node").union(in_large_groups.select("node")), similarity)
+    sizes = groups.groupBy("pivot").agg(_n_blocks(block_nodes).alias("n_blocks"))
+    sized = stored(skew_join(groups.drop("n_shingles"), sizes, "pivot"))
+    dealt = stored(_picked(nodes, sized, "node"))
+    in_large_groups = dealt.where("n_blocks > 1").drop("n_blocks", "row_key")
+    release(nodes, groups, sized)
+
+    candidates = _candidates(_tiles_around_pivots(dealt), similarity)
+    sets = _shingle_sets(texts, dealt, candidates.select("node").union(in_large_groups.select("node")), similarity)
     links = _verified_links(candidates, sets, similarity)
     families = connected_components(links)
     release(candidates, links)
 
     if not in_large_groups.isEmpty():
         members = stored(_with_family(in_large_groups, families))
-        candidates = _candidates(_tiles_of_outsiders(members, block_nodes), nodes, similarity)
-        links = _verified_links(candidates, sets, similarity)
+        candidates = _candidates(_tiles_of_outsiders(members, block_nodes), similarity)
+        wanted = stored(candidates.select("node").distinct())
+        links = _verified_links(candidates, _picked(sets, wanted, "node"), similarity)
         if not links.isEmpty():
             families = connected_components(families.union(links))
-        release(members, candidates, links)
+        release(members, candidates, wanted, links)
     release(dealt, sets)
     return families
 
@@ -139,7 +146,7 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     Similarity Joins in Data Cleaning", 2006).
     """
     values = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
-    frequencies = values.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    frequencies = stored(values.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     size, sketched = F.col("n_shingles"), F.least("n_shingles", F.lit(similarity.sketch_size))
     # What a linked node can lack: of the set itself if both fit into a sketch, else of the union sketch.
     lacking = F.when(
@@ -161,7 +168,7 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     needed = (F.count("*") > 1) & (F.min("guest") == 0)
     lists = entries.groupBy("value", "sizes").agg(pivot, needed.alias("needed")).where("needed")
     groups = stored(skew_join(entries, lists, ["value", "sizes"]).select("pivot", "node", "n_shingles").distinct())
-    release(postings)
+    release(frequencies, postings)
     return groups
 
 
@@ -180,7 +187,7 @@ def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(F.col("node") == F.col("pivot"), all_blocks).otherwise(F.array(_block("n_blocks")))
     placed = members.withColumn("block", F.explode(blocks))
-    return placed.select(F.array("pivot", "block").alias("tile"), "node", F.col("node").alias("family"))
+    return placed.withColumns({"tile": F.array("pivot", "block"), "family": F.col("node")})
 
 
 def _tiles_of_outsiders(members: DataFrame, block_nodes: int) -> DataFrame:
@@ -193,11 +200,10 @@ def _tiles_of_outsiders(members: DataFrame, block_nodes: int) -> DataFrame:
     own = F.when(inside, -1 - _block("n_inside")).otherwise(_block("n_outside"))
     others = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
     meetings = skew_join(sides, sizes, "pivot").withColumn("other", F.explode(others))
-    tile = F.array("pivot", F.least(own, "other"), F.greatest(own, "other"))
-    return meetings.select(tile.alias("tile"), "node", "family")
+    return meetings.withColumn("tile", F.array("pivot", F.least(own, "other"), F.greatest(own, "other")))
 
 
-def _candidates(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles' nodes that the sketches leave a partner. `partners` lists the smaller ones, likeliest first."""
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -206,7 +212,7 @@ def _candidates(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
                 yield _likely_partners(batch[part], similarity)
 
     members = F.sort_array(F.collect_list(F.struct("node", "family", "n_shingles", "sketch")))
-    gathered = skew_join(tiles, nodes, "node").groupBy("tile").agg(members.alias("members"))
+    gathered = tiles.groupBy("tile").agg(members.alias("members"))
     return stored(map_batches(gathered, estimate, "tile array<long>, node long, family long, partners array<long>"))
 
 
@@ -237,10 +243,9 @@ def _likely_partners(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The whole `shingles` of the wanted nodes. Those of all texts would be larger than the corpus."""
-    keys = stored(nodes.select("node", "row_key").join(wanted, "node", "left_semi"))
-    own_texts = texts.join(F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys, "row_key")
+    keys = stored(nodes.select("node", "row_key").dropDuplicates(["node"]).join(wanted, "node", "left_semi"))
     packed = with_computed(
-        own_texts.select("row_key", "node", "text").dropDuplicates(["row_key"]),
+        _picked(texts.drop("doc_id"), keys, "row_key").dropDuplicates(["row_key"]),
         lambda batch: [[values.tobytes() for values in similarity.shingle_sets(batch)]],
         "shingles binary",
     )
