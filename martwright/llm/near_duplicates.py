@@ -12,27 +12,20 @@
    quadratic, though spread over all tasks, is a large group whose nodes share their rarest values but are not linked.
 """
 
-from collections.abc import Iterator
 from hashlib import sha256
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.bottom_k import PADDING, Similarity
-from martwright.llm.execution import Columns, even_slices, map_batches, stored, text_bytes, unused_name, with_computed
-from martwright.llm.words import spread_ranges
+from martwright.llm.bottom_k import Similarity
+from martwright.llm.execution import Columns, stored, text_bytes, unused_name, with_computed
+from martwright.llm.tiles import blocks_needed, likely_partners, tiles_around_pivots, tiles_of_outsiders, verified_links
 from martwright.operators.components import connected_components
 from martwright.operators.joins import skew_join
 from martwright.sources.scratch import release
 
 BLOCK_NODES = 128
 
-# A node with this many shingles takes the room of two in a block, so that long texts make smaller blocks.
-_SHINGLES_PER_PLACE = 4096
-_NODES_AT_ONCE = 4096
-_PAIRS_AT_ONCE = 1024
 # Up to this many keys of at most 32 bytes are broadcast to pick rows out of a large table. Beyond that it is shuffled.
 _MAX_BROADCAST_KEYS = 500_000
 
@@ -114,23 +107,23 @@ def _with_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
 def _families(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """The connected components of all links between nodes."""
     groups = _groups(nodes, similarity)
-    sizes = groups.groupBy("pivot").agg(_n_blocks(block_nodes).alias("n_blocks"))
+    sizes = groups.groupBy("pivot").agg(blocks_needed(block_nodes).alias("n_blocks"))
     sized = stored(skew_join(groups.drop("n_shingles"), sizes, "pivot"))
     dealt = stored(_picked(nodes, sized, "node"))
     in_large_groups = dealt.where("n_blocks > 1").drop("n_blocks", "row_key")
     release(nodes, groups, sized)
 
-    candidates = _candidates(_tiles_around_pivots(dealt), similarity)
+    candidates = likely_partners(tiles_around_pivots(dealt), similarity)
     sets = _shingle_sets(texts, dealt, candidates.select("node").union(in_large_groups.select("node")), similarity)
-    links = _verified_links(candidates, sets, similarity)
+    links = verified_links(candidates, sets, similarity)
     families = connected_components(links)
     release(candidates, links)
 
     if not in_large_groups.isEmpty():
         members = stored(_with_family(in_large_groups, families))
-        candidates = _candidates(_tiles_of_outsiders(members, block_nodes), similarity)
+        candidates = likely_partners(tiles_of_outsiders(members, block_nodes), similarity)
         wanted = stored(candidates.select("node").distinct())
-        links = _verified_links(candidates, _picked(sets, wanted, "node"), similarity)
+        links = verified_links(candidates, _picked(sets, wanted, "node"), similarity)
         if not links.isEmpty():
             families = connected_components(families.union(links))
         release(members, candidates, wanted, links)
@@ -172,75 +165,6 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return groups
 
 
-def _n_blocks(block_nodes: int, counted: Column | bool = True) -> Column:
-    """The blocks that a group's members, or the counted ones, are dealt into."""
-    room = F.sum(F.when(F.lit(counted), F.col("n_shingles") + _SHINGLES_PER_PLACE).otherwise(0))
-    return F.ceil(room / (block_nodes * _SHINGLES_PER_PLACE))
-
-
-def _block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "node"), n_blocks)
-
-
-def _tiles_around_pivots(members: DataFrame) -> DataFrame:
-    """A tile for each block of a group. The pivot is in all of them, and so connects them."""
-    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.col("node") == F.col("pivot"), all_blocks).otherwise(F.array(_block("n_blocks")))
-    placed = members.withColumn("block", F.explode(blocks))
-    return placed.withColumns({"tile": F.array("pivot", "block"), "family": F.col("node")})
-
-
-def _tiles_of_outsiders(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles in which each block of nodes outside their pivot's family meets every block of the group."""
-    pivot_families = members.where("node = pivot").select("pivot", F.col("family").alias("pivot_family"))
-    sides, inside = skew_join(members, pivot_families, "pivot"), F.col("family") == F.col("pivot_family")
-    counts = _n_blocks(block_nodes, inside).alias("n_inside"), _n_blocks(block_nodes, ~inside).alias("n_outside")
-    sizes = sides.groupBy("pivot").agg(*counts).where("n_outside > 0")
-    # Outside blocks are numbered from 0 up, and inside blocks from -1 down.
-    own = F.when(inside, -1 - _block("n_inside")).otherwise(_block("n_outside"))
-    others = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
-    meetings = skew_join(sides, sizes, "pivot").withColumn("other", F.explode(others))
-    return meetings.withColumn("tile", F.array("pivot", F.least(own, "other"), F.greatest(own, "other")))
-
-
-def _candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles' nodes that the sketches leave a partner. `partners` lists the smaller ones, likeliest first."""
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in even_slices(batch["members"].value_lengths().to_numpy(), _NODES_AT_ONCE):
-                yield _likely_partners(batch[part], similarity)
-
-    members = F.sort_array(F.collect_list(F.struct("node", "family", "n_shingles", "sketch")))
-    gathered = tiles.groupBy("tile").agg(members.alias("members"))
-    return stored(map_batches(gathered, estimate, "tile array<long>, node long, family long, partners array<long>"))
-
-
-def _likely_partners(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    *numbers, sketch_lists = tiles["members"].flatten().flatten()
-    nodes, families, sizes = (column.to_numpy() for column in numbers)
-    sketches = np.full((len(nodes), similarity.sketch_size), PADDING)
-    sketches[np.arange(similarity.sketch_size) < sizes[:, None]] = sketch_lists.flatten().to_numpy()
-
-    counts = tiles["members"].value_lengths().to_numpy().astype(np.int64)
-    tile_of, tile_starts = np.repeat(np.arange(len(tiles)), counts), np.repeat(np.cumsum(counts) - counts, counts)
-    n_earlier = np.arange(len(nodes)) - tile_starts
-    one, other = np.repeat(np.arange(len(nodes)), n_earlier), spread_ranges(tile_starts, n_earlier)
-    open_pairs = (families[one] != families[other]) & similarity.sizes_fit(sizes[one], sizes[other])
-    one, other = one[open_pairs], other[open_pairs]
-
-    estimates = np.zeros(len(one))
-    for at in range(0, len(one), _PAIRS_AT_ONCE):
-        a, b = one[at : at + _PAIRS_AT_ONCE], other[at : at + _PAIRS_AT_ONCE]
-        estimates[at : at + _PAIRS_AT_ONCE] = similarity.estimates(sketches[a], sketches[b], sizes[a] + sizes[b])
-    order = np.lexsort((-estimates, one))
-    one, other = (side[order[estimates[order] > 0]] for side in (one, other))
-    involved = np.union1d(one, other)
-    offsets = np.append(np.searchsorted(one, involved), len(one)).astype(np.int32)
-    partners = pa.ListArray.from_arrays(offsets, nodes[other])
-    return tiles["tile"].take(tile_of[involved]), nodes[involved], families[involved], partners
-
-
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The whole `shingles` of the wanted nodes. Those of all texts would be larger than the corpus."""
     keys = stored(nodes.select("node", "row_key").dropDuplicates(["node"]).join(wanted, "node", "left_semi"))
@@ -252,29 +176,3 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, similar
     sets = stored(packed.select("node", "shingles"))
     release(keys)
     return sets
-
-
-def _verified_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between families that connect all that the candidates' true links connect, fewer than a tile has nodes."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            links = [link for tile in batch["members"] for link in _spanning_links(tile.values, similarity)]
-            yield [one for one, _ in links], [other for _, other in links]
-
-    members = F.collect_list(F.struct("node", "family", "partners", "shingles")).alias("members")
-    gathered = skew_join(candidates, sets, "node").groupBy("tile").agg(members).select("members")
-    return stored(map_batches(gathered, verify, "one long, other long"))
-
-
-def _spanning_links(members: pa.StructArray, similarity: Similarity) -> list[tuple[int, int]]:
-    """Verify one tile's pairs, skipping those already connected, and link each family to the smallest it reaches."""
-    nodes, families, partners, packed = (field.to_pylist() for field in members.flatten())
-    sets = {node: np.frombuffer(shingles, np.int64) for node, shingles in zip(nodes, packed, strict=True)}
-    reached = dict(zip(nodes, families, strict=True))
-    for node, others in zip(nodes, partners, strict=True):
-        for other in others:
-            if reached[node] != reached[other] and similarity.linked(sets[node], sets[other]):
-                low, high = sorted((reached[node], reached[other]))
-                reached = {member: low if family == high else family for member, family in reached.items()}
-    return list({(family, reached[node]) for node, family in zip(nodes, families) if family != reached[node]})

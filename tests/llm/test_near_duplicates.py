@@ -42,7 +42,8 @@ def test_groups_equal_those_of_all_pairs(spark, size):
     assert in_order(group_near_duplicates(documents(spark, texts), Similarity(size))) == grouped_plainly(texts, size)
 
 
-def test_links_between_the_tiles_of_a_large_group_are_not_lost(spark):
+def test_links_between_the_tiles_of_a_large_group_are_not_lost(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
     # Variants of one template are too far apart to be linked, but each is linked to its own slight edit.
     variants = [edited(numbers(0, 200), seed, 9) for seed in range(40)]
     shared_edits = [" ".join("blank" if word.startswith("edit") else word for word in t.split()) for t in variants]
@@ -56,11 +57,11 @@ def test_a_huge_family_takes_small_tiles_and_linear_work(spark, monkeypatch):
     original, tile_sizes = prose(1, 150), []
     texts = [*[original] * 500, *(edited(original, seed, 1 + seed % 4) for seed in range(1500)), prose(2, 150)]
 
-    def candidates(tiles, *others, candidates=near_duplicates._candidates):
+    def candidates(tiles, *others, candidates=near_duplicates.likely_partners):
         tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return candidates(tiles, *others)
 
-    monkeypatch.setattr(near_duplicates, "_candidates", candidates)
+    monkeypatch.setattr(near_duplicates, "likely_partners", candidates)
     grouped = group_near_duplicates(documents(spark, texts), Similarity(2), block_nodes=32)
     assert bag(grouped.select("component_id", "kept")) == {(0, True): 1, (0, False): 1999, (2000, True): 1}
     assert max(tile_sizes) < 100 and sum(tile_sizes) < 10 * len(texts)
