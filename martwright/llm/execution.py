@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import copy_context
 from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from martwright.session import temporary_defaults
 from martwright.sources.files import TemporaryFolder
-from martwright.sources.scratch import checkpoint_root, materialize
+from martwright.sources.scratch import checkpoint_root, materialize, scratch_scope
 
 # Text handled at once. The arrays derived from it are some twenty times as large, and should stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -58,6 +59,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(job: Callable[[], DataFrame]) -> DataFrame:
+    """Store a job's result, and free all the steps that the job stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, job())
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
