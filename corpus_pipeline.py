@@ -5,11 +5,13 @@ that they were given. Any column may be null, texts may be empty or very long, r
 stays empty. Further columns pass through unchanged, whatever they are called.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import drop_contaminated
-from martwright.llm.execution import stored
+from martwright.llm.execution import stored_alone
 from martwright.llm.jobs import quality_model_of, read_corpus_table
 from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.quality_classifier import score_quality
@@ -71,6 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, stored(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stored_alone(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
