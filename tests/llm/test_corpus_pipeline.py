@@ -25,10 +25,14 @@ def corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("corpus"), LABELLED + PLANTED, [0, 1] * 30, [QUESTION])
 
 
-def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, corpus, merging_encoder):
+def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, corpus, merging_encoder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
     expected = {n: text for n, text in enumerate(LABELLED) if n % 2}
     expected |= {62: f"{prose('one', 80)}\n", 63: prose("other", 80)}
-    rows = in_order(corpus_pipeline.run(spark, corpus))
+    rows = in_order(corpus_pipeline.run(session, corpus))
+    assert len(list(tmp_path.glob("martwright-step-*"))) == 1
     assert {row.doc_id: row.text for row in rows} == expected
     for row in rows:
         ids = merging_encoder.encode_ordinary(row.text)
