@@ -15,7 +15,7 @@ from martwright.llm.quality_classifier import fit_quality_model, score_quality
 from martwright.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from martwright.llm.repeated_passages import cut_repeated_passages
 from martwright.llm.token_attribution import attribute_tokens, line_sections
-from martwright.llm.tokenization import decode_ids, encode_texts, load_vocabulary
+from martwright.llm.tokenization import encode_and_decode, load_vocabulary
 from martwright.sources.tables import table_path
 
 
@@ -59,8 +59,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of their decoding, to hold against another encoder and the text."""
-    vocabulary = load_vocabulary(spark)
-    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_corpus_table(spark, data_dir, "documents"), load_vocabulary(spark))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 

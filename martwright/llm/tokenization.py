@@ -61,6 +61,18 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, lambda ids: [shared.value.decode(unpack_ids(ids))], "decoded binary", F.col("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of `encode_texts` and of `decode_ids`, from one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(texts: list[bytes]) -> Columns:
+        packed = pack_ids(shared.value.encode(texts))
+        return packed, shared.value.decode(unpack_ids(packed))
+
+    schema = "token_ids binary, decoded binary"
+    return _with_count(with_computed(docs, round_trip, schema, slice_bytes=ENCODING_SLICE_BYTES))
+
+
 def apply_edits(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Update `token_ids` and `n_tokens` for one edit per row, encoding only the words around it.
 
