@@ -22,10 +22,13 @@ _NODES_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 1024
 
 
-def blocks_needed(block_nodes: int, counted: Column | bool = True) -> Column:
-    """The blocks that a group's members, or the counted ones, are dealt into."""
-    room = F.sum(F.when(F.lit(counted), F.col("n_shingles") + _SHINGLES_PER_PLACE).otherwise(0))
-    return F.ceil(room / (block_nodes * _SHINGLES_PER_PLACE))
+def blocks_needed(block_nodes: int, room: Column | None = None) -> Column:
+    """The blocks that a group's members are dealt into, or those that take some other `room`."""
+    return F.ceil((_room() if room is None else room) / (block_nodes * _SHINGLES_PER_PLACE))
+
+
+def _room() -> Column:
+    return F.sum(F.col("n_shingles") + _SHINGLES_PER_PLACE)
 
 
 def _block(n_blocks: str) -> Column:
@@ -42,14 +45,17 @@ def tiles_around_pivots(members: DataFrame) -> DataFrame:
 
 def tiles_of_outsiders(members: DataFrame, block_nodes: int) -> DataFrame:
     """Tiles in which each block of nodes outside their pivot's family meets every block of the group."""
-    pivot_families = members.where("node = pivot").select("pivot", F.col("family").alias("pivot_family"))
-    sides, inside = skew_join(members, pivot_families, "pivot"), F.col("family") == F.col("pivot_family")
-    n_inside, n_outside = blocks_needed(block_nodes, inside), blocks_needed(block_nodes, ~inside)
-    sizes = sides.groupBy("pivot").agg(n_inside.alias("n_inside"), n_outside.alias("n_outside")).where("n_outside > 0")
+    families = members.groupBy("pivot", "family").agg(_room().alias("room"), F.expr("bool_or(node = pivot) AS central"))
+    sizes = families.groupBy("pivot").agg(
+        F.max_by("family", "central").alias("pivot_family"),
+        blocks_needed(block_nodes, F.expr("sum(IF(central, room, 0))")).alias("n_inside"),
+        blocks_needed(block_nodes, F.expr("sum(IF(central, 0, room))")).alias("n_outside"),
+    )
+    inside = F.col("family") == F.col("pivot_family")
     # Outside blocks are numbered from 0 up, and inside blocks from -1 down.
     own = F.when(inside, -1 - _block("n_inside")).otherwise(_block("n_outside"))
     others = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
-    meetings = skew_join(sides, sizes, "pivot").withColumn("other", F.explode(others))
+    meetings = skew_join(members, sizes.where("n_outside > 0"), "pivot").withColumn("other", F.explode(others))
     return meetings.withColumn("tile", F.array("pivot", F.least(own, "other"), F.greatest(own, "other")))
 
 
