@@ -7,6 +7,7 @@ of any prefix when read backwards.
 """
 
 import base64
+import sys
 from array import array
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
@@ -16,11 +17,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 
 # The pattern that the public byte-level rank files were trained with. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 _CACHE_ENTRIES = 340_000
 _CACHED_CHUNK_BYTES = 48
 
@@ -58,6 +61,7 @@ class Vocabulary:
                 self._halves[rank] = self._last_merge(token, rank)
         self.lengths = np.array([len(token or b"") for token in self.tokens])
         self.longest = int(self.lengths.max())
+        self._too_new = _characters_too_new()
 
     @classmethod
     def from_lines(cls, lines: Iterable[str]) -> "Vocabulary":
@@ -149,9 +153,15 @@ class Vocabulary:
                 return halves
         raise ValueError(f"Token {rank} is not a merge of two earlier tokens.")
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return _SPLIT.findall(text)
+        as_signs = "".join("?" if character in self._too_new else character for character in text)
+        return [text[match.start() : match.end()] for match in _SPLIT.finditer(as_signs)]
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         ids = array("i")
-        for match in _SPLIT.findall(chunk.decode(errors="surrogateescape")):
+        for match in self._split(chunk.decode(errors="surrogateescape")):
             piece, last_tokens = match.encode(errors="surrogateescape"), []
             self.extend_table(last_tokens, piece)
             ids.fromlist(self.read_table(last_tokens, len(piece)))
@@ -213,6 +223,16 @@ class PrefixTable:
         return self._vocabulary.read_table(self.last_tokens, len(self.data) if n_bytes is None else n_bytes)
 
 
+def _characters_too_new() -> frozenset[str]:
+    """The letters and digits that `regex` knows, but that the usual encoders still take for signs.
+
+    A model must get the same ids in training as when it is served, so their older Unicode tables decide.
+    """
+    known_here = "".join(regex.findall(_LETTERS_AND_DIGITS, "".join(map(chr, range(sys.maxunicode + 1)))))
+    without_known_there = tokenizers.normalizers.Replace(tokenizers.Regex(_LETTERS_AND_DIGITS), "")
+    return frozenset(without_known_there.normalize_str(known_here))
+
+
 def _certain_cuts(data: bytes) -> np.ndarray:
     """Marks offsets at which a match of the split pattern ends whatever surrounds them, and both ends of the data.
 

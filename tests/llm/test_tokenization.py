@@ -1,8 +1,10 @@
 import os
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +22,7 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@given(st.lists(TEXT | st.text(st.characters(max_codepoint=0x7FF)), max_size=4))
+@given(st.lists(TEXT | st.text(st.characters(max_codepoint=0x7FF)) | st.text(), max_size=4))
 @settings(max_examples=1000, deadline=None)
 def test_prefix_tables_encode_like_merging_and_decode_exactly(vocabulary, merging_encoder, texts):
     ids = vocabulary.encode([text.encode() for text in texts])
@@ -28,6 +30,15 @@ def test_prefix_tables_encode_like_merging_and_decode_exactly(vocabulary, mergin
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_assigned_character_is_split_like_merging_does(vocabulary, merging_encoder):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or digit, 's is one token. After a sign, the apostrophe goes with the sign.
+    texts = [f"{character}'s" for character in assigned]
+    ids = vocabulary.encode([text.encode() for text in texts]).to_pylist()
+    differing = [text for text, own in zip(texts, ids, strict=True) if own != merging_encoder.encode_ordinary(text)]
+    assert len(differing) == 0
+
+
 @given(st.lists(st.binary(max_size=30), max_size=3))
 @settings(deadline=None)
 def test_any_bytes_survive_the_round_trip(vocabulary, texts):
