@@ -2,40 +2,72 @@
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from hashlib import sha256
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.execution import Columns, unused_name, with_computed
+from martwright.llm.execution import Columns, map_batches, unused_name, with_computed
 from martwright.sources.files import Folder
 
 RECORD_FIELDS = {"offset": "long", "length": "long", "record_id": "string", "target_uri": "string", "digest": "string"}
+WINDOW_BYTES = 8 << 20
 
+_RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(_VERSION_LINE.pattern + rb"|\x1f\x8b\x08")
+_LONGEST_START = len(b"WARC/1.1\r\n")
 _HEADER_FIELD = re.compile(rb"\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)", re.IGNORECASE)
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MARK = b"\x1f\x8b"
 _MAX_HEADER_BYTES = 1 << 16
+_STEP_BYTES = 1 << 16
 # Deflate expands at most a thousandfold, so this also bounds what is held of a member's content.
 _INFLATE_STEP_BYTES = 1 << 13
+_RECORDS_AT_ONCE = 4096
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files below each replica's folder: `replica`, `archive` (the path within the folder) and `content`.
+def open_uri(uri: str) -> pa.NativeFile:
+    """Open a file on a mounted disk, HDFS, S3, GCS or Azure, with the credentials that Arrow finds on this machine."""
+    storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return storage.open_input_file(path)
+
+
+def scan_replicas(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    open_file: Callable[[str], pa.NativeFile] = open_uri,
+    window_bytes: int = WINDOW_BYTES,
+) -> DataFrame:
+    """The rows that `list_records` gives for `read_replicas`, without ever holding a file or a record whole.
 
-    A task holds one whole file, so executors need room for a few copies of the largest; 1 GB is the custom.
+    Spark lists the files and deals them out by size. A task opens each of its own by its URI with `open_file`, and
+    moves a window of about `window_bytes` over it.
     """
 
-    def read(replica: str, folder: str) -> DataFrame:
-        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        depth = Folder(spark, folder).uri.replace(":///", ":/").rstrip("/").count("/") + 1
-        archive = F.regexp_replace("path", f"^([^/]*/){{{depth}}}", "")
-        return files.load(folder).select(F.lit(replica).alias("replica"), archive.alias("archive"), "content")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            with open_file(listed["uri"]) as file:
+                rows = ((listed["replica"], listed["archive"], *row) for row in _records(_Window(file, window_bytes)))
+                while some := list(islice(rows, _RECORDS_AT_ONCE)):
+                    yield list(map(list, zip(*some, strict=True)))
 
-    return reduce(DataFrame.union, (read(replica, folder) for replica, folder in folders.items()))
+    files = _archives(spark, folders, F.col("_metadata.file_path").alias("uri"))
+    return map_batches(files, scan, f"replica string, archive string, {_RECORD_SCHEMA}")
+
+
+def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The WARC files below each replica's folder: `replica`, `archive` (the path within the folder) and `content`.
+
+    This is for storage that only Spark can open. A file must be under 2 GB, and executors need room for a few
+    copies of the largest; `scan_replicas` has neither limit.
+    """
+    return _archives(spark, folders, F.col("content"))
 
 
 def list_records(files: DataFrame) -> DataFrame:
@@ -47,52 +79,93 @@ def list_records(files: DataFrame) -> DataFrame:
     """
 
     def split(contents: list[bytes | None]) -> Columns:
-        return [[list(_records(content or b"")) for content in contents]]
+        return [[list(_records(_Window(pa.BufferReader(content or b"")))) for content in contents]]
 
-    record, fields = unused_name(), ", ".join(f"{name}: {kind}" for name, kind in RECORD_FIELDS.items())
-    listed = with_computed(files, split, f"{record} array<struct<{fields}>>", F.col("content")).drop("content")
+    record = unused_name()
+    listed = with_computed(files, split, f"{record} array<struct<{_RECORD_SCHEMA}>>", F.col("content")).drop("content")
     unpacked = {name: F.col(record)[name] for name in RECORD_FIELDS}
     return listed.withColumn(record, F.explode(record)).withColumns(unpacked).drop(record)
 
 
-def _records(content: bytes) -> Iterator[tuple[int, int, str | None, str | None, str]]:
-    view, start = memoryview(content), 0
+def _archives(spark: SparkSession, folders: Mapping[str, str], wanted: Column) -> DataFrame:
+    def read(replica: str, folder: str) -> DataFrame:
+        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+        depth = Folder(spark, folder).uri.replace(":///", ":/").rstrip("/").count("/") + 1
+        archive = F.regexp_replace("path", f"^([^/]*/){{{depth}}}", "")
+        return files.load(folder).select(F.lit(replica).alias("replica"), archive.alias("archive"), wanted)
+
+    return reduce(DataFrame.union, (read(replica, folder) for replica, folder in folders.items()))
+
+
+class _Window:
+    """Small reads from anywhere in a file, served from one large read around them."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = WINDOW_BYTES):
+        self.size = file.size()
+        self._file, self._window_bytes = file, window_bytes
+        self._origin, self._held = 0, b""
+
+    def read(self, at: int, n_bytes: int) -> bytes:
+        """The bytes from an offset on; fewer at the end of the file."""
+        end = min(at + n_bytes, self.size)
+        if end <= at:
+            return b""
+        if at < self._origin or end > self._origin + len(self._held):
+            # A record is hashed once its end is found, so some of what lies behind will be asked for again.
+            self._origin = max(at - self._window_bytes // 8, 0)
+            reach = min(max(at + self._window_bytes, end), self.size)
+            self._held = self._file.read_at(reach - self._origin, self._origin)
+        return self._held[at - self._origin : end - self._origin]
+
+
+def _records(file: _Window) -> Iterator[tuple[int, int, str | None, str | None, str]]:
+    start = 0
     while True:
-        end, fields = _record_at(content, start)
+        end, fields = _record_at(file, start)
         if end is None:
-            later = (found.start() for found in _RECORD_START.finditer(content, start + 1))
-            end = next((at for at in later if _record_at(content, at)[1]), len(content))
-        digest = sha256(view[start:end]).hexdigest()
-        yield start, end - start, fields.get("warc-record-id"), fields.get("warc-target-uri"), digest
-        if end == len(content):
+            end = next((at for at in _possible_starts(file, start + 1) if _record_at(file, at)[1]), file.size)
+        digest = sha256()
+        for at in range(start, end, _STEP_BYTES):
+            digest.update(file.read(at, min(_STEP_BYTES, end - at)))
+        yield start, end - start, fields.get("warc-record-id"), fields.get("warc-target-uri"), digest.hexdigest()
+        if end == file.size:
             return
         start = end
 
 
-def _record_at(content: bytes, start: int) -> tuple[int | None, dict[str, str]]:
+def _possible_starts(file: _Window, first: int) -> Iterator[int]:
+    """The offsets from `first` on at which a version line or a gzip member seems to begin."""
+    for at in range(first, file.size, _STEP_BYTES):
+        marks = _RECORD_START.finditer(file.read(at, _STEP_BYTES + _LONGEST_START))
+        yield from (at + mark.start() for mark in marks if mark.start() < _STEP_BYTES)
+
+
+def _record_at(file: _Window, start: int) -> tuple[int | None, dict[str, str]]:
     """Where the record at an offset ends, or None if it is broken, and the header fields that could be read."""
-    if content.startswith(b"\x1f\x8b", start):
-        end, head = _gzip_member(content, start)
-        return end, _header(head, 0)[1]
-    body, fields = _header(content, start)
+    if file.read(start, len(_GZIP_MARK)) == _GZIP_MARK:
+        end, head = _gzip_member(file, start)
+        return end, _header(head)[1]
+    header_bytes, fields = _header(file.read(start, _MAX_HEADER_BYTES))
     length = fields.get("content-length", "").strip()
-    if re.fullmatch(r"[0-9]{1,18}", length) and content.startswith(_BLANK_LINE, body + int(length)):
-        return body + int(length) + len(_BLANK_LINE), fields
-    return None, fields
+    if not re.fullmatch(r"[0-9]{1,18}", length):
+        return None, fields
+    body_end = start + header_bytes + int(length)
+    closed = file.read(body_end, len(_BLANK_LINE)) == _BLANK_LINE
+    return body_end + len(_BLANK_LINE) if closed else None, fields
 
 
-def _header(content: bytes, start: int) -> tuple[int, dict[str, str]]:
-    """The end of the header at an offset and its fields of interest; there are none if no header stands there."""
-    end = content.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES) if _VERSION_LINE.match(content, start) else -1
-    found = _HEADER_FIELD.findall(content, start, max(end, start))
+def _header(head: bytes) -> tuple[int, dict[str, str]]:
+    """The length of the header that opens a record and its fields of interest; there are none without a header."""
+    end = head.find(_BLANK_LINE) if _VERSION_LINE.match(head) else -1
+    found = _HEADER_FIELD.findall(head, 0, max(end, 0))
     return end + len(_BLANK_LINE), {name.decode().lower(): value.decode(errors="replace") for name, value in found}
 
 
-def _gzip_member(content: bytes, start: int) -> tuple[int | None, bytes]:
+def _gzip_member(file: _Window, start: int) -> tuple[int | None, bytes]:
     """Where the gzip member at an offset ends, or None if it is broken, and the beginning of what it holds."""
     inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
-    for at in range(start, len(content), _INFLATE_STEP_BYTES):
-        step = content[at : at + _INFLATE_STEP_BYTES]
+    for at in range(start, file.size, _INFLATE_STEP_BYTES):
+        step = file.read(at, _INFLATE_STEP_BYTES)
         try:
             head += inflater.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
         except zlib.error:

@@ -1,13 +1,17 @@
 """The archives here are made up for the tests, and so is their damage."""
 
 import gzip
+import io
+import random
 from hashlib import sha256
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.fixity import audit_fixity, build_trees, suspect_records
-from martwright.llm.warc import list_records, read_replicas
+from martwright.llm.warc import list_records, open_uri, read_replicas, scan_replicas
 from martwright.sources.tables import literal_table
 from tests.support import bag
 
@@ -55,8 +59,10 @@ def test_files_on_storage_are_audited_against_the_majority(spark, tmp_path):
         for name, content in files.items():
             (tmp_path / f"site {replica}" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / f"site {replica}" / name).write_bytes(content)
-    files = read_replicas(spark, {replica: f"{tmp_path}/site {replica}/" for replica in replicas})
-    findings = audit_fixity(build_trees(list_records(files), list(replicas)))
+    folders = {replica: f"{tmp_path}/site {replica}/" for replica in replicas}
+    records = scan_replicas(spark, folders)
+    assert bag(records) == bag(list_records(read_replicas(spark, folders)))
+    findings = audit_fixity(build_trees(records, list(replicas)))
     assert bag(findings.select("replica", "archive", "offset", "finding", "record_id", "repair_from")) == bag(
         [
             ("a", "z.warc", len(record(6)), "unexpected", "<urn:7>", "b"),
@@ -67,6 +73,28 @@ def test_files_on_storage_are_audited_against_the_majority(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+def test_neither_a_file_nor_a_long_record_is_read_whole(spark, tmp_path, store):
+    class SmallReadsOnly(io.BytesIO):
+        def read(self, n_bytes=-1):
+            if not 0 <= n_bytes <= 150_000:
+                raise MemoryError(f"Asked for {n_bytes} bytes at once.")
+            return super().read(n_bytes)
+
+    def open_guarded(uri: str) -> pa.NativeFile:
+        return pa.PythonFile(SmallReadsOnly(open_uri(uri).read()), "r")
+
+    parts = [store(record(n, random.Random(n).randbytes(1_000_000 if n == 7 else n % 300))) for n in range(5000)]
+    # The records behind these runs of zeros start all around the border of two steps of the search.
+    for n in range(12):
+        parts.insert(20 + 2 * n, bytes(65_527 + n))
+    (tmp_path / "100% full.warc").write_bytes(b"".join(parts))
+    scanned = scan_replicas(spark, {"a": str(tmp_path)}, open_guarded, window_bytes=1 << 17)
+    offsets = accumulate(map(len, parts), initial=0)
+    expected = [(offset, len(part), sha256(part).hexdigest()) for offset, part in zip(offsets, parts)]
+    assert bag(scanned.select("offset", "length", "digest")) == bag(expected)
+
+
 def test_the_descent_reaches_only_the_range_of_the_damaged_record(spark):
     content = b"".join(record(n, b"." * 20_000) for n in range(300))
     files = [(replica, name, content) for replica in "abc" for name in "xy"]
