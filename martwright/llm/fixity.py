@@ -6,14 +6,16 @@ trees that were built apart can be compared, and its digest covers its children
 replicas equal. Otherwise the audit follows only the branches that differ, down to the damaged records.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.execution import stored
 from martwright.llm.warc import RECORD_FIELDS
+from martwright.sources.files import Folder
 from martwright.sources.scratch import release
 
 # A node at depth n is addressed by the first n of these; the root by none.
@@ -24,6 +26,8 @@ RANGE_BITS = 16
 SPAN_BITS = 22
 SHELVES = 4096
 
+_MANIFEST = "replicas.json"
+
 
 @dataclass(frozen=True)
 class MerkleTrees:
@@ -61,9 +65,32 @@ def build_trees(records: DataFrame, replicas: Sequence[str]) -> MerkleTrees:
     return MerkleTrees(replicas, tuple(levels))
 
 
+def write_trees(trees: MerkleTrees, folder: str) -> None:
+    """Keep trees in a new folder, as the baseline of later audits or to compare at another site.
+
+    Each level is ordered by its path, so that a descent can skip the row groups of intact shelves. The manifest is
+    written last, and a folder without one cannot be read.
+    """
+    for depth, level in enumerate(trees.levels):
+        (level.orderBy(*PATH[:depth]) if depth else level).write.parquet(f"{folder}/level-{depth}")
+    Folder(trees.roots.sparkSession, folder).create_text(_MANIFEST, json.dumps(trees.replicas))
+
+
+def read_trees(spark: SparkSession, folders: Sequence[str]) -> MerkleTrees:
+    """The trees that `write_trees` kept in one or more folders. No two of their replicas may have the same name."""
+    replicas = tuple(name for folder in folders for name in json.loads(Folder(spark, folder).read_text(_MANIFEST)))
+    if not replicas or len(set(replicas)) < len(replicas):
+        raise ValueError(f"An audit needs replicas with distinct names, not {replicas}.")
+    levels = (spark.read.parquet(*(f"{folder}/level-{depth}" for folder in folders)) for depth in range(len(PATH) + 1))
+    return MerkleTrees(replicas, tuple(levels))
+
+
 def suspect_records(trees: MerkleTrees) -> DataFrame:
-    """The leaves that a descent reaches which enters only nodes on which the replicas disagree."""
-    nodes, parents = trees.roots, []
+    """The leaves that a descent reaches which enters only nodes on which the replicas disagree.
+
+    The shelves that differ, at most `SHELVES`, are collected and pushed into the scans of all deeper levels.
+    """
+    nodes, parents, on_suspect_shelf = trees.roots, [], F.lit(True)
     for depth, children in enumerate(trees.levels[1:]):
         path = list(PATH[:depth])
         differs = (F.count("*") < len(trees.replicas)) | (F.min("digest") != F.max("digest"))
@@ -71,6 +98,9 @@ def suspect_records(trees: MerkleTrees) -> DataFrame:
         release(*parents)
         if mismatching.isEmpty():
             return trees.levels[-1].where(F.lit(False))
+        if path == ["shelf"]:
+            on_suspect_shelf = F.expr(f"shelf IN ({', '.join(str(row.shelf) for row in mismatching.collect())})")
+        children = children.where(on_suspect_shelf)
         nodes, parents = children.join(mismatching, path, "left_semi") if path else children, [mismatching]
     return nodes.distinct()
 

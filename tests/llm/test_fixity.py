@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from collections.abc import Sequence
 from hashlib import sha256
 from itertools import accumulate
 
@@ -10,10 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm.fixity import audit_fixity, build_trees, suspect_records
+from martwright.llm.fixity import audit_fixity, build_trees, read_trees, suspect_records, write_trees
 from martwright.llm.warc import list_records, open_uri, read_replicas, scan_replicas
 from martwright.sources.tables import literal_table
-from tests.support import bag
+from tests.support import bag, final_plan
 
 FILES = "replica string, archive string, content binary"
 
@@ -27,7 +28,7 @@ def flipped(content: bytes, at: int) -> bytes:
     return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
 
-def trees_of(spark, files: list[tuple], replicas: str = "abc"):
+def trees_of(spark, files: list[tuple], replicas: Sequence[str] = "abc"):
     return build_trees(list_records(literal_table(spark, files, FILES)), replicas)
 
 
@@ -101,11 +102,25 @@ def test_the_descent_reaches_only_the_range_of_the_damaged_record(spark):
     trees = trees_of(spark, [*files[1:], ("a", "x", flipped(content, 5_000_000))])
     roots = dict(trees.roots.collect())
     assert roots["a"] != roots["b"] == roots["c"]
-    assert bag(suspect_records(trees).select("archive", "range").distinct()) == bag([("x", 5_000_000 >> 16)])
+    suspects = suspect_records(trees)
+    assert bag(suspects.select("archive", "range").distinct()) == bag([("x", 5_000_000 >> 16)])
+    assert "EqualTo(shelf," in final_plan(suspects)
     (finding,) = audit_fixity(trees).collect()
     assert finding.offset <= 5_000_000 < finding.offset + finding.length
 
 
+def test_a_single_copy_is_audited_against_its_own_earlier_tree(spark, tmp_path):
+    contents = {"may": record(1) + record(2), "june": record(1) + record(2, b"hallo")}
+    for month, content in contents.items():
+        write_trees(trees_of(spark, [(month, "x", content), (month, "y", record(3))], [month]), f"{tmp_path}/{month}")
+    findings = audit_fixity(read_trees(spark, [f"{tmp_path}/{month}" for month in contents]), trusted="may")
+    assert bag(findings.select("replica", "finding", "record_id")) == bag([("june", "altered", "<urn:2>")])
+    with pytest.raises(ValueError, match="distinct names"):
+        read_trees(spark, [f"{tmp_path}/may"] * 2)
+    with pytest.raises(Exception, match="already exists"):
+        write_trees(read_trees(spark, [f"{tmp_path}/june"]), f"{tmp_path}/may")
+
+
 def test_swapped_records_are_disputed_between_two_replicas_unless_one_is_trusted(spark):
     trees = trees_of(spark, [("a", "x", record(1) + record(2)), ("b", "x", record(2) + record(1))], "ab")
     assert bag(audit_fixity(trees).select("replica", "finding")) == {("a", "disputed"): 2, ("b", "disputed"): 2}
