@@ -2,20 +2,22 @@
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, so case and punctuation cannot
 hide an overlap. The hashes of the benchmark's windows are broadcast, each task looks up the windows of its own
-documents, and every hit is verified on the words themselves. The corpus is never shuffled.
+documents, and every hit is verified on the words themselves. With one broadcast the corpus is never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.execution import Columns, stored, text_bytes, with_computed
+from martwright.llm.execution import Columns, stored, text_bytes, unused_name, with_computed
 from martwright.llm.words import ALPHANUMERIC, SPANS_TYPE, Words
+from martwright.operators.joins import skew_join
 from martwright.sources.scratch import release
 
 WINDOW = 10
@@ -38,17 +40,11 @@ def find_contamination(
     Null and wordless texts match nothing, on either side. An item with a null id hits words but is not listed, and
     rows that share an id are one item. One broadcast covers at most `max_text_bytes` of the benchmark besides its
     longest item, and is about six times that size. A larger benchmark takes several passes, with the same result.
+    Each reads the texts again and stores only its hits, which are joined to the documents once.
     """
-    nothing = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
-    found, earlier, shared = docs.withColumns(nothing), [], None
-    for items in _benchmark_parts(benchmark, max_text_bytes):
-        if shared:
-            found = stored(found)
-            shared.destroy()
-            release(*earlier)
-            earlier = [found]
-        shared = docs.sparkSession.sparkContext.broadcast(_WindowSet(*items.to_pydict().values(), window))
-        found = _add_hits(found, shared)
+    *earlier_parts, last_part = _benchmark_parts(benchmark, max_text_bytes)
+    searched = _with_stored_hits(docs, earlier_parts, window) if earlier_parts else docs.withColumns(_no_hits())
+    found = _add_hits(searched, _broadcast_windows(last_part, window))
     return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
@@ -104,8 +100,8 @@ class _WindowSet:
         return frozenset(self._item_ids[item] for item, start, end in entries if self._spelled[start:end] == phrase)
 
 
-def _benchmark_parts(benchmark: DataFrame, max_text_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in one or more parts, none of which is collected before its size is known to fit."""
+def _benchmark_parts(benchmark: DataFrame, max_text_bytes: int) -> list[DataFrame]:
+    """The distinct items in one or more parts, each of which is measured to fit into a broadcast."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = F.octet_length("text") + F.octet_length(text_bytes("item_id")) + 1
     n_parts = 1
@@ -114,10 +110,36 @@ def _benchmark_parts(benchmark: DataFrame, max_text_bytes: int) -> Iterator[pa.T
         sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
         if largest <= max_text_bytes:
-            return (items.where(part == number).toArrow() for number in range(n_parts))
+            return [items.where(part == number) for number in range(n_parts)]
         n_parts = ceil(1.25 * n_parts * largest / max_text_bytes)
 
 
+def _broadcast_windows(part: DataFrame, window: int) -> Broadcast[_WindowSet]:
+    return part.sparkSession.sparkContext.broadcast(_WindowSet(*part.toArrow().to_pydict().values(), window))
+
+
+def _no_hits() -> dict[str, Column]:
+    return {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
+
+
+def _with_stored_hits(docs: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add the `hit_spans` and `item_ids` of some parts, not yet merged. Copies of a text share one stored row."""
+    digest, passes = F.unhex(F.sha2(text_bytes(), 256)), []
+    for part in parts:
+        shared = _broadcast_windows(part, window)
+        hits = _add_hits(docs.select("text").withColumns(_no_hits()), shared).where("n_hit > 0")
+        passes.append(stored(hits.select(digest.alias("digest"), *_no_hits()).distinct()))
+        shared.destroy()
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _no_hits()))
+    by_text = stored(reduce(DataFrame.union, passes).groupBy("digest").agg(gathered.alias("hits")))
+    release(*passes)
+
+    key, known = unused_name(), unused_name()
+    joined = skew_join(docs.withColumn(key, digest), by_text.toDF(key, known), key, "left")
+    filled = {name: F.coalesce(F.col(known)[name], nothing) for name, nothing in _no_hits().items()}
+    return joined.withColumns(filled).drop(key, known)
+
+
 def _add_hits(docs: DataFrame, shared: Broadcast[_WindowSet]) -> DataFrame:
     """Extend `hit_spans` and `item_ids` by the hits of one set of windows."""
 

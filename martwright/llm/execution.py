@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.operators.joins import skew_join
 from martwright.session import temporary_defaults
 from martwright.sources.files import TemporaryFolder
 from martwright.sources.scratch import checkpoint_root, materialize, scratch_scope
@@ -26,6 +27,9 @@ from martwright.sources.scratch import checkpoint_root, materialize, scratch_sco
 # Text handled at once. The arrays derived from it are some twenty times as large, and should stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
 
+# Up to this many keys of at most 32 bytes are broadcast to pick rows out of a large table. Beyond that it is shuffled.
+_MAX_BROADCAST_KEYS = 500_000
+
 # Once a step is stored nothing reads its shuffle files again, but Spark would keep them until a garbage collection.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -66,6 +70,12 @@ def stored_alone(job: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(stored, job())
 
 
+def picked(table: DataFrame, stored_keys: DataFrame, on: str) -> DataFrame:
+    """Join a table of large rows to one of keys, without shuffling the former if the keys are counted to be few."""
+    few = stored_keys.count() <= _MAX_BROADCAST_KEYS
+    return skew_join(table, F.broadcast(stored_keys) if few else stored_keys, on)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.llm.additive_model import AdditiveModel
 from martwright.llm.bottom_k import Similarity
 from martwright.llm.decontamination import find_contamination
+from martwright.llm.execution import picked, stored
 from martwright.llm.labels import held_out, labelled_texts
 from martwright.llm.language_id import fit_dictionaries, identify_language
 from martwright.llm.license_scan import build_license_index, scan_licenses
@@ -16,6 +17,7 @@ from martwright.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from martwright.llm.repeated_passages import cut_repeated_passages
 from martwright.llm.token_attribution import attribute_tokens, line_sections
 from martwright.llm.tokenization import encode_and_decode, load_vocabulary
+from martwright.sources.scratch import release
 from martwright.sources.tables import table_path
 
 
@@ -49,12 +51,13 @@ def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures and verdict. The trusted target is the text labelled good that is not held out."""
+    """Each document's measures and verdict. The trusted target is all text labelled good that is not held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    trusted = labelled_texts(docs, labels.where(~held_out() & (F.col("quality") == 1)), "quality")
+    trusted_ids = stored(labels.where(~held_out() & (F.col("quality") == 1)).select("doc_id").distinct())
+    log_ratios = fit_log_ratios(picked(docs, trusted_ids, "doc_id"), docs)
+    release(trusted_ids)
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = apply_quality_rules(docs, fit_log_ratios(trusted, docs))
-    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+    return apply_quality_rules(docs, log_ratios).select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +75,12 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies by word pairs, and whether it is the one that stands for the group."""
-    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    """Each document's group of near copies by word pairs, and whether its id is the one that names the group.
+
+    The report is about ids, so all rows with that id are `kept`. A null id is kept only in a group without any other.
+    """
+    groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.bottom_k import Similarity
-from martwright.llm.execution import Columns, stored, text_bytes, unused_name, with_computed
+from martwright.llm.execution import Columns, picked, stored, text_bytes, unused_name, with_computed
 from martwright.llm.tiles import blocks_needed, likely_partners, tiles_around_pivots, tiles_of_outsiders, verified_links
 from martwright.operators.components import connected_components
 from martwright.operators.joins import skew_join
@@ -26,9 +26,6 @@ from martwright.sources.scratch import release
 
 BLOCK_NODES = 128
 
-# Up to this many keys of at most 32 bytes are broadcast to pick rows out of a large table. Beyond that it is shuffled.
-_MAX_BROADCAST_KEYS = 500_000
-
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity | None = None, block_nodes: int = BLOCK_NODES
@@ -92,12 +89,6 @@ def _rows_and_nodes(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return rows, nodes
 
 
-def _picked(table: DataFrame, stored_keys: DataFrame, on: str) -> DataFrame:
-    """Join a table of large rows to one of keys, without shuffling the former if the keys are counted to be few."""
-    few = stored_keys.count() <= _MAX_BROADCAST_KEYS
-    return skew_join(table, F.broadcast(stored_keys) if few else stored_keys, on)
-
-
 def _with_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
     """Add the `family` of each `node`: the smallest node that it is known to be connected to."""
     joined = skew_join(nodes, families, "node", "left")
@@ -109,7 +100,7 @@ def _families(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_
     groups = _groups(nodes, similarity)
     sizes = groups.groupBy("pivot").agg(blocks_needed(block_nodes).alias("n_blocks"))
     sized = stored(skew_join(groups.drop("n_shingles"), sizes, "pivot"))
-    dealt = stored(_picked(nodes, sized, "node"))
+    dealt = stored(picked(nodes, sized, "node"))
     in_large_groups = dealt.where("n_blocks > 1").drop("n_blocks", "row_key")
     release(nodes, groups, sized)
 
@@ -123,7 +114,7 @@ def _families(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_
         members = stored(_with_family(in_large_groups, families))
         candidates = likely_partners(tiles_of_outsiders(members, block_nodes), similarity)
         wanted = stored(candidates.select("node").distinct())
-        links = verified_links(candidates, _picked(sets, wanted, "node"), similarity)
+        links = verified_links(candidates, picked(sets, wanted, "node"), similarity)
         if not links.isEmpty():
             families = connected_components(families.union(links))
         release(members, candidates, wanted, links)
@@ -169,7 +160,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, similar
     """The whole `shingles` of the wanted nodes. Those of all texts would be larger than the corpus."""
     keys = stored(nodes.select("node", "row_key").dropDuplicates(["node"]).join(wanted, "node", "left_semi"))
     packed = with_computed(
-        _picked(texts.drop("doc_id"), keys, "row_key").dropDuplicates(["row_key"]),
+        picked(texts.drop("doc_id"), keys, "row_key").dropDuplicates(["row_key"]),
         lambda batch: [[values.tobytes() for values in similarity.shingle_sets(batch)]],
         "shingles binary",
     )

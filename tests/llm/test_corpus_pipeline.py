@@ -1,9 +1,11 @@
 import struct
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martwright.llm import execution
 from martwright.llm.execution import stored
 from martwright.sources.tables import literal_table
 from tests.llm.corpora import edited, in_order, junk, prose, write_corpus
@@ -18,6 +20,8 @@ PLANTED = [
     f"{PASSAGE} {prose('other', 80)}",
     f"{prose('leak', 80)} {QUESTION}",
 ]
+SURVIVORS = {n: text for n, text in enumerate(LABELLED) if n % 2}
+SURVIVORS |= {62: f"{prose('one', 80)}\n", 63: prose("other", 80)}
 
 
 @pytest.fixture(scope="module")
@@ -29,16 +33,40 @@ def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, corpus, merg
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    expected = {n: text for n, text in enumerate(LABELLED) if n % 2}
-    expected |= {62: f"{prose('one', 80)}\n", 63: prose("other", 80)}
     rows = in_order(corpus_pipeline.run(session, corpus))
     assert len(list(tmp_path.glob("martwright-step-*"))) == 1
-    assert {row.doc_id: row.text for row in rows} == expected
+    assert {row.doc_id: row.text for row in rows} == SURVIVORS
     for row in rows:
         ids = merging_encoder.encode_ordinary(row.text)
         assert row[2:] == ("en", len(row.text), struct.pack(f"<{len(ids)}I", *ids), len(ids))
 
 
+def test_failed_tasks_and_a_stopped_run_leave_the_result_unchanged(spark, corpus, tmp_path, monkeypatch, capsys):
+    @F.udf("boolean")
+    def fails_at_first():
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (tmp_path / f"failure-{task.taskAttemptId()}").touch()
+            raise OSError("executor lost")
+        return True
+
+    def stop(*_):
+        raise InterruptedError
+
+    stages, materialize = corpus_pipeline.STAGES, execution.materialize
+    command, survives = ["--data", corpus, "--output", f"{tmp_path}/stages"], fails_at_first.asNondeterministic()
+    monkeypatch.setattr(execution, "materialize", lambda rows: materialize(rows.where(survives())))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, stop) for name, _ in stages[2:])])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
+    corpus_pipeline.main(command)
+
+    assert len(list(tmp_path.glob("failure-*"))) > 15
+    assert [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()] == [35, 33, 33, 32, 32]
+    assert bag(spark.read.parquet(f"{tmp_path}/stages/bpe_encoding").select("doc_id", "text")) == bag(SURVIVORS.items())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_awkward_and_empty_tables(spark, corpus, name, stage):
     clean, twice = [(None, prose(101, 150), None, None), (1, prose(102, 120), "en", -1)], (1, prose(103, 99), "en", 0)

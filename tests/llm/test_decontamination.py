@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
 
+from martwright.llm import decontamination
 from martwright.llm.decontamination import _WindowSet, cut_contamination, drop_contaminated, find_contamination
 from martwright.llm.words import ALPHANUMERIC, Words
 from martwright.sources.tables import literal_table
 from tests.llm.corpora import ALPHANUMERIC_WORD, ODD_TEXTS, ascii_lower, documents, in_order, prose
-from tests.support import final_plan
+from tests.support import bag, final_plan
 
 # A benchmark that is made up for the tests.
 QUESTION = prose("question", 30)
@@ -49,6 +50,23 @@ def test_hits_equal_a_plain_search_in_one_pass_or_several(spark, max_text_bytes)
     assert in_order(found, "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
+def test_several_passes_store_each_contaminated_text_once_and_no_other(spark, monkeypatch):
+    texts, stored_rows = [*(prose(n, 30) for n in range(200)), *[f"{QUESTION} la la same line"] * 100, None], []
+    docs = documents(spark, texts, [None] * len(texts)).selectExpr("*", "'mine' hit_spans", "'mine' `a.b`")
+
+    def found(max_text_bytes: int):
+        return bag(find_contamination(docs, benchmark(spark), 10, max_text_bytes).selectExpr("to_json(struct(*))"))
+
+    def counted(rows, stored=decontamination.stored):
+        step = stored(rows)
+        stored_rows.append(step.count())
+        return step
+
+    monkeypatch.setattr(decontamination, "stored", counted)
+    assert found(max_text_bytes=100) == found(max_text_bytes=1 << 20)
+    assert len(stored_rows) > 2 and max(stored_rows) == 1
+
+
 def test_a_hit_of_the_hash_alone_does_not_count(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.ones(len(words), np.uint64)))
     windows = _WindowSet(["x", "y"], [b"a b c", b"c d"], window=2)

@@ -7,9 +7,10 @@ import duckdb
 import pytest
 
 from martwright.llm import jobs
+from martwright.llm.labels import MAX_LABELLED_ROWS, held_out
 from martwright.plain_sql import plain_sql
-from tests.llm.corpora import ODD_TEXTS, in_order, junk, prose, write_corpus
-from tests.support import assert_same_table, final_plan
+from tests.llm.corpora import ODD_TEXTS, documents, in_order, junk, prose, write_corpus
+from tests.support import assert_same_table, bag, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,13 @@ def test_a_job_equals_its_plain_sql(spark, request, corpus, job):
     assert_same_table(job(spark, folder).toArrow(), connection, plain_sql(job.__name__))
 
 
+def test_every_row_with_the_id_that_names_its_group_is_reported_as_kept(spark, tmp_path):
+    docs = documents(spark, [*[prose(1, 50)] * 4, prose(2, 50)], ids=[3, 3, 8, None, None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    groups = jobs.near_duplicate_groups(spark, str(tmp_path)).drop("n_shingles")
+    assert bag(groups) == bag([(3, 3, True), (3, 3, True), (8, 3, False), (None, 3, False), (None, None, True)])
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, sample):
     unseen = beside(spark, sample, jobs.quality_scores, "labels").query("held_out")
     assert len(unseen) > 50 and (unseen.predicted == unseen.quality).mean() > 0.95
@@ -51,6 +59,19 @@ def test_the_rules_keep_good_documents_and_drop_bad_ones(spark, sample):
     assert kept[1] > 0.99 and kept[0] < 0.3
 
 
+def test_the_trusted_target_is_all_good_text_that_is_not_held_out(spark, tmp_path, monkeypatch):
+    n_good, targets = 2 * MAX_LABELLED_ROWS, []
+
+    def fit(trusted, raw, fit=jobs.fit_log_ratios):
+        targets.append(bag(trusted.groupBy("text").count()))
+        return fit(trusted, raw)
+
+    monkeypatch.setattr(jobs, "fit_log_ratios", fit)
+    texts, quality = ["good"] * n_good + ["other"] * 30, [1] * n_good + [0, None] * 9
+    jobs.quality_verdicts(spark, write_corpus(tmp_path, texts, quality))
+    assert targets == [bag([("good", spark.range(n_good).toDF("doc_id").where(~held_out()).count())])]
+
+
 def test_languages_are_predicted_for_held_out_documents(spark, sample):
     unseen = beside(spark, sample, jobs.document_languages, "documents").query("held_out")
     assert (unseen.lang_pred == unseen.lang).mean() > 0.98 and unseen.score.between(0, 1).all()

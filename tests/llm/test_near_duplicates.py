@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import near_duplicates
+from martwright.llm import execution, near_duplicates
 from martwright.llm.bottom_k import PADDING, Similarity
 from martwright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, SPACED_WORD, ascii_lower, documents, edited, in_order, prose
@@ -43,7 +43,7 @@ def test_groups_equal_those_of_all_pairs(spark, size):
 
 
 def test_links_between_the_tiles_of_a_large_group_are_not_lost(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(execution, "_MAX_BROADCAST_KEYS", 0)
     # Variants of one template are too far apart to be linked, but each is linked to its own slight edit.
     variants = [edited(numbers(0, 200), seed, 9) for seed in range(40)]
     shared_edits = [" ".join("blank" if word.startswith("edit") else word for word in t.split()) for t in variants]
