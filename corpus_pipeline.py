@@ -5,6 +5,8 @@ that they were given. Any column may be null, texts may be empty or very long, r
 stays empty. Further columns pass through unchanged, whatever they are called.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,11 @@ from martwright.llm.jobs import quality_model_of, read_corpus_table
 from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.quality_classifier import score_quality
 from martwright.llm.repeated_passages import cut_repeated_passages
+from martwright.llm.stage_store import StageStore
 from martwright.llm.tokenization import encode_texts, load_vocabulary
+from martwright.session import build_session
 from martwright.sources.scratch import release
+from martwright.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +81,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, stored_alone(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, target: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result below `target` under the stage's name, and return them all.
+
+    Stages that an earlier run has finished there are not computed again.
+    """
+    store = StageStore(spark, target, [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")])
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = store.result(name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens, and count what each stage keeps.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; give it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, docs in run_resumably(spark, args.data, args.output).items():
+        print(f"{name:20}{docs.count():>16,} documents")
+
+
+if __name__ == "__main__":
+    main()
