@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.operators.joins import skew_join
-from martwright.session import temporary_defaults
+from martwright.session import set_if_unset, temporary_defaults
 from martwright.sources.files import TemporaryFolder
 from martwright.sources.scratch import checkpoint_root, materialize, scratch_scope
 
@@ -36,6 +36,9 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# With Spark's own limit a task would hand Python up to 64 MB at once, and both sides keep such buffers afterwards.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -84,7 +87,7 @@ def with_computed(
     The first input is binary, by default the text. `compute` gets about `slice_bytes` of it at a time as a list,
     then the further inputs as Arrow arrays, and returns the new columns for those rows.
     """
-    supply_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -107,7 +110,7 @@ def map_batches(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows."""
-    supply_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_record_batch(columns, fields) for columns in produce(batches)), schema)
 
@@ -116,7 +119,7 @@ def map_shards(
     left: DataFrame, right: DataFrame, produce: Callable[[pa.Table, pa.Table], Columns], schema: StructType
 ) -> DataFrame:
     """Bring together the rows of two tables that have the same `shard`, and turn them into any number of rows."""
-    supply_package(left.sparkSession)
+    _prepare_workers(left.sparkSession)
     large_types = left.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(schema, prefers_large_types=large_types)
 
@@ -177,5 +180,11 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Spark reads the batch size only when a DataFrame runs, so it stays set unless the session has its own."""
+    set_if_unset(spark, _BATCH_SETTINGS)
+    supply_package(spark)
+
+
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=fields)
