@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import skew_join
 from martwright.schemas import ENTITY_SCHEMAS, MOMENT, OWN_ID
 from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles, Warehouse
 
 
@@ -77,11 +78,6 @@ class MergedTable:
         touched = table.buckets_of(updates.where(F.isnotnull(table.key)))
         return table.rewritten(touched, lambda stored: merge_updates(stored, updates, table.key))
 
-    def before_and_after(self, keys: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of some ids as they are, and as a batch whose ids are all among these would leave them."""
-        stored = self._table.rows_of(keys)
-        return live_rows(stored), live_rows(merge_updates(stored, updates, self._table.key))
-
     def version(self) -> int:
         return self._table.layer.snapshot().version
 
@@ -97,6 +93,34 @@ class MergedTable:
         return live_rows(self._table.rows_of(keys))
 
 
+class UpdateLog:
+    """Orders or order items that are only ever looked up by id, stored with their updates beside them.
+
+    A batch adds files and rewrites none, so it costs what it brings. The rows of an id are merged when they are
+    looked up, and those of a whole bucket once it has been appended to several times.
+    """
+
+    def __init__(self, layer: Layer, entity: str, ids_per_bucket: int = IDS_PER_BUCKET):
+        self._table = BucketedTable(layer, entity, OWN_ID[entity], ids_per_bucket)
+
+    def loaded(self, rows: DataFrame) -> TableFiles:
+        """A version, not yet committed, that holds just these distinct rows."""
+        return self._table.created(as_merge_target(rows, self._table.key))
+
+    def merged(self, updates: DataFrame) -> TableFiles:
+        """The version after one batch."""
+        logged = _as_rows_of(self._table.read([]), updates, self._table.key)
+        return self._table.appended(logged, self._settled, cheap_scans=True)
+
+    def before_and_after(self, keys: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of some ids as they are, and as a batch whose ids are all among these would leave them."""
+        stored = materialize(self._table.rows_of(keys))
+        return live_rows(self._settled(stored)), live_rows(merge_updates(stored, updates, self._table.key))
+
+    def _settled(self, stored: DataFrame) -> DataFrame:
+        return merge_updates(stored, stored.limit(0), self._table.key)
+
+
 def as_merge_target(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have a key, marked as not yet touched by any update."""
     untouched = {
@@ -113,12 +137,10 @@ def merge_updates(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     The latest has the greatest `changed_at` (null is earliest), then the greatest `update_id`. It is found by
     aggregation, so even a key with a large share of the feed is reduced before the shuffle.
     """
-    deleted = F.coalesce("is_deleted", F.lit(False)) if "is_deleted" in updates.columns else F.lit(False)
-    updates = updates.where(F.isnotnull(key)).withColumn("is_deleted", deleted).select(*target.columns)
+    updates = _as_rows_of(target, updates, key).union(target.where("update_id IS NOT NULL"))
     values = [name for name in target.columns if name not in (key, "changed_at", "update_id")]
     latest = (
-        updates.union(target.where("update_id IS NOT NULL"))
-        .groupBy(key)
+        updates.groupBy(key)
         .agg(F.max(F.struct("changed_at", "update_id", *values)).alias("latest"))
         .select(key, "latest.*")
     )
@@ -126,6 +148,12 @@ def merge_updates(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(latest).select(*target.columns)
 
 
+def _as_rows_of(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The updates that have a key, in the columns of their table."""
+    deleted = F.coalesce("is_deleted", F.lit(False)) if "is_deleted" in updates.columns else F.lit(False)
+    return updates.where(F.isnotnull(key)).withColumn("is_deleted", deleted).select(*target.columns)
+
+
 def live_rows(target: DataFrame) -> DataFrame:
     """A merged table as its readers want it: no tombstones, and only the `update_id` of the bookkeeping."""
     return target.where("NOT is_deleted").drop("changed_at", "is_deleted")

@@ -6,18 +6,18 @@ in. The result always equals a full rebuild, in whatever order and however often
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import any_of
-from martwright.functions.money import sum_or_zero, total_or_zero
-from martwright.incremental.feeds import MergedTable
-from martwright.models.lines import earns_revenue, order_lines
+from martwright.functions.money import total_or_zero
+from martwright.incremental.feeds import UpdateLog
+from martwright.models.lines import order_lines
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, stamped
 from martwright.models.staging import stage
+from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, COUNTS, added_up, mart_sums
 from martwright.operators.joins import skew_join
 from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, FILE_ENTITIES
 from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
@@ -25,13 +25,15 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Layer, Snapshot, TableFiles, Warehouse, Writes
 
 LINES_TABLE = "order_lines"
+_SHAPES = {CUSTOMER_MART: BY_CUSTOMER, CATEGORY_MART: BY_CATEGORY, STATUS_MART: BY_STATUS}
 
 
 class CurrentShop:
     """The orders and items as of the updates applied so far, and the `derived` tables, in one layer and one commit.
 
     Items are stored twice, divided by their own id and by their order's, so that a batch finds both an item's former
-    order and an order's other items without reading any bucket that it does not touch.
+    order and an order's other items without reading any bucket that it does not touch. Neither copy is rewritten for
+    a batch: the first gets its updates, and the second the items that join an order or are `withdrawn` from one.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class CurrentShop:
         ids_per_bucket: int = IDS_PER_BUCKET,
     ):
         self.layer, self._warehouse = layer or warehouse.layer("current_marts"), warehouse
-        self._merged = {name: MergedTable(warehouse, name, self.layer, ids_per_bucket) for name in FILE_ENTITIES}
+        self._merged = {name: UpdateLog(self.layer, name, ids_per_bucket) for name in FILE_ENTITIES}
         self._by_order = BucketedTable(self.layer, "items_by_order", "order_id", ids_per_bucket)
         self._derived = {
             name: _MonthlyLines(self.layer) if name == LINES_TABLE else _SummedMart(self.layer, name, ids_per_bucket)
@@ -58,11 +60,12 @@ class CurrentShop:
         landed = {name: landing.read(name).select(schema.names) for name, schema in ENTITY_SCHEMAS.items()}
         with scratch_scope():
             lines = order_lines(stage(landed)).withColumn("sign", F.lit(1))
-            lines = materialize(lines) if len(self._derived) > 1 else lines
+            is_shared = LINES_TABLE in self._derived and len(self._derived) > 1
+            inputs = self._inputs(materialize(lines) if is_shared else lines)
             writes = {
                 **{name: partial(table.loaded, landed[name]) for name, table in self._merged.items()},
                 self._by_order.name: partial(self._by_order.created, _placed(landed["order_items"])),
-                **{name: partial(table.created, lines) for name, table in self._derived.items()},
+                **{name: partial(table.created, inputs[name]) for name, table in self._derived.items()},
             }
             self.layer.apply(writes, landing_version=landing.version, derived=list(self._derived))
 
@@ -78,19 +81,23 @@ class CurrentShop:
         moves = materialize(_net(_signed(*map(_placed, items.before_and_after(item_updates, item_updates)))))
         touched = materialize(order_updates.select("order_id").dropna().union(moves.select("order_id")).distinct())
         leaving, joining = (moves.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
-        items_before = materialize(self._by_order.rows_of(touched))
+        items_before = materialize(_standing(self._by_order.rows_of(touched)))
         items_after = items_before.exceptAll(leaving.select(items_before.columns)).unionByName(joining)
 
         master_data = {name: self._base().read(name) for name in DATABASE_ENTITIES}
         versions = zip(orders.before_and_after(touched, order_updates), (items_before, items_after), strict=True)
-        lines = materialize(
-            _signed(*(order_lines(stage({**master_data, "orders": own, "order_items": its})) for own, its in versions))
+        lines = _signed(
+            *(order_lines(stage({**master_data, "orders": own, "order_items": its})) for own, its in versions)
         )
+        inputs = self._inputs(materialize(lines) if LINES_TABLE in self._derived else lines)
+        entries = _entries(joining).unionByName(_entries(leaving, withdrawn=True))
         return {
             "orders": partial(orders.merged, order_updates),
             "order_items": partial(items.merged, item_updates),
-            self._by_order.name: partial(self._by_order.changed, leaving, joining),
-            **{name: partial(table.updated, lines) for name, table in self._derived.items()},
+            self._by_order.name: partial(
+                self._by_order.appended, entries, lambda due: _entries(_standing(due)), cheap_scans=True
+            ),
+            **{name: partial(table.updated, inputs[name]) for name, table in self._derived.items()},
         }
 
     def read(self, name: str) -> DataFrame:
@@ -104,6 +111,12 @@ class CurrentShop:
         if any(self._warehouse.analytics.snapshot().tables.get(name) != files for name, files in marts.items()):
             self._warehouse.analytics.commit(marts)
 
+    def _inputs(self, lines: DataFrame) -> dict[str, DataFrame]:
+        """What each derived table is made from: the signed lines, or a mart's part of one pass over them."""
+        shapes = {name: shape for name, shape in _SHAPES.items() if name in self._derived}
+        sums = materialize(mart_sums(lines, list(shapes.values()))) if shapes else None
+        return {LINES_TABLE: lines, **{name: shape.own(sums).drop("_lines") for name, shape in shapes.items()}}
+
     def _base(self) -> Snapshot:
         """The landing layer as it was when the tables were loaded from it."""
         return self._warehouse.landing.snapshot(self._by_order.note("landing_version") or 0)
@@ -114,6 +127,18 @@ def _placed(items: DataFrame) -> DataFrame:
     return items.select(ENTITY_SCHEMAS["order_items"].names).dropna(subset=["item_id", "order_id"])
 
 
+def _entries(items: DataFrame, withdrawn: bool = False) -> DataFrame:
+    return items.withColumn("withdrawn", F.lit(withdrawn))
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    """The items that have not been withdrawn. Those of the first load have no such mark."""
+    if "withdrawn" not in entries.columns:
+        return entries
+    joined, left = (entries.where(f"withdrawn IS {state}").drop("withdrawn") for state in ("NOT TRUE", "TRUE"))
+    return joined.exceptAll(left)
+
+
 def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
@@ -123,33 +148,6 @@ def _net(signed: DataFrame) -> DataFrame:
     return signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
-@dataclass(frozen=True)
-class _MartShape:
-    """A mart's groups, whether it counts only sales, and its columns in terms of the running sums."""
-
-    keys: tuple[str, ...]
-    sales_only: bool
-    columns: dict[str, str]
-
-
-_REVENUE = "IF(_amounts > 0, _revenue, NULL)"
-_MEAN_AMOUNT = "try_divide(double(_revenue), _amounts)"
-_SHAPES = {
-    CUSTOMER_MART: _MartShape(
-        ("customer_id", "customer_name", "country"),
-        True,
-        {"total_orders": "_orders", "total_revenue": _REVENUE, "avg_order_value": _MEAN_AMOUNT},
-    ),
-    CATEGORY_MART: _MartShape(
-        ("category",),
-        True,
-        {"total_orders": "_orders", "units_sold": "IF(_quantities > 0, _units, NULL)", "total_revenue": _REVENUE},
-    ),
-    STATUS_MART: _MartShape(("status",), False, {"nb_orders": "_orders", "revenue": _REVENUE}),
-}
-_COUNTS = ("_orders", "_units", "_quantities", "_amounts")
-
-
 class _SummedMart:
     """A mart stored with the sums and counts behind it, which tell when a sum turns null or a group empty."""
 
@@ -157,43 +155,23 @@ class _SummedMart:
         self._layer, self._name, self._shape = layer, name, _SHAPES[name]
         self._buckets = BucketedTable(layer, name, "customer_id", ids_per_bucket) if name == CUSTOMER_MART else None
 
-    def created(self, lines: DataFrame) -> TableFiles:
-        rows = self._mart_rows(self._sums(lines))
-        return self._buckets.created(materialize(rows)) if self._buckets else self._layer.write(self._name, rows)
+    def created(self, sums: DataFrame) -> TableFiles:
+        rows = self._mart_rows(sums)
+        return self._buckets.created(rows) if self._buckets else self._layer.write(self._name, rows)
 
-    def updated(self, lines: DataFrame) -> TableFiles:
-        """Add the signed lines. Of the customers, only those whose figures change are read and written."""
-        changes = self._sums(lines).where(any_of(F.col(name) != 0 for name in (*_COUNTS, "_revenue")))
+    def updated(self, sums: DataFrame) -> TableFiles:
+        """Add the sums of signed lines. Of the customers, only those whose figures change are read and written."""
+        changes = sums.where(any_of(F.col(name) != 0 for name in (*COUNTS, "_revenue")))
         if not self._buckets:
             return self._layer.write(self._name, self._added(self._layer.read(self._name), changes))
-        changes = materialize(changes)
         stale = materialize(self._buckets.rows_of(changes))
         return self._buckets.changed(stale, self._added(stale, changes))
 
     def visible(self, files: TableFiles) -> TableFiles:
         return files.showing([*self._shape.keys, *self._shape.columns, "refreshed_at"])
 
-    def _sums(self, lines: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        per_sign = (
-            lines.where(earns_revenue() if self._shape.sales_only else F.lit(True))
-            .groupBy(*self._shape.keys, sign)
-            .agg(
-                (sign * F.count_distinct("order_id")).alias("_orders"),
-                (sign * F.sum("quantity")).alias("_units"),
-                (sign * F.count("quantity")).alias("_quantities"),
-                (sign * F.count("line_total")).alias("_amounts"),
-                F.sum(sign * F.col("line_total")).alias("_revenue"),
-            )
-        )
-        return self._totals(per_sign)
-
     def _added(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._mart_rows(self._totals(stored.select(changes.columns).union(changes)))
-
-    def _totals(self, parts: DataFrame) -> DataFrame:
-        counts = (sum_or_zero(name).alias(name) for name in _COUNTS)
-        return parts.groupBy(*self._shape.keys).agg(*counts, total_or_zero("_revenue").alias("_revenue"))
+        return self._mart_rows(added_up(stored.select(changes.columns).union(changes), self._shape.keys))
 
     def _mart_rows(self, sums: DataFrame) -> DataFrame:
         columns = {name: F.expr(formula) for name, formula in self._shape.columns.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
 from martwright.operators.cleaning import count_copies, fill_null_text, normalize_headers
-from martwright.schemas import ENTITY_SCHEMAS, Tables
+from martwright.schemas import ENTITY_SCHEMAS, OWN_ID, Tables
 from martwright.session import for_each
 from martwright.sources.warehouse import Warehouse
 
@@ -54,6 +54,9 @@ def load_counted(name: str, counted: DataFrame, copies: str, warehouse: Warehous
     new table becomes visible only if reading it back gives as many rows as were written.
     """
     seen = Observation()
+    if OWN_ID.get(name) in counted.columns:
+        # Ordered ids take a fraction of the space.
+        counted = counted.sortWithinPartitions(OWN_ID[name])
     observed = counted.observe(seen, sum_or_zero(copies).alias("read"), F.count("*").alias("written"))
     files = warehouse.landing.write(name, observed.drop(copies), **notes)
     stored = warehouse.landing.open(name, files)

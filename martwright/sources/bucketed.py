@@ -3,12 +3,12 @@
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.functions.logic import any_of
 from martwright.operators.differences import count_on_both_sides
-from martwright.session import enable_skew_splitting
+from martwright.operators.id_sets import with_ids, word_count
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Layer, TableFiles
 
@@ -20,6 +20,8 @@ MAX_WRITES_PER_BUCKET = 8
 # A new table gets wider buckets while it has more than these, or more than a few that are nearly empty.
 _MAX_FIRST_BUCKETS, _FEW_BUCKETS, _NEARLY_EMPTY_ROWS = 4096, 64, 100_000
 _MAX_PUSHED_RANGES = 32
+# Rows are shuffled into their buckets only if the files would otherwise be smaller than this on average.
+_MIN_ROWS_PER_FILE = 10_000
 
 
 class BucketedTable:
@@ -60,14 +62,14 @@ class BucketedTable:
 
         Only their buckets are read, and in these only the row groups and pages between their least and greatest.
         """
-        enable_skew_splitting(self.layer.spark)
         key = F.col(self.key)
-        spans = keys.groupBy(self._bucket(self._width())).agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+        measures = F.min(key), F.max(key), F.bool_or(key.isNull()), word_count(self.key)
+        spans = keys.groupBy(self._bucket(self._width())).agg(*measures).collect()
         stored = self.read([bucket for bucket, *_ in spans])
         if len(spans) <= _MAX_PUSHED_RANGES:
-            in_spans = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null in spans)
+            in_spans = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null, _ in spans)
             stored = stored.where(any_of(in_spans))
-        return stored.join(keys.select(key.alias("_wanted")).distinct(), key.eqNullSafe(F.col("_wanted")), "left_semi")
+        return with_ids(stored, keys, self.key, sum(words for *_, words in spans))
 
     def with_stored_rows(self, arriving: DataFrame, keys: DataFrame) -> DataFrame:
         """The `arriving` rows together with the stored rows of `keys`, told apart by `is_stored`."""
@@ -85,20 +87,31 @@ class BucketedTable:
         """A version that holds only `rows`. Sparse ids get wider buckets; `ids` may tell them at less cost."""
         width = self._ids_per_bucket
         while True:
-            buckets, count = (ids or rows).agg(F.approx_count_distinct(self._bucket(width)), F.count("*")).first()
+            buckets, count, scattered = self._layout(ids or rows, width)
             if buckets <= min(max(count // _NEARLY_EMPTY_ROWS, _FEW_BUCKETS), _MAX_FIRST_BUCKETS):
-                return self._write(rows, width)
+                return self._write(rows, width, rebalance=scattered or ids is not None)
             width *= 16
 
-    def appended(self, rows: DataFrame) -> TableFiles:
-        """A version with `rows` added as new files."""
-        return self.rewritten([], rows.unionByName) if self.exists() else self.created(rows)
+    def appended(
+        self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame] = lambda due: due, cheap_scans: bool = False
+    ) -> TableFiles:
+        """A version with `rows` added as new files. `settle` may condense the buckets that are due to be merged.
 
-    def rewritten(self, buckets: list[int], change: Callable[[DataFrame], DataFrame]) -> TableFiles:
+        With `cheap_scans`, as of stored rows, they are read once more to see whether writing them needs a shuffle.
+        """
+        if not self.exists():
+            return self.created(rows)
+        scattered = not cheap_scans or self._layout(rows, self._width()).scattered
+        return self.rewritten([], lambda due: rows.unionByName(settle(due)), scattered)
+
+    def rewritten(
+        self, buckets: list[int], change: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> TableFiles:
         """A version with `change` applied to the rows of the given buckets, and of any that are due to be merged."""
         stored = self._stored()
         due = [int(one) for one, writes in stored.writes_per_partition().items() if writes >= MAX_WRITES_PER_BUCKET]
-        return stored.without(buckets + due).plus(self._write(change(self.read(buckets + due)), self._width()))
+        written = self._write(change(self.read(buckets + due)), self._width(), rebalance or bool(due))
+        return stored.without(buckets + due).plus(written)
 
     def changed(self, removed: DataFrame, added: DataFrame) -> TableFiles:
         """A version without some of its rows and with others. Only buckets that lose a row are rewritten."""
@@ -125,6 +138,16 @@ class BucketedTable:
     def _bucket(self, width: int) -> Column:
         return F.expr(f"coalesce(`{self.key}`, 0) div {width}")
 
-    def _write(self, rows: DataFrame, width: int) -> TableFiles:
+    def _layout(self, rows: DataFrame, width: int) -> Row:
+        """About how many `buckets` the `rows` fill, and whether these are thinly `scattered` over the tasks."""
+        placed = rows.select(self._bucket(width).alias(BUCKET), F.spark_partition_id().alias("task"))
+        files = F.approx_count_distinct(F.xxhash64(BUCKET, "task"))
+        return placed.agg(
+            F.approx_count_distinct(BUCKET).alias("buckets"),
+            F.count("*").alias("rows"),
+            (F.count("*") < files * _MIN_ROWS_PER_FILE).alias("scattered"),
+        ).first()
+
+    def _write(self, rows: DataFrame, width: int, rebalance: bool) -> TableFiles:
         bucketed = rows.withColumn(BUCKET, self._bucket(width))
-        return self.layer.write(self.name, bucketed, BUCKET, sort_by=[self.key], ids_per_bucket=width)
+        return self.layer.write(self.name, bucketed, BUCKET, [self.key], rebalance, ids_per_bucket=width)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import is_single_process
 from martwright.sources.files import TemporaryFolder
+from martwright.sources.parquet import compact_writer
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folder_of_step: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = _new_folder(spark, "step")
-    rows.write.parquet(f"{folder.path}/rows")
+    compact_writer(rows).parquet(f"{folder.path}/rows")
     step = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folder_of_step[step] = folder
     return step

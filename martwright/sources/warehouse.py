@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from martwright.session import enable_skew_splitting, side_by_side
 from martwright.sources.files import Folder, NewFolder
+from martwright.sources.parquet import compact_writer
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import literal_table
 
@@ -119,20 +120,27 @@ class Layer:
         return self.snapshot().read(name, partitions)
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = (), **notes
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        rebalance: bool = True,
+        **notes,
     ) -> TableFiles:
         """Write rows where no reader looks until they are committed.
 
         Values of `partition_by` become folder names, so they must be plain: numbers, dates or simple words. A small
         partition gets one file and a large one is spread over many tasks. Its files are ordered by `sort_by`.
+        That takes a shuffle. Without `rebalance`, each task instead writes a file for each partition that it holds.
         """
         folder = self._new_folder(name)
         if partition_by is None:
-            rows.write.parquet(folder.path, "append")
+            compact_writer(rows).parquet(folder.path, "append")
             return TableFiles(rows.schema.jsonValue(), [folder.name], notes)
         enable_skew_splitting(rows.sparkSession)
-        dealt = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-        dealt.write.parquet(folder.path, "append", partition_by)
+        dealt = rows.hint("rebalance", partition_by) if rebalance else rows
+        compact_writer(dealt.sortWithinPartitions(partition_by, *sort_by)).parquet(folder.path, "append", partition_by)
         partitions = [f"{folder.name}/{found}" for found in folder.names(f"{partition_by}=*")]
         return TableFiles(rows.schema.jsonValue(), partitions, notes, partition_by)
 

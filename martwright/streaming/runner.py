@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from martwright.session import task_count
 from martwright.sources.bucketed import BucketedTable
 from martwright.sources.csv_files import append_csv, read_options
+from martwright.sources.parquet import compact_writer
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Layer, TableFiles, Writes
 
@@ -37,7 +38,7 @@ class Inbox:
         if self.file_format == "csv":
             append_csv(rows, self.path)
         else:
-            rows.write.parquet(self.path, "append")
+            compact_writer(rows).parquet(self.path, "append")
 
     def stream(self) -> DataFrame:
         """The files as a stream. A backlog is worked off in batches that are sized to the cluster."""
