@@ -18,7 +18,7 @@ from martwright.models.lines import order_lines
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, stamped
 from martwright.models.staging import stage
 from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, COUNTS, added_up, mart_sums
-from martwright.operators.joins import skew_join
+from martwright.operators.id_sets import without_ids
 from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, FILE_ENTITIES
 from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
 from martwright.sources.scratch import materialize, scratch_scope
@@ -59,9 +59,9 @@ class CurrentShop:
             return
         landed = {name: landing.read(name).select(schema.names) for name, schema in ENTITY_SCHEMAS.items()}
         with scratch_scope():
-            lines = order_lines(stage(landed)).withColumn("sign", F.lit(1))
-            is_shared = LINES_TABLE in self._derived and len(self._derived) > 1
-            inputs = self._inputs(materialize(lines) if is_shared else lines)
+            has_marts = any(name in _SHAPES for name in self._derived)
+            lines = order_lines(stage(landed), by_order=has_marts).withColumn("sign", F.lit(1))
+            inputs = self._inputs(materialize(lines) if has_marts and LINES_TABLE in self._derived else lines)
             writes = {
                 **{name: partial(table.loaded, landed[name]) for name, table in self._merged.items()},
                 self._by_order.name: partial(self._by_order.created, _placed(landed["order_items"])),
@@ -185,13 +185,15 @@ class _MonthlyLines:
         self._layer = layer
 
     def created(self, lines: DataFrame) -> TableFiles:
-        return self._layer.write(LINES_TABLE, _with_month(lines).drop("sign"), partition_by="order_month")
+        """Lines are wide and months are few, so each task writes the lines that it holds, without a shuffle."""
+        dated = _with_month(lines).drop("sign")
+        return self._layer.write(LINES_TABLE, dated, "order_month", sort_by=["order_id", "item_id"], rebalance=False)
 
     def updated(self, lines: DataFrame) -> TableFiles:
         """Rewrite only the months in which a line changes. One that is left without lines leaves the table."""
         before, lines = self._layer.snapshot(), _with_month(lines)
-        months = [row.order_month for row in _net(lines).select("order_month").distinct().collect()]
-        kept = skew_join(before.read(LINES_TABLE, months), lines.select("order_id").distinct(), "order_id", "left_anti")
+        months = _changed_months(lines)
+        kept = without_ids(before.read(LINES_TABLE, months), lines, "order_id")
         fresh = lines.where((F.col("sign") > 0) & F.col("order_month").isin(months)).drop("sign")
         return before.files(LINES_TABLE).without(months).plus(self.created(kept.unionByName(fresh)))
 
@@ -199,6 +201,14 @@ class _MonthlyLines:
         return files
 
 
+def _changed_months(lines: DataFrame) -> list[str]:
+    """The months whose signed lines do not cancel. A checksum proves most; the others are compared line by line."""
+    checksum = F.sum(F.col("sign") * F.hash(*lines.drop("sign").columns).cast("decimal(10,0)"))
+    proven = [month for month, difference in lines.groupBy("order_month").agg(checksum).collect() if difference]
+    others = _net(lines.where(~F.col("order_month").isin(proven)))
+    return proven + [row.order_month for row in others.select("order_month").distinct().collect()]
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
     month = F.substring(F.col("order_date").cast("string"), 1, 7)
     return lines.withColumn("order_month", F.coalesce(month, F.lit("unknown")))

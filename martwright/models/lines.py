@@ -26,12 +26,14 @@ LINE_COLUMNS = (
 )
 
 
-def order_lines(staged: Tables) -> DataFrame:
+def order_lines(staged: Tables, by_order: bool = True) -> DataFrame:
     """One row per order, item of it, buyer and product. Unknown ids drop out, and the price is the one paid.
 
     The two large sides meet last, on `order_id`. Their result is then already partitioned by order, so
     counting distinct orders afterwards needs no further shuffle of the lines. Each join is on a new key, so
     adaptive execution can split the guest account, the best-selling product or a huge order.
+
+    Where the lines need not lie `by_order`, the products come last, so that their names travel with no item.
     """
     enable_skew_splitting(staged["orders"].sparkSession)
     customers = staged["customers"].select(
@@ -39,6 +41,8 @@ def order_lines(staged: Tables) -> DataFrame:
     )
     products = staged["products"].select("product_id", "product_name", "category")
     orders = staged["orders"].join(customers, "customer_id")
+    if not by_order:
+        return staged["order_items"].join(orders, "order_id").join(products, "product_id").select(*LINE_COLUMNS)
     items = staged["order_items"].join(products, "product_id")
     return items.join(orders, "order_id").select(*LINE_COLUMNS)
 

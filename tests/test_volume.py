@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from martwright.incremental.maintenance import LINES_TABLE
 from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, MARTS
 from martwright.models.staging import stage
@@ -16,6 +17,8 @@ from martwright.sources.warehouse import Warehouse
 from tests.support import bag, rows_per_operator, shop
 from tests.test_incremental import changes, current_shop
 
+MANY_ITEMS = [(1000 + number, 1, 201, 1, "1") for number in range(300)]
+
 
 @pytest.fixture(autouse=True)
 def no_other_jobs(running_jobs):
@@ -90,3 +93,12 @@ def test_full_buckets_are_stored_compactly_and_looked_up_without_a_shuffle(clust
     assert max(rows_per_operator(numbers.rows_of(cluster.range(0, 50_000, 5000)), "Exchange")) == 10
     for file in numbers.read().inputFiles():
         assert pq.read_metadata(file).row_group(0).column(0).total_compressed_size < 5000
+
+
+def test_a_month_is_stored_and_rewritten_without_shuffling_its_lines(spark, warehouse, writes):
+    current = current_shop(shop(spark, order_items=MANY_ITEMS), warehouse, LINES_TABLE)
+    current.update(*changes(spark, [(2, 102, "2024-01-16", "cancelled", "1")]))
+    lines = current.read(LINES_TABLE)
+    assert lines.count() == 307
+    assert {row.status for row in lines.where("order_id = 2").collect()} == {"cancelled"}
+    assert sum(shuffled_for(LINES_TABLE, writes)) < len(MANY_ITEMS)
