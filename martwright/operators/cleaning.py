@@ -3,12 +3,15 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.text import BYTE_ORDER_MARK
 from martwright.schemas import DATABASE_ENTITIES, Tables
 
+# An id counts as crowded from about this many rows on. A sample of this share finds such ids.
+CROWDED_ROWS, _PROBED_SHARE = 50_000, 0.001
+
 
 class HeaderError(ValueError):
     """A source's column names cannot be loaded as they are."""
@@ -42,6 +45,28 @@ def repeated_values(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(repeated).select("_repeated").dropna().toDF(key)
 
 
+def distinct_marking_shared(rows: DataFrame, key: str, mark: str) -> DataFrame:
+    """Each distinct row once, with `mark` telling whether another distinct row has the same non-null `key`.
+
+    One shuffle by the key serves both ends. The rows of a crowded or null key are spread by their content instead,
+    and whether they differ is found by aggregation. The sample thus decides where rows go, never what comes out.
+    """
+    own_id, whole_row = F.col(key), F.struct(*[f"`{name}`" for name in rows.columns])
+    probed = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    frequent = [row[0] for row in probed.where(F.col("count") >= CROWDED_ROWS * _PROBED_SHARE).collect()]
+    crowded = [value for value in frequent if value is not None]
+    kinds = rows.where(own_id.isin(crowded)).groupBy(key).agg(F.min(whole_row) != F.max(whole_row))
+    shared = [value for value, differs in kinds.collect() if differs] if crowded else []
+    is_spread = own_id.isNull() | own_id.isin(crowded)
+    # Copies of a crowded key's row collapse first, or they would all meet in one task.
+    if frequent:
+        rows = rows.where(~is_spread).union(rows.where(is_spread).distinct())
+    dealt = rows.withColumn("_spread", F.when(is_spread, F.hash(whole_row)).otherwise(0)).repartition(key, "_spread")
+    has_others = F.count("*").over(Window.partitionBy(key, "_spread")) > 1
+    is_shared = F.when(is_spread, own_id.isNotNull() & own_id.isin(shared)).otherwise(has_others)
+    return dealt.distinct().withColumn(mark, is_shared).drop("_spread")
+
+
 def without_copies(tables: Tables) -> Tables:
     """Views of the four tables as they land. Those with a primary key hold no copies and need no shuffle."""
     return {name: rows if name in DATABASE_ENTITIES else rows.distinct() for name, rows in tables.items()}

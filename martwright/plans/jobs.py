@@ -27,8 +27,8 @@ from martwright.sources.warehouse import MissingTableError, Warehouse
 
 def _with_order_files(spark: SparkSession, tables: Tables) -> Tables:
     """The sources in the form the shop delivers them, with orders and items read from CSV files."""
-    files = export_tables(spark, {name: tables[name] for name in FILE_ENTITIES}, scratch_folder(spark, "delivery"))
-    return {**tables, **files}
+    as_files = {name: tables[name] for name in FILE_ENTITIES}
+    return {**tables, **export_tables(spark, as_files, scratch_folder(spark, "delivery"), compression="gzip")}
 
 
 def ingest_sources(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

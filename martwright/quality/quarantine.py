@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.logic import any_null, first_label
 from martwright.functions.text import normal_email
-from martwright.operators.cleaning import repeated_values
+from martwright.operators.cleaning import distinct_marking_shared, repeated_values
 from martwright.operators.joins import skew_join
 from martwright.schemas import ENTITY_SCHEMAS, ORDER_STATUSES, OWN_ID, Tables
 from martwright.session import for_each
@@ -22,7 +22,7 @@ def _mark_shared(rows: DataFrame, value: Column, mark: str) -> DataFrame:
 def with_reason(entity: str, source: DataFrame) -> DataFrame:
     """A source's distinct rows, each with the first `reason` to reject it, or null if it may stay."""
     required = [name for name in ENTITY_SCHEMAS[entity].names if name != "created_at"]
-    rows = _mark_shared(source.distinct(), F.col(OWN_ID[entity]), "_shares_id")
+    rows = distinct_marking_shared(source, OWN_ID[entity], "_shares_id")
     reasons = {"missing_value": any_null(required), "duplicate_id": F.col("_shares_id")}
     match entity:
         case "customers":
@@ -46,7 +46,9 @@ def set_aside(sources: Tables, warehouse: Warehouse) -> tuple[Tables, Tables]:
     def store(entity: str) -> DataFrame:
         verdict = F.when(F.isnull("reason"), "kept").otherwise("rejected")
         screened = with_reason(entity, sources[entity]).withColumn("verdict", verdict)
-        return warehouse.quarantine.replace(entity, screened, partition_by="verdict", rebalance=False)
+        return warehouse.quarantine.replace(
+            entity, screened, partition_by="verdict", sort_by=[OWN_ID[entity]], rebalance=False
+        )
 
     stored = for_each(warehouse.spark, sources, store)
     kept = {entity: rows.where("verdict = 'kept'").drop("verdict", "reason") for entity, rows in stored.items()}

@@ -39,19 +39,19 @@ def read_options() -> dict[str, str]:
     return {**_DIALECT, "nullValue": uuid4().hex, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def append_csv(rows: DataFrame, path: str) -> None:
+def append_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Add the rows to a folder as new files, creating the folder if it is absent."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("append").csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("append").csv(path, compression=compression)
 
 
-def replace_csv(rows: DataFrame, folder: str, name: str) -> str:
+def replace_csv(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Make `<folder>/<name>` hold just these rows, and return that path.
 
     The files are written beside it and take its place once they are complete, so a failed export leaves the
     earlier one as it was. What is replaced is kept under `<folder>/_replaced`.
     """
     draft = f"_draft-{name}-{uuid4().hex}"
-    append_csv(rows, f"{folder}/{draft}")
+    append_csv(rows, f"{folder}/{draft}", compression)
     Folder(rows.sparkSession, folder).swap_in(draft, name)
     return f"{folder}/{name}"
 

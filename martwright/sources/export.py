@@ -13,12 +13,13 @@ from martwright.sources.csv_files import read_csv, replace_csv
 from martwright.sources.warehouse import Layer
 
 
-def export_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
+def export_tables(spark: SparkSession, tables: Tables, folder: str, compression: str | None = None) -> Tables:
     """Write each table to the CSV folder `<folder>/<name>`, replacing an earlier export, and read it back."""
 
     def export(name: str) -> DataFrame:
         rows = tables[name]
-        return read_csv(spark, replace_csv(rows, folder, name), rows.schema, multi_line=bool(text_columns(rows)))
+        path = replace_csv(rows, folder, name, compression)
+        return read_csv(spark, path, rows.schema, multi_line=bool(text_columns(rows)))
 
     return for_each(spark, tables, export)
 

@@ -12,6 +12,8 @@ from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, MARTS
 from martwright.models.staging import stage
 from martwright.operators import id_sets
+from martwright.operators.cleaning import distinct_marking_shared
+from martwright.quality.quarantine import set_aside
 from martwright.sources import bucketed
 from martwright.sources.warehouse import Warehouse
 from tests.support import bag, rows_per_operator, shop
@@ -102,3 +104,17 @@ def test_a_month_is_stored_and_rewritten_without_shuffling_its_lines(spark, ware
     assert lines.count() == 307
     assert {row.status for row in lines.where("order_id = 2").collect()} == {"cancelled"}
     assert sum(shuffled_for(LINES_TABLE, writes)) < len(MANY_ITEMS)
+
+
+def test_screening_and_storing_a_source_shuffles_it_once(cluster, writes):
+    set_aside({"order_items": shop(cluster, order_items=MANY_ITEMS)["order_items"]}, Warehouse(cluster))
+    assert shuffled_for("order_items", writes) == [307]
+
+
+def test_crowded_ids_are_marked_like_others_and_their_copies_are_not_shuffled(spark):
+    crowds = spark.range(300_000).selectExpr("nullif(id % 3, 0) AS id", "IF(id % 3 = 1, 0, id % 2) AS value")
+    rows = crowds.union(spark.sql("VALUES (3, 0), (3, 0), (4, 0), (4, NULL)"))
+    marked = distinct_marking_shared(rows, "id", "shared")
+    alone, shared = [(None, 0), (None, 1), (1, 0), (3, 0)], [(2, 0), (2, 1), (4, 0), (4, None)]
+    assert bag(marked) == bag([(*row, row in shared) for row in alone + shared])
+    assert max(rows_per_operator(marked, "Exchange")) < 100
