@@ -10,7 +10,7 @@ from martwright.incremental.maintenance import CurrentShop
 from martwright.models.lines import earns_revenue, order_lines
 from martwright.models.marts import CATEGORY_MART, MARTS
 from martwright.models.staging import stage
-from martwright.operators.joins import skew_join
+from martwright.operators.id_sets import with_ids, without_ids
 from martwright.schemas import ORDER_STATUSES, Tables
 from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
 from martwright.sources.scratch import materialize
@@ -55,14 +55,14 @@ def update_category_mart(
         return waiting.note("orders_version") not in (None, orders.version())
 
     def add(batch: DataFrame) -> Writes:
-        orders_version, new_items = orders.version(), materialize(arrived.unseen(batch))
+        orders_version = orders.version()
+        new_items = materialize(arrived.unseen(batch).sortWithinPartitions("order_id", "item_id"))
         retried = new_items.limit(0)
         if orders_have_changed():
             retried = materialize(waiting.rows_of(orders.written_since(waiting.note("orders_version"))))
         open_items = new_items.unionByName(retried)
         known = materialize(orders.rows_of(open_items))
-        found = skew_join(retried, known.select("order_id").distinct(), "order_id", "left_semi")
-        orphans = skew_join(new_items, known.select("order_id").distinct(), "order_id", "left_anti")
+        found, orphans = with_ids(retried, known, "order_id"), without_ids(new_items, known, "order_id")
 
         sold = order_lines(stage({**master_data, "orders": known, "order_items": open_items})).where(earns_revenue())
         per_order = materialize(
@@ -73,16 +73,18 @@ def update_category_mart(
                 F.sum("line_total").alias("amount"),
                 (~F.bool_or("is_stored")).alias("is_new"),
             )
+            .sortWithinPartitions("order_id")
         )
         totals = per_order.groupBy("category").agg(
             F.count_if("is_new").alias("total_orders"),
             F.sum("units").alias("units_sold"),
             total("amount").alias("total_revenue"),
         )
+        newly_counted = per_order.where("is_new").select("order_id", "category")
         return {
-            arrived.name: lambda: arrived.appended(new_items),
+            arrived.name: lambda: arrived.appended(new_items, cheap_scans=True),
             waiting.name: lambda: waiting.changed(found, orphans).noting(orders_version=orders_version),
-            counted.name: lambda: counted.appended(per_order.where("is_new").select("order_id", "category")),
+            counted.name: lambda: counted.appended(newly_counted, cheap_scans=True),
             CATEGORY_MART: lambda: added_totals(layer, CATEGORY_MART, totals, ["category"]),
         }
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from martwright.incremental.feeds import MergedTable
 from martwright.incremental.maintenance import LINES_TABLE
 from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, MARTS
@@ -16,6 +17,7 @@ from martwright.operators.cleaning import distinct_marking_shared
 from martwright.quality.quarantine import set_aside
 from martwright.sources import bucketed
 from martwright.sources.warehouse import Warehouse
+from martwright.streaming.loads import update_category_mart
 from tests.support import bag, rows_per_operator, shop
 from tests.test_incremental import changes, current_shop
 
@@ -118,3 +120,12 @@ def test_crowded_ids_are_marked_like_others_and_their_copies_are_not_shuffled(sp
     alone, shared = [(None, 0), (None, 1), (1, 0), (3, 0)], [(2, 0), (2, 1), (4, 0), (4, None)]
     assert bag(marked) == bag([(*row, row in shared) for row in alone + shared])
     assert max(rows_per_operator(marked, "Exchange")) < 100
+
+
+def test_items_without_an_order_are_found_without_shuffling_the_others(cluster, writes):
+    tables, store = shop(cluster, order_items=[*MANY_ITEMS, (8, 99, 201, 1, "1")]), Warehouse(cluster)
+    orders, layer = MergedTable(store, "orders"), store.layer("stream")
+    orders.load(tables["orders"])
+    layer.apply(update_category_mart(tables["order_items"], orders, tables, layer).apply_batch(tables["order_items"]))
+    assert bag(layer.read("waiting_items").select("item_id")) == bag([(8,)])
+    assert sum(shuffled_for("waiting_items", writes)) < len(MANY_ITEMS)
