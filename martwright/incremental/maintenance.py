@@ -164,8 +164,10 @@ class _SummedMart:
         changes = sums.where(any_of(F.col(name) != 0 for name in (*COUNTS, "_revenue")))
         if not self._buckets:
             return self._layer.write(self._name, self._added(self._layer.read(self._name), changes))
-        stale = materialize(self._buckets.rows_of(changes))
-        return self._buckets.changed(stale, self._added(stale, changes))
+        touched, fresh = self._buckets.buckets_of(changes), self._added(self._buckets.rows_of(changes), changes)
+        return self._buckets.rewritten(
+            touched, lambda stored: without_ids(stored, changes, "customer_id").unionByName(fresh)
+        )
 
     def visible(self, files: TableFiles) -> TableFiles:
         return files.showing([*self._shape.keys, *self._shape.columns, "refreshed_at"])

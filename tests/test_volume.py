@@ -129,3 +129,16 @@ def test_items_without_an_order_are_found_without_shuffling_the_others(cluster,
     layer.apply(update_category_mart(tables["order_items"], orders, tables, layer).apply_batch(tables["order_items"]))
     assert bag(layer.read("waiting_items").select("item_id")) == bag([(8,)])
     assert sum(shuffled_for("waiting_items", writes)) < len(MANY_ITEMS)
+
+
+def test_untouched_customers_are_shuffled_only_to_be_written(spark, warehouse, writes):
+    more = {
+        "customers": [(number, "Ada", "Lind", None, "Westland", None) for number in range(1000, 1300)],
+        "orders": [(number, number, "2024-02-01", "pending", "1") for number in range(1000, 1300)],
+        "order_items": [(number, number, 201, 1, "1") for number in range(1000, 1300)],
+    }
+    current = current_shop(shop(spark, **more), warehouse, CUSTOMER_MART)
+    writes.clear()
+    current.update(*changes(spark, [(1000, 1000, "2024-02-01", "cancelled", "1")]))
+    assert current.read(CUSTOMER_MART).where("customer_id >= 1000").count() == 299
+    assert sum(rows >= 299 for rows in shuffled_for(CUSTOMER_MART, writes)) == 1
