@@ -23,11 +23,6 @@ def total_or_zero(amount: Column | str) -> Column:
     return sum_or_zero(amount).cast(TOTAL)
 
 
-def mean_amount(amount: Column | str) -> Column:
-    """Unrounded mean. `avg` of a decimal would be cut off after six places."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
-
-
 def euro_label(amount: Column | str) -> Column:
     """An amount for display, such as '1,234.50 €'."""
     return F.concat(F.format_number(amount, 2), F.lit(" €"))

@@ -15,9 +15,9 @@ from martwright.functions.logic import any_of
 from martwright.functions.money import total_or_zero
 from martwright.incremental.feeds import UpdateLog
 from martwright.models.lines import order_lines
-from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, stamped
+from martwright.models.marts import CUSTOMER_MART, MART_SHAPES, MARTS, stamped
 from martwright.models.staging import stage
-from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, COUNTS, added_up, mart_sums
+from martwright.models.sums import COUNTS, added_up, mart_sums
 from martwright.operators.id_sets import without_ids
 from martwright.schemas import DATABASE_ENTITIES, ENTITY_SCHEMAS, FILE_ENTITIES
 from martwright.sources.bucketed import IDS_PER_BUCKET, BucketedTable
@@ -25,7 +25,6 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Layer, Snapshot, TableFiles, Warehouse, Writes
 
 LINES_TABLE = "order_lines"
-_SHAPES = {CUSTOMER_MART: BY_CUSTOMER, CATEGORY_MART: BY_CATEGORY, STATUS_MART: BY_STATUS}
 
 
 class CurrentShop:
@@ -59,7 +58,7 @@ class CurrentShop:
             return
         landed = {name: landing.read(name).select(schema.names) for name, schema in ENTITY_SCHEMAS.items()}
         with scratch_scope():
-            has_marts = any(name in _SHAPES for name in self._derived)
+            has_marts = any(name in MART_SHAPES for name in self._derived)
             lines = order_lines(stage(landed), by_order=has_marts).withColumn("sign", F.lit(1))
             inputs = self._inputs(materialize(lines) if has_marts and LINES_TABLE in self._derived else lines)
             writes = {
@@ -113,7 +112,7 @@ class CurrentShop:
 
     def _inputs(self, lines: DataFrame) -> dict[str, DataFrame]:
         """What each derived table is made from: the signed lines, or a mart's part of one pass over them."""
-        shapes = {name: shape for name, shape in _SHAPES.items() if name in self._derived}
+        shapes = {name: shape for name, shape in MART_SHAPES.items() if name in self._derived}
         sums = materialize(mart_sums(lines, list(shapes.values()))) if shapes else None
         return {LINES_TABLE: lines, **{name: shape.own(sums).drop("_lines") for name, shape in shapes.items()}}
 
@@ -152,7 +151,7 @@ class _SummedMart:
     """A mart stored with the sums and counts behind it, which tell when a sum turns null or a group empty."""
 
     def __init__(self, layer: Layer, name: str, ids_per_bucket: int):
-        self._layer, self._name, self._shape = layer, name, _SHAPES[name]
+        self._layer, self._name, self._shape = layer, name, MART_SHAPES[name]
         self._buckets = BucketedTable(layer, name, "customer_id", ids_per_bucket) if name == CUSTOMER_MART else None
 
     def created(self, sums: DataFrame) -> TableFiles:

@@ -1,4 +1,4 @@
-"""The three marts, each an aggregate of the order lines."""
+"""The three marts, each an aggregate of the order lines. Their `mart_sums` may stand in for the lines."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import mean_amount, total
-from martwright.models.lines import earns_revenue, order_lines
+from martwright.functions.money import sum_or_zero, total
+from martwright.models.lines import order_lines
+from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, REVENUE, mart_sums
 from martwright.schemas import Tables
 from martwright.session import for_each
 from martwright.sources.scratch import materialize
@@ -24,38 +25,21 @@ MART_REVENUE = {CUSTOMER_MART: "total_revenue", CATEGORY_MART: "total_revenue",
 
 def revenue_by_customer(lines: DataFrame) -> DataFrame:
     """Sales per customer. Despite its established name, `avg_order_value` is the mean amount of a line."""
-    return (
-        lines.where(earns_revenue())
-        .groupBy("customer_id", "customer_name", "country")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            total("line_total").alias("total_revenue"),
-            mean_amount("line_total").alias("avg_order_value"),
-        )
-    )
+    return BY_CUSTOMER.rows(lines)
 
 
 def revenue_by_category(lines: DataFrame) -> DataFrame:
     """Sales per category. An order counts in each category that it has a line in."""
-    return (
-        lines.where(earns_revenue())
-        .groupBy("category")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("quantity").alias("units_sold"),
-            total("line_total").alias("total_revenue"),
-        )
-    )
+    return BY_CATEGORY.rows(lines)
 
 
 def orders_summary(lines: DataFrame) -> DataFrame:
     """Orders and their value per status, cancelled and unknown ones included."""
-    return lines.groupBy("status").agg(
-        F.count_distinct("order_id").alias("nb_orders"), total("line_total").alias("revenue")
-    )
+    return BY_STATUS.rows(lines)
 
 
 MARTS = {CUSTOMER_MART: revenue_by_customer, CATEGORY_MART: revenue_by_category, STATUS_MART: orders_summary}
+MART_SHAPES = {CUSTOMER_MART: BY_CUSTOMER, CATEGORY_MART: BY_CATEGORY, STATUS_MART: BY_STATUS}
 
 
 def stamped(mart: DataFrame, refreshed_at: datetime | None = None) -> DataFrame:
@@ -69,12 +53,17 @@ class MartBuild:
     def __init__(self, staged: Tables, layer: Layer, names: Sequence[str] = tuple(MARTS)):
         self._layer, self._names = layer, names
         self.refreshed_at = datetime.now(UTC)
-        lines = order_lines(staged).drop("order_date", "item_id", "product_id", "product_name", "unit_price")
-        self.lines = materialize(lines) if len(names) > 1 else lines
+        sums = mart_sums(order_lines(staged), [MART_SHAPES[name] for name in names])
+        self._sums = materialize(sums) if len(names) > 1 else sums
+
+    def line_totals(self) -> DataFrame:
+        """The `row_count` and `amount` of the lines that were joined, for a build that includes the status mart."""
+        statuses = BY_STATUS.own(self._sums)
+        return statuses.agg(sum_or_zero("_lines").alias("row_count"), total(F.expr(REVENUE)).alias("amount"))
 
     def write(self, name: str, **notes) -> TableFiles:
         """Write one mart where readers do not see it yet."""
-        return self._layer.write(name, stamped(MARTS[name](self.lines), self.refreshed_at), **notes)
+        return self._layer.write(name, stamped(MARTS[name](self._sums), self.refreshed_at), **notes)
 
     def write_all(self) -> dict[str, TableFiles]:
         return for_each(self._layer.spark, self._names, self.write)

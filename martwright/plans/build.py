@@ -34,15 +34,16 @@ def model_views(staged: Tables) -> dict[str, DataFrame]:
 
 @dataclass(frozen=True)
 class Build:
-    """The eight models by name, and the order lines as they were joined for the marts."""
+    """The eight models by name, and the totals of the order lines as they were joined for the marts."""
 
     models: dict[str, DataFrame]
-    joined_lines: DataFrame
+    line_totals: DataFrame
 
     def report(self) -> DataFrame:
         """Each model's layer, whether it is a view or a table, and its control totals. The join is not run again."""
         is_mart = F.col("table_name").isin(*MARTS)
-        return control_totals({**self.models, LINES_VIEW: self.joined_lines}).select(
+        others = control_totals({name: model for name, model in self.models.items() if name != LINES_VIEW})
+        return others.unionByName(self.line_totals.withColumn("table_name", F.lit(LINES_VIEW))).select(
             F.col("table_name").alias("model"),
             F.when(is_mart, "analytics").otherwise(F.substring_index("table_name", "_", 1)).alias("layer"),
             F.when(is_mart, "table").otherwise("view").alias("materialized"),
@@ -58,7 +59,7 @@ def build(warehouse: Warehouse) -> Build:
     models = {**model_views(staged), **marts.publish()}
     for name, model in models.items():
         model.createOrReplaceTempView(name)
-    return Build(models, marts.lines)
+    return Build(models, marts.line_totals())
 
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:

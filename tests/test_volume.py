@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from martwright.catalog import all_jobs
 from martwright.incremental.feeds import MergedTable
 from martwright.incremental.maintenance import LINES_TABLE
 from martwright.models.lines import order_lines
@@ -142,3 +143,11 @@ def test_untouched_customers_are_shuffled_only_to_be_written(spark, warehouse, w
     current.update(*changes(spark, [(1000, 1000, "2024-02-01", "cancelled", "1")]))
     assert current.read(CUSTOMER_MART).where("customer_id >= 1000").count() == 299
     assert sum(rows >= 299 for rows in shuffled_for(CUSTOMER_MART, writes)) == 1
+
+
+@pytest.mark.parametrize("name", ["mart_version_changes"])
+def test_two_versions_of_the_marts_are_built_without_storing_their_lines(spark, small, writes, name):
+    all_jobs()[name](spark, small)
+    assert all("/quarantine/" in write.path for write in writes if "order_id" in write.columns)
+    assert not any(shuffled_for(mart, writes) for mart in MARTS)
+    assert len(shuffled_for("order_items", writes)) == 1
