@@ -145,7 +145,7 @@ def test_untouched_customers_are_shuffled_only_to_be_written(spark, warehouse, w
     assert sum(rows >= 299 for rows in shuffled_for(CUSTOMER_MART, writes)) == 1
 
 
-@pytest.mark.parametrize("name", ["mart_version_changes", "publish_marts_checked"])
+@pytest.mark.parametrize("name", ["mart_version_changes", "publish_marts_checked", "dashboard_during_refresh"])
 def test_two_versions_of_the_marts_are_built_without_storing_their_lines(spark, small, writes, name):
     all_jobs()[name](spark, small)
     assert all("/quarantine/" in write.path for write in writes if "order_id" in write.columns)
