@@ -7,39 +7,59 @@ from martwright.baskets.cooccurrence import Baskets
 from martwright.operators.joins import skew_join
 from martwright.sources.scratch import materialize, release
 
+# The most products whose scores are sent to every executor, and the largest basket that is turned into edges.
+MAX_BROADCAST_PRODUCTS, MAX_PAIRED_BASKET = 4_000_000, 12
+
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product's number of neighbours and its score. An edge weighs as much as the baskets two products share.
 
-    The edges are never built. A product puts its score per unit of weight into each of its baskets, and receives
-    those baskets' totals less its own part, so an iteration is linear in the baskets' contents.
+    Small baskets are stored once as edges, ordered by the product that receives. An iteration looks the senders'
+    scores up in a broadcast, and shuffles about one row per product.
+
+    The edges of other baskets are never built, nor any if the scores are too many to broadcast. A product puts its
+    score per unit of weight into each such basket, and receives the basket's total less its own part. Either way an
+    iteration is linear in the baskets' contents.
     """
-    products = materialize(
-        baskets.contents()
-        .groupBy("product_id")
-        .agg(F.sum(F.col("basket_size") - 1).alias("weight"), F.count_if(F.col("basket_size") > 1).alias("baskets"))
-    )
+    products = materialize(baskets.contents().groupBy("product_id").agg(F.expr("sum(basket_size - 1) AS weight")))
     product_count, isolated_count = products.selectExpr("greatest(count(*), 1)", "count_if(weight = 0)").first()
-    shared = baskets.blocks.where("group_size > 1").select("order_id", "members")
-    contents = shared.select("order_id", F.explode("members").alias("product_id"))
+    can_broadcast = product_count - isolated_count <= MAX_BROADCAST_PRODUCTS
+    is_paired = F.lit(can_broadcast) & (F.col("blocks") == 1) & (F.col("group_size") <= MAX_PAIRED_BASKET)
+    shared = baskets.blocks.where("group_size > 1")
+    edges = materialize(_edges(shared.where(is_paired)))
+    pools = materialize(shared.where(~is_paired).select("order_id", "members"))
 
     # Products without neighbours all have one score, which they spread evenly. It needs no Spark job to follow.
     isolated_score = 1 / product_count
     scores = products.where("weight > 0").withColumn("score", F.lit(isolated_score))
     for _ in range(iterations):
         isolated_score = (1 - damping + damping * isolated_count * isolated_score) / product_count
-        given = scores.withColumn("given", F.col("score") / F.col("weight"))
-        pooled = skew_join(contents, given, "product_id").groupBy("order_id").agg(F.sum("given").alias("pooled"))
-        drawn = (
-            skew_join(shared, pooled, "order_id")
-            .select(F.explode("members").alias("product_id"), "pooled")
-            .groupBy("product_id")
-            .agg(F.sum("pooled").alias("drawn"))
-        )
-        score = isolated_score + damping * F.expr("drawn - baskets * given")
-        updated = given.join(drawn, "product_id").select(*products.columns, score.alias("score"))
+        given = scores.select("product_id", (F.col("score") / F.col("weight")).alias("given"))
+        given = F.broadcast(given) if can_broadcast else given
+        passed = skew_join(edges, given, "product_id").select("receiver", "given").union(_pooled(pools, given))
+        received = passed.groupBy(F.col("receiver").alias("product_id")).agg(F.sum("given").alias("received"))
+        score = isolated_score + damping * F.col("received")
+        updated = products.join(received, "product_id").select(*products.columns, score.alias("score"))
         earlier, scores = scores, materialize(updated)
         release(earlier)
+    release(edges, pools)
 
     connected = scores.join(baskets.neighbour_counts(), "product_id").select("product_id", "neighbours", "score")
     return connected.union(products.where("weight = 0").select("product_id", F.lit(0), F.lit(isolated_score)))
+
+
+def _edges(baskets: DataFrame) -> DataFrame:
+    """A row for each basket, product of it and other product of it, the `receiver`."""
+    pairs = baskets.selectExpr("members", "explode(members) AS receiver").selectExpr(
+        "receiver", "explode(members) AS product_id"
+    )
+    dealt = pairs.where("receiver != product_id").hint("rebalance", "receiver")
+    return dealt.sortWithinPartitions("receiver", "product_id")
+
+
+def _pooled(pools: DataFrame, given: DataFrame) -> DataFrame:
+    """For each product of each basket, one row with the basket's total and one that takes its own part off."""
+    parts = skew_join(pools.select("order_id", F.explode("members").alias("product_id")), given, "product_id")
+    totals = parts.groupBy("order_id").agg(F.sum("given").alias("pooled"))
+    drawn = skew_join(pools, totals, "order_id").select(F.explode("members"), "pooled")
+    return drawn.union(parts.select("product_id", -F.col("given")))

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from martwright.baskets import centrality
+from martwright.baskets.cooccurrence import Baskets
 from martwright.catalog import all_jobs
 from martwright.incremental.feeds import MergedTable
 from martwright.incremental.maintenance import LINES_TABLE
@@ -151,3 +153,15 @@ def test_two_versions_of_the_marts_are_built_without_storing_their_lines(spark,
     assert all("/quarantine/" in write.path for write in writes if "order_id" in write.columns)
     assert not any(shuffled_for(mart, writes) for mart in MARTS)
     assert len(shuffled_for("order_items", writes)) == 1
+
+
+def test_a_ranking_step_shuffles_products_and_not_baskets(cluster, writes, monkeypatch):
+    def scores() -> dict[int, float]:
+        return {row.product_id: row.score for row in centrality.copurchase_rank(baskets, iterations=2).collect()}
+
+    baskets = Baskets(cluster.range(3000).selectExpr("id div 3 AS order_id", "id * id % 19 AS product_id"))
+    by_edges = scores()
+    steps = [sum(write.shuffled) for write in writes if "score" in write.columns]
+    assert len(steps) == 2 and max(steps) < 200
+    monkeypatch.setattr(centrality, "MAX_BROADCAST_PRODUCTS", 0)
+    assert scores() == pytest.approx(by_edges, rel=1e-9)
