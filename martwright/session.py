@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 # The shop's rows compress to a few bytes each, so Spark's own limits would leave tens of millions of them to one task.
 SKEW_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",

@@ -165,3 +165,11 @@ def test_a_ranking_step_shuffles_products_and_not_baskets(cluster, writes, monke
     assert len(steps) == 2 and max(steps) < 200
     monkeypatch.setattr(centrality, "MAX_BROADCAST_PRODUCTS", 0)
     assert scores() == pytest.approx(by_edges, rel=1e-9)
+
+
+def test_a_report_keeps_partitions_from_being_joined_into_oversized_tasks(cluster, small):
+    cluster.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    all_jobs()["revenue_cube"](cluster, small)
+    rows = cluster.range(2_000_000).selectExpr("id", "xxhash64(id) AS value").repartition("id")
+    assert rows.rdd.getNumPartitions() > 1
