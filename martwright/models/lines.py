@@ -1,5 +1,7 @@
 """The order line view that every mart and report reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ LINE_COLUMNS = (
 )
 
 
-def order_lines(staged: Tables, by_order: bool = True) -> DataFrame:
+def order_lines(staged: Tables, by_order: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per order, item of it, buyer and product. Unknown ids drop out, and the price is the one paid.
 
     The two large sides meet last, on `order_id`. Their result is then already partitioned by order, so
@@ -34,17 +36,19 @@ def order_lines(staged: Tables, by_order: bool = True) -> DataFrame:
     adaptive execution can split the guest account, the best-selling product or a huge order.
 
     Where the lines need not lie `by_order`, the products come last, so that their names travel with no item.
+    `keep` names further columns of the orders or the products.
     """
     enable_skew_splitting(staged["orders"].sparkSession)
     customers = staged["customers"].select(
         "customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"), "country"
     )
-    products = staged["products"].select("product_id", "product_name", "category")
+    of_products = [name for name in keep if name in staged["products"].columns]
+    products = staged["products"].select("product_id", "product_name", "category", *of_products)
     orders = staged["orders"].join(customers, "customer_id")
     if not by_order:
-        return staged["order_items"].join(orders, "order_id").join(products, "product_id").select(*LINE_COLUMNS)
+        return staged["order_items"].join(orders, "order_id").join(products, "product_id").select(*LINE_COLUMNS, *keep)
     items = staged["order_items"].join(products, "product_id")
-    return items.join(orders, "order_id").select(*LINE_COLUMNS)
+    return items.join(orders, "order_id").select(*LINE_COLUMNS, *keep)
 
 
 def earns_revenue() -> Column:

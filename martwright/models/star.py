@@ -21,6 +21,7 @@ from martwright.session import for_each
 from martwright.sources.warehouse import Layer
 
 FACTS = "fact_sales"
+_FIRST_DAY = "DATE '0001-01-01'"
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,7 @@ def build_star(staged: Tables, extracts: Tables, layer: Layer) -> None:
             raise LoadError(f"{broken} facts do not find exactly one row in {name}")
 
     written = for_each(layer.spark, DIMENSIONS, write_dimension)
-    facts = order_lines(staged).drop("customer_name", "country", "product_name", "category")
-    for name, dimension in DIMENSIONS.items():
-        facts = _with_version(facts, layer.open(name, written[name]), dimension)
+    facts = _facts(staged, *(layer.open(name, written[name]) for name in DIMENSIONS))
     written[FACTS] = layer.write(FACTS, facts)
     for_each(layer.spark, DIMENSIONS, check_references)
     layer.commit(written)
@@ -80,10 +79,30 @@ def _versions(dimension: Dimension, staged: Tables, extracts: Tables) -> DataFra
     return past.unionByName(current, allowMissingColumns=True).withColumnRenamed("version", dimension.version)
 
 
+def _facts(staged: Tables, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """The order lines with their two versions.
+
+    A customer's is looked up once per order. A product's takes a shuffle of the lines, so it is looked up only for
+    the products that have ever changed.
+    """
+    customer, product = DIMENSIONS.values()
+    orders = _with_version(staged["orders"], customer_versions, customer)
+    latest = product_versions.groupBy("product_id").agg(F.max(product.version).alias("latest"))
+    products = staged["products"].join(latest, "product_id")
+
+    def lines_of(condition: str) -> DataFrame:
+        tables = {**staged, "orders": orders, "products": products.where(condition)}
+        return order_lines(tables, keep=[customer.version, "latest"])
+
+    steady = lines_of("latest <= 1").withColumn(product.version, F.expr(f"IF(order_date >= {_FIRST_DAY}, latest, 0)"))
+    changing = _with_version(lines_of("latest > 1"), product_versions, product)
+    return changing.unionByName(steady).drop("customer_name", "country", "product_name", "category", "latest")
+
+
 def _with_version(facts: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the last version begun by the order date. The first also covers all earlier days; 0 covers what is left."""
     own_id, version = dimension.key
-    since = F.when(F.col(version) == 1, F.expr("DATE '0001-01-01'")).otherwise(F.col("valid_from"))
+    since = F.when(F.col(version) == 1, F.expr(_FIRST_DAY)).otherwise(F.col("valid_from"))
     dated = versions.where(F.col(version) > 0).select(own_id, version, since.alias("since"))
     return as_of_join(facts, dated, own_id, "order_date", "since").drop("since").fillna(0, [version])
 

@@ -15,13 +15,14 @@ from martwright.incremental.maintenance import LINES_TABLE
 from martwright.models.lines import order_lines
 from martwright.models.marts import CUSTOMER_MART, MARTS
 from martwright.models.staging import stage
+from martwright.models.star import FACTS, build_star
 from martwright.operators import id_sets
 from martwright.operators.cleaning import distinct_marking_shared
 from martwright.quality.quarantine import set_aside
 from martwright.sources import bucketed
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.loads import update_category_mart
-from tests.support import bag, rows_per_operator, shop
+from tests.support import bag, rows_per_operator, shop, table
 from tests.test_incremental import changes, current_shop
 
 MANY_ITEMS = [(1000 + number, 1, 201, 1, "1") for number in range(300)]
@@ -173,3 +174,16 @@ def test_a_report_keeps_partitions_from_being_joined_into_oversized_tasks(cluste
     all_jobs()["revenue_cube"](cluster, small)
     rows = cluster.range(2_000_000).selectExpr("id", "xxhash64(id) AS value").repartition("id")
     assert rows.rdd.getNumPartitions() > 1
+
+
+def test_only_lines_of_changed_products_are_shuffled_to_find_their_versions(spark, warehouse, writes):
+    days = {"2023-01-01": "Home", "2023-06-01": "Garden"}
+    products = [(own, "Lamp", days[day] if own == 202 else "Home", "1", 1, day) for day in days for own in (201, 202)]
+    extracts = {
+        "customers": table(spark, "customer_extracts", [(101, "Ada", "Lind", None, "Westland", None, "2023-01-01")]),
+        "products": table(spark, "product_extracts", products),
+    }
+    build_star(stage(shop(spark, order_items=MANY_ITEMS)), extracts, warehouse.layer("star"))
+    facts = warehouse.layer("star").read(FACTS).where("product_id < 204")
+    assert set(bag(facts.select("product_id", "product_version"))) == {(201, 1), (202, 2), (203, 0)}
+    assert sum(rows >= len(MANY_ITEMS) for rows in shuffled_for(FACTS, writes)) == 1
