@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import sum_or_zero
 from martwright.operators.cleaning import count_copies, fill_null_text, normalize_headers
 from martwright.schemas import ENTITY_SCHEMAS, OWN_ID, Tables
-from martwright.session import for_each
+from martwright.session import fit_shuffles, for_each
 from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,7 @@ def load_counted(name: str, counted: DataFrame, copies: str, warehouse: Warehous
     stored = warehouse.landing.open(name, files)
     load = Load(seen.get["read"], validate_load(name, stored, seen.get["written"]), stored)
     warehouse.landing.commit({name: files})
+    fit_shuffles(warehouse.spark, load.rows_loaded)
     log.info("Loaded %s: %d of %d rows", name, load.rows_loaded, load.rows_read)
     return load
 

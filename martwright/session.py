@@ -20,6 +20,10 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+ROWS_PER_PARTITION = 500_000
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FITTED_PARTITIONS = "martwright.fittedPartitionNum"
+
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
     "spark.sql.ansi.enabled": "true",
@@ -82,6 +86,18 @@ def enable_skew_splitting(spark: SparkSession) -> None:
     set_if_unset(spark, SKEW_SETTINGS)
 
 
+def fit_shuffles(spark: SparkSession, rows: int) -> None:
+    """Start shuffles with enough partitions for so many rows, so that a task's share does not grow with the input.
+
+    Adaptive execution joins small partitions up again, but does not divide evenly large ones. The number is only
+    ever raised, and one that the session's owner has chosen stays. It outlasts the call, as the skew settings do.
+    """
+    needed, present = -(-rows // ROWS_PER_PARTITION), spark.conf.get(_FIRST_PARTITIONS, None)
+    if present in (None, spark.conf.get(_FITTED_PARTITIONS, None)) and needed > int(present or task_count(spark)):
+        for name in (_FITTED_PARTITIONS, _FIRST_PARTITIONS):
+            spark.conf.set(name, str(needed))
+
+
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that a small one does not wait behind a large one."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

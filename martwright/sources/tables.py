@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.schemas import ENTITY_SCHEMAS, TABLE_SCHEMAS, Tables
+from martwright.session import fit_shuffles
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,8 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, entities: Iterable[str] = tuple(ENTITY_SCHEMAS)) -> Tables:
-    """Orders, items, customers and products, or some of them, exactly as delivered."""
-    return {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in entities}
+    """Orders, items, customers and products, or some of them, exactly as delivered. The items size the shuffles."""
+    raw = {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in entities}
+    if "order_items" in raw:
+        fit_shuffles(spark, raw["order_items"].count())
+    return raw
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -16,6 +16,7 @@ from martwright.models.marts import CATEGORY_MART, MART_KEYS, MART_REVENUE, STAT
 from martwright.operators.unions import labelled_union
 from martwright.plans.ingest import ingest
 from martwright.schemas import DATABASE_ENTITIES, TABLE_SCHEMAS
+from martwright.session import fit_shuffles
 from martwright.sources.bucketed import BUCKET
 from martwright.sources.tables import read_raw, read_table
 from martwright.sources.warehouse import Layer, Warehouse
@@ -96,6 +97,7 @@ def _replay_export(
     A row's delivery follows from its place in its file, so it is the same however a scan happens to be split.
     """
     rows = read_table(spark, data_dir, name)
+    fit_shuffles(spark, rows.count())
     delivery = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(DELIVERIES))
     parts = [rows.where(delivery == number) for number in range(DELIVERIES)]
     return _replay(Warehouse(spark), {name: parts}, consume, file_format)

@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write. All rows are made up for the tests."""
 
+import re
 from concurrent.futures import wait
 from types import SimpleNamespace
 
@@ -22,7 +23,7 @@ from martwright.quality.quarantine import set_aside
 from martwright.sources import bucketed
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.loads import update_category_mart
-from tests.support import bag, rows_per_operator, shop, table
+from tests.support import bag, rows_per_operator, shop, table, write_delivery
 from tests.test_incremental import changes, current_shop
 
 MANY_ITEMS = [(1000 + number, 1, 201, 1, "1") for number in range(300)]
@@ -187,3 +188,15 @@ def test_only_lines_of_changed_products_are_shuffled_to_find_their_versions(spar
     facts = warehouse.layer("star").read(FACTS).where("product_id < 204")
     assert set(bag(facts.select("product_id", "product_version"))) == {(201, 1), (202, 2), (203, 0)}
     assert sum(rows >= len(MANY_ITEMS) for rows in shuffled_for(FACTS, writes)) == 1
+
+
+def test_a_larger_delivery_gets_more_partitions_unless_the_owner_has_chosen(cluster, tmp_path, monkeypatch):
+    def partitions_for(items: int) -> set[str]:
+        folder = write_delivery(tmp_path / str(items), raw_order_items=MANY_ITEMS[:items])
+        plan = all_jobs()["revenue_daily"](cluster, folder)._jdf.queryExecution().executedPlan().toString()
+        return set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", plan))
+
+    monkeypatch.setattr("martwright.session.ROWS_PER_PARTITION", 10)
+    assert [partitions_for(items) for items in (10, 100, 200)] == [{"8"}, {"10"}, {"20"}]
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "12")
+    assert partitions_for(300) == {"12"}
