@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.money import sum_or_zero
 from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
+from martwright.operators.id_sets import with_ids
 from martwright.schemas import Tables
 from martwright.session import enable_skew_splitting
 from martwright.sources.tables import read_raw, read_table
@@ -26,9 +28,14 @@ LINE_COLUMNS = (
     "unit_price",
     "line_total",
 )
+BUYER_COLUMNS = ("customer_name", "country")
 
+# Product ids and their categories are broadcast while they take at most so much memory: about three million products.
+MAX_CATALOGUE_BYTES = 160 * 2**20
+_BYTES_PER_PRODUCT = 40
 
-def order_lines(staged: Tables, by_order: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+
+def order_lines(staged: Tables, by_order: bool = True, keep: Sequence[str] = (), buyers: bool = True) -> DataFrame:
     """One row per order, item of it, buyer and product. Unknown ids drop out, and the price is the one paid.
 
     The two large sides meet last, on `order_id`. Their result is then already partitioned by order, so
@@ -36,21 +43,43 @@ def order_lines(staged: Tables, by_order: bool = True, keep: Sequence[str] = ())
     adaptive execution can split the guest account, the best-selling product or a huge order.
 
     Where the lines need not lie `by_order`, the products come last, so that their names travel with no item.
-    `keep` names further columns of the orders or the products.
+    `keep` names further columns of the orders or the products. Without `buyers`, the `BUYER_COLUMNS` stay null
+    until `with_buyers` fills them, and no order travels to its customer. No customer id may then repeat.
     """
     enable_skew_splitting(staged["orders"].sparkSession)
-    customers = staged["customers"].select(
-        "customer_id", F.concat("first_name", F.lit(" "), "last_name").alias("customer_name"), "country"
-    )
     of_products = [name for name in keep if name in staged["products"].columns]
     products = staged["products"].select("product_id", "product_name", "category", *of_products)
-    orders = staged["orders"].join(customers, "customer_id")
+    if buyers:
+        orders = staged["orders"].join(_buyers(staged["customers"]), "customer_id")
+    else:
+        blanks = dict.fromkeys(BUYER_COLUMNS, F.lit(None).cast("string"))
+        # Spark would broadcast such narrow orders, and counting them would then shuffle more than the items.
+        orders = with_ids(staged["orders"], staged["customers"], "customer_id").withColumns(blanks).hint("merge")
     if not by_order:
         return staged["order_items"].join(orders, "order_id").join(products, "product_id").select(*LINE_COLUMNS, *keep)
     items = staged["order_items"].join(products, "product_id")
     return items.join(orders, "order_id").select(*LINE_COLUMNS, *keep)
 
 
+def _buyers(customers: DataFrame) -> DataFrame:
+    name = F.concat("first_name", F.lit(" "), "last_name")
+    return customers.select("customer_id", name.alias("customer_name"), "country")
+
+
+def with_buyers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fill in the `BUYER_COLUMNS` of the rows that have a `customer_id`."""
+    return rows.drop(*BUYER_COLUMNS).join(_buyers(customers), "customer_id", "left").select(rows.columns)
+
+
+def category_lookup(products: DataFrame) -> DataFrame:
+    """The products, for a join that takes only their category: broadcast if that part is measured to be small.
+
+    Spark judges by the size of their files, and would shuffle every item by product long before it has to.
+    """
+    size = sum_or_zero(F.coalesce(F.octet_length("category"), F.lit(0)) + _BYTES_PER_PRODUCT)
+    return F.broadcast(products) if products.agg(size).first()[0] <= MAX_CATALOGUE_BYTES else products
+
+
 def earns_revenue() -> Column:
     """Whether a staged order counts as a sale: its status is known and is not exactly 'cancelled'."""
     return F.col("status") != "cancelled"

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero, total
-from martwright.models.lines import order_lines
-from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, REVENUE, mart_sums
+from martwright.models.lines import category_lookup, order_lines, with_buyers
+from martwright.models.sums import BY_CATEGORY, BY_CUSTOMER, BY_STATUS, REVENUE, MartShape, mart_sums
+from martwright.operators.cleaning import repeated_values
 from martwright.schemas import Tables
 from martwright.session import for_each
 from martwright.sources.scratch import materialize
@@ -47,13 +48,25 @@ def stamped(mart: DataFrame, refreshed_at: datetime | None = None) -> DataFrame:
     return mart.withColumn("refreshed_at", F.lit(refreshed_at or datetime.now(UTC)))
 
 
+def _sums_of(staged: Tables, shapes: Sequence[MartShape]) -> DataFrame:
+    """The `mart_sums` of the order lines. Names join a customer's total instead of travelling with every order.
+
+    A repeated customer id multiplies its lines in all marts, so such customers are joined before the summing.
+    """
+    tables, customers = {**staged, "products": category_lookup(staged["products"])}, staged["customers"]
+    if not repeated_values(customers, "customer_id").isEmpty():
+        return mart_sums(order_lines(tables), shapes)
+    sums = mart_sums(order_lines(tables, buyers=False), shapes)
+    return with_buyers(sums, customers) if BY_CUSTOMER in shapes else sums
+
+
 class MartBuild:
     """One build of some or all marts from the staging views. They share a build time and one run of the join."""
 
     def __init__(self, staged: Tables, layer: Layer, names: Sequence[str] = tuple(MARTS)):
         self._layer, self._names = layer, names
         self.refreshed_at = datetime.now(UTC)
-        sums = mart_sums(order_lines(staged), [MART_SHAPES[name] for name in names])
+        sums = _sums_of(staged, [MART_SHAPES[name] for name in names])
         self._sums = materialize(sums) if len(names) > 1 else sums
 
     def line_totals(self) -> DataFrame:

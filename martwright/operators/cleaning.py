@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.text import BYTE_ORDER_MARK
-from martwright.schemas import DATABASE_ENTITIES, Tables
+from martwright.schemas import DATABASE_ENTITIES, FILE_ENTITIES, Tables
 
 # An id counts as crowded from about this many rows on. A sample of this share finds such ids.
 CROWDED_ROWS, _PROBED_SHARE = 50_000, 0.001
@@ -45,6 +45,11 @@ def repeated_values(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(repeated).select("_repeated").dropna().toDF(key)
 
 
+def _crowded_values(rows: DataFrame, key: str) -> DataFrame:
+    probed = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    return probed.where(F.col("count") >= CROWDED_ROWS * _PROBED_SHARE).select(key)
+
+
 def distinct_marking_shared(rows: DataFrame, key: str, mark: str) -> DataFrame:
     """Each distinct row once, with `mark` telling whether another distinct row has the same non-null `key`.
 
@@ -52,8 +57,7 @@ def distinct_marking_shared(rows: DataFrame, key: str, mark: str) -> DataFrame:
     and whether they differ is found by aggregation. The sample thus decides where rows go, never what comes out.
     """
     own_id, whole_row = F.col(key), F.struct(*[f"`{name}`" for name in rows.columns])
-    probed = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    frequent = [row[0] for row in probed.where(F.col("count") >= CROWDED_ROWS * _PROBED_SHARE).collect()]
+    frequent = [row[0] for row in _crowded_values(rows, key).collect()]
     crowded = [value for value in frequent if value is not None]
     kinds = rows.where(own_id.isin(crowded)).groupBy(key).agg(F.min(whole_row) != F.max(whole_row))
     shared = [value for value, differs in kinds.collect() if differs] if crowded else []
@@ -72,6 +76,19 @@ def without_copies(tables: Tables) -> Tables:
     return {name: rows if name in DATABASE_ENTITIES else rows.distinct() for name, rows in tables.items()}
 
 
+def without_copies_by_order(tables: Tables) -> Tables:
+    """`without_copies` for the join on `order_id`, leaving out the rows that have none.
+
+    Copies have the same order, so one shuffle by order serves both to drop them and to join. That would leave a
+    crowded order to one task. If a sample finds one, the join keeps a shuffle of its own, which can be split.
+    """
+    files = {name: tables[name].where("order_id IS NOT NULL") for name in FILE_ENTITIES}
+    order_ids = files["orders"].select("order_id").union(files["order_items"].select("order_id"))
+    if _crowded_values(order_ids, "order_id").isEmpty():
+        files = {name: rows.repartition("order_id") for name, rows in files.items()}
+    return without_copies({**tables, **files})
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 

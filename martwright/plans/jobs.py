@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.dashboard.panels import Dashboard
 from martwright.functions.logic import any_null
-from martwright.operators.cleaning import count_copies, without_copies
+from martwright.operators.cleaning import count_copies, without_copies_by_order
 from martwright.operators.ordered import with_position
 from martwright.operators.unions import labelled_union
 from martwright.plans.build import build, control_totals, read_marts
@@ -104,7 +104,7 @@ def publish_marts_checked(spark: SparkSession, data_dir: str, warehouse: str | N
     """Offer marts of the clean rows, then marts of all rows, for publication; show which version is served."""
     raw, store = read_raw(spark, data_dir), Warehouse(spark, warehouse)
     kept, _ = set_aside(raw, store)
-    candidates = [publish_if_sound(kept, store), publish_if_sound(without_copies(raw), store)]
+    candidates = [publish_if_sound(kept, store), publish_if_sound(without_copies_by_order(raw), store)]
     try:
         served = Dashboard(store).files
     except MissingTableError:

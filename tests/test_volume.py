@@ -14,15 +14,16 @@ from martwright.catalog import all_jobs
 from martwright.incremental.feeds import MergedTable
 from martwright.incremental.maintenance import LINES_TABLE
 from martwright.models.lines import order_lines
-from martwright.models.marts import CUSTOMER_MART, MARTS
+from martwright.models.marts import CUSTOMER_MART, MARTS, MartBuild
 from martwright.models.staging import stage
 from martwright.models.star import FACTS, build_star
 from martwright.operators import id_sets
-from martwright.operators.cleaning import distinct_marking_shared
+from martwright.operators.cleaning import distinct_marking_shared, without_copies, without_copies_by_order
 from martwright.quality.quarantine import set_aside
 from martwright.sources import bucketed
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.loads import update_category_mart
+from tests.deliveries import SMALL_SHOP
 from tests.support import bag, rows_per_operator, shop, table, write_delivery
 from tests.test_incremental import changes, current_shop
 
@@ -57,6 +58,14 @@ def writes(monkeypatch):
     return noted
 
 
+@pytest.fixture
+def busy(tmp_path):
+    """A delivery in which one customer has placed 100 orders of three items each."""
+    orders = [(number, 101, "2024-02-01", "pending", "3") for number in range(100)]
+    items = [(number, number // 3, 201, 1, "1") for number in range(300)]
+    return write_delivery(tmp_path / "busy", **{**SMALL_SHOP, "raw_orders": orders, "raw_order_items": items})
+
+
 def shuffled_for(name: str, writes: list) -> list[int]:
     own = [write for write in writes if f"/{name}/write=" in write.path]
     assert own
@@ -157,6 +166,36 @@ def test_two_versions_of_the_marts_are_built_without_storing_their_lines(spark,
     assert len(shuffled_for("order_items", writes)) == 1
 
 
+def test_publishing_shuffles_orders_and_items_once_to_screen_them_and_once_per_version(cluster, busy, writes):
+    all_jobs()["publish_marts_checked"](cluster, busy)
+    assert sorted(rows for write in writes for rows in write.shuffled if rows >= 100) == [100] * 3 + [300] * 3
+
+
+@pytest.mark.parametrize(("catalogue_bytes", "customer_ids"), [(10_000, [105]), (0, [105]), (10_000, [101, 105, 105])])
+def test_a_build_gives_the_marts_of_the_whole_lines(cluster, monkeypatch, catalogue_bytes, customer_ids):
+    monkeypatch.setattr("martwright.models.lines.MAX_CATALOGUE_BYTES", catalogue_bytes)
+    placed = [(1, 101), (1, 105), (1, 105), (6, 999), (7, None), (None, 101)]
+    tables = shop(
+        cluster,
+        customers=[(customer_id, None, "Lind", None, "Westland", None) for customer_id in customer_ids],
+        products=[(201, "Lamp", None, "1", 1)],
+        orders=[(order_id, customer_id, "2024-02-01", "pending", "1") for order_id, customer_id in placed],
+        order_items=[(8, order_id, product_id, 2, "3") for order_id, _ in placed for product_id in (201, 999, None)],
+    )
+    built = MartBuild(stage(without_copies_by_order(tables)), Warehouse(cluster).analytics).publish()
+    lines = order_lines(stage(without_copies(tables)))
+    for name, mart in MARTS.items():
+        assert bag(built[name].drop("refreshed_at")) == bag(mart(lines))
+
+
+def test_the_items_of_a_crowded_order_do_not_meet_in_one_task(cluster):
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    items = cluster.range(200_000).selectExpr("id % 1000 AS item_id", "1L AS order_id")
+    landed = without_copies_by_order({**shop(cluster), "order_items": items})["order_items"]
+    per_task = bag(landed.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 1000 and max(per_task.values()) < 250
+
+
 def test_a_ranking_step_shuffles_products_and_not_baskets(cluster, writes, monkeypatch):
     def scores() -> dict[int, float]:
         return {row.product_id: row.score for row in centrality.copurchase_rank(baskets, iterations=2).collect()}
