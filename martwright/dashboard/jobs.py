@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.dashboard.availability import read_during
 from martwright.dashboard.panels import Dashboard
-from martwright.models.lines import read_staged
+from martwright.models.lines import read_staged_by_order
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, MARTS, STATUS_MART, MartBuild
 from martwright.models.staging import stage
 from martwright.quality.quarantine import set_aside
@@ -14,7 +14,7 @@ from martwright.sources.warehouse import Warehouse
 
 def _built(spark: SparkSession, data_dir: str, warehouse: str | None, *marts: str) -> Dashboard:
     store = Warehouse(spark, warehouse)
-    MartBuild(read_staged(spark, data_dir), store.analytics, marts).publish()
+    MartBuild(read_staged_by_order(spark, data_dir), store.analytics, marts).publish()
     return Dashboard(store, marts)
 
 
@@ -46,7 +46,7 @@ def dashboard_chart_series(spark: SparkSession, data_dir: str, warehouse: str |
 def dashboard_during_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Serve marts of all rows while marts of the clean rows replace them; list the versions that readers saw."""
     store = Warehouse(spark, warehouse)
-    MartBuild(read_staged(spark, data_dir), store.analytics).publish()
+    MartBuild(read_staged_by_order(spark, data_dir), store.analytics).publish()
 
     def rebuild_from_clean_rows() -> None:
         kept, _ = set_aside(read_raw(spark, data_dir), store)

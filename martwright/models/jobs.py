@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.lines import order_lines, read_staged, read_staged_table
+from martwright.models.lines import order_lines, read_staged, read_staged_by_order, read_staged_table
 from martwright.models.marts import CATEGORY_MART, CUSTOMER_MART, STATUS_MART, MartBuild
 from martwright.models.star import build_star, sales_as_ordered
 from martwright.sources.tables import read_table
@@ -58,5 +58,6 @@ def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def _replace_mart(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> DataFrame:
-    stored = MartBuild(read_staged(spark, data_dir), Warehouse(spark, warehouse).analytics, [name]).publish()
+    staged = read_staged_by_order(spark, data_dir)
+    stored = MartBuild(staged, Warehouse(spark, warehouse).analytics, [name]).publish()
     return stored[name].drop("refreshed_at")

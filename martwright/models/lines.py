@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
 from martwright.models.staging import stage
-from martwright.operators.cleaning import without_copies
+from martwright.operators.cleaning import without_copies, without_copies_by_order
 from martwright.operators.id_sets import with_ids
 from martwright.schemas import Tables
 from martwright.session import enable_skew_splitting
@@ -90,6 +90,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> Tables:
     return stage(without_copies(read_raw(spark, data_dir)))
 
 
+def read_staged_by_order(spark: SparkSession, data_dir: str) -> Tables:
+    """The staging views for building marts: the orders and items that have an `order_id`, ready to be joined on it."""
+    return stage(without_copies_by_order(read_raw(spark, data_dir)))
+
+
 def read_staged_table(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """One staging view, for a job that must not depend on the delivery's other tables."""
     return stage(without_copies({entity: read_table(spark, data_dir, f"raw_{entity}")}))[entity]

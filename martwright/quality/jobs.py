@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models.lines import order_lines, read_staged, read_staged_table
+from martwright.models.lines import order_lines, read_staged, read_staged_by_order, read_staged_table
 from martwright.models.marts import MartBuild
 from martwright.models.staging import stage
 from martwright.operators.cleaning import without_copies
@@ -35,7 +35,7 @@ def checks_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the three marts and run their 14 checks."""
-    marts = MartBuild(read_staged(spark, data_dir), Warehouse(spark, warehouse).analytics).publish()
+    marts = MartBuild(read_staged_by_order(spark, data_dir), Warehouse(spark, warehouse).analytics).publish()
     return run_checks(marts, suites.MART_CHECKS)
 
 
@@ -90,7 +90,7 @@ def reconcile_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_version_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the marts from all rows, then from the clean ones, and list what quarantining does to each mart row."""
     store = Warehouse(spark, warehouse)
-    MartBuild(read_staged(spark, data_dir), store.analytics).publish()
+    MartBuild(read_staged_by_order(spark, data_dir), store.analytics).publish()
     before = store.analytics.snapshot()
     kept, _ = set_aside(read_raw(spark, data_dir), store)
     MartBuild(stage(kept), store.analytics).publish()

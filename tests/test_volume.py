@@ -171,6 +171,12 @@ def test_publishing_shuffles_orders_and_items_once_to_screen_them_and_once_per_v
     assert sorted(rows for write in writes for rows in write.shuffled if rows >= 100) == [100] * 3 + [300] * 3
 
 
+@pytest.mark.parametrize(("name", "passes"), [("dashboard_during_refresh", 3), ("mart_revenue_by_customer", 1)])
+def test_a_build_from_a_delivery_drops_copies_in_the_shuffle_of_its_join(cluster, busy, writes, name, passes):
+    all_jobs()[name](cluster, busy)
+    assert sorted(rows for write in writes for rows in write.shuffled if rows >= 100) == [100] * passes + [300] * passes
+
+
 @pytest.mark.parametrize(("catalogue_bytes", "customer_ids"), [(10_000, [105]), (0, [105]), (10_000, [101, 105, 105])])
 def test_a_build_gives_the_marts_of_the_whole_lines(cluster, monkeypatch, catalogue_bytes, customer_ids):
     monkeypatch.setattr("martwright.models.lines.MAX_CATALOGUE_BYTES", catalogue_bytes)
